@@ -68,6 +68,14 @@ def export_campaign_plan(sheets: DataFrame, warehouse: Warehouse, target_dir: st
     return read_csv(warehouse.spark, target_dir, plan_rows.schema)
 
 
+def load_campaign_sheets(
+    spark: SparkSession, source_dir: str, *, target_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Turn a Parquet folder of campaign sheets into CSV files of plan rows, rejecting ragged sheets."""
+    sheets = spark.read.schema(RAGGED_CAMPAIGN_SHEETS.ddl).parquet(source_dir)
+    return export_campaign_plan(sheets, Warehouse(spark, warehouse_dir), target_dir)
+
+
 def budget_list_split(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Store the budget log with one row per entry and product, replacing the days that the log holds."""
     table = Warehouse(spark, warehouse_dir).table(BUDGET_DETAIL)

@@ -1,11 +1,12 @@
 """Shortages: each day's sales taken from the stock that a store opens with."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import HISTORY, DayRange
 from shelflift.functions.numbers import or_zero, totals
 from shelflift.operators.joins import grid, lookup, never_broadcast, spread
+from shelflift.sources.raw import Sources
 
 
 def summarize_stock(opening: DataFrame, stores: DataFrame, lines: DataFrame, days: DayRange = HISTORY) -> DataFrame:
@@ -41,3 +42,9 @@ def summarize_stock(opening: DataFrame, stores: DataFrame, lines: DataFrame, day
         F.coalesce("last", stock).alias("last_stock"),
         (or_zero("sold_out") + F.when(stock == 0, idle_days).otherwise(0)).alias("sold_out_days"),
     )
+
+
+def closing_stock(spark: SparkSession, source_dir: str, *, opening_path: str, days: DayRange = HISTORY) -> DataFrame:
+    """Take each day's sales from the opening stock in a Parquet table, and summarise the shortages."""
+    sources = Sources(spark, source_dir)
+    return summarize_stock(spark.read.parquet(opening_path), sources.stores, sources.lines, days)

@@ -2,16 +2,18 @@
 
 The model explains a product's daily revenue at list price as
 
-    its usual revenue x (a factor per weekday + an effect of being on offer + an effect of the discount)
+    its usual revenue per order x the day's orders x (1 + an effect of being on offer and of the discount)
     + the sum over channels of (return x faded spend on that product).
 
+The chain's number of orders stands in for weekdays, holidays and seasons.
+
 Spend works on its own day and the six after it, each day weaker than the one before. The weights add up to
 1, so a return is the whole revenue that one unit brings. Spend is not assigned at random, so returns are
 associations, to be read together with their standard errors.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflift.functions.numbers import or_zero, totals
@@ -30,11 +32,7 @@ FADE_DAYS = 7
 # Each channel with its spend column.
 CHANNELS = {**ACTIVITIES, **{ad_type: f"cost_ad_{suffix}" for ad_type, suffix in AD_CHANNELS.items()}}
 
-_CONTROLS = {
-    **{f"usual_on_weekday_{day}": f"IF(weekday(date) = {day}, usual, 0)" for day in range(7)},
-    "usual_on_offer": "IF(on_offer, usual, 0)",
-    "usual_times_discount": "usual * discount",
-}
+_CONTROLS = {"usual": "usual", "usual_on_offer": "IF(on_offer, usual, 0)", "usual_discounted": "usual * discount"}
 
 _FOLDS = 5
 
@@ -73,7 +71,7 @@ def fade(spend: DataFrame, retention: float) -> DataFrame:
 def build_panel(lines: DataFrame, products: DataFrame, plan: DataFrame, faded: DataFrame) -> DataFrame:
     """One row per product and trading day that has spend at work or lies in a period of one of its campaigns.
 
-    A product's usual revenue is its mean over those of these days that have neither an offer nor spend.
+    Its usual revenue per order is taken from those of these days that have neither an offer nor spend.
     """
     planned = lookup(spread(plan, "product_id"), campaign_calendar(derive_windows(plan)), "campaign_id", "inner")
     offer = F.when(in_phase(RUNNING), or_zero("discount"))
@@ -84,18 +82,23 @@ def build_panel(lines: DataFrame, products: DataFrame, plan: DataFrame, faded: D
     )
     sold = lines.groupBy("date", "product_id").agg(*totals("number_of_items"))
     days = days.join(never_broadcast(sold), ["date", "product_id"], "left")
-    days = lookup(days, lines.select("date").distinct(), "date", "left_semi")
+    days = lookup(days, lines.groupBy("date").agg(F.count_distinct("order_id").alias("orders")), "date", "inner")
     days = priced(days, products.dropna(subset="retail_price"), how="inner").withColumns(
         {"revenue": or_zero("total_price"), "on_offer": F.col("offer").isNotNull(), "discount": or_zero("offer")}
     )
     is_quiet = F.expr(" AND ".join(["NOT on_offer", *(f"{name} = 0" for name in CHANNELS.values())]))
-    product = Window.partitionBy("product_id")
-    usual = F.coalesce(F.avg(F.when(is_quiet, F.col("revenue"))).over(product), F.avg("revenue").over(product))
+    usual = F.coalesce(_revenue_per_order(is_quiet), _revenue_per_order(F.lit(True))) * F.col("orders")
     return days.withColumn("usual", usual).selectExpr(
         "product_id", "revenue", *CHANNELS.values(), *(f"{value} AS {name}" for name, value in _CONTROLS.items())
     )
 
 
+def _revenue_per_order(on_days: Column) -> Column:
+    product = Window.partitionBy("product_id")
+    revenue, orders = (F.sum(F.when(on_days, F.col(name))).over(product) for name in ("revenue", "orders"))
+    return revenue / orders
+
+
 def fit_channel_mix(
     lines: DataFrame, products: DataFrame, plan: DataFrame, spend: DataFrame, retention: float
 ) -> DataFrame:

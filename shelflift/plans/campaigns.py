@@ -51,6 +51,8 @@ def campaign_reports_backfill(
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     layers = Warehouse(spark, layers_dir) if layers_dir else None
     ids = _campaign_ids(sources.plan, first_id, last_id)
+    for spec in _REPORTS:
+        warehouse.table(spec).create_if_missing()
     with resumable(warehouse, f"reports.{first_id}..{last_id}.window{window_length}") as progress:
         for at in range(0, len(ids), campaigns_per_step):
             facts = ReportFacts(sources, ids[at : at + campaigns_per_step], window_length, layers)

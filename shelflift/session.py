@@ -23,6 +23,18 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# On one machine, inputs are a few megabytes and the JVM is short-lived: spread small files and shuffles over
+# all cores, and collect garbage for throughput.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 _MIN_LISTING_TASKS = 16
@@ -31,10 +43,10 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` open under ``spark-submit``."""
-    builder = SparkSession.builder.appName("shelflift").config(map={**_SESSION_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("shelflift").config(map=_SESSION_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return fill_in_defaults(builder.getOrCreate())
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if master.startswith("local") else {})
+    return fill_in_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def fill_in_defaults(spark: SparkSession) -> SparkSession:

@@ -23,11 +23,15 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Spark would write milliseconds only. Reading needs no format and accepts any precision.
+_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 # Spark reads an empty field as its null marker and then turns every value equal to the marker into null.
-# The default marker, empty text, would take "" with it. This one is made of Unicode non-characters.
-_NULL_MARKER = "￿﷐null﷐￿"
+# The default marker, empty text, would take "" with it. This one has Unicode non-characters in it.
+_NULL_MARKER = "\uffffnull\uffff"
 
 _EXPORT_ENTRY = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
@@ -37,8 +41,7 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     for name in files.list_names(rows.sparkSession, folder):
         if not _EXPORT_ENTRY.fullmatch(name):
             raise ConfigurationError(f"{folder} holds {name}, which is not part of an earlier export")
-    writer = rows.write.options(**_DIALECT, timestampNTZFormat=_TIMESTAMP_FORMAT)
-    writer.mode("overwrite").csv(folder)
+    rows.write.options(**_DIALECT, **_TIME_FORMATS).mode("overwrite").csv(folder)
 
 
 def read_csv(

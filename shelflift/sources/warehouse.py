@@ -14,7 +14,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError, SchemaMismatch, WriteFailed
@@ -60,7 +60,7 @@ class Table:
         self.path = spec.path_in(warehouse.folder)
         self._warehouse = warehouse
         self._spark = warehouse.spark
-        self._merge_name = f"{spec.name}.merge"
+        self._swap = f"{spec.name}.swap"
 
     def create_if_missing(self) -> None:
         """Record the declaration with the table, or make sure that the recorded one is the same."""
@@ -88,13 +88,12 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Make ``rows`` the content of the given partitions and leave all others as they are.
 
-        A partition that gets no rows ends up empty; a row of another partition fails the write. Spark
-        stages the new files first, so in a partitioned table a failed computation keeps the old rows.
+        A partition that gets no rows ends up empty; a row of another partition fails the write. The new
+        files are staged first, so a failed computation keeps the old rows.
         """
         self._open()
         if self.spec.partition_by is None:
-            self._write(rows, "overwrite")
-            self.create_if_missing()
+            self._swap_in(rows)
             return
         folders = self._stored_folders(partitions)
         old_files = set(self._scan(folders).inputFiles()) if folders else set()
@@ -110,9 +109,7 @@ class Table:
     def upsert(self, changes: DataFrame) -> Partitions:
         """Insert or overwrite rows by the table's key, nulls being equal, and return the partitions touched.
 
-        ``changes`` holds each key once, and the key determines the partition. The touched partitions are
-        merged into a copy first. If the job stops while swapping them in, the next write finishes the swap
-        from that copy, so the unchanged rows that share a partition with a change are never lost.
+        ``changes`` holds each key once, and the key determines the partition.
         """
         self._open()
         with cached(self.spec.conform(changes)) as fresh:
@@ -121,9 +118,7 @@ class Table:
             stored = self._scan(folders)
             merged = self._lacking_in(stored, fresh).unionByName(fresh)
             if folders:
-                merged.write.mode("overwrite").parquet(self._warehouse.path("state", self._merge_name))
-                self._warehouse.write_state(self._merge_name, "pending")
-                self._finish_merge()
+                self._swap_in(merged)
             elif touched:
                 self._write(merged, "overwrite")
         return touched
@@ -158,8 +153,8 @@ class Table:
 
     def _open(self) -> None:
         self.create_if_missing()
-        if self._warehouse.read_state(self._merge_name) == "pending":
-            self._finish_merge()
+        if self._warehouse.read_state(self._swap) == "pending":
+            self._finish_swap()
 
     def _partitions_of(self, rows: DataFrame) -> Partitions:
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
@@ -168,10 +163,21 @@ class Table:
         same_key = reduce(and_, (rows[name].eqNullSafe(others[name]) for name in self.spec.key))
         return rows.join(others, same_key, "left_anti")
 
-    def _finish_merge(self) -> None:
-        copy = self._warehouse.path("state", self._merge_name)
+    def _swap_in(self, rows: DataFrame) -> None:
+        """Overwrite by way of a copy, where a stop could otherwise lose rows that cannot be computed again.
+
+        If the job stops after the copy is complete, the next write finishes the swap from it.
+        """
+        copy = self._warehouse.path("state", self._swap)
+        self._save(self.spec.conform(rows).write.mode("overwrite"), copy)
+        self._warehouse.write_state(self._swap, "pending")
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        copy = self._warehouse.path("state", self._swap)
         self._write(self._spark.read.schema(self.spec.ddl).parquet(copy), "overwrite")
-        self._warehouse.write_state(self._merge_name, "finished")
+        self.create_if_missing()
+        self._warehouse.write_state(self._swap, "finished")
 
     def _write(self, rows: DataFrame, mode: str, within: Partitions | None = None) -> None:
         rows = self.spec.conform(rows)
@@ -181,10 +187,13 @@ class Table:
             rows = rows.withColumn(column, F.when(one_of(column, within), F.col(column)).otherwise(refusal))
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        self._save(writer.mode(mode).option("partitionOverwriteMode", "dynamic"), self.path)
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
         try:
-            writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            writer.parquet(path)
         except (PySparkException, Py4JJavaError) as error:
-            raise WriteFailed(f"writing {self.spec.name} to {self.path} failed: {error}") from error
+            raise WriteFailed(f"writing {self.spec.name} to {path} failed: {error}") from error
 
     def _empty_partitions_of(self, outdated_files: Collection[str]) -> None:
         """Dynamic overwrite passes over partitions that get no rows, so they are overwritten one by one."""

@@ -23,10 +23,6 @@ def run_sql(sql: str, source_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def defined_rows(name: str, source_dir: str) -> list[dict]:
-    return run_sql(sql_definition(name), source_dir).to_pylist()
-
-
 def _in_fixed_order(table: pa.Table) -> pd.DataFrame:
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     floats = [column for column in table.columns if pa.types.is_floating(column.type)]
