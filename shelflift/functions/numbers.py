@@ -39,10 +39,6 @@ def discounted(amount: Column, discount: Column) -> Column:
     return amount * (1 - discount)
 
 
-def exact_money(amount: Column | str) -> Column:
-    """An amount as a decimal, so that its sum is exact however many rows go in and in whatever order.
-
-    Four places hold a price in cents times a discount in percent.
-    """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return amount.cast("decimal(28,4)")
+def exact_sum(amount: str) -> Column:
+    """Sum amounts of two decimals as whole cents, which doubles add without error and in any order alike."""
+    return F.sum(F.rint(F.col(amount) * 100)) / 100

@@ -55,12 +55,13 @@ def _count_products(products: DataFrame, promoted: _Promoted, windows: DataFrame
         change = F.create_map(source, -size, target, size)
         return groups.select("campaign_id", F.explode(change).alias("relation", "products"))
 
+    assortment = F.lit(products.count())
     cells = products.groupBy("brand", "category").agg(F.count("*").alias("size"))
     category_sizes = promoted.categories.join(cells.groupBy("category").agg(*sums("size")), "category")
     brand_cells = promoted.flag_category(promoted.brands.join(cells, "brand"))
     return stack(
         [
-            windows.select("campaign_id", F.lit(UNRELATED).alias("relation"), F.lit(products.count()).alias("products")),
+            windows.select("campaign_id", F.lit(UNRELATED).alias("relation"), assortment.alias("products")),
             move(category_sizes, F.col("size"), F.lit(UNRELATED), _category_relation()),
             move(brand_cells, F.col("size"), _category_relation(), _trait_relation()),
             move(promoted.flag_traits(promoted.products), F.lit(1), _trait_relation(), F.lit(PLANNED)),

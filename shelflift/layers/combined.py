@@ -10,6 +10,7 @@ from shelflift.functions.vocabulary import (
     AD_MEASURES,
     CAMPAIGN_HEADER,
     CAMPAIGN_HEADER_DDL,
+    PLAN_TERMS,
     ddl,
 )
 from shelflift.layers.costs import COST_LAYER, PLAN_DAY, build_cost_layer
@@ -36,7 +37,7 @@ COMBINED_LAYER = TableSpec(
 
 def roll_up_costs(cost_layer: DataFrame) -> DataFrame:
     """Sum the cost layer over agencies and ad groups, to one row per day, campaign and product."""
-    plan_columns = (*CAMPAIGN_HEADER, "discount", "estimated_sales_increase", "count_product")
+    plan_columns = (*CAMPAIGN_HEADER, *PLAN_TERMS, "count_product")
     measures = [F.expr(f"CAST(sum({name}) AS double) AS {name}") for name in _MEASURES]
     return cost_layer.groupBy(*PLAN_DAY, *plan_columns).agg(*measures)
 

@@ -65,17 +65,18 @@ def pivot_ads(ads: DataFrame) -> DataFrame:
 def build_cost_layer(
     plan: DataFrame, budget_log: DataFrame, ads: DataFrame, days: DayRange | None = None, lookback: int = 0
 ) -> DataFrame:
-    """Every planned product on each of its days, with the spend of that day and ``lookback`` days before.
-
-    Ads attach through a budget entry of the same agency, so ads without one are left out and an agency's
-    activity costs repeat for each of its ad groups.
-    """
-    spend = _spend(budget_log, ads, days, lookback)
+    """Every planned product on each of its days, with the spend of that day and ``lookback`` days before."""
+    spend = agency_spend(budget_log, ads, days, lookback)
     rows = _plan_by_day(plan, days, lookback).join(never_broadcast(spend), list(PLAN_DAY), "left")
     return rows.selectExpr(*COST_LAYER.columns)
 
 
-def _spend(budget_log: DataFrame, ads: DataFrame, days: DayRange | None, lookback: int) -> DataFrame:
+def agency_spend(budget_log: DataFrame, ads: DataFrame, days: DayRange | None, lookback: int = 0) -> DataFrame:
+    """Activity costs and ad figures per day, campaign, product, agency and ad group, planned or not.
+
+    Ads attach through a budget entry of the same agency, so ads without one are left out and an agency's
+    activity costs repeat for each of its ad groups.
+    """
     needed = one_of("date", days and days.starting_earlier(lookback))
     activities = _trailing_sums(attribute_budget(budget_log.where(needed)), ACTIVITY_COSTS, days, lookback)
     channels = _trailing_sums(pivot_ads(ads.where(needed)), AD_MEASURES, days, lookback)
@@ -83,12 +84,15 @@ def _spend(budget_log: DataFrame, ads: DataFrame, days: DayRange | None, lookbac
 
 
 def _trailing_sums(daily: DataFrame, measures: Sequence[str], days: DayRange | None, lookback: int) -> DataFrame:
-    """Hand each daily sum to all report days that look back on it, also to days without facts."""
+    """Hand each daily sum to all report days that look back on it, also to days without facts.
+
+    A series has one row per day and is brought together before it is multiplied, so the sums need no shuffle.
+    """
     if lookback == 0:
         return daily
-    keys = [name for name in daily.columns if name not in measures]
-    reported = daily.withColumn("date", F.explode(report_days("date", lookback, days)))
-    return reported.groupBy(*keys).agg(*sums(*measures))
+    series = [name for name in daily.columns if name not in ("date", *measures)]
+    reported = spread(daily, *series).withColumn("date", F.explode(report_days("date", lookback, days)))
+    return reported.groupBy("date", *series).agg(*sums(*measures))
 
 
 def _plan_by_day(plan: DataFrame, days: DayRange | None, lookback: int) -> DataFrame:

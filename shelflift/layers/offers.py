@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.dates import days_between
 from shelflift.functions.numbers import discounted, or_zero, total
+from shelflift.functions.vocabulary import PLAN_TERMS
 from shelflift.layers.dimensions import priced
 from shelflift.operators.joins import broadcast_if_small, lookup, splittable, spread
 from shelflift.sources.raw import Sources
@@ -33,11 +34,8 @@ def with_offer(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def with_campaigns(rows: DataFrame, plan: DataFrame, how: str = "left") -> DataFrame:
-    """Repeat each row per campaign that covers its product and date, with ``campaign_id`` and ``discount``.
-
-    With ``how="left_anti"``, keep the rows that no campaign covers instead.
-    """
-    offers = plan.selectExpr("product_id AS _product", "start_date", "end_date", "campaign_id", "discount")
+    """Repeat each row per campaign that covers its product and date, with that campaign's id and terms."""
+    offers = plan.selectExpr("product_id AS _product", "start_date", "end_date", "campaign_id", *PLAN_TERMS)
     covers = F.expr("product_id = _product AND date BETWEEN start_date AND end_date")
     return lookup(splittable(rows), offers, covers, how).drop("_product", "start_date", "end_date")
 

@@ -1,6 +1,7 @@
 """Who will buy the next campaign's products: a logistic regression learned from earlier campaigns."""
 
 import logging
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +17,7 @@ from shelflift.layers.offers import with_campaigns
 from shelflift.operators.joins import grid, never_broadcast, spread
 from shelflift.operators.stacking import stack
 from shelflift.reports.windows import campaign_headers
-from shelflift.session import cut_lineage
+from shelflift.session import cut_lineage, side_by_side
 from shelflift.sources import files
 from shelflift.sources.raw import Sources
 from shelflift.sources.warehouse import Warehouse
@@ -97,6 +98,18 @@ def area_under_roc(examples: DataFrame, score: str) -> float:
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(ranked)
 
 
+def _store_with_quality(model: PipelineModel, scored: DataFrame, campaign_id: int, warehouse: Warehouse) -> None:
+    _, of_score, of_activity = side_by_side(
+        warehouse.spark,
+        partial(model.write().overwrite().save, warehouse.path("models", "campaign_response")),
+        partial(area_under_roc, scored, "score"),
+        partial(area_under_roc, scored, "earlier_lines"),
+    )
+    quality = {"campaign_id": campaign_id, "auc_of_score": of_score, "auc_of_earlier_lines": of_activity}
+    files.write_json(warehouse.spark, warehouse.path("models", "campaign_response_quality.json"), quality)
+    log.info("quality of the response model: %s", quality)
+
+
 def campaign_response_model(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Score every customer for the latest campaign, with a model of the campaigns that ended before it.
 
@@ -118,10 +131,6 @@ def campaign_response_model(spark: SparkSession, source_dir: str, *, warehouse_d
         scored = scored.withColumn("score", F.lit(UNINFORMED_SCORE))
     else:
         model = train_response_model(earlier)
-        model.write().overwrite().save(warehouse.path("models", "campaign_response"))
         scored = model.transform(scored).withColumn("score", vector_to_array("probability")[1])
-        quality = {f"auc_of_{name}": area_under_roc(scored, name) for name in ("score", "earlier_lines")}
-        quality["campaign_id"] = target_id
-        files.write_json(spark, warehouse.path("models", "campaign_response_quality.json"), quality)
-        log.info("quality of the response model: %s", quality)
+        _store_with_quality(model, scored, target_id, warehouse)
     return scored.select("customer_id", "campaign_id", "earlier_lines", "responded", "score")

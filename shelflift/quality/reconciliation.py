@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import HISTORY, DayRange
-from shelflift.functions.numbers import exact_money, or_zero, sums, total
+from shelflift.functions.numbers import exact_sum, or_zero, sums, total
 from shelflift.layers.combined import COMBINED_LAYER, combine_sources
 from shelflift.layers.dimensions import priced
 from shelflift.layers.offers import daily_offers
@@ -26,18 +26,16 @@ NO_CAMPAIGN = 19999
 def reconcile_revenue(combined: DataFrame, sales: DataFrame) -> DataFrame:
     """Each day's revenue in the combined layer beside that in the sales, in date order.
 
-    The sums are exact decimals: over billions of rows, the drift of floating-point sums alone would exceed
-    the tolerance.
+    Both sums are exact: over billions of rows, the drift of plain floating-point sums alone would exceed the
+    tolerance.
     """
     combined_days = combined.groupBy("date").agg(
-        total(exact_money("total_discount_price")).alias("discount_revenue"),
-        F.sum(exact_money("total_price")).alias("revenue"),
+        total("total_discount_price").alias("discount_revenue"),
+        exact_sum("total_price").alias("revenue"),
     )
-    sale_days = sales.groupBy("date").agg(F.sum(exact_money("total_price")).alias("revenue_sale"))
+    sale_days = sales.groupBy("date").agg(exact_sum("total_price").alias("revenue_sale"))
     is_equal = F.coalesce(F.abs(F.col("revenue") - F.col("revenue_sale")) < REVENUE_TOLERANCE, F.lit(False))
-    amounts = [F.col(name).cast("double") for name in ("discount_revenue", "revenue", "revenue_sale")]
-    days = combined_days.join(sale_days, "date", "left")
-    return days.select("date", *amounts, is_equal.alias("is_equal")).orderBy("date")
+    return combined_days.join(sale_days, "date", "left").withColumn("is_equal", is_equal).orderBy("date")
 
 
 def revenue_reconciliation(

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.dates import HISTORY, DayRange
 from shelflift.functions.numbers import sums
-from shelflift.functions.vocabulary import REPORT_COSTS, sold_in_store
+from shelflift.functions.vocabulary import PLAN_TERMS, REPORT_COSTS, sold_in_store
 from shelflift.layers.combined import COMBINED_LAYER, with_revenue
-from shelflift.layers.costs import PLAN_DAY, build_cost_layer
+from shelflift.layers.costs import PLAN_DAY, agency_spend
 from shelflift.layers.dimensions import priced
 from shelflift.layers.offers import with_campaigns
-from shelflift.operators.joins import spread
+from shelflift.operators.joins import lookup, spread
+from shelflift.operators.stacking import stack
 from shelflift.reports.windows import WINDOW_LENGTH, campaign_calendar, derive_windows
 from shelflift.sources.raw import Sources
 from shelflift.sources.warehouse import Warehouse
 
-PLAN_TERMS = ("discount", "estimated_sales_increase")
-
 _REVENUE = ("total_price", "total_cost", "total_discount_price")
 
 
@@ -83,23 +82,23 @@ class ReportFacts:
         return with_revenue(rows).select(*PLAN_DAY, *_REVENUE)
 
     @cached_property
-    def covered(self) -> DataFrame:
-        """Plan terms and costs, once per day, campaign and product however many purchase types sold."""
-        if self.layers is not None:
-            rows = self._stored.where(F.col("campaign_id").isNotNull())
-            return rows.select(*PLAN_DAY, *PLAN_TERMS, *REPORT_COSTS).distinct()
-        sources = self.sources
-        cost_layer = build_cost_layer(sources.plan, sources.budget_log, sources.ads, self._derived_days)
-        return cost_layer.groupBy(*PLAN_DAY, *PLAN_TERMS).agg(*sums(*REPORT_COSTS))
+    def product_days(self) -> DataFrame:
+        """Products by day with their campaign, if any, and its terms. Summed, the costs count once.
 
-    @cached_property
-    def uncovered(self) -> DataFrame:
-        """Days on which no campaign covers a product: at least one in each campaign period that has any."""
+        Not every day need be there, but each campaign period shows all campaigns that cover a product in it,
+        and a null campaign if on some day none does.
+        """
+        columns = (*PLAN_DAY, *PLAN_TERMS, *REPORT_COSTS)
         if self.layers is not None:
-            return self._stored.where(F.col("campaign_id").isNull()).select("date", "product_id")
-        products = spread(self.sources.products.select("product_id"), "product_id")
-        candidates = products.withColumn("date", F.explode(F.lit(self._turning_days())))
-        return with_campaigns(candidates, self.sources.plan, "left_anti")
+            rows, on_campaign = self._stored.select(*columns), F.col("campaign_id").isNotNull()
+            # The layer repeats a day's costs for each purchase type.
+            return stack([rows.where(on_campaign).distinct(), rows.where(~on_campaign)])
+        sources = self.sources
+        products = spread(sources.products.select("product_id"), "product_id")
+        coverage = with_campaigns(products.withColumn("date", F.explode(F.lit(self._turning_days()))), sources.plan)
+        spend = agency_spend(sources.budget_log, sources.ads, self._derived_days)
+        planned = lookup(spend, sources.plan, ["campaign_id", "product_id"], "inner")
+        return stack([planned.where("date BETWEEN start_date AND end_date").select(*columns), coverage])
 
     @cached_property
     def _stored(self) -> DataFrame:
@@ -111,10 +110,10 @@ class ReportFacts:
         return self.history.overlap(self.days or self.history) or DayRange.single(self.history.first)
 
     def _turning_days(self) -> list[date]:
-        """The only days that can be a product's first uncovered day in a period that starts with a campaign.
+        """The days on which a period or a product's coverage can begin, which stand for all days after them.
 
-        That day is the period's first within the history, or else it follows the end of a campaign. The
-        list is no longer than the history.
+        These are the first day of the history, campaign starts, and the days after campaign ends. The list is
+        no longer than the history.
         """
         days = self._derived_days
         turns = self.sources.plan.select(F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("date"))

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.numbers import flag, sums
-from shelflift.functions.vocabulary import REPORT_COSTS
+from shelflift.functions.vocabulary import PLAN_TERMS, REPORT_COSTS
 from shelflift.operators.joins import lookup, never_broadcast
-from shelflift.operators.stacking import stack
-from shelflift.reports.facts import PLAN_TERMS, ReportFacts
+from shelflift.reports.facts import ReportFacts
 from shelflift.reports.windows import BASELINE, RUNNING, WINDOW_LENGTH, in_phase, in_post_period
 from shelflift.session import cut_lineage
 
@@ -41,9 +40,8 @@ def product_costs(facts: ReportFacts, days: Column) -> DataFrame:
 
     Every product has a row. One with a null ``campaign_id`` stands for its days outside all campaigns.
     """
-    coverage = stack([facts.covered, facts.uncovered])
     costs = (
-        lookup(coverage, facts.calendar.where(days), "date", "inner")
+        lookup(facts.product_days, facts.calendar.where(days), "date", "inner")
         .groupBy(*REPORT_PRODUCT, "campaign_id", *PLAN_TERMS)
         .agg(*sums(*REPORT_COSTS))
     )

@@ -111,7 +111,7 @@ def segment_assignments_upsert(
 def segment_cluster_count_sweep(
     spark: SparkSession, source_dir: str, *, max_clusters: int = 8, seed: int = SEED
 ) -> DataFrame:
-    """Compare models of one to ``max_clusters`` clusters over all campaigns' segments, to judge their number."""
+    """Compare models of one to ``max_clusters`` clusters over all campaigns' segments, to choose a number."""
     features = cut_lineage(segment_features(spark, source_dir))
     counts = range(1, max_clusters + 1)
     with training_set(features, SEGMENT_ASSIGNMENTS.key, NUMERIC, CATEGORICAL) as segments:

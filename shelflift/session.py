@@ -27,14 +27,27 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
-# On one machine, inputs are a few megabytes and the JVM is short-lived: spread small files and shuffles over
-# all cores, and collect garbage for throughput.
-_LOCAL_SETTINGS = {
+_LOCAL_SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.files.openCostInBytes": "128k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.driver.memory": "8g",
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
+_DEFAULTS = {
+    # Split a hot join key even where that costs one more shuffle further on.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The layers are wide and their pattern of nulls changes from day to day. Fused into one method, their
+    # code keeps being compiled anew by the JVM and runs several times slower.
+    "spark.sql.codegen.maxFields": "32",
+}
+
+# On one machine, inputs of a few megabytes should still use all cores.
+_LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
 _MIN_LISTING_TASKS = 16
@@ -45,7 +58,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` open under ``spark-submit``."""
     builder = SparkSession.builder.appName("shelflift").config(map=_SESSION_SETTINGS)
     if master:
-        builder = builder.master(master).config(map=_LOCAL_SETTINGS if master.startswith("local") else {})
+        builder = builder.master(master).config(map=_LOCAL_SESSION_SETTINGS if master.startswith("local") else {})
     return fill_in_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
@@ -54,14 +67,11 @@ def fill_in_defaults(spark: SparkSession) -> SparkSession:
 
     None of them changes a result.
     """
-    defaults = {
-        # Split a hot join key even where that costs one more shuffle further on.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Spark would otherwise start one task per partition folder just to list a table.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
-        ),
-    }
+    context = spark.sparkContext
+    defaults = _DEFAULTS | (_LOCAL_DEFAULTS if context.master.startswith("local") else {})
+    # Spark would otherwise start one task per partition folder just to list a table.
+    listing_tasks = max(context.defaultParallelism, _MIN_LISTING_TASKS)
+    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(listing_tasks)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

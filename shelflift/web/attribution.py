@@ -62,7 +62,8 @@ def conversion_funnel(users: DataFrame, events: DataFrame, orders: DataFrame, it
             purchases.selectExpr("user_id", "1 AS buyers", "sale_price"),
         ]
     )
-    reached = steps.groupBy("user_id").agg(*(F.max(stage).alias(stage) for stage in _FUNNEL_STAGES), *sums("sale_price"))
+    stages = [F.max(stage).alias(stage) for stage in _FUNNEL_STAGES]
+    reached = steps.groupBy("user_id").agg(*stages, *sums("sale_price"))
     return (
         users.withColumnRenamed("id", "user_id")
         .join(reached, "user_id", "left")

@@ -114,7 +114,8 @@ def _retail_facts(rng: random.Random) -> dict[str, list[dict]]:
         plan += [planned(campaign_id, first, last, number, discount=rng.randint(1, 10) / 100) for number in products]
         for _ in range(40):
             number = rng.randint(first - 1, last + 2)
-            sender = {"campaign_id": rng.choice([campaign_id] * 9 + [77]), "agency_or_specialist": rng.choice(_AGENCIES)}
+            booked_to = rng.choice([campaign_id] * 9 + [77])
+            sender = {"campaign_id": booked_to, "agency_or_specialist": rng.choice(_AGENCIES)}
             listed = rng.choices([*products, *products, 11, None], k=rng.randint(0, 5))
             details = {
                 "budget_id": rng.randint(1, 4),

@@ -39,7 +39,8 @@ def test_campaign_reach(spark, source_dir):
 
 
 def test_trailing_buyers(spark, source_dir):
-    both = _beside_exact(trailing_buyers_approx(spark, source_dir), "trailing_buyers_exact", source_dir, ["store_id", "date"])
+    estimates = trailing_buyers_approx(spark, source_dir)
+    both = _beside_exact(estimates, "trailing_buyers_exact", source_dir, ["store_id", "date"])
     _assert_close(both, "day_customers", 2)
     _assert_close(both, "trailing_customers", 2)
 

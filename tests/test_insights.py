@@ -27,7 +27,8 @@ def test_stock_never_falls_below_zero_and_idle_days_keep_the_opening_stock(spark
 
 
 def test_the_price_of_a_click_is_bounded_and_half_a_cent_goes_up(spark, make_sources):
-    ads = [ad(1, 0.29, clicks=2), ad(2, 0.01, clicks=2), ad(3, 1e30, clicks=2), ad(4, 1.0, clicks=0), ad(5, None, clicks=2)]
+    charges = [(0.29, 2), (0.01, 2), (1e30, 2), (1.0, 0), (None, 2)]
+    ads = [ad(number, cost, clicks=clicks) for number, (cost, clicks) in enumerate(charges)]
     metrics = ad_metrics(spark, make_sources(dwd_ads=ads))
     assert [row[1:] for row in values(metrics, "date", "bounded_cpc", "bounded_cost")] == [
         (0.15, 0.29),

@@ -42,7 +42,7 @@ def test_sales_from_the_target_start_on_do_not_move_a_score(spark, odd_dir, make
     assert_as_defined(informed.drop("score"), "latest_campaign_outcomes", odd_dir)
     blind = campaign_response_model(spark, make_sources(**tables))
     assert informed.where("responded").count() > blind.where("responded").count() == 0
-    np.testing.assert_allclose(values(informed, "customer_id", "score"), values(blind, "customer_id", "score"), atol=2e-6)
+    np.testing.assert_allclose(*(values(run, "customer_id", "score") for run in (informed, blind)), atol=2e-6)
 
 
 def test_everybody_is_scored_without_an_earlier_campaign_or_any_response(spark, make_sources):
@@ -74,10 +74,13 @@ def test_the_channel_mix_recovers_planted_returns(spark, make_sources):
             items = int(usual + added[today] + rng.gauss(0, 3))
             sales.append(sale(today, number, items, order_id=number % orders))
     products = [product(number, 1.0) for number in range(1, 31)]
-    source_dir = make_sources(dim_product=products, dwd_campaign=plan, budget_log=budget_log, dwd_ads=ads, dwd_sale=sales)
+    source_dir = make_sources(
+        dim_product=products, dwd_campaign=plan, budget_log=budget_log, dwd_ads=ads, dwd_sale=sales
+    )
 
     channels = channel_mix_model(spark, source_dir, retention=retention).toPandas().set_index("channel")
-    assert channels.revenue_per_spend.dropna().to_dict() == pytest.approx({"Flyer Launch": 3.0, "email-ads": 0.5}, abs=0.05)
+    returns = channels.revenue_per_spend.dropna().to_dict()
+    assert returns == pytest.approx({"Flyer Launch": 3.0, "email-ads": 0.5}, abs=0.05)
     assert channels.spend["Flyer Launch"] == sum(row["spent"] for row in budget_log)
     assert (channels.held_out_error < 0.1 * channels.held_out_error_without_spend).all()
 
