@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def sums(*columns: str) -> list[Column]:
     """Each column's sum under its own name; null where all terms are null."""
     return [F.expr(f"sum({name}) AS {name}") for name in columns]
@@ -25,8 +29,7 @@ def or_zero(value: Column | str) -> Column:
 
 def ratio(numerator: Column | str, divisor: Column | str) -> Column:
     """The quotient; null unless the divisor is above 0."""
-    divisor = F.col(divisor) if isinstance(divisor, str) else divisor
-    return F.try_divide(numerator, F.when(divisor > 0, divisor))
+    return F.when(_column(divisor) > 0, F.try_divide(numerator, divisor))
 
 
 def flag(condition: Column) -> Column:
@@ -39,6 +42,6 @@ def discounted(amount: Column, discount: Column) -> Column:
     return amount * (1 - discount)
 
 
-def exact_sum(amount: str) -> Column:
+def exact_sum(amount: Column | str) -> Column:
     """Sum amounts of two decimals as whole cents, which doubles add without error and in any order alike."""
-    return F.sum(F.rint(F.col(amount) * 100)) / 100
+    return F.sum(F.rint(_column(amount) * 100)) / 100

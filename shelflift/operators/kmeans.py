@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.operators.feature_space import FeatureSpace
-from shelflift.operators.nearest import Centroids, with_nearest
+from shelflift.operators.nearest import Centroids, distances_to, with_nearest
 from shelflift.session import cached
 from shelflift.sources import files
 
@@ -30,9 +30,23 @@ class ClusterModel:
     centroids: list[list[float]]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's nearest ``centroid_id``, ties going to the smaller, and its ``distance``."""
+        """Add each row's nearest ``centroid_id``, ties going to the smaller, and its ``distance``.
+
+        A model that had nothing to learn from assigns no rows.
+        """
         points = rows.withColumn("point", self.space.point())
-        return with_nearest(points, dict(enumerate(self.centroids, 1))).drop("point")
+        assigned = with_nearest(points, self._numbered_centroids()).drop("point")
+        return assigned if self.centroids else assigned.limit(0)
+
+    def rank_centroids(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row per ``centroid_id``, with its ``distance`` and its ``closeness_rank`` from 1."""
+        nearest_first = F.expr("sort_array(transform(distances, each -> struct(each.distance, each.centroid_id)))")
+        return (
+            rows.withColumn("point", self.space.point())
+            .withColumn("distances", distances_to(self._numbered_centroids()))
+            .select("*", F.posexplode(nearest_first).alias("place", "to"))
+            .selectExpr(*rows.columns, "to.centroid_id", "to.distance", "place + 1L AS closeness_rank")
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, asdict(self))
@@ -43,6 +57,9 @@ class ClusterModel:
         stored = files.read_json(spark, path)
         return stored and cls(FeatureSpace(**stored["space"]), stored["centroids"])
 
+    def _numbered_centroids(self) -> Centroids:
+        return dict(enumerate(self.centroids, 1))
+
 
 @dataclass(frozen=True)
 class TrainingSet:

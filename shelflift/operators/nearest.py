@@ -19,17 +19,22 @@ def squared_distance(point: Column, other: Column) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda running, square: running + square)
 
 
+def distances_to(centroids: Centroids, *, squared: bool = False) -> Column:
+    """An array with each ``centroid_id`` and its Euclidean ``distance`` from the ``point`` column."""
+    block = constant(
+        [{"centroid_id": number, "position": list(position)} for number, position in centroids.items()],
+        "array<struct<centroid_id: bigint, position: array<double>>>",
+    )
+    return _measure(block, squared)
+
+
 def with_nearest(points: DataFrame, centroids: Centroids, *, squared: bool = False, tie: float = 0.0) -> DataFrame:
     """Add the ``centroid_id`` nearest to the ``point`` column and the Euclidean ``distance`` to it.
 
     Distances within ``tie`` of the smallest count as equal, and the smallest id among them wins. Without
     centroids both columns are null. This is a projection, so nothing is shuffled.
     """
-    block = constant(
-        [{"centroid_id": number, "position": list(position)} for number, position in centroids.items()],
-        "array<struct<centroid_id: bigint, position: array<double>>>",
-    )
-    return _choose(points.withColumn("_candidates", _measure(block, squared)), tie)
+    return _choose(points.withColumn("_candidates", distances_to(centroids, squared=squared)), tie)
 
 
 def with_nearest_of_table(

@@ -51,6 +51,16 @@ def _features_of(spark: SparkSession, source_dir: str, campaign_id: int) -> Data
     return cut_lineage(segment_features(spark, source_dir, campaign_ids=[campaign_id]))
 
 
+def _model_and_features(warehouse: Warehouse, source_dir: str, campaign_id: int) -> tuple[ClusterModel, DataFrame]:
+    features = _features_of(warehouse.spark, source_dir, campaign_id)
+    model = _stored_model(warehouse)
+    if model is None:
+        is_training_campaign = campaign_id == TRAINING_CAMPAIGN
+        training = features if is_training_campaign else _features_of(warehouse.spark, source_dir, TRAINING_CAMPAIGN)
+        model = train_segment_model(training, warehouse)
+    return model, features
+
+
 def segment_model_train(
     spark: SparkSession,
     source_dir: str,
@@ -77,16 +87,18 @@ def segment_model_predict(
     spark: SparkSession, source_dir: str, *, campaign_id: int = TRAINING_CAMPAIGN, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Assign a campaign's segments to the stored model's clusters, training it first only if it is missing."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    features = _features_of(spark, source_dir, campaign_id)
-    model = _stored_model(warehouse)
-    if model is None:
-        is_training_campaign = campaign_id == TRAINING_CAMPAIGN
-        training = features if is_training_campaign else _features_of(spark, source_dir, TRAINING_CAMPAIGN)
-        model = train_segment_model(training, warehouse)
+    model, features = _model_and_features(Warehouse(spark, warehouse_dir), source_dir, campaign_id)
     return model.assign(features).select("centroid_id", *FEATURES)
 
 
+def segment_centroid_distances(
+    spark: SparkSession, source_dir: str, *, campaign_id: int = TRAINING_CAMPAIGN, warehouse_dir: str | None = None
+) -> DataFrame:
+    """List each segment's distance to every cluster of the model, to see which assignments are close calls."""
+    model, features = _model_and_features(Warehouse(spark, warehouse_dir), source_dir, campaign_id)
+    return model.rank_centroids(features).select(*SEGMENT, "centroid_id", "distance", "closeness_rank")
+
+
 def segment_assignments_upsert(
     spark: SparkSession,
     source_dir: str,

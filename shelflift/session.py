@@ -50,6 +50,14 @@ _LOCAL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
 
+# On a cluster, the state of a stream may outgrow the executors' memory.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _MIN_LISTING_TASKS = 16
 _MAX_CONCURRENT_ACTIONS = 8
 
@@ -68,7 +76,7 @@ def fill_in_defaults(spark: SparkSession) -> SparkSession:
     None of them changes a result.
     """
     context = spark.sparkContext
-    defaults = _DEFAULTS | (_LOCAL_DEFAULTS if context.master.startswith("local") else {})
+    defaults = _DEFAULTS | (_LOCAL_DEFAULTS if context.master.startswith("local") else _CLUSTER_DEFAULTS)
     # Spark would otherwise start one task per partition folder just to list a table.
     listing_tasks = max(context.defaultParallelism, _MIN_LISTING_TASKS)
     defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(listing_tasks)

@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a folder that did not exist before, and have it cleared when the application ends."""
     folder = posixpath.join(parent, name)

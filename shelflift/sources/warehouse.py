@@ -1,7 +1,7 @@
 """Parquet tables with a declared schema, written in ways that are safe to repeat.
 
 A table is a plain, possibly partitioned Parquet folder that any reader can open. It takes one writer at a
-time.
+time. Rows are only ever replaced by Spark's own overwrite, and only in tables that the warehouse created.
 """
 
 import logging
@@ -19,16 +19,14 @@ from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError, SchemaMismatch, WriteFailed
 from shelflift.functions.dates import one_of
-from shelflift.session import cached, fill_in_defaults, scratch_folder
+from shelflift.session import fill_in_defaults, scratch_folder
 from shelflift.sources import files
 from shelflift.sources.schemas import TableSpec
 
 log = logging.getLogger(__name__)
 
-# Values of a table's partition column. Where an argument allows None, None means the whole table.
-Partitions = Collection[date | int | str | None]
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Values of a table's partition column, which is never null. Where None is allowed, it means the whole table.
+Partitions = Collection[date | int | str]
 
 
 class Warehouse:
@@ -60,25 +58,36 @@ class Table:
         self.path = spec.path_in(warehouse.folder)
         self._warehouse = warehouse
         self._spark = warehouse.spark
-        self._swap = f"{spec.name}.swap"
 
     def create_if_missing(self) -> None:
-        """Record the declaration with the table, or make sure that the recorded one is the same."""
-        path = posixpath.join(self.path, "_declaration.json")
+        """Create the empty table and record its declaration, or make sure that the recorded one is the same."""
+        state = f"{self.spec.name}.declaration"
         declaration = {"schema": self.spec.schema.jsonValue(), "partition_by": self.spec.partition_by}
-        recorded = files.read_json(self._spark, path)
+        recorded = self._warehouse.read_state(state)
         if recorded is None:
-            files.write_json(self._spark, path, declaration)
+            if files.list_names(self._spark, self.path):
+                raise ConfigurationError(f"{self.path} holds data that this warehouse did not write")
+            self._warehouse.write_state(state, declaration)
         elif recorded != declaration:
             raise SchemaMismatch(f"{self.path} was created with another declaration of {self.spec.name}")
+        files.make_folder(self._spark, self.path)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows. Only the folders of the wanted partitions are listed."""
         if not files.exists(self._spark, self.path):
             raise ConfigurationError(f"table {self.spec.name} has not been built in {self._warehouse.folder}")
-        if partitions is None:
-            return self._scan([self.path])
-        return self._scan(self._stored_folders(partitions))
+        return self._scan([self.path] if partitions is None else self._stored_folders(partitions))
+
+    def read_audited(self, partitions: Partitions | None = None) -> DataFrame:
+        """Read partitions back after a write, and log how many rows each of them holds."""
+        stored = self.read(partitions)
+        counts = {str(value): rows for value, rows in sorted(self.count_rows(stored).collect())}
+        log.info("%s holds %d rows; per %s: %s", self.spec.name, sum(counts.values()), self.spec.partition_by, counts)
+        return stored
+
+    def count_rows(self, stored: DataFrame) -> DataFrame:
+        """One row per partition of ``stored``, with its ``row_cnt``."""
+        return stored.groupBy(self.spec.partition_by).agg(F.count("*").alias("row_cnt"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. This is the one write that doubles them when it is repeated."""
@@ -109,75 +118,52 @@ class Table:
     def upsert(self, changes: DataFrame) -> Partitions:
         """Insert or overwrite rows by the table's key, nulls being equal, and return the partitions touched.
 
-        ``changes`` holds each key once, and the key determines the partition.
+        ``changes`` holds each key once, and the key determines the partition. It is computed only once.
         """
         self._open()
-        with cached(self.spec.conform(changes)) as fresh:
-            touched = self._partitions_of(fresh)
-            folders = self._stored_folders(touched)
-            stored = self._scan(folders)
-            merged = self._lacking_in(stored, fresh).unionByName(fresh)
-            if folders:
-                self._swap_in(merged)
-            elif touched:
-                self._write(merged, "overwrite")
+        changes = self._stage(changes, "incoming")
+        touched = self._partitions_of(changes)
+        if folders := self._stored_folders(touched):
+            self._swap_in(self._without_keys_of(self._scan(folders), changes).unionByName(changes))
+        elif touched:
+            self._write(changes, "overwrite")
         return touched
 
     def insert_missing(self, rows: DataFrame) -> Partitions:
-        """Add the rows whose key is not stored yet, and return the partitions of all ``rows``.
-
-        ``rows`` holds each key once, and the key determines the partition.
-        """
+        """As :meth:`upsert`, except that a key that is already stored keeps its row, so nothing is rewritten."""
         self._open()
-        with cached(self.spec.conform(rows)) as offered:
-            touched = self._partitions_of(offered)
-            self._write(self._lacking_in(offered, self.read(touched)), "append")
+        rows = self._stage(rows, "incoming")
+        touched = self._partitions_of(rows)
+        self._write(self._without_keys_of(rows, self.read(touched)), "append")
         return touched
 
-    def read_audited(self, partitions: Partitions | None = None) -> DataFrame:
-        """Read partitions back after a write, and log how many rows each of them holds."""
-        stored = self.read(partitions)
-        counts = {str(value): rows for value, rows in self.count_rows(stored).collect()}
-        log.info(
-            "%s holds %d rows; per %s: %s",
-            self.spec.name,
-            sum(counts.values()),
-            self.spec.partition_by,
-            dict(sorted(counts.items())),
-        )
-        return stored
-
-    def count_rows(self, stored: DataFrame) -> DataFrame:
-        """One row per partition of ``stored``, with its ``row_cnt``."""
-        return stored.groupBy(self.spec.partition_by).agg(F.count("*").alias("row_cnt"))
-
     def _open(self) -> None:
         self.create_if_missing()
-        if self._warehouse.read_state(self._swap) == "pending":
+        if self._warehouse.read_state(f"{self.spec.name}.swap") == "pending":
             self._finish_swap()
 
-    def _partitions_of(self, rows: DataFrame) -> Partitions:
-        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
-
-    def _lacking_in(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        same_key = reduce(and_, (rows[name].eqNullSafe(others[name]) for name in self.spec.key))
-        return rows.join(others, same_key, "left_anti")
-
     def _swap_in(self, rows: DataFrame) -> None:
         """Overwrite by way of a copy, where a stop could otherwise lose rows that cannot be computed again.
 
         If the job stops after the copy is complete, the next write finishes the swap from it.
         """
-        copy = self._warehouse.path("state", self._swap)
-        self._save(self.spec.conform(rows).write.mode("overwrite"), copy)
-        self._warehouse.write_state(self._swap, "pending")
+        self._stage(rows, "swap")
+        self._warehouse.write_state(f"{self.spec.name}.swap", "pending")
         self._finish_swap()
 
     def _finish_swap(self) -> None:
-        copy = self._warehouse.path("state", self._swap)
-        self._write(self._spark.read.schema(self.spec.ddl).parquet(copy), "overwrite")
-        self.create_if_missing()
-        self._warehouse.write_state(self._swap, "finished")
+        self._write(self._staged("swap"), "overwrite")
+        self._warehouse.write_state(f"{self.spec.name}.swap", "finished")
+
+    def _stage(self, rows: DataFrame, purpose: str) -> DataFrame:
+        self._save(self.spec.conform(rows).write.mode("overwrite"), self._staging_folder(purpose))
+        return self._staged(purpose)
+
+    def _staged(self, purpose: str) -> DataFrame:
+        return self._spark.read.schema(self.spec.ddl).parquet(self._staging_folder(purpose))
+
+    def _staging_folder(self, purpose: str) -> str:
+        return self._warehouse.path("staging", self.spec.name, purpose)
 
     def _write(self, rows: DataFrame, mode: str, within: Partitions | None = None) -> None:
         rows = self.spec.conform(rows)
@@ -199,13 +185,20 @@ class Table:
         """Dynamic overwrite passes over partitions that get no rows, so they are overwritten one by one."""
         for name in {posixpath.basename(posixpath.dirname(path)) for path in outdated_files}:
             no_rows = self._scan([]).drop(self.spec.partition_by)
-            no_rows.write.mode("overwrite").parquet(posixpath.join(self.path, name))
+            self._save(no_rows.write.mode("overwrite"), posixpath.join(self.path, name))
+
+    def _partitions_of(self, rows: DataFrame) -> Partitions:
+        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
+
+    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        same_key = reduce(and_, (rows[name].eqNullSafe(others[name]) for name in self.spec.key))
+        return rows.join(others, same_key, "left_anti")
 
     def _stored_folders(self, partitions: Partitions | None) -> list[str]:
         prefix = f"{self.spec.partition_by}="
         names = {name for name in files.list_names(self._spark, self.path) if name.startswith(prefix)}
         if partitions is not None:
-            names &= {f"{prefix}{_NULL_PARTITION if value is None else value}" for value in partitions}
+            names &= {f"{prefix}{value}" for value in partitions}
         return [posixpath.join(self.path, name) for name in sorted(names)]
 
     def _scan(self, folders: list[str]) -> DataFrame:

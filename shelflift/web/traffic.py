@@ -46,4 +46,5 @@ def traffic_order_revenue(spark: SparkSession, source_dir: str, *, days: DayRang
     """Sum the completed sales whose order and item both date from the given days, in order of day."""
     sources, in_range = Sources(spark, source_dir), days.holds_time("created_at")
     revenue = order_revenue(sources.web_orders.where(in_range), sources.web_order_items.where(in_range))
-    return revenue.orderBy("order_day")
+    # The further sort keys let Spark divide a busy day among several tasks.
+    return revenue.orderBy("order_day", "product_id", "user_id")

@@ -16,6 +16,7 @@ from shelflift.segments.model import (
     NUMERIC,
     model_path,
     segment_assignments_upsert,
+    segment_centroid_distances,
     segment_cluster_count_sweep,
     segment_model_predict,
     segment_model_train,
@@ -80,6 +81,17 @@ def test_prediction_uses_the_stored_model_or_trains_the_same_one(spark, odd_dir,
     assert stored.stat().st_mtime_ns == written
 
 
+def test_each_segment_has_its_distances_to_all_centroids_in_order(spark, odd_dir, trained):
+    folder, _, stored = trained
+    rows = _segment_features(odd_dir).query("campaign_id == 5").reset_index(drop=True)
+    points = _points(rows, rows, NUMERIC, CATEGORICAL)
+    distances = np.sqrt(_squared_distances(points, json.loads(stored.read_text())["centroids"]))
+    found = segment_centroid_distances(spark, odd_dir, warehouse_dir=folder).toPandas()
+    found = found.merge(rows.reset_index(), on=list(SEGMENT)).sort_values(["index", "closeness_rank"])
+    np.testing.assert_array_equal(found.centroid_id, distances.argsort(axis=1).ravel() + 1)
+    np.testing.assert_allclose(found.distance, np.sort(distances, axis=1).ravel(), atol=1e-7)
+
+
 def test_all_campaigns_are_scored_in_the_training_space_and_stored_once(spark, odd_dir, trained):
     folder, _, stored = trained
     for _ in range(2):

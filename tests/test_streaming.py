@@ -11,7 +11,7 @@ from shelflift.streaming import sales, spend, web
 from tests.support.compare import assert_as_defined
 from tests.support.failures import failing_write
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import day, entry, values, write_rows
+from tests.support.tables import data_files, day, entry, values, write_rows
 
 
 class Inbox:
@@ -82,6 +82,14 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, odd_d
     assert len(list(Path(warehouse_dir).glob("streams/*/checkpoint/commits/[0-9]*"))) == 4
 
 
+def test_files_of_a_batch_that_never_finished_are_not_read(spark, odd_dir, warehouse_dir):
+    web.stream_order_item_match(spark, odd_dir, warehouse_dir=warehouse_dir, batches=1)
+    written = max(data_files(web.MATCHED_ITEMS.path_in(warehouse_dir)), key=lambda path: path.stat().st_size)
+    written.with_name("part-left-by-a-lost-executor.parquet").write_bytes(written.read_bytes())
+    stored = web.stream_order_item_match(spark, odd_dir, warehouse_dir=warehouse_dir)
+    assert_as_defined(stored, "stream_order_item_match", odd_dir)
+
+
 def test_late_entries_move_and_withdraw_an_alert(spark, inbox, warehouse_dir):
     def alerts_after(*entries):
         inbox.deliver(BUDGET_LOG, list(entries))

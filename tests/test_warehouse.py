@@ -89,6 +89,14 @@ def test_a_table_refuses_another_declaration(spark, warehouse_dir, table, rows):
         Warehouse(spark, warehouse_dir).table(replace(SPEC, partition_by="name")).append(rows((1, "z", 1)))
 
 
+def test_data_that_the_warehouse_did_not_write_is_never_replaced(spark, warehouse_dir, rows):
+    rows(*FIRST_ROWS).write.partitionBy("part").parquet(SPEC.path_in(warehouse_dir))
+    table = Warehouse(spark, warehouse_dir).table(SPEC)
+    with pytest.raises(ConfigurationError, match="did not write"):
+        table.replace(rows((1, "z", 1)))
+    assert values(table.read()) == FIRST_ROWS
+
+
 def test_upsert_treats_null_keys_as_equal_and_can_be_repeated(table, rows):
     untouched = data_files(f"{table.path}/part=2")
     for _ in range(2):
