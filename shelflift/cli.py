@@ -4,9 +4,9 @@ import argparse
 import inspect
 import logging
 import types
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date, datetime
-from typing import Any, get_args, get_origin
+from typing import Any, get_args, get_origin, get_type_hints
 
 from shelflift.errors import ShelfliftError
 from shelflift.functions.dates import DayRange
@@ -21,6 +21,8 @@ _OPTION_HELP = {
     "days": "one day, or the first and the last day, as yyyy-mm-dd",
     "warehouse_dir": "where tables, models and progress are kept; without it they last for this run only",
     "layers_dir": "a warehouse whose stored tables serve as input in place of the sources",
+    "history": "the first and last day that reports see when they are derived from the sources",
+    "window_length": "for how many days a campaign's effect is followed, its own last day included",
     "campaign_ids": "the campaigns to work on; all by default",
 }
 
@@ -44,18 +46,27 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
     return {"type": _READERS.get(annotation, annotation)}
 
 
+def _keywords(job: Job) -> Iterator[inspect.Parameter]:
+    """The job's keyword parameters, and those that it takes as ``**options: Unpack[...]``."""
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            yield parameter
+        elif parameter.kind is parameter.VAR_KEYWORD:
+            for name, annotation in get_type_hints(get_args(parameter.annotation)[0]).items():
+                yield inspect.Parameter(name, parameter.KEYWORD_ONLY, default=None, annotation=annotation)
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("source_dir", help="the folder of the input")
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is not parameter.KEYWORD_ONLY:
-            continue
-        required = parameter.default is parameter.empty
+    for keyword in _keywords(job):
+        required = keyword.default is keyword.empty
+        default = "" if required or keyword.default is None else f" (default: {keyword.default})"
         parser.add_argument(
-            f"--{name.replace('_', '-')}",
+            f"--{keyword.name.replace('_', '-')}",
             required=required,
             default=argparse.SUPPRESS,
-            help=_OPTION_HELP.get(name, None if required else f"default: {parameter.default}"),
-            **_how_to_read(parameter.annotation),
+            help=_OPTION_HELP.get(keyword.name, "") + default,
+            **_how_to_read(keyword.annotation),
         )
     parser.add_argument("--master", help="the Spark master, such as local[8]; leave out under spark-submit")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.errors import BadInput
+from shelflift.errors import BadInput, ConfigurationError
 from shelflift.functions.numbers import total, totals
 from shelflift.operators.keys import require_unique_ids
 from shelflift.operators.stacking import stack, stack_tables
@@ -131,8 +131,14 @@ def export_table(
     table_name: str = schemas.CUSTOMERS.name,
     target_dir: str | None = None,
 ) -> DataFrame:
-    """Export a source table as CSV files, replacing an earlier export, and return the files read back."""
-    spec = schemas.SOURCE_TABLES[table_name]
+    """Export a table of a source folder or a warehouse as CSV files, and return the files read back.
+
+    An earlier export in the target folder is replaced.
+    """
+    stored = {name: table.spec for name, table in Warehouse(spark, source_dir).tables().items()}
+    spec = (schemas.SOURCE_TABLES | stored).get(table_name)
+    if spec is None:
+        raise ConfigurationError(f"{source_dir} has no table {table_name}")
     target_dir = target_dir or Warehouse(spark).path(table_name)
     export_csv(Sources(spark, source_dir).read(spec), target_dir)
     return read_csv(spark, target_dir, spec.schema)

@@ -17,11 +17,12 @@ from shelflift.sources.warehouse import Warehouse
 # HyperLogLog sketches of 2^13 registers take at most 8 KB and have a standard error of 1.2%.
 _BUYER_PRECISION = 13
 
+# Sketches are small, so a partition holds a month. A rerun replaces the sketches of a day for all stores.
 BUYER_SKETCHES = TableSpec(
     "store_buyer_sketches",
     "month date NOT NULL, store_id bigint NOT NULL, date date NOT NULL, buyers binary NOT NULL",
     partition_by="month",
-    key=("store_id", "date"),
+    key=("date",),
 )
 
 

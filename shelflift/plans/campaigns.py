@@ -1,6 +1,7 @@
 """Filling both campaign report tables in steps that can be resumed."""
 
 from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 from shelflift.functions.numbers import sums
 from shelflift.operators.stacking import stack_tables
 from shelflift.plans.progress import resumable
-from shelflift.reports.facts import ReportFacts
+from shelflift.reports.facts import ReportFacts, ReportOptions
 from shelflift.reports.products import PRODUCT_REPORT, build_product_report
 from shelflift.reports.summary import CAMPAIGN_REPORT, build_campaign_report
-from shelflift.reports.windows import WINDOW_LENGTH
 from shelflift.session import side_by_side
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
@@ -39,23 +39,21 @@ def campaign_reports_backfill(
     *,
     first_id: int | None = None,
     last_id: int | None = None,
-    window_length: int = WINDOW_LENGTH,
     campaigns_per_step: int = 25,
-    layers_dir: str | None = None,
     warehouse_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Store both reports for a range of campaign ids, or for all, and audit each table and campaign.
 
     After a stop, the same call resumes with the campaigns that a table still lacks.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    layers = Warehouse(spark, layers_dir) if layers_dir else None
     ids = _campaign_ids(sources.plan, first_id, last_id)
     for spec in _REPORTS:
         warehouse.table(spec).create_if_missing()
-    with resumable(warehouse, f"reports.{first_id}..{last_id}.window{window_length}") as progress:
+    with resumable(warehouse, "reports", source_dir, first_id, last_id, sorted(options.items())) as progress:
         for at in range(0, len(ids), campaigns_per_step):
-            facts = ReportFacts(sources, ids[at : at + campaigns_per_step], window_length, layers)
+            facts = ReportFacts(sources, ids[at : at + campaigns_per_step], **options)
             steps = {
                 f"{spec.name} {facts.campaign_ids}": partial(_store_report, spec, facts, warehouse)
                 for spec in _REPORTS

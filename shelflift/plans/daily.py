@@ -68,7 +68,7 @@ def warehouse_backfill(
     a stop against the number of Spark jobs.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    with resumable(warehouse, f"layers.{days}") as progress:
+    with resumable(warehouse, "layers", source_dir, days) as progress:
         for step_days in days.split(days_per_step):
             store_layers(sources, warehouse, step_days, progress.run)
     stored = stack_tables(

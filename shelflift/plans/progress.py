@@ -1,5 +1,6 @@
 """What long jobs remember between runs: the steps they finished and the load time they reached."""
 
+import hashlib
 import logging
 import threading
 from collections.abc import Callable, Iterator
@@ -40,8 +41,9 @@ class Progress:
 
 
 @contextmanager
-def resumable(warehouse: Warehouse, request: str) -> Iterator[Progress]:
-    """Resume the request where it stopped. Once it is completed, asking again rebuilds everything."""
+def resumable(warehouse: Warehouse, job: str, *arguments: object) -> Iterator[Progress]:
+    """Resume where the job stopped when it had the same arguments. Once completed, it starts afresh."""
+    request = f"{job}.{hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]}"
     yield Progress(warehouse, request)
     warehouse.write_state(request, [])
 

@@ -5,17 +5,19 @@ loaded before it and then on all, and show what the later lines changed.
 """
 
 from datetime import datetime
+from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflift.functions.dates import HISTORY, DayRange
 from shelflift.functions.numbers import or_zero, sums, totals
 from shelflift.layers.sales import SALES_LAYER, store_sales_layer
 from shelflift.operators.stacking import stack
 from shelflift.plans.progress import new_arrivals
-from shelflift.reports.facts import ReportFacts
+from shelflift.reports.facts import ReportFacts, ReportOptions
 from shelflift.reports.summary import ALL_PRODUCTS, CAMPAIGN_REPORT, build_campaign_report
-from shelflift.reports.windows import WINDOW_LENGTH, campaign_calendar, derive_windows
 from shelflift.session import cut_lineage
 from shelflift.sources.raw import Sources
 from shelflift.sources.warehouse import Table, Warehouse
@@ -41,21 +43,21 @@ def absorb_into_campaign_report(
     *,
     warehouse_dir: str,
     loaded_before: datetime | None = None,
-    window_length: int = WINDOW_LENGTH,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Upsert the summaries of campaigns whose periods got lines since the last call, and count these lines.
 
-    The first call stores all campaigns.
+    The first call stores all campaigns. Stored layers that serve as input must have absorbed the lines already.
     """
     sources, warehouse = Sources(spark, source_dir, loaded_before), Warehouse(spark, warehouse_dir)
-    table = warehouse.table(CAMPAIGN_REPORT)
-    calendar = campaign_calendar(derive_windows(sources.plan, window_length))
+    table, facts = warehouse.table(CAMPAIGN_REPORT), ReportFacts(sources, **options)
+    calendar = facts.calendar.withColumnRenamed("report_campaign_id", "campaign_id")
     with new_arrivals(sources, warehouse, CAMPAIGN_REPORT.name) as arrivals:
         affected = arrivals.lines_per_day.join(calendar, "date").groupBy("campaign_id").agg(*sums("new_lines"))
         if arrivals.is_first_run:
-            table.replace(build_campaign_report(ReportFacts(sources, None, window_length)))
+            table.replace(build_campaign_report(facts))
         elif ids := [row.campaign_id for row in affected.collect()]:
-            table.upsert(build_campaign_report(ReportFacts(sources, ids, window_length)))
+            table.upsert(build_campaign_report(ReportFacts(sources, ids, **options)))
     return affected
 
 
@@ -76,14 +78,20 @@ def late_sales_refresh(
 
 
 def campaign_report_refresh(
-    spark: SparkSession, source_dir: str, *, cutoff: datetime = DEFAULT_CUTOFF, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    history: DayRange = HISTORY,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the campaign summary as of a cut-off, absorb the later lines, and compare each revenue."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(CAMPAIGN_REPORT)
-    absorb_into_campaign_report(spark, source_dir, warehouse_dir=warehouse.folder, loaded_before=cutoff)
+    absorb = partial(absorb_into_campaign_report, spark, source_dir, warehouse_dir=warehouse.folder, history=history)
+    absorb(loaded_before=cutoff)
     before = cut_lineage(_assortment_revenue(table, "revenue_before"))
-    affected = absorb_into_campaign_report(spark, source_dir, warehouse_dir=warehouse.folder)
+    affected = absorb()
     return (
         _assortment_revenue(table, "revenue_after")
         .join(before, "campaign_id", "left")

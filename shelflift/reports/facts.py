@@ -1,85 +1,80 @@
-"""What the campaign reports read: the combined layer, reduced to the rows that can change a figure."""
+"""What the campaign reports read: the daily layers, reduced to the rows that can change a figure."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from typing import Self
+from typing import TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import HISTORY, DayRange
+from shelflift.functions.dates import HISTORY, DayRange, one_of
 from shelflift.functions.numbers import sums
-from shelflift.functions.vocabulary import PLAN_TERMS, REPORT_COSTS, sold_in_store
+from shelflift.functions.vocabulary import PLAN_TERMS, REPORT_COSTS, SEGMENT, age_group, sold_in_store
 from shelflift.layers.combined import COMBINED_LAYER, with_revenue
 from shelflift.layers.costs import PLAN_DAY, agency_spend
-from shelflift.layers.dimensions import priced
+from shelflift.layers.dimensions import customer_segments, priced
 from shelflift.layers.offers import with_campaigns
+from shelflift.layers.sales import SALES_LAYER
 from shelflift.operators.joins import lookup, spread
 from shelflift.operators.stacking import stack
 from shelflift.reports.windows import WINDOW_LENGTH, campaign_calendar, derive_windows
 from shelflift.sources.raw import Sources
+from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Warehouse
 
-_REVENUE = ("total_price", "total_cost", "total_discount_price")
+
+class ReportOptions(TypedDict, total=False):
+    """The options that all jobs built on :class:`ReportFacts` accept and pass on to it."""
+
+    window_length: int
+    layers_dir: str
+    history: DayRange
 
 
 @dataclass
 class ReportFacts:
     """The input of the reports on some campaigns, or on all.
 
-    With ``layers``, facts come from the combined layer stored there. Otherwise they are derived from the
-    sources as that layer would hold them over ``history``, without ever laying out all products on all days.
+    With ``layers_dir``, facts come from the layers stored in that warehouse. Otherwise they are derived from
+    the sources, as a combined layer over ``history`` would hold them, without laying out all products on all
+    days.
     """
 
     sources: Sources
     campaign_ids: Collection[int] | None = None
     window_length: int = WINDOW_LENGTH
-    layers: Warehouse | None = None
+    layers_dir: str | None = None
     history: DayRange = HISTORY
 
-    @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        source_dir: str,
-        campaign_ids: Collection[int] | None = None,
-        window_length: int = WINDOW_LENGTH,
-        layers_dir: str | None = None,
-    ) -> Self:
-        layers = Warehouse(spark, layers_dir) if layers_dir else None
-        return cls(Sources(spark, source_dir), campaign_ids, window_length, layers)
-
-    @cached_property
-    def windows(self) -> DataFrame:
-        return derive_windows(self.sources.plan, self.window_length, self.campaign_ids)
-
     @cached_property
     def calendar(self) -> DataFrame:
         """``report_campaign_id``, ``date`` and ``phase`` for the days of the campaigns reported on."""
-        return campaign_calendar(self.windows).withColumnRenamed("campaign_id", "report_campaign_id")
-
-    @cached_property
-    def days(self) -> DayRange | None:
-        """The span of the chosen campaigns' periods, which keeps scans to these days; None for no limit."""
-        if self.campaign_ids is None:
-            return None
-        first, last = self.windows.agg(F.min("baseline_start"), F.max("post_end")).first()
-        return DayRange(first, last) if first else DayRange.single(self.history.first)
+        return campaign_calendar(self._windows).withColumnRenamed("campaign_id", "report_campaign_id")
 
     @cached_property
     def in_store_sales(self) -> DataFrame:
         """In-store revenue and cost per day, product and covering campaign."""
-        if self.layers is not None:
-            return self._stored.where(sold_in_store()).select(*PLAN_DAY, *_REVENUE)
-        quantities = (
-            self.sources.lines.where(sold_in_store() & self._derived_days.holds("date"))
-            .groupBy("date", "product_id")
-            .agg(*sums("number_of_items"))
-        )
-        rows = with_campaigns(priced(quantities, self.sources.products, how="inner"), self.sources.plan)
-        return with_revenue(rows).select(*PLAN_DAY, *_REVENUE)
+        if self.layers_dir:
+            rows = self._stored(COMBINED_LAYER).where(sold_in_store())
+        else:
+            lines = self.sources.lines.where(sold_in_store() & self._needed_history.holds("date"))
+            quantities = lines.groupBy("date", "product_id").agg(*sums("number_of_items"))
+            rows = priced(quantities, self.sources.products, how="inner")
+            rows = with_revenue(with_campaigns(rows, self.sources.plan))
+        return rows.select(*PLAN_DAY, "total_price", "total_cost", "total_discount_price")
+
+    @cached_property
+    def in_store_lines(self) -> DataFrame:
+        """In-store sales at list price, with the segment of the buyer."""
+        if self.layers_dir:
+            rows = self._stored(SALES_LAYER).where(sold_in_store()).withColumn("age_group", age_group())
+        else:
+            lines = self.sources.lines.where(sold_in_store() & one_of("date", self._span))
+            rows = lookup(lines, customer_segments(self.sources.customers), "customer_id")
+            rows = priced(rows, self.sources.products)
+        return rows.select("date", "product_id", *SEGMENT, "number_of_items", "total_price", "total_cost")
 
     @cached_property
     def product_days(self) -> DataFrame:
@@ -89,32 +84,45 @@ class ReportFacts:
         and a null campaign if on some day none does.
         """
         columns = (*PLAN_DAY, *PLAN_TERMS, *REPORT_COSTS)
-        if self.layers is not None:
-            rows, on_campaign = self._stored.select(*columns), F.col("campaign_id").isNotNull()
+        if self.layers_dir:
+            rows, on_campaign = self._stored(COMBINED_LAYER).select(*columns), F.col("campaign_id").isNotNull()
             # The layer repeats a day's costs for each purchase type.
             return stack([rows.where(on_campaign).distinct(), rows.where(~on_campaign)])
         sources = self.sources
+        spend = agency_spend(sources.budget_log, sources.ads, self._needed_history)
+        planned_spend = lookup(spend, sources.plan, ["campaign_id", "product_id"], "inner")
         products = spread(sources.products.select("product_id"), "product_id")
         coverage = with_campaigns(products.withColumn("date", F.explode(F.lit(self._turning_days()))), sources.plan)
-        spend = agency_spend(sources.budget_log, sources.ads, self._derived_days)
-        planned = lookup(spend, sources.plan, ["campaign_id", "product_id"], "inner")
-        return stack([planned.where("date BETWEEN start_date AND end_date").select(*columns), coverage])
+        return stack([planned_spend.where("date BETWEEN start_date AND end_date").select(*columns), coverage])
 
     @cached_property
-    def _stored(self) -> DataFrame:
-        return self.layers.table(COMBINED_LAYER).read(self.days)
+    def _windows(self) -> DataFrame:
+        return derive_windows(self.sources.plan, self.window_length, self.campaign_ids)
 
     @cached_property
-    def _derived_days(self) -> DayRange:
-        """The history within the needed span. Outside of it, any one day of the history matches nothing."""
-        return self.history.overlap(self.days or self.history) or DayRange.single(self.history.first)
+    def _span(self) -> DayRange | None:
+        """A range around the chosen campaigns' periods, to which all scans are kept; None for no limit.
+
+        It only saves work, as the calendar decides which days count. So where none do, any one day will serve.
+        """
+        if self.campaign_ids is None:
+            return None
+        first, last = self._windows.agg(F.min("baseline_start"), F.max("post_end")).first()
+        return DayRange(first, last) if first else DayRange.single(self.history.first)
+
+    @cached_property
+    def _needed_history(self) -> DayRange:
+        return self.history.overlap(self._span or self.history) or DayRange.single(self.history.first)
+
+    def _stored(self, layer: TableSpec) -> DataFrame:
+        return Warehouse(self.sources.spark, self.layers_dir).table(layer).read(self._span)
 
     def _turning_days(self) -> list[date]:
-        """The days on which a period or a product's coverage can begin, which stand for all days after them.
+        """The days on which a period or a product's coverage can begin. Each stands for all days up to the next.
 
         These are the first day of the history, campaign starts, and the days after campaign ends. The list is
         no longer than the history.
         """
-        days = self._derived_days
+        days = self._needed_history
         turns = self.sources.plan.select(F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("date"))
         return sorted({days.first, *(row.date for row in turns.where(days.holds("date")).distinct().collect())})

@@ -1,6 +1,7 @@
 """The product rows that both campaign reports are made of: costs, halo flags, revenue and lift."""
 
 from collections.abc import Collection
+from typing import Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from shelflift.functions.numbers import flag, sums
 from shelflift.functions.vocabulary import PLAN_TERMS, REPORT_COSTS
 from shelflift.operators.joins import lookup, never_broadcast
-from shelflift.reports.facts import ReportFacts
-from shelflift.reports.windows import BASELINE, RUNNING, WINDOW_LENGTH, in_phase, in_post_period
+from shelflift.reports.facts import ReportFacts, ReportOptions
+from shelflift.reports.windows import BASELINE, RUNNING, in_phase, in_post_period
 from shelflift.session import cut_lineage
+from shelflift.sources.raw import Sources
 
 REPORT_PRODUCT = ("report_campaign_id", "product_id")
 
@@ -106,10 +108,10 @@ def campaign_product_cost(
     source_dir: str,
     *,
     campaign_ids: Collection[int] | None = None,
-    layers_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Sum every product's costs over each campaign's own days, and flag brand and category halo."""
-    facts = ReportFacts.open(spark, source_dir, campaign_ids, layers_dir=layers_dir)
+    facts = ReportFacts(Sources(spark, source_dir), campaign_ids, **options)
     return flagged_product_costs(facts, in_phase(RUNNING))
 
 
@@ -118,8 +120,7 @@ def campaign_report_detail(
     source_dir: str,
     *,
     campaign_ids: Collection[int] | None = None,
-    window_length: int = WINDOW_LENGTH,
-    layers_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """List the product rows behind the campaign summary, so that each of its figures can be traced."""
-    return report_detail(ReportFacts.open(spark, source_dir, campaign_ids, window_length, layers_dir))
+    return report_detail(ReportFacts(Sources(spark, source_dir), campaign_ids, **options))

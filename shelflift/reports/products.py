@@ -1,16 +1,18 @@
 """The in-store product report: every product's costs, revenue, lift and halo costs, per campaign."""
 
 from collections.abc import Collection
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.vocabulary import CAMPAIGN_HEADER_DDL, REPORT_COSTS, ddl
 from shelflift.operators.joins import lookup
-from shelflift.reports.facts import ReportFacts
+from shelflift.reports.facts import ReportFacts, ReportOptions
 from shelflift.reports.product_rows import flagged_product_costs, is_included, with_lift
 from shelflift.reports.publishing import publish
-from shelflift.reports.windows import RUNNING, WINDOW_LENGTH, campaign_headers, in_phase, in_post_period
+from shelflift.reports.windows import RUNNING, campaign_headers, in_phase, in_post_period
+from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Warehouse
 
@@ -60,16 +62,12 @@ def campaign_product_report(
     source_dir: str,
     *,
     campaign_ids: Collection[int] | None = None,
-    window_length: int = WINDOW_LENGTH,
-    layers_dir: str | None = None,
     warehouse_dir: str | None = None,
     append: bool = False,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
-    """Store the product report of the chosen campaigns, or of all, and return their stored rows.
-
-    With ``layers_dir``, it reads the combined layer stored in that warehouse.
-    """
-    facts = ReportFacts.open(spark, source_dir, campaign_ids, window_length, layers_dir)
+    """Store the product report of the chosen campaigns, or of all, and return their stored rows."""
+    facts = ReportFacts(Sources(spark, source_dir), campaign_ids, **options)
     table = Warehouse(spark, warehouse_dir).table(PRODUCT_REPORT)
     return publish(build_product_report(facts), table, campaign_ids, append)
 
@@ -79,9 +77,8 @@ def campaign_product_report_zero_filled(
     source_dir: str,
     *,
     campaign_ids: Collection[int] | None = None,
-    window_length: int = WINDOW_LENGTH,
-    layers_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Deliver the product report for dashboards, with 0 in place of every missing cost or revenue."""
-    facts = ReportFacts.open(spark, source_dir, campaign_ids, window_length, layers_dir)
+    facts = ReportFacts(Sources(spark, source_dir), campaign_ids, **options)
     return build_product_report(facts).fillna(0.0, list(_MEASURES))

@@ -1,15 +1,17 @@
 """The campaign summary: three rows per campaign, for its own products, its halo and the whole assortment."""
 
 from collections.abc import Collection
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflift.functions.vocabulary import CAMPAIGN_HEADER_DDL, REPORT_COSTS, ddl
-from shelflift.reports.facts import ReportFacts
+from shelflift.reports.facts import ReportFacts, ReportOptions
 from shelflift.reports.product_rows import REPORT_PRODUCT, is_own, report_detail
 from shelflift.reports.publishing import publish
-from shelflift.reports.windows import WINDOW_LENGTH, campaign_headers
+from shelflift.reports.windows import campaign_headers
+from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Warehouse
 
@@ -76,16 +78,12 @@ def campaign_report(
     source_dir: str,
     *,
     campaign_ids: Collection[int] | None = None,
-    window_length: int = WINDOW_LENGTH,
-    layers_dir: str | None = None,
     warehouse_dir: str | None = None,
     append: bool = False,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
-    """Store the summary of the chosen campaigns, or of all, and return their stored rows.
-
-    With ``layers_dir``, it reads the combined layer stored in that warehouse.
-    """
-    facts = ReportFacts.open(spark, source_dir, campaign_ids, window_length, layers_dir)
+    """Store the summary of the chosen campaigns, or of all, and return their stored rows."""
+    facts = ReportFacts(Sources(spark, source_dir), campaign_ids, **options)
     table = Warehouse(spark, warehouse_dir).table(CAMPAIGN_REPORT)
     return publish(build_campaign_report(facts), table, campaign_ids, append)
 
@@ -95,9 +93,8 @@ def campaign_report_single_count(
     source_dir: str,
     *,
     campaign_ids: Collection[int] | None = None,
-    window_length: int = WINDOW_LENGTH,
-    layers_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Build the summary with each product counted once, so halo and assortment totals are not inflated."""
-    facts = ReportFacts.open(spark, source_dir, campaign_ids, window_length, layers_dir)
+    facts = ReportFacts(Sources(spark, source_dir), campaign_ids, **options)
     return summarize(one_row_per_product(report_detail(facts)), facts.sources.plan)

@@ -3,19 +3,19 @@
 from collections.abc import Collection
 from functools import reduce
 from operator import and_
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import one_of
 from shelflift.functions.numbers import sums, totals
-from shelflift.functions.vocabulary import ACTIVITY_COSTS, SEGMENT, sold_in_store
-from shelflift.layers.dimensions import customer_segments, priced
+from shelflift.functions.vocabulary import ACTIVITY_COSTS, SEGMENT
 from shelflift.layers.offers import with_offer
 from shelflift.operators.joins import lookup, never_broadcast
-from shelflift.reports.facts import ReportFacts
+from shelflift.reports.facts import ReportFacts, ReportOptions
 from shelflift.reports.product_rows import REPORT_PRODUCT, is_included, product_costs
-from shelflift.reports.windows import BASELINE, RUNNING, WINDOW_LENGTH, in_phase, in_post_period, period
+from shelflift.reports.windows import BASELINE, RUNNING, in_phase, in_post_period, period
+from shelflift.sources.raw import Sources
 
 REVENUES = ("baseline_revenue", "campaign_revenue", "incremental_revenue")
 FEATURES = (*SEGMENT, *ACTIVITY_COSTS, "total_campaign_cost", *REVENUES)
@@ -29,13 +29,9 @@ def segment_lines(facts: ReportFacts) -> DataFrame:
     While the report campaign runs, a known product's line counts once for each campaign that covers it, at
     that campaign's discount. Weighting the line has the same effect as repeating it.
     """
-    sources = facts.sources
-    lines = sources.lines.where(sold_in_store() & one_of("date", facts.days))
-    lines = lookup(lines, customer_segments(sources.customers), "customer_id")
-    lines = priced(lines, sources.products.withColumn("is_known", F.lit(True)), "is_known")
-    lines = lookup(with_offer(lines, sources.plan), facts.calendar, "date", "inner")
-
-    on_offer = in_phase(RUNNING) & F.col("is_known") & F.col("campaigns").isNotNull()
+    known_plan = facts.sources.plan.join(facts.sources.products, "product_id", "left_semi")
+    lines = lookup(with_offer(facts.in_store_lines, known_plan), facts.calendar, "date", "inner")
+    on_offer = in_phase(RUNNING) & F.col("campaigns").isNotNull()
     weight = F.when(on_offer, F.col("campaigns")).otherwise(1)
     discounts = F.when(on_offer, F.col("summed_discount")).otherwise(0)
     return lines.select(
@@ -91,10 +87,10 @@ def segment_product_sales(
     source_dir: str,
     *,
     campaign_ids: Collection[int] | None = None,
-    window_length: int = WINDOW_LENGTH,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Sum in-store sales per campaign, period, product and segment, at list and at discounted prices."""
-    lines = segment_lines(ReportFacts.open(spark, source_dir, campaign_ids, window_length))
+    lines = segment_lines(ReportFacts(Sources(spark, source_dir), campaign_ids, **options))
     campaign = F.col("report_campaign_id").alias("campaign_id")
     return lines.groupBy(campaign, period(), "product_id", *SEGMENT).agg(*sums(*_SALES_FIGURES))
 
@@ -104,7 +100,7 @@ def segment_features(
     source_dir: str,
     *,
     campaign_ids: Collection[int] | None = None,
-    window_length: int = WINDOW_LENGTH,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Build the clustering features of the chosen campaigns, or of all: costs, revenue and lift per segment."""
-    return build_segment_features(ReportFacts.open(spark, source_dir, campaign_ids, window_length))
+    return build_segment_features(ReportFacts(Sources(spark, source_dir), campaign_ids, **options))

@@ -1,6 +1,7 @@
 """The k-means model of how customer segments respond to a campaign: training, scoring and sizing it."""
 
 from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.vocabulary import SEGMENT
 from shelflift.operators.kmeans import RANDOM_START, ClusterModel, training_set
 from shelflift.operators.stacking import stack
+from shelflift.reports.facts import ReportOptions
 from shelflift.segments.features import FEATURES, segment_features
 from shelflift.session import cut_lineage, side_by_side
 from shelflift.sources.schemas import TableSpec
@@ -23,8 +25,8 @@ NUMERIC = tuple(name for name in FEATURES if name not in CATEGORICAL)
 SEGMENT_ASSIGNMENTS = TableSpec(
     "segment_assignments",
     """campaign_id bigint NOT NULL, age_group string, is_vip_membership bigint, family_size bigint,
-    occupation string, baseline_revenue double, total_campaign_cost double, centroid_id bigint,
-    distance double""",
+    occupation string, baseline_revenue double, total_campaign_cost double, centroid_id bigint NOT NULL,
+    distance double NOT NULL""",
     partition_by="campaign_id",
     key=("campaign_id", *SEGMENT),
 )
@@ -43,20 +45,18 @@ def train_segment_model(features: DataFrame, warehouse: Warehouse, seed: int = S
     return model
 
 
-def _stored_model(warehouse: Warehouse) -> ClusterModel | None:
-    return ClusterModel.load(warehouse.spark, model_path(warehouse))
+def _model_and_features(
+    warehouse: Warehouse, source_dir: str, campaign_id: int, options: ReportOptions
+) -> tuple[ClusterModel, DataFrame]:
+    """The stored model, trained first if it is missing, and the segments of the campaign to score."""
 
+    def features_of(chosen: int) -> DataFrame:
+        return cut_lineage(segment_features(warehouse.spark, source_dir, campaign_ids=[chosen], **options))
 
-def _features_of(spark: SparkSession, source_dir: str, campaign_id: int) -> DataFrame:
-    return cut_lineage(segment_features(spark, source_dir, campaign_ids=[campaign_id]))
-
-
-def _model_and_features(warehouse: Warehouse, source_dir: str, campaign_id: int) -> tuple[ClusterModel, DataFrame]:
-    features = _features_of(warehouse.spark, source_dir, campaign_id)
-    model = _stored_model(warehouse)
+    features = features_of(campaign_id)
+    model = ClusterModel.load(warehouse.spark, model_path(warehouse))
     if model is None:
-        is_training_campaign = campaign_id == TRAINING_CAMPAIGN
-        training = features if is_training_campaign else _features_of(warehouse.spark, source_dir, TRAINING_CAMPAIGN)
+        training = features if campaign_id == TRAINING_CAMPAIGN else features_of(TRAINING_CAMPAIGN)
         model = train_segment_model(training, warehouse)
     return model, features
 
@@ -68,9 +68,10 @@ def segment_model_train(
     campaign_id: int = TRAINING_CAMPAIGN,
     seed: int = SEED,
     warehouse_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Train and store the five-cluster model on one campaign's segments, and describe each cluster."""
-    features = _features_of(spark, source_dir, campaign_id)
+    features = cut_lineage(segment_features(spark, source_dir, campaign_ids=[campaign_id], **options))
     model = train_segment_model(features, Warehouse(spark, warehouse_dir), seed)
     return (
         model.assign(features)
@@ -84,18 +85,28 @@ def segment_model_train(
 
 
 def segment_model_predict(
-    spark: SparkSession, source_dir: str, *, campaign_id: int = TRAINING_CAMPAIGN, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    campaign_id: int = TRAINING_CAMPAIGN,
+    warehouse_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Assign a campaign's segments to the stored model's clusters, training it first only if it is missing."""
-    model, features = _model_and_features(Warehouse(spark, warehouse_dir), source_dir, campaign_id)
+    model, features = _model_and_features(Warehouse(spark, warehouse_dir), source_dir, campaign_id, options)
     return model.assign(features).select("centroid_id", *FEATURES)
 
 
 def segment_centroid_distances(
-    spark: SparkSession, source_dir: str, *, campaign_id: int = TRAINING_CAMPAIGN, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    campaign_id: int = TRAINING_CAMPAIGN,
+    warehouse_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """List each segment's distance to every cluster of the model, to see which assignments are close calls."""
-    model, features = _model_and_features(Warehouse(spark, warehouse_dir), source_dir, campaign_id)
+    model, features = _model_and_features(Warehouse(spark, warehouse_dir), source_dir, campaign_id, options)
     return model.rank_centroids(features).select(*SEGMENT, "centroid_id", "distance", "closeness_rank")
 
 
@@ -105,15 +116,16 @@ def segment_assignments_upsert(
     *,
     training_campaign_id: int = TRAINING_CAMPAIGN,
     warehouse_dir: str | None = None,
+    **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Score all campaigns' segments with the stored model and keep them in a table, which is returned.
 
     The training campaign is stored first, so the model's own clusters are there before all others follow.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    features = cut_lineage(segment_features(spark, source_dir))
+    features = cut_lineage(segment_features(spark, source_dir, **options))
     training = features.where(F.col("campaign_id") == training_campaign_id)
-    model = _stored_model(warehouse) or train_segment_model(training, warehouse)
+    model = ClusterModel.load(spark, model_path(warehouse)) or train_segment_model(training, warehouse)
     table = warehouse.table(SEGMENT_ASSIGNMENTS)
     for segments in (training, features):
         table.upsert(model.assign(segments).select(*SEGMENT_ASSIGNMENTS.columns))
@@ -121,10 +133,10 @@ def segment_assignments_upsert(
 
 
 def segment_cluster_count_sweep(
-    spark: SparkSession, source_dir: str, *, max_clusters: int = 8, seed: int = SEED
+    spark: SparkSession, source_dir: str, *, max_clusters: int = 8, seed: int = SEED, **options: Unpack[ReportOptions]
 ) -> DataFrame:
     """Compare models of one to ``max_clusters`` clusters over all campaigns' segments, to choose a number."""
-    features = cut_lineage(segment_features(spark, source_dir))
+    features = cut_lineage(segment_features(spark, source_dir, **options))
     counts = range(1, max_clusters + 1)
     with training_set(features, SEGMENT_ASSIGNMENTS.key, NUMERIC, CATEGORICAL) as segments:
         models = side_by_side(spark, *(partial(segments.train, k, seed) for k in counts))

@@ -15,7 +15,7 @@ _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns in DDL, its partition column and the columns that identify a row."""
+    """A table's name, its columns in DDL, its partition column and the key that rows are merged by."""
 
     name: str
     ddl: str

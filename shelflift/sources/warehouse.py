@@ -39,6 +39,12 @@ class Warehouse:
     def table(self, spec: TableSpec) -> "Table":
         return Table(self, spec)
 
+    def tables(self) -> dict[str, "Table"]:
+        """All tables that were created here, by name."""
+        states = [name.removesuffix(".json") for name in files.list_names(self.spark, self.path("state"))]
+        specs = [TableSpec(**self.read_state(state)) for state in states if state.endswith(".declaration")]
+        return {spec.name: self.table(spec) for spec in specs}
+
     def path(self, *parts: str) -> str:
         return posixpath.join(self.folder, *parts)
 
@@ -62,7 +68,7 @@ class Table:
     def create_if_missing(self) -> None:
         """Create the empty table and record its declaration, or make sure that the recorded one is the same."""
         state = f"{self.spec.name}.declaration"
-        declaration = {"schema": self.spec.schema.jsonValue(), "partition_by": self.spec.partition_by}
+        declaration = {"name": self.spec.name, "ddl": self.spec.schema.toDDL(), "partition_by": self.spec.partition_by}
         recorded = self._warehouse.read_state(state)
         if recorded is None:
             if files.list_names(self._spark, self.path):
@@ -118,7 +124,8 @@ class Table:
     def upsert(self, changes: DataFrame) -> Partitions:
         """Insert or overwrite rows by the table's key, nulls being equal, and return the partitions touched.
 
-        ``changes`` holds each key once, and the key determines the partition. It is computed only once.
+        The stored rows of a key give way to its rows in ``changes``, which is computed only once. The key must
+        determine the partition.
         """
         self._open()
         changes = self._stage(changes, "incoming")

@@ -4,13 +4,17 @@ import pyarrow.compute as pc
 import pytest
 
 from shelflift.definitions import sql_definition
+from shelflift.functions.dates import DayRange
+from shelflift.ingest.csv_loads import export_table
 from shelflift.layers.combined import campaign_cost_sale_product_daily
 from shelflift.layers.sales import sale_customer_product_daily
+from shelflift.plans.adhoc import sql_query
 from shelflift.quality.reconciliation import revenue_reconciliation, rows_by_campaign
 from shelflift.reports.product_rows import campaign_product_cost
 from shelflift.reports.products import campaign_product_report
 from shelflift.reports.summary import CAMPAIGN_REPORT, campaign_report, campaign_report_single_count
 from shelflift.reports.windows import campaign_windows
+from shelflift.segments.features import segment_features
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, run_sql
 from tests.support.tables import day, entry, planned, product, sale, values
@@ -81,6 +85,14 @@ def test_a_rerun_replaces_a_campaign_and_appending_adds_to_it(spark, shop, wareh
     assert values(table.count_rows(table.read())) == [(1, 3), (2, 6)]
 
 
+def test_a_report_over_a_shorter_history_can_be_queried_and_exported_by_name(spark, shop, warehouse_dir):
+    report = campaign_report(spark, shop, history=DayRange(day(1), day(11)), warehouse_dir=warehouse_dir)
+    statement = "SELECT campaign_revenue, product_id FROM campaign_report JOIN dwd_campaign USING (campaign_id)"
+    rows = sql_query(spark, shop, statement=statement, layers_dir=warehouse_dir)
+    assert values(rows) == [(9.0, 1), (29.0, 1), (39.0, 1)]
+    assert_same_rows(export_table(spark, warehouse_dir, table_name="campaign_report"), report)
+
+
 @pytest.mark.parametrize(
     "report, campaign_ids",
     [(campaign_report, [5]), (campaign_report, [10, 404]), (campaign_product_report, [1, 6])],
@@ -92,7 +104,7 @@ def test_chosen_campaigns_get_the_same_rows_as_in_a_run_of_all(spark, odd_dir, r
     assert_same_rows(report(spark, odd_dir, campaign_ids=campaign_ids), expected)
 
 
-@pytest.mark.parametrize("job", [campaign_report, revenue_reconciliation])
+@pytest.mark.parametrize("job", [campaign_report, revenue_reconciliation, segment_features])
 def test_stored_layers_give_the_same_result_as_the_sources(spark, odd_dir, stored_layers, job):
     assert_as_defined(job(spark, odd_dir, layers_dir=stored_layers), job.__name__, odd_dir)
 
