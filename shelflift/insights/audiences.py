@@ -64,7 +64,9 @@ def audience_response(ads: DataFrame, lines: DataFrame, customers: DataFrame) ->
     sizes = customers.groupBy("ad_group").agg(F.count("*").alias("audience"))
 
     shown = broadcast_if_small(targeted.select("campaign_id", *exposure).distinct())
-    member_lines = lookup(lines, customers.select("customer_id", "ad_group"), "customer_id", "inner")
+    # Few lines are of an advertised product and day, and only these need their customer.
+    advertised = lookup(lines, shown, ["date", "product_id"], "left_semi")
+    member_lines = lookup(advertised, customers.select("customer_id", "ad_group"), "customer_id", "inner")
     bought = (
         lookup(member_lines, shown, exposure, "inner")
         .groupBy(*audience)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.numbers import discounted, or_zero, total
+from shelflift.operators.intervals import interval_join
 from shelflift.operators.joins import lookup
-from shelflift.reports.windows import AFTER, BASELINE, RUNNING, campaign_calendar, in_phase
+from shelflift.reports.windows import AFTER, BASELINE, RUNNING, campaign_calendar, in_phase, phase_of_day
 
 
 def period_lines(lines: DataFrame, windows: DataFrame) -> DataFrame:
@@ -14,9 +15,14 @@ def period_lines(lines: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def planned_lines(lines: DataFrame, windows: DataFrame, plan: DataFrame) -> DataFrame:
-    """The period lines of products that the campaign plans, with the plan's ``discount``."""
-    discounts = plan.select("campaign_id", "product_id", "discount")
-    return lookup(period_lines(lines, windows), discounts, ["campaign_id", "product_id"], "inner")
+    """The period lines of products that the campaign plans, with the plan's ``discount``.
+
+    The periods are attached to the plan, so lines are repeated only for campaigns that plan their product.
+    """
+    periods = windows.select("campaign_id", "baseline_start", "start_date", "end_date", "post_end")
+    watched = lookup(plan.select("campaign_id", "product_id", "discount"), periods, "campaign_id", "inner")
+    rows = interval_join(lines, watched, "product_id", "date", "baseline_start", "post_end")
+    return rows.select(*lines.columns, "campaign_id", "discount", phase_of_day())
 
 
 def items_by_phase(lines: DataFrame, *keys: str) -> DataFrame:

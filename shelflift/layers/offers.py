@@ -1,4 +1,4 @@
-"""The campaign plan laid out by day, so that "which campaign covers this sale" is an equi-join."""
+"""Which campaigns cover a product on a day, and at what discount."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from shelflift.functions.dates import days_between
 from shelflift.functions.numbers import discounted, or_zero, total
 from shelflift.functions.vocabulary import PLAN_TERMS
 from shelflift.layers.dimensions import priced
-from shelflift.operators.joins import broadcast_if_small, lookup, splittable, spread
+from shelflift.operators.intervals import interval_join
+from shelflift.operators.joins import broadcast_if_small, lookup, spread
 from shelflift.sources.raw import Sources
 
 
@@ -35,9 +36,8 @@ def with_offer(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 def with_campaigns(rows: DataFrame, plan: DataFrame, how: str = "left") -> DataFrame:
     """Repeat each row per campaign that covers its product and date, with that campaign's id and terms."""
-    offers = plan.selectExpr("product_id AS _product", "start_date", "end_date", "campaign_id", *PLAN_TERMS)
-    covers = F.expr("product_id = _product AND date BETWEEN start_date AND end_date")
-    return lookup(splittable(rows), offers, covers, how).drop("_product", "start_date", "end_date")
+    offers = plan.select("product_id", "start_date", "end_date", "campaign_id", *PLAN_TERMS)
+    return interval_join(rows, offers, "product_id", "date", "start_date", "end_date", how)
 
 
 def sale_campaign_discount(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
-def splittable(rows: DataFrame) -> DataFrame:
+def _splittable(rows: DataFrame) -> DataFrame:
     """Keep a join with ``rows`` open to Spark's adaptive splitting of hot keys.
 
     Spark splits an oversized join partition only if both sides come straight from that join's own shuffle.
@@ -33,7 +33,7 @@ def lookup(
     shuffled and hot keys, null included, are split over several tasks.
     """
     keys = on if isinstance(on, (str, Column)) else list(on)
-    return rows.join(splittable(table), keys, how)
+    return rows.join(_splittable(table), keys, how)
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

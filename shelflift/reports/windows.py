@@ -46,12 +46,7 @@ def derive_windows(
 def campaign_days(windows: DataFrame) -> DataFrame:
     """One row per campaign and day of its periods, with the day's ``phase``."""
     days = windows.withColumn("date", F.explode(days_between(F.col("baseline_start"), F.col("post_end"))))
-    phase = (
-        F.when(F.col("date") < F.col("start_date"), BASELINE)
-        .when(F.col("date") <= F.col("end_date"), RUNNING)
-        .otherwise(AFTER)
-    )
-    return days.select("campaign_id", "date", phase.alias("phase"))
+    return days.select("campaign_id", "date", phase_of_day())
 
 
 def campaign_calendar(windows: DataFrame) -> DataFrame:
@@ -59,6 +54,13 @@ def campaign_calendar(windows: DataFrame) -> DataFrame:
     return broadcast_if_small(campaign_days(windows))
 
 
+def phase_of_day() -> Column:
+    """The ``phase`` of a ``date`` in the periods of a campaign with the given ``start_date`` and ``end_date``."""
+    day = F.col("date")
+    phase = F.when(day < F.col("start_date"), BASELINE).when(day <= F.col("end_date"), RUNNING).otherwise(AFTER)
+    return phase.alias("phase")
+
+
 def in_phase(phase: str) -> Column:
     return F.col("phase") == phase
 

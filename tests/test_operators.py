@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelflift.errors import BadInput
 from shelflift.operators.asof import with_latest_event
 from shelflift.operators.feature_space import FeatureSpace
+from shelflift.operators.intervals import interval_join
 from shelflift.operators.joins import grid
 from shelflift.operators.keys import require_unique_ids
 from shelflift.operators.least_squares import held_out_error, sum_products
@@ -49,6 +50,31 @@ def test_the_latest_event_equals_a_search_through_all_events(spark):
     assert Counter((row.key, row.at, row.event and tuple(row.event)) for row in found.collect()) == Counter(expected)
 
 
+def test_an_interval_join_equals_a_comparison_of_all_pairs(spark):
+    rng = random.Random(8)
+
+    def key_and_day():
+        return rng.choice([1, 1, 2, None]), date(1970, 1, 1) + timedelta(rng.randint(-80, 80))
+
+    rows = [key_and_day() for _ in range(300)] * 2
+    intervals = [(*key_and_day(), key_and_day()[1], number) for number in range(20)]
+    found = interval_join(
+        frame(spark, "key bigint, day date", rows),
+        frame(spark, "key bigint, first date, last date, number bigint", intervals),
+        "key",
+        "day",
+        "first",
+        "last",
+        "left",
+    )
+    expected = [
+        (key, day, number)
+        for key, day in rows
+        for number in [n for k, first, last, n in intervals if key and k == key and first <= day <= last] or [None]
+    ]
+    assert Counter(values(found)) == Counter(expected)
+
+
 @pytest.mark.parametrize("size", [0, 1, 30])
 def test_a_grid_has_each_combination_once(spark, size):
     axis = spark.range(size).toDF("column")
