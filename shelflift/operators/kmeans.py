@@ -75,7 +75,8 @@ class TrainingSet:
             return ClusterModel(self.space, [])
         if clusters == 1:
             return ClusterModel(self.space, [self._mean()])
-        kmeans = KMeans(k=clusters, seed=seed, initMode=start, maxIter=_MAX_ITERATIONS)
+        # The default solver fails if the start has fewer distinct centroids than were asked for.
+        kmeans = KMeans(k=clusters, seed=seed, initMode=start, maxIter=_MAX_ITERATIONS, solver="row")
         fitted = kmeans.fit(self.points.select(array_to_vector("point").alias("features")))
         return ClusterModel(self.space, [center.tolist() for center in fitted.clusterCenters()])
 

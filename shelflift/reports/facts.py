@@ -1,5 +1,6 @@
 """What the campaign reports read: the daily layers, reduced to the rows that can change a figure."""
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -22,7 +23,9 @@ from shelflift.operators.stacking import stack
 from shelflift.reports.windows import WINDOW_LENGTH, campaign_calendar, derive_windows
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
-from shelflift.sources.warehouse import Warehouse
+from shelflift.sources.warehouse import Table, Warehouse
+
+log = logging.getLogger(__name__)
 
 
 class ReportOptions(TypedDict, total=False):
@@ -57,7 +60,7 @@ class ReportFacts:
     def in_store_sales(self) -> DataFrame:
         """In-store revenue and cost per day, product and covering campaign."""
         if self.layers_dir:
-            rows = self._stored(COMBINED_LAYER).where(sold_in_store())
+            rows = self._combined_layer.where(sold_in_store())
         else:
             lines = self.sources.lines.where(sold_in_store() & self._needed_history.holds("date"))
             quantities = lines.groupBy("date", "product_id").agg(*sums("number_of_items"))
@@ -69,7 +72,8 @@ class ReportFacts:
     def in_store_lines(self) -> DataFrame:
         """In-store sales at list price, with the segment of the buyer."""
         if self.layers_dir:
-            rows = self._stored(SALES_LAYER).where(sold_in_store()).withColumn("age_group", age_group())
+            rows = self._stored(SALES_LAYER).read(self._span).where(sold_in_store())
+            rows = rows.withColumn("age_group", age_group())
         else:
             lines = self.sources.lines.where(sold_in_store() & one_of("date", self._span))
             rows = lookup(lines, customer_segments(self.sources.customers), "customer_id")
@@ -85,7 +89,7 @@ class ReportFacts:
         """
         columns = (*PLAN_DAY, *PLAN_TERMS, *REPORT_COSTS)
         if self.layers_dir:
-            rows, on_campaign = self._stored(COMBINED_LAYER).select(*columns), F.col("campaign_id").isNotNull()
+            rows, on_campaign = self._combined_layer.select(*columns), F.col("campaign_id").isNotNull()
             # The layer repeats a day's costs for each purchase type.
             return stack([rows.where(on_campaign).distinct(), rows.where(~on_campaign)])
         sources = self.sources
@@ -114,8 +118,15 @@ class ReportFacts:
     def _needed_history(self) -> DayRange:
         return self.history.overlap(self._span or self.history) or DayRange.single(self.history.first)
 
-    def _stored(self, layer: TableSpec) -> DataFrame:
-        return Warehouse(self.sources.spark, self.layers_dir).table(layer).read(self._span)
+    @cached_property
+    def _combined_layer(self) -> DataFrame:
+        layer = self._stored(COMBINED_LAYER)
+        if self._span and (missing := layer.count_missing(self._span)):
+            log.warning("%s lacks %d of the days %s, so figures cover fewer days", layer.path, missing, self._span)
+        return layer.read(self._span)
+
+    def _stored(self, layer: TableSpec) -> Table:
+        return Warehouse(self.sources.spark, self.layers_dir).table(layer)
 
     def _turning_days(self) -> list[date]:
         """The days on which a period or a product's coverage can begin. Each stands for all days up to the next.

@@ -6,6 +6,7 @@ time. Rows are only ever replaced by Spark's own overwrite, and only in tables t
 
 import logging
 import posixpath
+import secrets
 from collections.abc import Collection
 from datetime import date
 from functools import reduce
@@ -91,6 +92,10 @@ class Table:
         log.info("%s holds %d rows; per %s: %s", self.spec.name, sum(counts.values()), self.spec.partition_by, counts)
         return stored
 
+    def count_missing(self, partitions: Partitions) -> int:
+        """How many of the partitions were never written."""
+        return len(partitions) - len(self._stored_folders(partitions))
+
     def count_rows(self, stored: DataFrame) -> DataFrame:
         """One row per partition of ``stored``, with its ``row_cnt``."""
         return stored.groupBy(self.spec.partition_by).agg(F.count("*").alias("row_cnt"))
@@ -183,6 +188,8 @@ class Table:
         self._save(writer.mode(mode).option("partitionOverwriteMode", "dynamic"), self.path)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
+        # Under the usual attempt id of 0, committing would also publish the finished tasks of a killed job.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
         try:
             writer.parquet(path)
         except (PySparkException, Py4JJavaError) as error:

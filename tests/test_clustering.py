@@ -9,7 +9,7 @@ import pytest
 
 from shelflift.definitions import sql_definition
 from shelflift.functions.vocabulary import SEGMENT
-from shelflift.operators.kmeans import RANDOM_START, training_set
+from shelflift.operators.kmeans import RANDOM_START, SPREAD_START, training_set
 from shelflift.segments.customers import customer_kmeans_fixed_start, customer_response_clusters
 from shelflift.segments.model import (
     CATEGORICAL,
@@ -23,7 +23,7 @@ from shelflift.segments.model import (
 )
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, run_sql
-from tests.support.tables import frame
+from tests.support.tables import frame, values
 
 
 def _points(rows: pd.DataFrame, training: pd.DataFrame, numeric, categorical=()) -> np.ndarray:
@@ -127,6 +127,16 @@ def test_a_seed_gives_the_same_model_for_any_order_of_the_rows(spark):
     np.testing.assert_allclose(*models)
 
 
+@pytest.mark.parametrize("start", [RANDOM_START, SPREAD_START])
+@pytest.mark.parametrize("positions", [[1.0], [None, None], [1.0, 1.0, 2.0]])
+def test_fewer_distinct_points_than_clusters_each_get_their_own(spark, start, positions):
+    rows = frame(spark, "id bigint, x double", list(enumerate(positions)))
+    with training_set(rows, ["id"], ["x"]) as points:
+        model = points.train(5, 1, start)
+    assert len(model.centroids) == len(set(positions))
+    assert values(model.assign(rows), "distance") == [(0.0,)] * len(positions)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_clusters_from_a_fixed_start_equal_plain_lloyd_iterations(spark, request, tables):
     source_dir = request.getfixturevalue(tables)

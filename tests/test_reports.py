@@ -109,6 +109,11 @@ def test_stored_layers_give_the_same_result_as_the_sources(spark, odd_dir, store
     assert_as_defined(job(spark, odd_dir, layers_dir=stored_layers), job.__name__, odd_dir)
 
 
+def test_days_that_the_stored_layer_lacks_are_pointed_out(spark, odd_dir, stored_layers, caplog):
+    campaign_product_cost(spark, odd_dir, campaign_ids=[9], layers_dir=stored_layers)
+    assert "lacks 9 of the days 2025-04-06..2025-05-04" in caplog.text
+
+
 def test_a_product_report_from_the_stored_layer_and_the_count_of_both(spark, odd_dir, empty_dir, stored_layers):
     report = campaign_product_report(spark, odd_dir, layers_dir=stored_layers, warehouse_dir=stored_layers)
     assert_as_defined(report, "campaign_product_report", odd_dir)

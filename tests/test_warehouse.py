@@ -84,6 +84,13 @@ def test_columns_are_reordered_and_widened(table, rows):
     assert values(table.read([4])) == [(4, "d", 40)]
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(table, rows):
+    finished_task = f"{table.path}/_temporary/0/task_202503010000_0001_m_000099"
+    rows((4, "half-written", 1)).drop("part").write.parquet(f"{finished_task}/part=4")
+    table.append(rows((4, "d", 40)))
+    assert values(table.read([4])) == [(4, "d", 40)]
+
+
 def test_a_table_refuses_another_declaration(spark, warehouse_dir, table, rows):
     with pytest.raises(SchemaMismatch, match="another declaration"):
         Warehouse(spark, warehouse_dir).table(replace(SPEC, partition_by="name")).append(rows((1, "z", 1)))
