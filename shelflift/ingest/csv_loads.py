@@ -3,6 +3,7 @@
 import hashlib
 import posixpath
 from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial, reduce
 from operator import or_
 
@@ -14,12 +15,16 @@ from shelflift.functions.numbers import total, totals
 from shelflift.operators.keys import require_unique_ids
 from shelflift.operators.stacking import stack, stack_tables
 from shelflift.session import cached, side_by_side
-from shelflift.sources import schemas
+from shelflift.sources import files, schemas
 from shelflift.sources.csv_files import RAW_RECORD, export_csv, read_csv
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Warehouse
 
+LOADED_SALES = replace(
+    schemas.SALES, ddl=f"{schemas.SALES.ddl}, delivery string NOT NULL", key=("sale_date", "delivery")
+)
+
 # A rejected record may have no readable date, so the quarantine is organised by delivery.
 REJECTED_SALE_RECORDS = TableSpec(
     "rejected_sale_records",
@@ -44,25 +49,24 @@ def load_sales(
 ) -> DataFrame:
     """Load a folder of sales CSV files, set unreadable records aside, and account for each day in them.
 
-    A delivery holds whole days and replaces them, so loading it twice changes nothing.
+    The folder is one delivery, and stored lines remember theirs. Loading it again replaces what it brought for
+    each day and so changes nothing, while late lines in another folder are added to their days.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    spec = TableSpec(table_name, schemas.SALES.ddl, schemas.SALES.partition_by)
-    table, quarantine = warehouse.table(spec), warehouse.table(REJECTED_SALE_RECORDS)
-    delivery = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
-
-    parsed = read_csv(spark, source_dir, spec.schema, keep_unreadable=True, multiline=multiline)
-    with cached(parsed.withColumn("file", F.col("_metadata.file_path"))) as records:
-        days = [row.sale_date for row in records.select("sale_date").dropna().distinct().collect()]
-        text = F.coalesce(RAW_RECORD, F.to_csv(F.struct(*spec.columns)))
-        rejected = records.where(_is_unfit(spec)).select(
-            F.lit(delivery).alias("delivery"), "file", "sale_date", text.alias(RAW_RECORD)
-        )
-        accepted = records.where(~_is_unfit(spec)).select(*spec.columns)
-        side_by_side(
-            spark, partial(quarantine.replace, rejected, [delivery]), partial(table.replace, accepted, days)
+    table, quarantine = warehouse.table(replace(LOADED_SALES, name=table_name)), warehouse.table(REJECTED_SALE_RECORDS)
+    delivery = hashlib.sha256(files.qualify(spark, source_dir).encode()).hexdigest()[:16]
+
+    parsed = read_csv(spark, source_dir, schemas.SALES.schema, keep_unreadable=True, multiline=multiline)
+    with cached(parsed.withColumns({"delivery": F.lit(delivery), "file": F.col("_metadata.file_path")})) as records:
+        is_unfit = _is_unfit(schemas.SALES)
+        # Spark keeps no text of a record that parsed but lacks a required value, so that is written out anew.
+        text = F.coalesce(RAW_RECORD, F.to_csv(F.struct(*schemas.SALES.columns)))
+        rejected = records.where(is_unfit).withColumn(RAW_RECORD, text).select(*quarantine.spec.columns)
+        accepted = records.where(~is_unfit).select(*table.spec.columns)
+        days, _ = side_by_side(
+            spark, partial(table.upsert, accepted), partial(quarantine.replace, rejected, [delivery])
         )
-    return _account_for_days(table.read(days), quarantine.read([delivery]))
+    return _account_for_days(table.read(days).where(F.col("delivery") == delivery), quarantine.read([delivery]))
 
 
 def _account_for_days(loaded: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def audience_response(ads: DataFrame, lines: DataFrame, customers: DataFrame) ->
     reported = targeted.groupBy(*audience).agg(*totals("ad_cost", "clicks", "conversions"))
     sizes = customers.groupBy("ad_group").agg(F.count("*").alias("audience"))
 
-    shown = broadcast_if_small(targeted.select("campaign_id", *exposure).distinct())
+    shown = broadcast_if_small(targeted.select("campaign_id", *exposure).distinct(), ads.count())
     # Few lines are of an advertised product and day, and only these need their customer.
     advertised = lookup(lines, shown, ["date", "product_id"], "left_semi")
     member_lines = lookup(advertised, customers.select("customer_id", "ad_group"), "customer_id", "inner")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import days_between
+from shelflift.functions.dates import day_count, days_between
 from shelflift.functions.numbers import discounted, or_zero, total
 from shelflift.functions.vocabulary import PLAN_TERMS
 from shelflift.layers.dimensions import priced
@@ -31,7 +31,8 @@ def daily_offers(plan: DataFrame) -> DataFrame:
 
 def with_offer(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the columns of :func:`daily_offers`, null without an offer. Overlaps never repeat a row."""
-    return lookup(rows, broadcast_if_small(daily_offers(plan)), ["date", "product_id"])
+    (plan_days,) = plan.agg(total(day_count("start_date", "end_date"))).first()
+    return lookup(rows, broadcast_if_small(daily_offers(plan), plan_days), ["date", "product_id"])
 
 
 def with_campaigns(rows: DataFrame, plan: DataFrame, how: str = "left") -> DataFrame:

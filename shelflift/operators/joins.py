@@ -36,14 +36,17 @@ def lookup(
     return rows.join(_splittable(table), keys, how)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a derived table of narrow rows, and mark it for a broadcast or else for a shuffle join.
+def broadcast_if_small(table: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Mark a derived table of narrow rows for a broadcast if it has few enough, or else for a shuffle join.
 
-    Spark's estimate is no guide here: it takes an aggregate to be as large as its input and an exploded
-    table to be as small. A session that has broadcasts turned off gets none.
+    The rows are counted, unless the caller has a cheaper upper bound. Spark's estimate is no guide here: it
+    takes an aggregate to be as large as its input and an exploded table to be as small. A session that has
+    broadcasts turned off gets none.
     """
-    allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(table) if allowed and table.count() <= max_rows else never_broadcast(table)
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return never_broadcast(table)
+    rows = table.count() if row_bound is None else row_bound
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else never_broadcast(table)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

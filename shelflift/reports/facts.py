@@ -56,6 +56,12 @@ class ReportFacts:
         """``report_campaign_id``, ``date`` and ``phase`` for the days of the campaigns reported on."""
         return campaign_calendar(self._windows).withColumnRenamed("campaign_id", "report_campaign_id")
 
+    @cached_property
+    def plan(self) -> DataFrame:
+        """The plan rows of all campaigns that can touch the periods reported on."""
+        plan, span = self.sources.plan, self._span
+        return plan.where((F.col("start_date") <= span.last) & (F.col("end_date") >= span.first)) if span else plan
+
     @cached_property
     def in_store_sales(self) -> DataFrame:
         """In-store revenue and cost per day, product and covering campaign."""
@@ -65,7 +71,7 @@ class ReportFacts:
             lines = self.sources.lines.where(sold_in_store() & self._needed_history.holds("date"))
             quantities = lines.groupBy("date", "product_id").agg(*sums("number_of_items"))
             rows = priced(quantities, self.sources.products, how="inner")
-            rows = with_revenue(with_campaigns(rows, self.sources.plan))
+            rows = with_revenue(with_campaigns(rows, self.plan))
         return rows.select(*PLAN_DAY, "total_price", "total_cost", "total_discount_price")
 
     @cached_property
@@ -94,9 +100,9 @@ class ReportFacts:
             return stack([rows.where(on_campaign).distinct(), rows.where(~on_campaign)])
         sources = self.sources
         spend = agency_spend(sources.budget_log, sources.ads, self._needed_history)
-        planned_spend = lookup(spend, sources.plan, ["campaign_id", "product_id"], "inner")
+        planned_spend = lookup(spend, self.plan, ["campaign_id", "product_id"], "inner")
         products = spread(sources.products.select("product_id"), "product_id")
-        coverage = with_campaigns(products.withColumn("date", F.explode(F.lit(self._turning_days()))), sources.plan)
+        coverage = with_campaigns(products.withColumn("date", F.explode(F.lit(self._turning_days()))), self.plan)
         return stack([planned_spend.where("date BETWEEN start_date AND end_date").select(*columns), coverage])
 
     @cached_property
@@ -135,5 +141,5 @@ class ReportFacts:
         no longer than the history.
         """
         days = self._needed_history
-        turns = self.sources.plan.select(F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("date"))
+        turns = self.plan.select(F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("date"))
         return sorted({days.first, *(row.date for row in turns.where(days.holds("date")).distinct().collect())})

@@ -29,7 +29,7 @@ def segment_lines(facts: ReportFacts) -> DataFrame:
     While the report campaign runs, a known product's line counts once for each campaign that covers it, at
     that campaign's discount. Weighting the line has the same effect as repeating it.
     """
-    known_plan = facts.sources.plan.join(facts.sources.products, "product_id", "left_semi")
+    known_plan = facts.plan.join(facts.sources.products, "product_id", "left_semi")
     lines = lookup(with_offer(facts.in_store_lines, known_plan), facts.calendar, "date", "inner")
     on_offer = in_phase(RUNNING) & F.col("campaigns").isNotNull()
     weight = F.when(on_offer, F.col("campaigns")).otherwise(1)

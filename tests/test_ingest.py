@@ -5,9 +5,8 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
-from shelflift.errors import BadInput, ConfigurationError
+from shelflift.errors import BadInput, ConfigurationError, WriteFailed
 from shelflift.ingest.csv_loads import REJECTED_SALE_RECORDS, export_table, load_dimensions, load_sales
 from shelflift.ingest.lists import RAGGED_CAMPAIGN_SHEETS, budget_list_split, load_campaign_sheets
 from shelflift.sources.csv_files import export_csv, read_csv
@@ -72,9 +71,17 @@ def test_unreadable_sales_are_quarantined_with_their_text(spark, tmp_path, wareh
     assert set(BAD_RECORDS) <= set(rejected)
 
 
+def test_a_later_delivery_adds_to_a_day_and_a_corrected_one_replaces_itself(spark, tmp_path, warehouse_dir):
+    for folder, records in (("monday", GOOD_RECORDS), ("friday", GOOD_RECORDS[:1] * 5), ("friday", GOOD_RECORDS[:1])):
+        delivery = _write_csv(tmp_path / folder / "sales.csv", SALES.columns, records)
+        account = load_sales(spark, delivery, warehouse_dir=warehouse_dir)
+    assert values(account) == [(day(1), 1, 0, 2, 1)]
+    assert values(Sources(spark, warehouse_dir).sales, "order_id") == [(1,), (1,), (2,)]
+
+
 def test_a_file_with_other_columns_is_not_loaded_by_position(spark, tmp_path, warehouse_dir):
     delivery = _write_csv(tmp_path / "in" / "a.csv", sorted(SALES.columns), GOOD_RECORDS)
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(WriteFailed, match="header does not conform"):
         load_sales(spark, delivery, warehouse_dir=warehouse_dir)
     assert not data_files(warehouse_dir)
 

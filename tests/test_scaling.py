@@ -14,7 +14,7 @@ from shelflift.layers.combined import combine_sources
 from shelflift.layers.costs import campaign_cost_product_trailing
 from shelflift.layers.dimensions import priced
 from shelflift.layers.offers import sale_campaign_discount, with_campaigns
-from shelflift.operators.joins import broadcast_if_small, lookup
+from shelflift.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from shelflift.operators.numbering import with_position
 from shelflift.quality.overlaps import campaign_overlap_check
 from shelflift.quality.reconciliation import revenue_reconciliation
@@ -111,9 +111,10 @@ def test_numbering_divides_a_mass_of_equal_rows(lopsided_lines):
 
 
 def test_a_derived_table_is_broadcast_only_up_to_its_bound(spark):
-    rows = spark.range(100)
-    assert "BroadcastHashJoin" in _plan(lookup(rows, broadcast_if_small(spark.range(5), max_rows=5), "id"))
-    assert "SortMergeJoin" in _plan(lookup(rows, broadcast_if_small(spark.range(6), max_rows=5), "id"))
+    rows, largest, too_large = (spark.range(size) for size in (100, MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1))
+    assert "BroadcastHashJoin" in _plan(lookup(rows, broadcast_if_small(largest), "id"))
+    assert "SortMergeJoin" in _plan(lookup(rows, broadcast_if_small(too_large), "id"))
+    assert "SortMergeJoin" in _plan(lookup(rows, broadcast_if_small(largest, MAX_BROADCAST_ROWS + 1), "id"))
 
 
 def test_filters_and_projections_reach_the_scans(cluster, odd_dir):
