@@ -24,7 +24,7 @@ from shelflift.operators.joins import lookup, never_broadcast, spread
 from shelflift.operators.least_squares import ProductSums, held_out_error, sum_products
 from shelflift.operators.stacking import stack
 from shelflift.reports.windows import RUNNING, campaign_calendar, derive_windows, in_phase
-from shelflift.session import side_by_side
+from shelflift.session import cut_lineage
 from shelflift.sources.raw import Sources
 
 FADE_DAYS = 7
@@ -63,7 +63,7 @@ def fade(spend: DataFrame, retention: float) -> DataFrame:
         raise ValueError("the retention must lie between 0 and 1")
     strengths = [retention**lag for lag in range(FADE_DAYS)]
     weights = F.lit([strength / sum(strengths) for strength in strengths])
-    return spend.select("*", F.posexplode(weights).alias("lag", "weight")).selectExpr(
+    return spread(spend, "product_id").select("*", F.posexplode(weights).alias("lag", "weight")).selectExpr(
         "date_add(date, lag) AS date", "product_id", *(f"{name} * weight AS {name}" for name in CHANNELS.values())
     )
 
@@ -107,13 +107,10 @@ def fit_channel_mix(
     The two errors come from predicting products that the fit has not seen, with and without the spend. If
     they are about equal, spend explains little.
     """
-    spark, features = lines.sparkSession, [*CHANNELS.values(), *_CONTROLS]
+    features, spend = [*CHANNELS.values(), *_CONTROLS], cut_lineage(spend)
     panel = build_panel(lines, products, plan, fade(spend, retention))
-    folds, spent = side_by_side(
-        spark,
-        lambda: sum_products(panel, features, "revenue", F.pmod(F.xxhash64("product_id"), F.lit(_FOLDS))),
-        lambda: spend.agg(*totals(*CHANNELS.values())).first(),
-    )
+    folds = sum_products(panel, features, "revenue", F.pmod(F.xxhash64("product_id"), F.lit(_FOLDS)))
+    spent = spend.agg(*totals(*CHANNELS.values())).first()
     whole = sum(folds, ProductSums.empty(len(features)))
     controls_only = [fold.keeping(range(len(CHANNELS), len(features))) for fold in folds]
     quality = {
@@ -129,7 +126,7 @@ def fit_channel_mix(
         if squares > 0:
             row |= {"revenue_per_spend": gain, "standard_error": error, "added_revenue": gain * amount}
         rows.append(row | quality)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
+    return lines.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
 def channel_mix_model(spark: SparkSession, source_dir: str, *, retention: float = 0.6) -> DataFrame:

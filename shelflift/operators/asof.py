@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflift.operators.joins import never_broadcast
+from shelflift.operators.joins import lookup, never_broadcast
 from shelflift.operators.stacking import stack
+from shelflift.session import cut_lineage
 
 
 def with_latest_event(
@@ -22,9 +23,11 @@ def with_latest_event(
     many tasks as it has hours.
     """
     event = F.struct(time, *(column for column in events.columns if column not in (*keys, time)))
-    moments = events.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(F.max(event).alias("_event"))
+    wanted = lookup(events.dropna(subset=time), rows.select(*keys).distinct(), keys, "left_semi")
+    moments = wanted.groupBy(*keys, time).agg(F.max(event).alias("_event"))
     probes = rows.select(*keys, time, F.struct(*rows.columns).alias("_row"))
-    timeline = stack([moments, probes]).withColumn("_hour", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
+    hour = F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+    timeline = cut_lineage(stack([moments, probes]).withColumn("_hour", hour))
 
     earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -1 +1 @@
-"""Jobs of several steps that keep the warehouse current: the nightly run, backfills and refreshes."""
+"""Jobs over the warehouse as a whole: the nightly run, backfills, refreshes and ad-hoc SQL."""

@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -23,6 +25,12 @@ def test_every_job_has_a_help_page(capsys):
         assert stop.value.code == 0
 
 
+def test_the_readme_lists_exactly_the_jobs_that_exist():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    listing = readme[readme.index("## Jobs") : readme.index("## Reading the figures")]
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_jobs())
+
+
 @pytest.mark.parametrize(
     "line, expected",
     [

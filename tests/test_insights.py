@@ -1,13 +1,11 @@
-"""Analyses and look-ups with options other than their defaults, on cases worked out by hand."""
-
-from datetime import datetime
+"""Dashboard analyses on cases worked out by hand."""
 
 from shelflift.functions.dates import DayRange
 from shelflift.insights.ads import ad_metrics
+from shelflift.insights.budgets import campaign_catalog, campaign_real_spend
 from shelflift.insights.stock import closing_stock
 from shelflift.insights.stores import sales_by_day_type
-from shelflift.quality.reconciliation import revenue_gap_by_product, revenue_reconciliation
-from shelflift.web.users import user_event_history, user_order_history
+from shelflift.reports.windows import campaign_windows
 from tests.support.tables import ad, day, frame, planned, product, sale, values
 
 
@@ -45,33 +43,9 @@ def test_holidays_are_a_parameter(spark, make_sources):
     assert values(sales_by_day_type(spark, source_dir, holidays=[day(2)]), "day_type") == [("holiday",), ("weekend",)]
 
 
-def test_overlapping_campaigns_fail_the_reconciliation_by_their_excess(spark, make_sources):
-    source_dir = make_sources(
-        dim_product=[product(1)], dwd_sale=[sale(1), sale(2)], dwd_campaign=[planned(1, 1, 2), planned(2, 2, 3)]
-    )
-    days = revenue_reconciliation(spark, source_dir, days=DayRange(day(1), day(3)))
-    assert [tuple(row) for row in days.collect()] == [
-        (day(1), 9.0, 10.0, 10.0, True),
-        (day(2), 18.0, 20.0, 10.0, False),
-        (day(3), 0.0, 0.0, None, False),
-    ]
-    assert values(revenue_gap_by_product(spark, source_dir), "date", "excess_revenue") == [(day(2), 10.0)]
-
-
-def test_a_chosen_users_events_arrive_in_order_of_time(spark, odd_dir):
-    events = user_event_history(spark, odd_dir, user_id=2).collect()
-    assert {row.user_id for row in events} == {2}
-    assert [row.position for row in events] == list(range(1, len(events) + 1))
-    assert events == sorted(events, key=lambda row: (row.created_at, row.event_id))
-
-
-def test_a_chosen_users_orders_show_a_chosen_or_their_favourite_product(spark, make_sources):
-    moment = {"created_at": datetime(2025, 1, 1)}
-    bought = [(1, 1, 5), (1, 1, 5), (1, 1, 5), (2, 2, 6), (2, 2, 6), (3, 2, 7)]
-    source_dir = make_sources(
-        web_orders=[{"order_id": order, "user_id": user, **moment} for order, user in [(1, 1), (2, 2), (3, 2)]],
-        web_order_items=[dict(zip(("order_id", "user_id", "product_id"), item)) | moment for item in bought],
-    )
-    columns = ("order_id", "product_id", "product_units")
-    assert values(user_order_history(spark, source_dir, user_id=2), *columns) == [(2, 6, 2), (3, 6, 0)]
-    assert values(user_order_history(spark, source_dir, user_id=2, product_id=7), *columns) == [(2, 7, 0), (3, 7, 1)]
+def test_the_smallest_value_counts_where_the_rows_of_a_campaign_disagree(spark, make_sources):
+    plan = [planned(1, 2, 5, 1, approved_budget=70), planned(1, 1, 9, 2, campaign_type="Clearance")]
+    source_dir = make_sources(dwd_campaign=plan, dim_product=[product(1, brand="élan HOME")])
+    assert values(campaign_windows(spark, source_dir), "start_date", "end_date") == [(day(1), day(5))]
+    assert values(campaign_real_spend(spark, source_dir), "approved_budget") == [(70,)]
+    assert values(campaign_catalog(spark, source_dir), "campaign_label") == [("Clearance Élan home",)]
