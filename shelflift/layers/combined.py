@@ -13,8 +13,8 @@ from shelflift.functions.vocabulary import (
     PLAN_TERMS,
     ddl,
 )
-from shelflift.layers.costs import COST_LAYER, PLAN_DAY, build_cost_layer
-from shelflift.layers.dimensions import price_list, with_totals
+from shelflift.layers.costs import COST_LAYER, build_cost_layer
+from shelflift.layers.dimensions import product_columns, with_totals
 from shelflift.layers.sales import SALES_LAYER
 from shelflift.operators.joins import never_broadcast, spread
 from shelflift.sources.raw import Sources
@@ -36,10 +36,11 @@ COMBINED_LAYER = TableSpec(
 
 
 def roll_up_costs(cost_layer: DataFrame) -> DataFrame:
-    """Sum the cost layer over agencies and ad groups, to one row per day, campaign and product."""
-    plan_columns = (*CAMPAIGN_HEADER, *PLAN_TERMS, "count_product")
+    """Sum the cost layer over agencies and ad groups, into one ``campaign`` struct per day, product and campaign."""
+    plan_columns = ("campaign_id", *CAMPAIGN_HEADER, *PLAN_TERMS, "count_product")
     measures = [F.expr(f"CAST(sum({name}) AS double) AS {name}") for name in _MEASURES]
-    return cost_layer.groupBy(*PLAN_DAY, *plan_columns).agg(*measures)
+    summed = cost_layer.groupBy("date", "product_id", *plan_columns).agg(*measures)
+    return summed.select("date", "product_id", F.struct(*plan_columns, *_MEASURES).alias("campaign"))
 
 
 def with_revenue(rows: DataFrame) -> DataFrame:
@@ -53,13 +54,13 @@ def with_revenue(rows: DataFrame) -> DataFrame:
     )
 
 
-def build_combined_layer(
-    products: DataFrame, sales: DataFrame, cost_layer: DataFrame, days: DayRange
-) -> DataFrame:
+def lay_out(products: DataFrame, sales: DataFrame, cost_layer: DataFrame, days: DayRange) -> DataFrame:
     """Lay sales and costs over all products and days. Costs repeat per purchase type, sales per campaign.
 
     ``sales`` may be the sales layer or raw lines: only their quantities count. Both inputs are reduced to
     a few rows per product and day first, so a best seller weighs no more in the joins than any product.
+
+    Most rows have no campaign. They carry one null struct in place of forty null columns until :func:`widen`.
     """
     quantities = (
         sales.where(days.holds("date"))
@@ -67,37 +68,36 @@ def build_combined_layer(
         .agg(*sums("number_of_items"))
     )
     costs = roll_up_costs(cost_layer.where(days.holds("date")))
-    rows = (
-        spread(price_list(products, "product_name", "category", "brand"), "product_id")
+    return (
+        spread(product_columns(products), "product_id")
         .withColumn("date", F.explode(days.as_array()))
         .join(never_broadcast(quantities), ["date", "product_id"], "left")
         .join(never_broadcast(costs), ["date", "product_id"], "left")
     )
-    return with_revenue(with_totals(rows)).selectExpr(*COMBINED_LAYER.columns)
 
 
-def combine_sources(sources: Sources, days: DayRange) -> DataFrame:
-    """The combined layer straight from the source tables, without storing the layers beneath it."""
-    cost_layer = build_cost_layer(sources.plan, sources.budget_log, sources.ads, days)
-    return build_combined_layer(sources.products, sources.lines, cost_layer, days)
+def widen(laid_out: DataFrame) -> DataFrame:
+    """Give the rows of :func:`lay_out` the layer's columns."""
+    return with_revenue(with_totals(laid_out.select("*", "campaign.*"))).selectExpr(*COMBINED_LAYER.columns)
+
+
+def _sales_and_costs(sources: Sources, days: DayRange, layers: Warehouse | None) -> tuple[DataFrame, DataFrame]:
+    if layers is None:
+        return sources.lines, build_cost_layer(sources.plan, sources.budget_log, sources.ads, days)
+    return layers.table(SALES_LAYER).read(days), layers.table(COST_LAYER).read(days)
 
 
-def combine_stored_layers(products: DataFrame, layers: Warehouse, days: DayRange) -> DataFrame:
-    """The combined layer from the stored days of the sales and cost layers."""
-    sales, costs = (layers.table(spec).read(days) for spec in (SALES_LAYER, COST_LAYER))
-    return build_combined_layer(products, sales, costs, days)
+def combine_sources(sources: Sources, days: DayRange) -> DataFrame:
+    """The combined layer straight from the source tables, without storing anything."""
+    return widen(lay_out(sources.products, *_sales_and_costs(sources, days, None), days))
 
 
 def store_combined_layer(
     sources: Sources, warehouse: Warehouse, days: DayRange, layers: Warehouse | None = None
 ) -> Table:
     """Replace the given days, building on the two layers stored in ``layers`` or else on the sources."""
-    if layers is None:
-        rows = combine_sources(sources, days)
-    else:
-        rows = combine_stored_layers(sources.products, layers, days)
     table = warehouse.table(COMBINED_LAYER)
-    table.replace(rows, days)
+    table.replace(lay_out(sources.products, *_sales_and_costs(sources, days, layers), days), days, widen)
     return table
 
 

@@ -12,6 +12,11 @@ def price_list(products: DataFrame, *attributes: str) -> DataFrame:
     return products.selectExpr("product_id", *attributes, "retail_price", "cost AS retail_cost")
 
 
+def product_columns(products: DataFrame) -> DataFrame:
+    """The description and the prices of each product, as the daily layers hold them."""
+    return price_list(products, "product_name", "category", "brand")
+
+
 def with_totals(quantities: DataFrame) -> DataFrame:
     """Add ``total_price`` and ``total_cost`` to rows that have a quantity and unit prices."""
     return quantities.selectExpr(

@@ -1,14 +1,15 @@
 """The daily sales layer: order lines summed, priced and widened with their dimensions."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflift.functions.dates import DayRange, one_of
 from shelflift.functions.numbers import sums
-from shelflift.layers.dimensions import city_positions, priced
-from shelflift.operators.joins import lookup
+from shelflift.layers.dimensions import city_positions, product_columns, with_totals
+from shelflift.operators.joins import fits_broadcast, lookup
 from shelflift.operators.keys import require_unique_ids
 from shelflift.sources import schemas
 from shelflift.sources.raw import Sources
@@ -37,30 +38,40 @@ _STORE_COLUMN_NAMES = {
 }
 
 
-def build_sales_layer(
-    lines: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame, cities: DataFrame
-) -> DataFrame:
-    """Sum the lines while they are narrow, then widen them. A missing dimension row leaves nulls."""
-    quantities = lines.groupBy(*SALES_LAYER.key).agg(*sums("number_of_items"))
-    places = lookup(stores.withColumnsRenamed(_STORE_COLUMN_NAMES), city_positions(cities), "city")
-    rows = priced(quantities, products, "product_name", "category", "brand")
-    rows = lookup(rows, customers.withColumnsRenamed(_CUSTOMER_COLUMN_NAMES), "customer_id")
-    return lookup(rows, places, "store_id").selectExpr(*SALES_LAYER.columns)
+def dimension_columns(sources: Sources) -> dict[TableSpec, DataFrame]:
+    """What each dimension adds to the layer. A store brings the position of its city."""
+    stores = sources.stores.withColumnsRenamed(_STORE_COLUMN_NAMES)
+    return {
+        schemas.PRODUCTS: product_columns(sources.products),
+        schemas.CUSTOMERS: sources.customers.withColumnsRenamed(_CUSTOMER_COLUMN_NAMES),
+        schemas.STORES: lookup(stores, city_positions(sources.cities), "city"),
+    }
+
+
+def _attach(rows: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """A missing dimension row leaves nulls and never drops a sale."""
+    for spec, columns in dimensions.items():
+        rows = lookup(rows, columns, spec.key)
+    return rows
 
 
 def store_sales_layer(sources: Sources, warehouse: Warehouse, days: Collection[date] | None) -> Table:
-    """Replace the given days, or all. A repeated dimension id would multiply revenue, so it stops the job."""
-    require_unique_ids(
-        {
-            schemas.PRODUCTS.name: sources.products.select("product_id"),
-            schemas.CUSTOMERS.name: sources.customers.select("customer_id"),
-            schemas.STORES.name: sources.stores.select("store_id"),
-        }
-    )
-    lines = sources.lines.where(one_of("date", days))
-    rows = build_sales_layer(lines, sources.products, sources.customers, sources.stores, sources.cities)
+    """Replace the given days, or all. A repeated dimension id would multiply revenue, so it stops the job.
+
+    Rows stay narrow for as long as they can. They are summed first, and dimensions that are small enough for a
+    broadcast are attached only after the last shuffle.
+    """
+    dimensions = dimension_columns(sources)
+    require_unique_ids({spec.name: columns.select(*spec.key) for spec, columns in dimensions.items()})
+    small, large = {}, {}
+    for spec, columns in dimensions.items():
+        if fits_broadcast(sources.spark, sources.stored_bytes(spec)):
+            small[spec] = F.broadcast(columns)
+        else:
+            large[spec] = columns
+    quantities = sources.lines.where(one_of("date", days)).groupBy(*SALES_LAYER.key).agg(*sums("number_of_items"))
     table = warehouse.table(SALES_LAYER)
-    table.replace(rows, days)
+    table.replace(_attach(quantities, large), days, widen=lambda rows: with_totals(_attach(rows, small)))
     return table
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.session import shuffle_partitions
@@ -10,6 +10,9 @@ from shelflift.session import shuffle_partitions
 # A million rows of a few numbers and dates make a hash table of about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Spark's own default limit on the files of a table that it broadcasts.
+MAX_BROADCAST_FILE_BYTES = 10 * 2**20
+
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
@@ -36,6 +39,15 @@ def lookup(
     return rows.join(_splittable(table), keys, how)
 
 
+def _broadcasts_allowed(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def fits_broadcast(spark: SparkSession, file_bytes: int) -> bool:
+    """Whether a stored table of this size may be broadcast."""
+    return _broadcasts_allowed(spark) and file_bytes <= MAX_BROADCAST_FILE_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Mark a derived table of narrow rows for a broadcast if it has few enough, or else for a shuffle join.
 
@@ -43,7 +55,7 @@ def broadcast_if_small(table: DataFrame, row_bound: int | None = None) -> DataFr
     takes an aggregate to be as large as its input and an exploded table to be as small. A session that has
     broadcasts turned off gets none.
     """
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not _broadcasts_allowed(table.sparkSession):
         return never_broadcast(table)
     rows = table.count() if row_bound is None else row_bound
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else never_broadcast(table)

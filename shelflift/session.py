@@ -39,8 +39,7 @@ _LOCAL_SESSION_SETTINGS = {
 _DEFAULTS = {
     # Split a hot join key even where that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The layers are wide and their pattern of nulls changes from day to day. Fused into one method, their
-    # code keeps being compiled anew by the JVM and runs several times slower.
+    # Fused into one method, the code for rows as wide as the layers' can run several times slower.
     "spark.sql.codegen.maxFields": "32",
 }
 
@@ -48,6 +47,7 @@ _DEFAULTS = {
 _LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 # On a cluster, the state of a stream may outgrow the executors' memory.

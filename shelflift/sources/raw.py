@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.dates import wall_time
 from shelflift.session import fill_in_defaults
-from shelflift.sources import schemas
+from shelflift.sources import files, schemas
 from shelflift.sources.schemas import TableSpec
 
 
@@ -32,6 +32,9 @@ class Sources:
         rows = self.spark.read.schema(spec.ddl).parquet(spec.path_in(self.folder))
         return rows.selectExpr(*spec.columns)
 
+    def stored_bytes(self, spec: TableSpec) -> int:
+        return files.size(self.spark, spec.path_in(self.folder))
+
     @cached_property
     def sales(self) -> DataFrame:
         """Till and online order lines."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelflift.errors import SchemaMismatch
 
@@ -37,9 +37,13 @@ class TableSpec:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the declared column order and types, or refuse them.
 
-        Missing, extra and mistyped columns are refused at once. A null in a NOT NULL column fails the
-        action that meets it.
+        Unfit columns are refused at once. A null in a NOT NULL column fails the action that meets it.
         """
+        self.check_columns(rows)
+        return rows.selectExpr(*map(self.checked_value, self.columns))
+
+    def check_columns(self, rows: DataFrame) -> None:
+        """Refuse missing, extra and mistyped columns."""
         found = dict(rows.dtypes)
         problems = [f"unexpected column {name}" for name in found if name not in self.columns]
         for field in self.schema:
@@ -50,9 +54,10 @@ class TableSpec:
                 problems.append(f"{field.name} is {actual}, not {declared}")
         if problems:
             raise SchemaMismatch(f"rows do not fit {self.name}: {'; '.join(problems)}")
-        return rows.selectExpr(*map(self._checked, self.schema))
 
-    def _checked(self, field: StructField) -> str:
+    def checked_value(self, column: str) -> str:
+        """The SQL expression that casts a column to its declared type and enforces NOT NULL."""
+        field = self.schema[column]
         value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
         if not field.nullable:
             value = f"coalesce({value}, raise_error('{self.name}.{field.name} must not be null'))"

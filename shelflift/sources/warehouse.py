@@ -7,7 +7,7 @@ time. Rows are only ever replaced by Spark's own overwrite, and only in tables t
 import logging
 import posixpath
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError, SchemaMismatch, WriteFailed
 from shelflift.functions.dates import one_of
-from shelflift.session import fill_in_defaults, scratch_folder
+from shelflift.session import fill_in_defaults, scratch_folder, shuffle_partitions
 from shelflift.sources import files
 from shelflift.sources.schemas import TableSpec
 
@@ -29,6 +29,15 @@ log = logging.getLogger(__name__)
 # Values of a table's partition column, which is never null. Where None is allowed, it means the whole table.
 Partitions = Collection[date | int | str]
 
+Widening = Callable[[DataFrame], DataFrame]
+
+# With about one shuffle slot per day of history, Spark can pack the days into tasks of equal size.
+_MIN_WRITE_SLOTS = 512
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Warehouse:
     """A folder of tables, models and job state. Without a folder, a temporary one is made."""
@@ -105,19 +114,22 @@ class Table:
         self._open()
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None, widen: Widening = _as_they_are) -> None:
         """Make ``rows`` the content of the given partitions and leave all others as they are.
 
         A partition that gets no rows ends up empty; a row of another partition fails the write. The new
         files are staged first, so a failed computation keeps the old rows.
+
+        Rows are shuffled into their partitions before they are written. They can make that trip in a compact
+        form if ``widen`` then gives them the table's columns without another shuffle.
         """
         self._open()
         if self.spec.partition_by is None:
-            self._swap_in(rows)
+            self._swap_in(widen(rows))
             return
         folders = self._stored_folders(partitions)
         old_files = set(self._scan(folders).inputFiles()) if folders else set()
-        self._write(rows, "overwrite", within=partitions)
+        self._write(rows, "overwrite", partitions, widen)
         if old_files:
             self._empty_partitions_of(old_files.intersection(self._scan(folders).inputFiles()))
 
@@ -177,16 +189,27 @@ class Table:
     def _staging_folder(self, purpose: str) -> str:
         return self._warehouse.path("staging", self.spec.name, purpose)
 
-    def _write(self, rows: DataFrame, mode: str, within: Partitions | None = None) -> None:
-        rows = self.spec.conform(rows)
-        column = self.spec.partition_by
-        if within is not None:
-            refusal = F.raise_error(f"{self.spec.name} got a row outside the partitions being replaced")
-            rows = rows.withColumn(column, F.when(one_of(column, within), F.col(column)).otherwise(refusal))
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+    def _write(
+        self, rows: DataFrame, mode: str, within: Partitions | None = None, widen: Widening = _as_they_are
+    ) -> None:
+        spec, column = self.spec, self.spec.partition_by
+        if column is None:
+            self._save(spec.conform(rows).write.mode(mode), self.path)
+            return
+        spec.check_columns(widen(rows))
+        # The partition column is checked before the sort and then left alone, so Spark need not sort again.
+        values = [name if name == column else spec.checked_value(name) for name in spec.columns]
+        writer = widen(self._arrange(rows, within)).selectExpr(*values).write.partitionBy(column)
         self._save(writer.mode(mode).option("partitionOverwriteMode", "dynamic"), self.path)
 
+    def _arrange(self, rows: DataFrame, within: Partitions | None) -> DataFrame:
+        """Gather a small partition into one task, and so one file, and split a large one over many."""
+        column = self.spec.partition_by
+        refusal = F.raise_error(f"{self.spec.name} got a row outside the partitions being replaced")
+        value = F.when(~one_of(column, within), refusal).otherwise(F.expr(self.spec.checked_value(column)))
+        slots = max(shuffle_partitions(self._spark), _MIN_WRITE_SLOTS)
+        return rows.withColumn(column, value).hint("rebalance", slots, column).sortWithinPartitions(column)
+
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         # Under the usual attempt id of 0, committing would also publish the finished tasks of a killed job.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)

@@ -10,10 +10,11 @@ from shelflift.functions.dates import DayRange
 from shelflift.insights.halo import campaign_halo_breakdown
 from shelflift.insights.lift import campaign_lift_by_store, campaign_top_products
 from shelflift.insights.orders import order_summary
-from shelflift.layers.combined import combine_sources
+from shelflift.layers.combined import campaign_cost_sale_product_daily, combine_sources
 from shelflift.layers.costs import campaign_cost_product_trailing
 from shelflift.layers.dimensions import priced
 from shelflift.layers.offers import sale_campaign_discount, with_campaigns
+from shelflift.layers.sales import sale_customer_product_daily
 from shelflift.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from shelflift.operators.numbering import with_position
 from shelflift.quality.overlaps import campaign_overlap_check
@@ -27,6 +28,7 @@ from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Warehouse
 from shelflift.web.attribution import product_view_attribution
 from shelflift.web.traffic import traffic_product_views
+from tests.support.compare import assert_same_rows
 from tests.support.tables import data_files, day
 
 # With these limits, a few megabytes behave as terabytes do with the usual ones.
@@ -86,6 +88,12 @@ def test_jobs_need_no_nested_loop_no_broadcast_no_single_task_and_no_python(clus
     assert not re.findall("NestedLoop|Cartesian|Broadcast|SinglePartition|Python|Pandas", _plan(job(cluster, odd_dir)))
 
 
+@pytest.mark.parametrize("job", [sale_customer_product_daily, campaign_cost_sale_product_daily])
+def test_layers_are_the_same_when_no_dimension_can_be_broadcast(spark, cluster, odd_dir, job):
+    days = DayRange(day(19), day(20))
+    assert_same_rows(job(cluster, odd_dir, days=days), job(spark, odd_dir, days=days))
+
+
 def test_a_hot_key_is_split_although_the_table_was_aggregated_by_it(lopsided_lines):
     sizes = lopsided_lines.groupBy("product_id").count()
     joined = lookup(lopsided_lines, sizes, "product_id").groupBy("product_id").agg(F.max("order_id"), F.max("count"))
