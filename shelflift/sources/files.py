@@ -59,9 +59,8 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
-    content = json.dumps(document, indent=1).encode()
     stream = system.create(location, True)
     try:
         stream.write(content)
@@ -69,6 +68,10 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The stored document, or None if it is missing or a stop left the file empty."""
     system, location = _locate(spark, path)
