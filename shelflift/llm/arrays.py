@@ -32,7 +32,8 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column without nulls, and the bounds of its values in them."""
-    _, bounds, content = values.cast(pa.large_binary()).buffers()
+    values = values.cast(pa.large_binary())
+    _, bounds, content = values.buffers()
     bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
