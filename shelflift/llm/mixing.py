@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelflift.errors import BadInput
 from shelflift.llm.apportionment import capped_shares, sainte_lague
 from shelflift.llm.runtime import small_table, stored
-from shelflift.llm.text import ROW_KEY, SPACE, WORD, let, whole_text, with_row_key, word_count
+from shelflift.llm.text import ROW_KEY, excerpt, whole_text, with_row_key, word_count
 from shelflift.operators.joins import broadcast_if_small, lookup
 from shelflift.session import shuffle_partitions
 
@@ -83,22 +83,21 @@ class Mix:
         return self._plan.select("source", F.posexplode(blocks).alias("shard", "blocks"), "block_words")
 
     def spans(self) -> DataFrame:
-        """Every stretch taken: ``doc_id``, ``source``, ``epoch`` (its pass), ``first_word``, ``n_words``, ``shard``."""
+        """Every stretch taken: ``doc_id``, ``source``, ``epoch`` (its pass), words ``start`` to ``end``, ``shard``."""
         return self._selected.select("doc_id", "source", F.inline("spans"))
 
     def amounts(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
-        taken = F.aggregate("spans.n_words", F.lit(0).cast("bigint"), lambda total, more: total + more)
-        return self._selected.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+        taken = _words_in(F.col("spans")).alias("taken")
+        return self._selected.select("doc_id", "size", "source_size", "target", taken, "source")
 
     def documents(self) -> DataFrame:
         """The mixed corpus: an input row for every pass that takes from it, with just the words taken as its text."""
         epochs = self._selected.select("*", F.explode(F.array_distinct("spans.epoch")).alias("epoch"))
         spans = F.filter("spans", lambda span: span["epoch"] == F.col("epoch"))
-        left_out = F.aggregate(spans["n_words"], F.col("size"), lambda rest, taken: rest - taken)
-        copies = epochs.select(*ROW_KEY, F.when(left_out > 0, spans).alias("_parts"))
+        copies = epochs.select(*ROW_KEY, F.when(_words_in(spans) < F.col("size"), spans).alias("_parts"))
         texts = self._docs.drop("_parts").dropDuplicates(list(ROW_KEY))
-        text = F.when(F.col("_parts").isNull(), F.col("text")).otherwise(_excerpt(F.col("text"), F.col("_parts")))
+        text = F.when(F.col("_parts").isNull(), F.col("text")).otherwise(excerpt(F.col("text"), F.col("_parts")))
         return lookup(copies, texts, ROW_KEY, "inner").withColumn("text", text).drop("_parts", *ROW_KEY)
 
 
@@ -174,10 +173,10 @@ def _selected_spans() -> Column:
         def span(block: Column) -> Column:
             certain = F.col("certain.size")
             turn = F.coalesce(permuted(block, F.col("certain")), certain + permuted(block - certain, F.col("drawn")))
-            first = F.greatest(block * block_words - begin, F.lit(0))
-            count = F.least((block + 1) * block_words - begin, size) - first
+            start = F.greatest(block * block_words - begin, F.lit(0))
+            end = F.least((block + 1) * block_words - begin, size)
             shard = F.size(F.filter("shard_ends", lambda end: end <= turn))
-            fields = epoch.alias("epoch"), first.alias("first_word"), count.alias("n_words"), shard.alias("shard")
+            fields = epoch.alias("epoch"), start.alias("start"), end.alias("end"), shard.alias("shard")
             return F.when(turn < F.col("quota"), F.struct(*fields))
 
         ends = (F.call_function("div", word, block_words) for word in (begin, begin + size - 1))
@@ -187,13 +186,5 @@ def _selected_spans() -> Column:
     return F.when(size > 0, spans).otherwise(F.array())
 
 
-def _excerpt(text: Column, spans: Column) -> Column:
-    """The words of the spans, each with the white space that follows it."""
-
-    def cut(spaced: Column) -> Column:
-        def part(span: Column) -> Column:
-            return F.slice(spaced, (span["first_word"] + 1).cast("int"), span["n_words"].cast("int"))
-
-        return F.concat_ws("", F.flatten(F.transform(spans, part)))
-
-    return let(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), cut)
+def _words_in(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])

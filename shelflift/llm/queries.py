@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError
+from shelflift.llm.embeddings import embedding_groups
+from shelflift.llm.extraction import extract_main_text
 from shelflift.llm.mixing import Mix, Recipe, Source
 from shelflift.llm.packing import cut_into_pieces, pack_pieces
+from shelflift.llm.passages import find_passages
+from shelflift.llm.quality_classifier import score_quality, train_quality_model
 from shelflift.llm.quality_rules import apply_quality_rules
+from shelflift.llm.repeats import Repeats
 from shelflift.llm.runtime import Batches, Columns, map_batches
 from shelflift.llm.simhash import simhash_groups
 from shelflift.llm.token_store import TokenStore
@@ -20,6 +25,8 @@ from shelflift.llm.tokenizing import ID_TYPE, Vocabulary
 from shelflift.session import scratch_folder
 
 SEQUENCE_TOKENS = 1024
+MIN_QUALITY_SCORE = 0.3
+FOLDS = 5
 
 
 def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
@@ -46,6 +53,18 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return Mix(read_table(spark, source_dir, "documents"), TRAINING_RECIPE).amounts()
 
 
+def suffix_array_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove every repeated string of 200 bytes, and report what each document lost and a digest of the rest."""
+    cleaned = Repeats(read_table(spark, source_dir, "documents").select("doc_id", "text")).remove()
+    return cleaned.selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents in byte-level BPE, cut to fit into training sequences."""
     return cut_into_pieces(docs, _vocabulary(tokenizer_dir, "byte_bpe_50k.json", end_id=2), SEQUENCE_TOKENS)
@@ -63,6 +82,11 @@ def simhash_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that nearly repeat a passage of an earlier document, with that source."""
+    return find_passages(read_table(spark, source_dir, "documents"))
+
+
 def token_parquet(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -79,9 +103,29 @@ def _checksum_ids(batches: Batches) -> Iterator[Columns]:
         yield {name: batch[name] for name in ("doc_id", "start", "n_tokens")} | {"ids_crc32": checksums}
 
 
+def html_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    extracted = extract_main_text(read_table(spark, source_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report each document's statistics, its boilerplate within its source, and whether it is kept."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
     judged = apply_quality_rules(docs, host="source")
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     return judged.select("doc_id", *base, "kept", "n_removed_lines", "n_removed_words")
+
+
+def embedding_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report each vector's near duplicates within its label, its group, and whether it is the one to keep."""
+    return embedding_groups(read_table(spark, source_dir, "embeddings"))
+
+
+def quality_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of a fifth of them, which are marked."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    model = train_quality_model(docs, read_table(spark, source_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)

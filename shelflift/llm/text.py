@@ -35,6 +35,40 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def merged_spans(spans: Column) -> Column:
+    """Merge the structs of ``start`` and exclusive ``end`` that overlap or touch, and sort them."""
+
+    def merge(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+        opening = F.filter(starts, lambda start, rank: F.coalesce(start > F.get(ends, rank - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, rank: F.coalesce(end < F.get(starts, rank + 1), F.lit(True)))
+        return F.zip_with(opening, closing, _span)
+
+    return let(F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), merge)
+
+
+def gaps_between(merged: Column, size: Column) -> Column:
+    """The spans, possibly empty, that ``merged_spans`` leave open between 0 and ``size``."""
+    return F.zip_with(F.concat(F.array(F.lit(0)), merged["end"]), F.concat(merged["start"], F.array(size)), _span)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def excerpt(text: Column, spans: Column) -> Column:
+    """The words in the given spans, counted from 0, each with the white space that follows it."""
+
+    def cut(spaced: Column) -> Column:
+        def part(span: Column) -> Column:
+            count = F.greatest(span["end"] - span["start"], F.lit(0))
+            return F.slice(spaced, (span["start"] + 1).cast("int"), count.cast("int"))
+
+        return F.concat_ws("", F.flatten(F.transform(spans, part)))
+
+    return let(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), cut)
+
+
 def with_row_key(docs: DataFrame, *identity: str) -> DataFrame:
     """Add ``ROW_KEY``, by which results find their way back to rows even if ids are null or repeated.
 

@@ -50,7 +50,7 @@ class FileLayout:
 
 @dataclass(frozen=True)
 class TokenStore:
-    """The shards in ``<folder>/tokens``, and in ``<folder>/manifest`` one row for each. The manifest is written last."""
+    """The shards in ``<folder>/tokens``, and one row for each in ``<folder>/manifest``, which is written last."""
 
     spark: SparkSession
     folder: str
