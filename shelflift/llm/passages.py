@@ -1,8 +1,10 @@
 """Passages that nearly repeat a passage of an earlier document, found through compact windows.
 
 1. For each of several hash functions over word shingles, every text is reduced to its wide compact windows.
-2. Windows with the same min-hash form a group, which is represented by the window in its earliest document. Every
-   other window is matched with that one, so a passage with a million copies makes a million matches.
+2. Windows with the same min-hash form a group. In a small group, each is matched with those of all earlier documents.
+   A crowded group is represented by its earliest window, so a million copies make a million matches. That window may
+   share no more than a stock phrase with the others. These are therefore grouped again, by all the crowded min-hashes
+   of a subsequence together, and matched with the earliest holder of that joint signature too.
 3. For each pair of documents, the matches of different hash functions are joined on their intervals. Where enough of
    them cover a common subsequence on both sides, there is a candidate.
 4. Candidates are cut out of both texts, aligned and verified by the exact Jaccard similarity of their shingles.
@@ -16,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -41,7 +43,8 @@ class PassageSearch:
 
     Both passages have at least ``min_words`` words, begin and end with a shared shingle, and reach ``min_similarity``.
     A candidate needs ``min_matches`` of the ``hashes`` min-hashes to agree. With the defaults, that happens for over
-    99% of the passages that are only just similar enough, and for all exact ones.
+    99% of the passages that are only just similar enough, and for all exact ones. A group of more than
+    ``max_small_group`` windows is crowded.
     """
 
     min_words: int = 50
@@ -49,6 +52,7 @@ class PassageSearch:
     min_similarity: float = 0.8
     hashes: int = 5
     min_matches: int = 2
+    max_small_group: int = 5
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_matches <= self.hashes < 64):
@@ -87,15 +91,41 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.withColumn("text", F.when(F.size("_passages") > 0, rest).otherwise(F.col("text"))).drop("_passages")
 
 
-def _match_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    schema = "doc_id long, min_hash long, function int, first int, centre int, last int"
+def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows whose min-hash recurs. ``functions`` has one bit for each hash function that a window speaks for."""
+    schema = "doc_id long, min_hash long, functions long, first int, centre int, last int"
     windows = stored(map_batches(texts.select("doc_id", text_bytes()), partial(_list_windows, search), schema))
-    holders = windows.groupBy("min_hash").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("latest"))
-    groups = stored(holders.where("source_doc_id < latest").drop("latest"))
-    shared = stored(lookup(windows, groups, "min_hash", "inner"))
-    earliest = F.min(F.struct(*(F.col(name).alias(f"source_{name}") for name in Windows._fields)))
-    sources = shared.where("doc_id = source_doc_id").groupBy("min_hash").agg(earliest.alias("source"))
-    return lookup(shared.where("doc_id > source_doc_id"), sources.select("min_hash", "source.*"), "min_hash", "inner")
+    is_crowded = (F.col("count") > search.max_small_group).alias("crowded")
+    groups = stored(windows.groupBy("min_hash").count().where("count > 1").select("min_hash", is_crowded))
+    return stored(lookup(windows, groups, "min_hash", "inner"))
+
+
+def _joint_signatures(crowded: DataFrame, search: PassageSearch) -> DataFrame:
+    """One window wherever the crowded min-hashes of a shortest passage change, if too few others are left to match."""
+    width = search.min_shingles
+    opens = f"struct(greatest(first, centre - {width} + 1) AS start, 1 AS change)"
+    closes = f"struct(least(centre, last - {width} + 1) + 1 AS start, -1 AS change)"
+    so_far = Window.partitionBy("doc_id").orderBy("start")
+    return (
+        crowded.selectExpr("doc_id", "min_hash", "functions", f"inline(array({opens}, {closes}))")
+        .withColumns(
+            {name: F.bit_xor(name).over(so_far) for name in ("min_hash", "functions")}
+            | {"open": F.sum("change").over(so_far), "next_start": F.lead("start").over(so_far)}
+        )
+        .where(f"next_start > start AND open > {search.hashes - search.min_matches}")
+        .withColumns({"first": F.col("start"), "centre": F.col("start"), "last": F.col("start") + width - 1})
+        .select(*crowded.columns)
+    )
+
+
+def _match_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    shared = _shared_windows(texts, search)
+    small, crowded = (shared.where(F.col("crowded") == value).drop("crowded") for value in (False, True))
+    crowded = crowded.unionByName(stored(_joint_signatures(crowded, search)))
+    source = F.struct(*(F.col(name).alias(f"source_{name}") for name in ("doc_id", *Windows._fields)))
+    sources = small.select("min_hash", source.alias("source")).union(crowded.groupBy("min_hash").agg(F.min(source)))
+    matches = lookup(small.unionByName(crowded), sources.select("min_hash", "source.*"), "min_hash", "inner")
+    return matches.where("doc_id > source_doc_id")
 
 
 def _list_windows(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
@@ -111,7 +141,7 @@ def _list_windows(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
             yield {name: place[at] for name, at in windows._asdict().items()} | {
                 "doc_id": batch["doc_id"].take(owner[windows.centre]),
                 "min_hash": hashes[windows.centre].view(np.int64),
-                "function": np.full(len(windows.centre), function),
+                "functions": np.full(len(windows.centre), 1 << function),
             }
 
 
@@ -141,7 +171,7 @@ def _agreeing_functions(matches: pa.RecordBatch, min_width: int, reach: int) ->
     here = Windows(*(matches[name].to_numpy() for name in Windows._fields))
     there = Windows(*(matches[f"source_{name}"].to_numpy() for name in Windows._fields))
     doc, source = (matches[name].to_numpy() for name in _PAIR)
-    own = 1 << matches["function"].to_numpy().astype(np.int64)
+    own = matches["functions"].to_numpy()
     agreeing = own.copy()
     one = np.arange(len(own) - 1)
     other = one + 1
