@@ -21,7 +21,8 @@ _OPTION_HELP = {
     "days": "one day, or the first and the last day, as yyyy-mm-dd",
     "warehouse_dir": "where tables, models and progress are kept; without it they last for this run only",
     "layers_dir": "a warehouse whose stored tables serve as input in place of the sources",
-    "history": "the first and last day that reports see when they are derived from the sources",
+    "history": "limit reports that are derived from the sources to these days; by default they see whole periods",
+    "delivery": "a name for the folder's files; loading it again replaces all that it brought before",
     "window_length": "for how many days a campaign's effect is followed, its own last day included",
     "campaign_ids": "the campaigns to work on; all by default",
 }

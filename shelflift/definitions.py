@@ -1,7 +1,8 @@
 """Plain SQL definitions of the jobs' results, for checking them on another engine.
 
 Each job whose result can be stated exactly has a ``.sql`` file beside its code, in DuckDB's dialect and with
-the job's default options. A file may build on others by naming them in a line ``-- uses: first, second``.
+the job's default options. Dense tables, and the reports on them, are defined over the days in
+``history_days.sql``. A file may build on others by naming them in a line ``-- uses: first, second``.
 The jobs themselves never run this SQL.
 """
 

@@ -1,6 +1,6 @@
 """Day ranges and date expressions."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import Self
@@ -24,6 +24,17 @@ class DayRange:
     def single(cls, day: date) -> Self:
         return cls(day, day)
 
+    @classmethod
+    def merged(cls, ranges: Iterable[Self]) -> list[Self]:
+        """The same days in as few ranges as possible, in order."""
+        result = []
+        for days in sorted(ranges, key=lambda days: days.first):
+            if result and days.first - result[-1].last <= timedelta(1):
+                result[-1] = cls(result[-1].first, max(result[-1].last, days.last))
+            else:
+                result.append(days)
+        return result
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
@@ -62,10 +73,7 @@ class DayRange:
         return F.sequence(F.lit(self.first), F.lit(self.last))
 
 
-# The days that dense tables cover unless a job is given other ones.
-HISTORY = DayRange(date(2024, 1, 1), date(2025, 4, 25))
-
-# Public holidays of the chain's region within that history.
+# Public holidays of the chain's region, for jobs that are given no others.
 HOLIDAYS = (
     date(2024, 1, 1),
     date(2024, 3, 29),

@@ -1,9 +1,10 @@
 """Loading sales and dimensions from CSV files, and exporting a table as CSV."""
 
-import hashlib
 import posixpath
+import re
 from contextlib import ExitStack
 from dataclasses import replace
+from datetime import date
 from functools import partial, reduce
 from operator import or_
 
@@ -12,18 +13,17 @@ from pyspark.sql import functions as F
 
 from shelflift.errors import BadInput, ConfigurationError
 from shelflift.functions.numbers import total, totals
+from shelflift.operators.joins import broadcast_if_small, lookup
 from shelflift.operators.keys import require_unique_ids
 from shelflift.operators.stacking import stack, stack_tables
-from shelflift.session import cached, side_by_side
-from shelflift.sources import files, schemas
-from shelflift.sources.csv_files import RAW_RECORD, export_csv, read_csv
+from shelflift.session import cached, side_by_side, small_table
+from shelflift.sources import schemas
+from shelflift.sources.csv_files import RAW_RECORD, CsvFile, export_csv, read_csv, survey_files
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
-from shelflift.sources.warehouse import Warehouse
+from shelflift.sources.warehouse import Table, Warehouse
 
-LOADED_SALES = replace(
-    schemas.SALES, ddl=f"{schemas.SALES.ddl}, delivery string NOT NULL", key=("sale_date", "delivery")
-)
+LOADED_SALES = replace(schemas.SALES, ddl=f"{schemas.SALES.ddl}, delivery string NOT NULL")
 
 # A rejected record may have no readable date, so the quarantine is organised by delivery.
 REJECTED_SALE_RECORDS = TableSpec(
@@ -32,6 +32,11 @@ REJECTED_SALE_RECORDS = TableSpec(
     partition_by="delivery",
 )
 
+_PARSED_SALE_RECORDS = TableSpec(
+    "parsed_sale_records",
+    f"{schemas.SALES.ddl.replace(' NOT NULL', '')}, {RAW_RECORD} string, file string, delivery string",
+)
+
 
 def _is_unfit(spec: TableSpec) -> Column:
     """Whether a record failed to parse or lacks a value that the table requires."""
@@ -45,28 +50,60 @@ def load_sales(
     *,
     warehouse_dir: str | None = None,
     table_name: str = schemas.SALES.name,
-    multiline: bool = True,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Load a folder of sales CSV files, set unreadable records aside, and account for each day in them.
 
-    The folder is one delivery, and stored lines remember theirs. Loading it again replaces what it brought for
-    each day and so changes nothing, while late lines in another folder are added to their days.
+    Stored lines remember their delivery, and a load replaces only lines of the same delivery. By default each file is
+    one, known by its name and content: loading it again changes nothing, and any other file adds its lines, whatever
+    folder it comes in. To be able to correct a folder later, name it as one ``delivery``. Loading that name again then
+    replaces all that it brought before, on whichever days.
     """
+    if delivery is not None and not re.fullmatch(r"[\w-]+", delivery, re.ASCII):
+        raise BadInput("a delivery's name may hold only letters, digits, hyphens and underscores")
     warehouse = Warehouse(spark, warehouse_dir)
     table, quarantine = warehouse.table(replace(LOADED_SALES, name=table_name)), warehouse.table(REJECTED_SALE_RECORDS)
-    delivery = hashlib.sha256(files.qualify(spark, source_dir).encode()).hexdigest()[:16]
-
-    parsed = read_csv(spark, source_dir, schemas.SALES.schema, keep_unreadable=True, multiline=multiline)
-    with cached(parsed.withColumns({"delivery": F.lit(delivery), "file": F.col("_metadata.file_path")})) as records:
-        is_unfit = _is_unfit(schemas.SALES)
-        # Spark keeps no text of a record that parsed but lacks a required value, so that is written out anew.
-        text = F.coalesce(RAW_RECORD, F.to_csv(F.struct(*schemas.SALES.columns)))
-        rejected = records.where(is_unfit).withColumn(RAW_RECORD, text).select(*quarantine.spec.columns)
-        accepted = records.where(~is_unfit).select(*table.spec.columns)
-        days, _ = side_by_side(
-            spark, partial(table.upsert, accepted), partial(quarantine.replace, rejected, [delivery])
-        )
-    return _account_for_days(table.read(days).where(F.col("delivery") == delivery), quarantine.read([delivery]))
+    found = survey_files(spark, source_dir)
+    deliveries = [delivery] if delivery else sorted({file.digest for file in found})
+    records = warehouse.table(_PARSED_SALE_RECORDS).stage(_parse_sales(spark, source_dir, found, delivery))
+    is_unfit = _is_unfit(schemas.SALES)
+    # Spark keeps no text of a record that parsed but lacks a required value, so that is written out anew.
+    text = F.coalesce(RAW_RECORD, F.to_csv(F.struct(*schemas.SALES.columns)))
+    rejected = records.where(is_unfit).withColumn(RAW_RECORD, text).select(*quarantine.spec.columns)
+    accepted = records.where(~is_unfit).select(*table.spec.columns)
+    days, _ = side_by_side(
+        spark,
+        partial(_store_lines, warehouse, table, accepted, deliveries, delivery),
+        partial(quarantine.replace, rejected, deliveries),
+    )
+    return _account_for_days(table.read(days).where(F.col("delivery").isin(deliveries)), quarantine.read(deliveries))
+
+
+def _parse_sales(spark: SparkSession, folder: str, found: list[CsvFile], delivery: str | None) -> DataFrame:
+    """Only files with line breaks inside values are read by one task each; Spark splits all others."""
+    file = F.col("_metadata.file_path")
+
+    def parse(multiline: bool) -> DataFrame:
+        records = read_csv(spark, folder, schemas.SALES.schema, keep_unreadable=True, multiline=multiline)
+        paths = [each.path for each in found if each.multiline == multiline]
+        return records.where(file.isin(paths)).withColumn("file", file)
+
+    names = small_table(spark, [(each.path, delivery or each.digest) for each in found], "file string, delivery string")
+    return lookup(stack(map(parse, (False, True))), broadcast_if_small(names, len(found)), "file")
+
+
+def _store_lines(
+    warehouse: Warehouse, table: Table, lines: DataFrame, deliveries: list[str], name: str | None
+) -> set[date]:
+    """Exchange the deliveries' lines. The days that a named one ever had are noted first, so none can go stale."""
+    days = set(table.partitions_of(lines))
+    if name:
+        state = f"{table.spec.name}.{name}.days"
+        days.update(map(date.fromisoformat, warehouse.read_state(state) or ()))
+        warehouse.write_state(state, sorted(map(str, days)))
+    outdated = small_table(warehouse.spark, [(each,) for each in deliveries], "delivery string")
+    table.exchange(broadcast_if_small(outdated, len(deliveries)), lines, days)
+    return days
 
 
 def _account_for_days(loaded: DataFrame, rejected: DataFrame) -> DataFrame:

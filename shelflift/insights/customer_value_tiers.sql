@@ -6,7 +6,7 @@ WITH buyers AS (
     WHERE customer_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_visit) - 1) // count(*) OVER () AS recency_tier,
-       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency_tier,
-       1 + 5 * (rank() OVER (ORDER BY total_price) - 1) // count(*) OVER () AS value_tier
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_visit, customer_id) - 1) // count(*) OVER () AS recency_tier,
+       1 + 5 * (rank() OVER (ORDER BY orders, customer_id) - 1) // count(*) OVER () AS frequency_tier,
+       1 + 5 * (rank() OVER (ORDER BY total_price, customer_id) - 1) // count(*) OVER () AS value_tier
 FROM buyers

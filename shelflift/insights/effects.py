@@ -1,6 +1,6 @@
 """Two second looks at a campaign's lift: against its own forecast, and in the rest of the basket."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelflift.functions.numbers import exact_sum, or_zero, ratio, sums, total
@@ -57,7 +57,10 @@ def campaign_forecast_check(spark: SparkSession, source_dir: str, *, window_leng
 
 
 def compare_baskets(lines: DataFrame, products: DataFrame, plan: DataFrame, windows: DataFrame) -> DataFrame:
-    """Orders per campaign and phase, with and without a planned product, and their mean list-price values."""
+    """Orders per campaign and phase, with and without a planned product, and their mean list-price values.
+
+    Phases differ in length, so compare ``order_share``, a row's part of its phase's orders, and not their number.
+    """
     is_planned = F.col("is_planned")
     return (
         _flag_planned(period_lines(priced(lines, products), windows), plan)
@@ -73,6 +76,7 @@ def compare_baskets(lines: DataFrame, products: DataFrame, plan: DataFrame, wind
             F.avg("planned_value").alias("mean_planned_value"),
             F.avg("other_value").alias("mean_other_value"),
         )
+        .withColumn("order_share", F.col("orders") / F.sum("orders").over(Window.partitionBy("campaign_id", "phase")))
     )
 
 

@@ -8,7 +8,6 @@ from shelflift.functions.vocabulary import sold_in_store
 from shelflift.insights.periods import (
     baseline_revenue,
     items_by_phase,
-    period_lines,
     planned_lines,
     post_items,
     post_revenue,
@@ -37,7 +36,7 @@ def rank_campaigns(
     lines: DataFrame, products: DataFrame, plan: DataFrame, budget_log: DataFrame, windows: DataFrame
 ) -> DataFrame:
     """Margin lift against a baseline of equal length, return on spend, and the rank by that return."""
-    sold = items_by_phase(period_lines(lines, windows)).join(plan, _PLAN_ROW)
+    sold = items_by_phase(planned_lines(lines, windows, plan), "discount")
     unit_cost = F.col("retail_cost")
     margins = (
         lookup(sold, price_list(products), "product_id")
@@ -97,7 +96,7 @@ def top_products(lines: DataFrame, products: DataFrame, plan: DataFrame, windows
 
     Spark applies a limit on a row number inside each task first, so no task sorts a whole plan.
     """
-    sold = items_by_phase(period_lines(lines, windows)).withColumn("post_items", post_items())
+    sold = items_by_phase(planned_lines(lines, windows, plan)).withColumn("post_items", post_items())
     best_first = Window.partitionBy("campaign_id").orderBy(F.desc("item_gain"), "product_id")
     leaders = (
         plan.join(never_broadcast(sold), _PLAN_ROW, "left")

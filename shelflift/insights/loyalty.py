@@ -12,37 +12,48 @@ from shelflift.session import cut_lineage
 from shelflift.sources.raw import Sources
 
 
-def follow_cohorts(lines: DataFrame, products: DataFrame, plan: DataFrame) -> DataFrame:
+def follow_cohorts(lines: DataFrame, products: DataFrame, customers: DataFrame, plan: DataFrame) -> DataFrame:
     """Active customers and list-price revenue per cohort and month since its first purchase.
 
+    A customer whose account is older than the first line of the table may have bought before it. These
+    ``established`` customers form cohorts of their own, apart from the new ones.
+
     A customer was won by an offer if on their first day they bought something on campaign. Lines are summed
     per customer and month first, so a customer's window has one row per month.
     """
+    (records_begin,) = lines.agg(F.min("date")).first()
+    accounts = customers.select("customer_id", (F.col("account_created_date") < records_begin).alias("established"))
     first_day = F.expr("min(struct(date, campaigns IS NULL AS at_list_price)) AS first_day")
     months = (
         with_offer(priced(lines.dropna(subset="customer_id"), products), plan)
         .groupBy("customer_id", month_of("date").alias("month"))
         .agg(first_day, *totals("total_price"))
         .withColumn("start", F.min("first_day").over(Window.partitionBy("customer_id")))
+        .join(accounts, "customer_id", "left")
+        .fillna(False, "established")
     )
     cohort_month = month_of("start.date")
     cohorts = months.groupBy(
         cohort_month.alias("cohort_month"),
+        "established",
         (~F.col("start.at_list_price")).alias("won_by_offer"),
         F.months_between("month", cohort_month).cast("bigint").alias("months_since"),
     ).agg(F.count("*").alias("active_customers"), *totals("total_price"))
-    cohort = Window.partitionBy("cohort_month", "won_by_offer").orderBy("months_since")
+    cohort = Window.partitionBy("cohort_month", "established", "won_by_offer").orderBy("months_since")
     return cohorts.withColumn("retention", F.col("active_customers") / F.first("active_customers").over(cohort))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow each month's new customers, and compare those won by an offer with the others."""
     sources = Sources(spark, source_dir)
-    return follow_cohorts(sources.lines, sources.products, sources.plan)
+    return follow_cohorts(sources.lines, sources.products, sources.customers, sources.plan)
 
 
 def tier_customers(lines: DataFrame, products: DataFrame, tiers: int) -> DataFrame:
-    """Each buyer's last visit, orders and list-price revenue, and their tier in each; the highest is best."""
+    """Each buyer's last visit, orders and list-price revenue, and their tier in each; the highest is best.
+
+    Tiers are equally large. Among buyers with equal values, the smaller ids get the lower tier.
+    """
     buyers = (
         priced(lines.dropna(subset="customer_id"), products)
         .groupBy("customer_id")
@@ -57,7 +68,7 @@ def tier_customers(lines: DataFrame, products: DataFrame, tiers: int) -> DataFra
         "frequency_tier": F.col("orders"),
         "value_tier": F.col("total_price"),
     }
-    return with_tiers(cut_lineage(buyers), measures, tiers)
+    return with_tiers(cut_lineage(buyers), measures, "customer_id", tiers)
 
 
 def customer_value_tiers(spark: SparkSession, source_dir: str, *, tiers: int = 5) -> DataFrame:

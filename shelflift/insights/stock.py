@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import HISTORY, DayRange
+from shelflift.functions.dates import DayRange
 from shelflift.functions.numbers import or_zero, totals
 from shelflift.operators.joins import grid, lookup, never_broadcast, spread
 from shelflift.sources.raw import Sources
 
 
-def summarize_stock(opening: DataFrame, stores: DataFrame, lines: DataFrame, days: DayRange = HISTORY) -> DataFrame:
+def summarize_stock(opening: DataFrame, stores: DataFrame, lines: DataFrame, days: DayRange) -> DataFrame:
     """Summarise the stock left at closing time, for every store and product, sold or not.
 
     ``opening`` has the ``opening_stock`` per ``product_id`` that every store is filled up to each morning.
@@ -44,7 +44,9 @@ def summarize_stock(opening: DataFrame, stores: DataFrame, lines: DataFrame, day
     )
 
 
-def closing_stock(spark: SparkSession, source_dir: str, *, opening_path: str, days: DayRange = HISTORY) -> DataFrame:
+def closing_stock(
+    spark: SparkSession, source_dir: str, *, opening_path: str, days: DayRange | None = None
+) -> DataFrame:
     """Take each day's sales from the opening stock in a Parquet table, and summarise the shortages."""
     sources = Sources(spark, source_dir)
-    return summarize_stock(spark.read.parquet(opening_path), sources.stores, sources.lines, days)
+    return summarize_stock(spark.read.parquet(opening_path), sources.stores, sources.lines, days or sources.sale_days)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import HISTORY, DayRange
+from shelflift.functions.dates import DayRange
 from shelflift.functions.numbers import discounted, or_zero, sums
 from shelflift.functions.vocabulary import (
     ACTIVITY_COSTS,
@@ -22,6 +22,8 @@ from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Table, Warehouse
 
 _MEASURES = (*ACTIVITY_COSTS, *AD_MEASURES)
+_PRICES = ("retail_price", "retail_cost")
+_SOLD_KEY = ("date", "product_id", "purchase_type")
 
 COMBINED_LAYER = TableSpec(
     "campaign_cost_sale_product_daily",
@@ -54,50 +56,57 @@ def with_revenue(rows: DataFrame) -> DataFrame:
     )
 
 
-def lay_out(products: DataFrame, sales: DataFrame, cost_layer: DataFrame, days: DayRange) -> DataFrame:
+def lay_out(products: DataFrame, sold: DataFrame, cost_layer: DataFrame, days: DayRange) -> DataFrame:
     """Lay sales and costs over all products and days. Costs repeat per purchase type, sales per campaign.
 
-    ``sales`` may be the sales layer or raw lines: only their quantities count. Both inputs are reduced to
-    a few rows per product and day first, so a best seller weighs no more in the joins than any product.
+    ``sold`` has one row per day, product and purchase type, and the costs are reduced likewise, so a best seller
+    weighs no more in the joins than any product.
 
     Most rows have no campaign. They carry one null struct in place of forty null columns until :func:`widen`.
     """
-    quantities = (
-        sales.where(days.holds("date"))
-        .groupBy("date", "product_id", "purchase_type")
-        .agg(*sums("number_of_items"))
-    )
     costs = roll_up_costs(cost_layer.where(days.holds("date")))
     return (
         spread(product_columns(products), "product_id")
         .withColumn("date", F.explode(days.as_array()))
-        .join(never_broadcast(quantities), ["date", "product_id"], "left")
+        .join(never_broadcast(sold), ["date", "product_id"], "left")
         .join(never_broadcast(costs), ["date", "product_id"], "left")
     )
 
 
 def widen(laid_out: DataFrame) -> DataFrame:
-    """Give the rows of :func:`lay_out` the layer's columns."""
-    return with_revenue(with_totals(laid_out.select("*", "campaign.*"))).selectExpr(*COMBINED_LAYER.columns)
+    """Give the rows of :func:`lay_out` the layer's columns. Sales that bring no totals get them at list price."""
+    rows = laid_out.select("*", "campaign.*")
+    totalled = rows if "total_price" in rows.columns else with_totals(rows)
+    return with_revenue(totalled).selectExpr(*COMBINED_LAYER.columns)
+
+
+def _lay_out_sources(sources: Sources, days: DayRange) -> DataFrame:
+    sold = sources.lines.where(days.holds("date")).groupBy(*_SOLD_KEY).agg(*sums("number_of_items"))
+    return lay_out(sources.products, sold, build_cost_layer(sources.plan, sources.budget_log, sources.ads, days), days)
 
 
-def _sales_and_costs(sources: Sources, days: DayRange, layers: Warehouse | None) -> tuple[DataFrame, DataFrame]:
-    if layers is None:
-        return sources.lines, build_cost_layer(sources.plan, sources.budget_log, sources.ads, days)
-    return layers.table(SALES_LAYER).read(days), layers.table(COST_LAYER).read(days)
+def _lay_out_layers(products: DataFrame, layers: Warehouse, days: DayRange) -> DataFrame:
+    """Sales keep the prices and totals that they were stored with; today's list prices only fill the gaps."""
+    booked = [F.avg(price).alias(f"booked_{price}") for price in _PRICES]
+    sales = layers.table(SALES_LAYER).read(days).groupBy(*_SOLD_KEY)
+    sold = sales.agg(*sums("number_of_items", "total_price", "total_cost"), *booked)
+    rows = lay_out(products, sold, layers.table(COST_LAYER).read(days), days)
+    rows = rows.withColumns({price: F.coalesce(f"booked_{price}", price) for price in _PRICES})
+    return rows.drop(*(f"booked_{price}" for price in _PRICES))
 
 
 def combine_sources(sources: Sources, days: DayRange) -> DataFrame:
     """The combined layer straight from the source tables, without storing anything."""
-    return widen(lay_out(sources.products, *_sales_and_costs(sources, days, None), days))
+    return widen(_lay_out_sources(sources, days))
 
 
 def store_combined_layer(
     sources: Sources, warehouse: Warehouse, days: DayRange, layers: Warehouse | None = None
 ) -> Table:
     """Replace the given days, building on the two layers stored in ``layers`` or else on the sources."""
+    rows = _lay_out_layers(sources.products, layers, days) if layers else _lay_out_sources(sources, days)
     table = warehouse.table(COMBINED_LAYER)
-    table.replace(lay_out(sources.products, *_sales_and_costs(sources, days, layers), days), days, widen)
+    table.replace(rows, days, widen)
     return table
 
 
@@ -105,14 +114,15 @@ def campaign_cost_sale_product_daily(
     spark: SparkSession,
     source_dir: str,
     *,
-    days: DayRange = HISTORY,
+    days: DayRange | None = None,
     layers_dir: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Store the combined layer for the given days and return the stored rows.
+    """Store the combined layer for the given days, or from the first sale through the last, and return its rows.
 
-    With ``layers_dir``, it builds on the sales and cost layers stored in that warehouse.
+    With ``layers_dir``, it builds on the sales and cost layers stored in that warehouse, so later changes of list
+    prices do not restate old revenue.
     """
-    layers = Warehouse(spark, layers_dir) if layers_dir else None
-    table = store_combined_layer(Sources(spark, source_dir), Warehouse(spark, warehouse_dir), days, layers)
-    return table.read_audited(days)
+    sources, layers = Sources(spark, source_dir), Warehouse(spark, layers_dir) if layers_dir else None
+    days = days or sources.sale_days
+    return store_combined_layer(sources, Warehouse(spark, warehouse_dir), days, layers).read_audited(days)

@@ -29,16 +29,20 @@ def daily_offers(plan: DataFrame) -> DataFrame:
     )
 
 
-def with_offer(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add the columns of :func:`daily_offers`, null without an offer. Overlaps never repeat a row."""
-    (plan_days,) = plan.agg(total(day_count("start_date", "end_date"))).first()
+def with_offer(rows: DataFrame, plan: DataFrame, plan_days: int | None = None) -> DataFrame:
+    """Add the columns of :func:`daily_offers`, null without an offer. Overlaps never repeat a row.
+
+    A known bound on ``plan_days``, the days of all plan rows together, saves a pass over the plan.
+    """
+    if plan_days is None:
+        (plan_days,) = plan.agg(total(day_count("start_date", "end_date"))).first()
     return lookup(rows, broadcast_if_small(daily_offers(plan), plan_days), ["date", "product_id"])
 
 
-def with_campaigns(rows: DataFrame, plan: DataFrame, how: str = "left") -> DataFrame:
+def with_campaigns(rows: DataFrame, plan: DataFrame, how: str = "left", plan_days: int | None = None) -> DataFrame:
     """Repeat each row per campaign that covers its product and date, with that campaign's id and terms."""
     offers = plan.select("product_id", "start_date", "end_date", "campaign_id", *PLAN_TERMS)
-    return interval_join(rows, offers, "product_id", "date", "start_date", "end_date", how)
+    return interval_join(rows, offers, "product_id", "date", "start_date", "end_date", how, plan_days)
 
 
 def sale_campaign_discount(spark: SparkSession, source_dir: str) -> DataFrame:

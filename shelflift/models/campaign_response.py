@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.dates import day_count
 from shelflift.functions.numbers import or_zero
 from shelflift.layers.offers import with_campaigns
-from shelflift.operators.joins import grid, never_broadcast, spread
+from shelflift.operators.joins import broadcast_if_small, grid, lookup, never_broadcast, spread
 from shelflift.operators.stacking import stack
 from shelflift.reports.windows import campaign_headers
 from shelflift.session import cut_lineage, side_by_side
@@ -38,6 +38,9 @@ FEATURES = {
 # The score of everybody when there is no earlier campaign to learn from.
 UNINFORMED_SCORE = 0.5
 
+# The model has nine weights, which this many labelled rows determine closely enough.
+MAX_TRAINING_ROWS = 1_000_000
+
 _REGULARIZATION = 0.001
 
 
@@ -86,6 +89,16 @@ def campaign_examples(campaigns: DataFrame, customers: DataFrame, lines: DataFra
     )
 
 
+def training_examples(campaigns: DataFrame, sources: Sources, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` examples: all campaigns, for as many customers as that allows, drawn by a hash of the id."""
+    campaigns = cut_lineage(campaigns.orderBy(F.desc("start_date"), F.desc("campaign_id")).limit(max_rows))
+    wanted, known = max_rows // max(campaigns.count(), 1), max(sources.customers.count(), 1)
+    lot = F.pmod(F.xxhash64("customer_id"), F.lit(known))
+    drawn = cut_lineage(sources.customers.where(lot < wanted).orderBy(lot, "customer_id").limit(wanted))
+    lines = lookup(sources.lines, broadcast_if_small(drawn.select("customer_id"), wanted), "customer_id", "left_semi")
+    return campaign_examples(campaigns, drawn, lines, sources.plan)
+
+
 def train_response_model(examples: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LogisticRegression(family="binomial", regParam=_REGULARIZATION)
@@ -110,10 +123,17 @@ def _store_with_quality(model: PipelineModel, scored: DataFrame, campaign_id: in
     log.info("quality of the response model: %s", quality)
 
 
-def campaign_response_model(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def campaign_response_model(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Score every customer for the latest campaign, with a model of the campaigns that ended before it.
 
-    The model is stored with its quality on that campaign, beside the quality of ranking by activity alone.
+    The model learns from at most ``max_training_rows`` pairs of a customer and a campaign. It is stored with its
+    quality on the latest campaign, beside the quality of ranking by activity alone.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
     headers = campaign_headers(sources.plan)
@@ -123,8 +143,12 @@ def campaign_response_model(spark: SparkSession, source_dir: str, *, warehouse_d
     campaigns = headers.where(is_target | (F.col("end_date") < F.lit(target_start))).select(
         "campaign_id", "start_date", day_count("start_date", "end_date").alias("campaign_days"), "count_product"
     )
-    examples = cut_lineage(campaign_examples(campaigns, sources.customers, sources.lines, sources.plan))
-    earlier, scored = examples.where(~is_target), examples.where(is_target)
+    target = campaigns.where(is_target), sources.customers, sources.lines, sources.plan.where(is_target)
+    earlier, scored = side_by_side(
+        spark,
+        lambda: cut_lineage(training_examples(campaigns.where(~is_target), sources, max_training_rows)),
+        lambda: cut_lineage(campaign_examples(*target)),
+    )
 
     if earlier.isEmpty():
         log.warning("there is no earlier campaign to learn from")

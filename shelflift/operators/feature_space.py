@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.errors import BadInput
-
-# Every value is a coordinate of every centroid. A column with more values is an id, not a category.
-MAX_CATEGORY_VALUES = 100_000
+from shelflift.operators.joins import broadcast_if_small, lookup
+from shelflift.session import small_table
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -49,22 +48,43 @@ class FeatureSpace:
             categories={name: _category_values(rows, name) for name in categorical},
         )
 
-    def point(self) -> Column:
-        """The row's coordinates, as an array of doubles."""
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add a row's coordinates in sparse form, whose size does not depend on the number of category values.
+
+        ``point`` has the numeric coordinates, which come first. ``ones`` numbers the further coordinates that are 1.
+        """
         scaled = [
             f"coalesce(({name} - ({self.means[name]!r}D)) / {scale!r}D, 0D)" if scale else "0D"
             for name, scale in self.scales.items()
         ]
-        indicators = [_indicators(name, values) for name, values in self.categories.items()]
-        return F.concat(F.expr(f"array({', '.join(scaled)})"), *indicators)
+        rows = rows.withColumns({"point": F.expr(f"array({', '.join(scaled)})"), "ones": F.array().cast("array<int>")})
+        first_axis = len(self.scales)
+        for name, values in self.categories.items():
+            axes = small_table(rows.sparkSession, list(enumerate(values, first_axis)), "_axis int, _value string")
+            rows = lookup(rows, broadcast_if_small(axes, len(values)), F.col(name).eqNullSafe(F.col("_value")))
+            ones = F.array_compact(F.array_append("ones", F.col("_axis")))
+            rows = rows.withColumn("ones", ones).drop("_axis", "_value")
+            first_axis += len(values)
+        return rows
+
+    def vectors(self, encoded: DataFrame) -> DataFrame:
+        """The encoded rows that the space was learned from, as Spark ML vectors named ``features``."""
+        numeric = {name: F.col("point")[axis] for axis, name in enumerate(self.scales)}
+        codes, first_axis = [], len(numeric)
+        for number, (name, values) in enumerate(self.categories.items()):
+            # The encoder reads the number of values here and then needs no pass over the rows.
+            described = {"ml_attr": {"type": "nominal", "num_vals": len(values)}}
+            codes.append((F.col("ones")[number] - first_axis).alias(name, metadata=described))
+            first_axis += len(values)
+        rows = encoded.select(*(value.alias(name) for name, value in numeric.items()), *codes)
+        indicators = [f"{name}_indicators" for name in self.categories]
+        if indicators:
+            encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=indicators, handleInvalid="keep")
+            rows = encoder.fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features")
+        return assembler.transform(rows).select("features")
 
 
 def _category_values(rows: DataFrame, name: str) -> list[str | None]:
-    values = [row[0] for row in rows.select(name).distinct().take(MAX_CATEGORY_VALUES + 1)]
-    if len(values) > MAX_CATEGORY_VALUES:
-        raise BadInput(f"{name} has more than {MAX_CATEGORY_VALUES} values and cannot serve as a category")
+    values = (row[0] for row in rows.select(name).distinct().collect())
     return sorted(values, key=lambda value: (value is None, value))
-
-
-def _indicators(name: str, values: list[str | None]) -> Column:
-    return F.transform(constant(values, "array<string>"), lambda value: value.eqNullSafe(F.col(name)).cast("double"))

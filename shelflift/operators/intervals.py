@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.operators.joins import broadcast_if_small, lookup
+from shelflift.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 
 _BUCKET_DAYS = 32
 
 
 def interval_join(
-    rows: DataFrame, intervals: DataFrame, key: str, day: str, first: str, last: str, how: str = "inner"
+    rows: DataFrame,
+    intervals: DataFrame,
+    key: str,
+    day: str,
+    first: str,
+    last: str,
+    how: str = "inner",
+    summed_days: int | None = None,
 ) -> DataFrame:
     """Repeat each row per interval with the same ``key`` whose ``first`` through ``last`` include its ``day``.
 
     An interval is listed under each bucket of days that it touches, and the bucket is part of the join key. A
     row is thus compared only with the intervals near its day, however many its key has in all, and a frequent
-    key is spread over its buckets. The intervals should be narrow.
+    key is spread over its buckets. The intervals should be narrow. If their ``summed_days`` are known to be few,
+    they need not be counted for a broadcast.
     """
 
     def bucket(column: str) -> str:
@@ -25,4 +33,5 @@ def interval_join(
         "_bucket", F.explode(F.expr(f"sequence({bucket(first)}, {bucket(last)})"))
     )
     matches = F.expr(f"{key} = _key AND {bucket(day)} = _bucket AND {day} BETWEEN {first} AND {last}")
-    return lookup(rows, broadcast_if_small(listed), matches, how).drop("_key", "_bucket", first, last)
+    bound = summed_days if summed_days is not None and summed_days <= MAX_BROADCAST_ROWS else None
+    return lookup(rows, broadcast_if_small(listed, bound), matches, how).drop("_key", "_bucket", first, last)

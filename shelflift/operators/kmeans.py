@@ -7,10 +7,11 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflift.errors import BadInput
 from shelflift.operators.feature_space import FeatureSpace
 from shelflift.operators.nearest import Centroids, distances_to, with_nearest
 from shelflift.session import cached
@@ -30,20 +31,16 @@ class ClusterModel:
     centroids: list[list[float]]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's nearest ``centroid_id``, ties going to the smaller, and its ``distance``.
-
-        A model that had nothing to learn from assigns no rows.
-        """
-        points = rows.withColumn("point", self.space.point())
-        assigned = with_nearest(points, self._numbered_centroids()).drop("point")
-        return assigned if self.centroids else assigned.limit(0)
+        """Add each row's nearest ``centroid_id``, ties going to the smaller, and its ``distance``."""
+        assigned = with_nearest(self._encode(rows), self._numbered_centroids(), dense_axes=len(self.space.scales))
+        return assigned.drop("point", "ones")
 
     def rank_centroids(self, rows: DataFrame) -> DataFrame:
         """Repeat each row per ``centroid_id``, with its ``distance`` and its ``closeness_rank`` from 1."""
         nearest_first = F.expr("sort_array(transform(distances, each -> struct(each.distance, each.centroid_id)))")
         return (
-            rows.withColumn("point", self.space.point())
-            .withColumn("distances", distances_to(self._numbered_centroids()))
+            self._encode(rows)
+            .withColumn("distances", distances_to(self._numbered_centroids(), dense_axes=len(self.space.scales)))
             .select("*", F.posexplode(nearest_first).alias("place", "to"))
             .selectExpr(*rows.columns, "to.centroid_id", "to.distance", "place + 1L AS closeness_rank")
         )
@@ -57,6 +54,15 @@ class ClusterModel:
         stored = files.read_json(spark, path)
         return stored and cls(FeatureSpace(**stored["space"]), stored["centroids"])
 
+    def require_centroids_for(self, rows: DataFrame) -> None:
+        """A model that had nothing to learn from can only score no rows."""
+        if not self.centroids and not rows.isEmpty():
+            raise BadInput("there are rows to score, but no model: it had no rows to be trained on")
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        self.require_centroids_for(rows)
+        return self.space.encode(rows)
+
     def _numbered_centroids(self) -> Centroids:
         return dict(enumerate(self.centroids, 1))
 
@@ -77,12 +83,12 @@ class TrainingSet:
             return ClusterModel(self.space, [self._mean()])
         # The default solver fails if the start has fewer distinct centroids than were asked for.
         kmeans = KMeans(k=clusters, seed=seed, initMode=start, maxIter=_MAX_ITERATIONS, solver="row")
-        fitted = kmeans.fit(self.points.select(array_to_vector("point").alias("features")))
+        fitted = kmeans.fit(self.space.vectors(self.points))
         return ClusterModel(self.space, [center.tolist() for center in fitted.clusterCenters()])
 
     def _mean(self) -> list[float]:
-        means = self.points.select(F.posexplode("point")).groupBy("pos").avg("col")
-        return [mean for _, mean in sorted(means.collect())]
+        (mean,) = self.space.vectors(self.points).select(Summarizer.mean(F.col("features"))).first()
+        return mean.toArray().tolist()
 
 
 @contextmanager
@@ -95,8 +101,9 @@ def training_set(
     same model on any cluster and for any order of the input.
     """
     space, size = FeatureSpace.fit(rows, numeric, categorical), rows.count()
-    laid_out = rows.repartition(max(1, math.ceil(size / _POINTS_PER_TASK)), *key).sortWithinPartitions(*key)
-    with cached(laid_out.select(space.point().alias("point"))) as points:
+    tasks = max(1, math.ceil(size / _POINTS_PER_TASK))
+    laid_out = space.encode(rows).repartition(tasks, *key).sortWithinPartitions(*key)
+    with cached(laid_out.select("point", "ones")) as points:
         yield TrainingSet(space, points, size)
 
 

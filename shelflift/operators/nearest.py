@@ -19,22 +19,30 @@ def squared_distance(point: Column, other: Column) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda running, square: running + square)
 
 
-def distances_to(centroids: Centroids, *, squared: bool = False) -> Column:
-    """An array with each ``centroid_id`` and its Euclidean ``distance`` from the ``point`` column."""
-    block = constant(
-        [{"centroid_id": number, "position": list(position)} for number, position in centroids.items()],
-        "array<struct<centroid_id: bigint, position: array<double>>>",
-    )
-    return _measure(block, squared)
+def distances_to(centroids: Centroids, *, squared: bool = False, dense_axes: int | None = None) -> Column:
+    """An array with each ``centroid_id`` and its Euclidean ``distance`` from the ``point`` column.
+
+    With ``dense_axes``, a point has only so many coordinates. All further ones are 0, except those that the column
+    ``ones`` numbers.
+    """
+    described = [
+        {"centroid_id": number, "position": list(position), "rest": sum(x * x for x in position[dense_axes:])}
+        for number, position in centroids.items()
+    ]
+    block = constant(described, "array<struct<centroid_id: bigint, position: array<double>, rest: double>>")
+    return _measure(block, squared, dense_axes)
 
 
-def with_nearest(points: DataFrame, centroids: Centroids, *, squared: bool = False, tie: float = 0.0) -> DataFrame:
+def with_nearest(
+    points: DataFrame, centroids: Centroids, *, squared: bool = False, tie: float = 0.0, dense_axes: int | None = None
+) -> DataFrame:
     """Add the ``centroid_id`` nearest to the ``point`` column and the Euclidean ``distance`` to it.
 
     Distances within ``tie`` of the smallest count as equal, and the smallest id among them wins. Without
     centroids both columns are null. This is a projection, so nothing is shuffled.
     """
-    return _choose(points.withColumn("_candidates", distances_to(centroids, squared=squared)), tie)
+    candidates = distances_to(centroids, squared=squared, dense_axes=dense_axes)
+    return _choose(points.withColumn("_candidates", candidates), tie)
 
 
 def with_nearest_of_table(
@@ -62,9 +70,14 @@ def with_nearest_of_table(
     return _choose(points.join(never_broadcast(shortlists), key), tie)
 
 
-def _measure(centroids: Column, squared: bool) -> Column:
+def _measure(centroids: Column, squared: bool, dense_axes: int | None = None) -> Column:
     def candidate(centroid: Column) -> Column:
-        distance = squared_distance(F.col("point"), centroid["position"])
+        position = centroid["position"]
+        if dense_axes is None:
+            distance = squared_distance(F.col("point"), position)
+        else:
+            sparse = F.aggregate("ones", centroid["rest"], lambda rest, axis: rest + 1 - 2 * position[axis])
+            distance = squared_distance(F.col("point"), F.slice(position, 1, dense_axes)) + F.greatest(sparse, F.lit(0))
         return F.struct(
             centroid["centroid_id"].alias("centroid_id"),
             (distance if squared else F.sqrt(distance)).alias("distance"),

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelflift.session import cut_lineage
@@ -31,21 +31,25 @@ def with_position(rows: DataFrame, *order: Column | str, name: str = "position")
     return numbered.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
 
 
-def with_tiers(rows: DataFrame, measures: Mapping[str, Column], tiers: int) -> DataFrame:
+def with_tiers(rows: DataFrame, measures: Mapping[str, Column], key: str, tiers: int) -> DataFrame:
     """Add one column per measure with the row's tier, from 1 for the lowest values up to ``tiers``.
 
-    Tiers are equally large, except that equal values all get the lowest tier that any of them reaches. No
-    measure may be null, and ``rows`` is read several times. One numbering of all measures gives the exact
-    value at which each tier ends, and rows are then compared with these few values.
+    Tiers differ in size by at most one row, as the unique ``key`` breaks ties. No measure may be null, and ``rows``
+    is read several times. One numbering of all measures gives the exact value and key at which each tier ends, and
+    rows are then compared with these few.
     """
     count = rows.count()
     ends = [math.ceil(tier * count / tiers) for tier in range(1, tiers) if count]
-    values = rows.select(F.posexplode(F.array(*(value.cast("double") for value in measures.values()))))
-    ranked = with_position(values, "pos", "col").withColumn("rank", F.expr(f"position - pos * {count}L"))
-    limits = {(row.pos, row.rank): row.col for row in ranked.where(F.col("rank").isin(ends)).collect()}
+    values = rows.select(F.posexplode(F.array(*(value.cast("double") for value in measures.values()))), key)
+    ranked = with_position(values, "pos", "col", key).withColumn("rank", F.expr(f"position - pos * {count}L"))
+    limits = {(row.pos, row.rank): row for row in ranked.where(F.col("rank").isin(ends)).collect()}
+
+    def is_beyond(value: Column, limit: Row) -> Column:
+        return ((value > limit.col) | ((value == limit.col) & (F.col(key) > limit[key]))).cast("bigint")
+
     return rows.withColumns(
         {
-            name: sum(((value > limits[at, end]).cast("bigint") for end in ends), F.lit(1).cast("bigint"))
+            name: sum((is_beyond(value, limits[at, end]) for end in ends), F.lit(1).cast("bigint"))
             for at, (name, value) in enumerate(measures.items())
         }
     )

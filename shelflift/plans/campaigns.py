@@ -30,7 +30,7 @@ def _campaign_ids(plan: DataFrame, first_id: int | None, last_id: int | None) ->
 
 
 def _store_report(spec: TableSpec, facts: ReportFacts, warehouse: Warehouse) -> None:
-    warehouse.table(spec).replace(_REPORTS[spec](facts), facts.campaign_ids)
+    warehouse.table(spec).replace(_REPORTS[spec](facts), facts.reportable_ids)
 
 
 def campaign_reports_backfill(

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import HISTORY, DayRange, partition_id
+from shelflift.functions.dates import DayRange, partition_id
 from shelflift.functions.numbers import total
 from shelflift.layers.combined import COMBINED_LAYER, store_combined_layer
 from shelflift.layers.costs import COST_LAYER, store_cost_layer
@@ -58,16 +58,17 @@ def warehouse_backfill(
     spark: SparkSession,
     source_dir: str,
     *,
-    days: DayRange = HISTORY,
+    days: DayRange | None = None,
     days_per_step: int = 366,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Backfill the three layers and count the rows and products stored per layer and day.
 
-    After a stop, the same call resumes with the unfinished steps. ``days_per_step`` trades the work lost in
-    a stop against the number of Spark jobs.
+    The days default to those from the first sale through the last. After a stop, the same call resumes with the
+    unfinished steps. ``days_per_step`` trades the work lost in a stop against the number of Spark jobs.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    days = days or sources.sale_days
     with resumable(warehouse, "layers", source_dir, days) as progress:
         for step_days in days.split(days_per_step):
             store_layers(sources, warehouse, step_days, progress.run)

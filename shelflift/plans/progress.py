@@ -6,13 +6,13 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import wall_time
-from shelflift.session import cut_lineage
+from shelflift.session import small_table
 from shelflift.sources.raw import Sources
 from shelflift.sources.warehouse import Warehouse
 
@@ -61,18 +61,23 @@ class Arrivals:
 def new_arrivals(sources: Sources, warehouse: Warehouse, table_name: str) -> Iterator[Arrivals]:
     """Find the lines loaded since the table's last refresh, and move its mark only if the block succeeds.
 
-    Lines are expected to become visible in the order of their load time, however old their sale date is.
+    Lines are expected to become visible in the order of their load time, however old their sale date is. Many share
+    one load time and need not appear together. The mark is therefore the latest time seen, with the number of lines
+    per day that had it; the next run reads from that time on and takes only what exceeds these numbers.
     """
-    state = f"{table_name}.loaded_before"
+    state = f"{table_name}.load_mark"
     mark = warehouse.read_state(state)
-    lines = sources.lines
+    lines, absorbed = sources.lines, {}
     if mark is not None:
-        lines = lines.where(F.col("loaded_at") >= wall_time(datetime.fromisoformat(mark)))
-    per_day = cut_lineage(
-        lines.groupBy("date").agg(F.count("*").alias("new_lines"), F.max("loaded_at").alias("latest"))
-    )
-    days = per_day.collect()
-    yield Arrivals(mark is None, sorted(day.date for day in days), per_day.drop("latest"))
-    if days:
-        reached = max(day.latest for day in days) + timedelta(microseconds=1)
-        warehouse.write_state(state, reached.isoformat())
+        lines = lines.where(F.col("loaded_at") >= wall_time(datetime.fromisoformat(mark["loaded_at"])))
+        absorbed = mark["lines_per_day"]
+    loads = lines.groupBy("date", "loaded_at").agg(F.count("*").alias("lines"))
+    latest = F.max(F.struct("loaded_at", "lines")).alias("latest")
+    days = loads.groupBy("date").agg(F.sum("lines").alias("lines"), latest).collect()
+    arrived = {day.date: new for day in days if (new := day.lines - absorbed.get(str(day.date), 0))}
+    per_day = small_table(sources.spark, list(arrived.items()), "date date, new_lines bigint")
+    yield Arrivals(mark is None, sorted(arrived), per_day)
+    if arrived:
+        reached = max(day.latest.loaded_at for day in days)
+        at_mark = {str(day.date): day.latest.lines for day in days if day.latest.loaded_at == reached}
+        warehouse.write_state(state, {"loaded_at": reached.isoformat(), "lines_per_day": at_mark})

@@ -11,7 +11,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import HISTORY, DayRange
+from shelflift.functions.dates import DayRange
 from shelflift.functions.numbers import or_zero, sums, totals
 from shelflift.layers.sales import SALES_LAYER, store_sales_layer
 from shelflift.operators.stacking import stack
@@ -55,7 +55,7 @@ def absorb_into_campaign_report(
     with new_arrivals(sources, warehouse, CAMPAIGN_REPORT.name) as arrivals:
         affected = arrivals.lines_per_day.join(calendar, "date").groupBy("campaign_id").agg(*sums("new_lines"))
         if arrivals.is_first_run:
-            table.replace(build_campaign_report(facts))
+            table.replace(build_campaign_report(facts), facts.reportable_ids)
         elif ids := [row.campaign_id for row in affected.collect()]:
             table.upsert(build_campaign_report(ReportFacts(sources, ids, **options)))
     return affected
@@ -82,7 +82,7 @@ def campaign_report_refresh(
     source_dir: str,
     *,
     cutoff: datetime = DEFAULT_CUTOFF,
-    history: DayRange = HISTORY,
+    history: DayRange | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the campaign summary as of a cut-off, absorb the later lines, and compare each revenue."""

@@ -1,18 +1,21 @@
 """Checks of the built layers and reports against each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import HISTORY, DayRange
+from shelflift.functions.dates import DayRange, day_count
 from shelflift.functions.numbers import exact_sum, or_zero, sums, total
-from shelflift.layers.combined import COMBINED_LAYER, combine_sources
+from shelflift.layers.combined import COMBINED_LAYER, with_revenue
 from shelflift.layers.dimensions import priced
-from shelflift.layers.offers import daily_offers
+from shelflift.layers.offers import daily_offers, with_campaigns
 from shelflift.layers.sales import SALES_LAYER
 from shelflift.operators.joins import broadcast_if_small, lookup
-from shelflift.operators.stacking import stack_tables
+from shelflift.operators.stacking import stack, stack_tables
 from shelflift.reports.facts import ReportFacts
-from shelflift.reports.products import PRODUCT_REPORT, build_product_report
+from shelflift.reports.product_rows import product_costs
+from shelflift.reports.products import PRODUCT_REPORT
+from shelflift.reports.windows import RUNNING, in_phase
+from shelflift.session import small_table
 from shelflift.sources.raw import Sources
 from shelflift.sources.warehouse import Warehouse
 
@@ -39,7 +42,7 @@ def reconcile_revenue(combined: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def revenue_reconciliation(
-    spark: SparkSession, source_dir: str, *, days: DayRange = HISTORY, layers_dir: str | None = None
+    spark: SparkSession, source_dir: str, *, days: DayRange | None = None, layers_dir: str | None = None
 ) -> DataFrame:
     """Check day by day that the combined layer holds the same revenue as the sales layer.
 
@@ -49,8 +52,13 @@ def revenue_reconciliation(
         layers = Warehouse(spark, layers_dir)
         return reconcile_revenue(layers.table(COMBINED_LAYER).read(days), layers.table(SALES_LAYER).read(days))
     sources = Sources(spark, source_dir)
-    sales = priced(sources.lines.where(days.holds("date")), sources.products)
-    return reconcile_revenue(combine_sources(sources, days), sales)
+    days = days or sources.sale_days
+    quantities = sources.lines.where(days.holds("date")).groupBy("date", "product_id").agg(*sums("number_of_items"))
+    sold = priced(quantities, sources.products, how="inner")
+    # Unsold product days add nothing to a sum, so one row of zero stands for all of a day's.
+    zeros = [] if sources.products.isEmpty() else [(day, 0.0) for day in days]
+    unsold = small_table(spark, zeros, "date date, total_price double")
+    return reconcile_revenue(stack([with_revenue(with_campaigns(sold, sources.plan)), unsold]), sold)
 
 
 def find_revenue_gaps(lines: DataFrame, products: DataFrame, plan: DataFrame) -> DataFrame:
@@ -70,21 +78,52 @@ def revenue_gap_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_revenue_gaps(sources.lines, sources.products, sources.plan)
 
 
-def count_rows_by_campaign(combined: DataFrame, product_report: DataFrame) -> DataFrame:
-    campaign = F.coalesce("campaign_id", F.lit(NO_CAMPAIGN)).alias("campaign_id")
-    rows = stack_tables(
-        {COMBINED_LAYER.name: combined.select(campaign), PRODUCT_REPORT.name: product_report.select(campaign)}
+def count_combined_rows(sources: Sources, days: DayRange) -> DataFrame:
+    """Rows of ``campaign_id`` and ``row_cnt`` that add up to the combined layer's, which is not laid out for it.
+
+    Every product day has one row per covering campaign, or one without. A second purchase type repeats these rows.
+    """
+    products = sources.products.select("product_id")
+    planned = (
+        lookup(sources.plan, products, "product_id", "left_semi")
+        .withColumn("first", F.greatest("start_date", F.lit(days.first)))
+        .withColumn("last", F.least("end_date", F.lit(days.last)))
+        .where("first <= last")
+    )
+    earlier_offers = Window.partitionBy("product_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    first_uncovered = F.greatest("first", F.date_add(F.max("last").over(earlier_offers), 1))
+    newly_covered = F.greatest(day_count(first_uncovered, "last"), F.lit(0))
+    types = sources.lines.where(days.holds("date")).select("date", "product_id", "purchase_type").distinct()
+    repeats = types.groupBy("date", "product_id").agg((F.count("*") - 1).alias("row_cnt")).where("row_cnt > 0")
+    repeats = with_campaigns(lookup(repeats, products, "product_id", "left_semi"), sources.plan)
+    return stack(
+        [
+            products.select(F.lit(len(days)).alias("row_cnt")),
+            planned.select((-newly_covered).alias("row_cnt")),
+            planned.select("campaign_id", day_count("first", "last").alias("row_cnt")),
+            repeats.select("campaign_id", "row_cnt"),
+        ]
     )
-    return rows.groupBy("table_name", "campaign_id").agg(F.count("*").alias("row_cnt"))
 
 
-def rows_by_campaign(spark: SparkSession, source_dir: str, *, layers_dir: str | None = None) -> DataFrame:
+def rows_by_campaign(
+    spark: SparkSession, source_dir: str, *, days: DayRange | None = None, layers_dir: str | None = None
+) -> DataFrame:
     """Count the rows of the combined layer and the product report per campaign.
 
-    With ``layers_dir``, it counts the tables stored in that warehouse; otherwise what the sources would give.
+    With ``layers_dir``, it counts the tables stored in that warehouse; otherwise what the sources would give for a
+    layer over ``days``, by default from the first sale through the last.
     """
+    one = F.lit(1).alias("row_cnt")
     if layers_dir:
         stored = Warehouse(spark, layers_dir)
-        return count_rows_by_campaign(stored.table(COMBINED_LAYER).read(), stored.table(PRODUCT_REPORT).read())
-    sources = Sources(spark, source_dir)
-    return count_rows_by_campaign(combine_sources(sources, HISTORY), build_product_report(ReportFacts(sources)))
+        layer = stored.table(COMBINED_LAYER).read(days).select("campaign_id", one)
+        report = stored.table(PRODUCT_REPORT).read().select("campaign_id", one)
+    else:
+        sources = Sources(spark, source_dir)
+        days = days or sources.sale_days
+        layer = count_combined_rows(sources, days)
+        report = product_costs(ReportFacts(sources, history=days), in_phase(RUNNING))
+        report = report.select(F.coalesce("campaign_id", "report_campaign_id").alias("campaign_id"), one)
+    counts = stack_tables({COMBINED_LAYER.name: layer, PRODUCT_REPORT.name: report}).fillna(NO_CAMPAIGN, "campaign_id")
+    return counts.groupBy("table_name", "campaign_id").agg(*sums("row_cnt")).where("row_cnt > 0")

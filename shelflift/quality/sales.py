@@ -1,24 +1,25 @@
 """Checks of the sale lines as they were delivered."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import HISTORY, DayRange, one_of
+from shelflift.functions.dates import DayRange, one_of
 from shelflift.functions.numbers import or_zero, sums, totals
 from shelflift.functions.vocabulary import IN_STORE, ONLINE
 from shelflift.operators.joins import lookup
-from shelflift.operators.stacking import stack
-from shelflift.session import cached, side_by_side
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import SALES, TableSpec
 from shelflift.sources.warehouse import Warehouse
 
 ACCEPTED = "ok"
 
-ACCEPTED_SALES = TableSpec("accepted_sales", SALES.ddl, partition_by="sale_date")
-QUARANTINED_SALES = TableSpec("quarantined_sales", f"{SALES.ddl}, verdict string NOT NULL", partition_by="sale_date")
+# Each day has one folder of accepted lines and one of quarantined lines, so a single pass writes both.
+CHECKED_SALES = TableSpec(
+    "checked_sales",
+    f"{SALES.ddl}, verdict string NOT NULL, outcome string NOT NULL",
+    partition_by="sale_date",
+    split_by="outcome",
+)
 
 # A line is on time if it is loaded by the end of this many days after its sale.
 LOADING_DAYS = 1
@@ -53,22 +54,26 @@ def with_verdict(sales: DataFrame, products: DataFrame, stores: DataFrame, custo
     return rows.select(*sales.columns, verdict.alias("verdict"))
 
 
+def accepted_sales(warehouse: Warehouse, days: DayRange | None = None) -> DataFrame:
+    """The lines that passed the validation. No file of the quarantine is read."""
+    return warehouse.table(CHECKED_SALES).read(days).where("outcome = 'accepted'").select(*SALES.columns)
+
+
+def quarantined_sales(warehouse: Warehouse, days: DayRange | None = None) -> DataFrame:
+    """The other lines, with their verdict."""
+    return warehouse.table(CHECKED_SALES).read(days).where("outcome = 'quarantined'").drop("outcome")
+
+
 def sale_validation(
     spark: SparkSession, source_dir: str, *, days: DayRange | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Sort the lines of the given days, or all, into an accepted table and a quarantine, and count both."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
-    accepted, quarantine = warehouse.table(ACCEPTED_SALES), warehouse.table(QUARANTINED_SALES)
+    """Store the lines of the given days, or all, as accepted or quarantined, and count them by verdict."""
+    sources, table = Sources(spark, source_dir), Warehouse(spark, warehouse_dir).table(CHECKED_SALES)
     sales = sources.sales.where(one_of("sale_date", days))
-    is_accepted = F.col("verdict") == ACCEPTED
-    with cached(with_verdict(sales, sources.products, sources.stores, sources.customers)) as checked:
-        side_by_side(
-            spark,
-            partial(accepted.replace, checked.where(is_accepted).drop("verdict"), days),
-            partial(quarantine.replace, checked.where(~is_accepted), days),
-        )
-    stored = stack([accepted.read(days).withColumn("verdict", F.lit(ACCEPTED)), quarantine.read(days)])
-    return stored.groupBy("sale_date", "verdict").agg(F.count("*").alias("lines"), *totals("number_of_items"))
+    checked = with_verdict(sales, sources.products, sources.stores, sources.customers)
+    outcome = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantined")
+    table.replace(checked.withColumn("outcome", outcome), days)
+    return table.read(days).groupBy("sale_date", "verdict").agg(F.count("*").alias("lines"), *totals("number_of_items"))
 
 
 def audit_deliveries(sales: DataFrame, stores: DataFrame, days: DayRange) -> DataFrame:
@@ -87,10 +92,10 @@ def audit_deliveries(sales: DataFrame, stores: DataFrame, days: DayRange) -> Dat
     return expected.join(delivered, ["store_id", "date"], "left").fillna(0)
 
 
-def sale_delivery_audit(spark: SparkSession, source_dir: str, *, days: DayRange = HISTORY) -> DataFrame:
+def sale_delivery_audit(spark: SparkSession, source_dir: str, *, days: DayRange | None = None) -> DataFrame:
     """Show for every store and day whether its sales are missing, came late or were sent twice."""
     sources = Sources(spark, source_dir)
-    return audit_deliveries(sources.sales, sources.stores, days)
+    return audit_deliveries(sources.sales, sources.stores, days or sources.sale_days)
 
 
 def sale_preview(spark: SparkSession, source_dir: str, *, rows: int = 5) -> DataFrame:

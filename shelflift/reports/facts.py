@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
-from functools import cached_property
-from typing import TypedDict
+from datetime import date, timedelta
+from functools import cached_property, reduce
+from operator import or_
+from typing import NamedTuple, TypedDict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import HISTORY, DayRange, one_of
+from shelflift.functions.dates import DayRange
 from shelflift.functions.numbers import sums
 from shelflift.functions.vocabulary import PLAN_TERMS, REPORT_COSTS, SEGMENT, age_group, sold_in_store
 from shelflift.layers.combined import COMBINED_LAYER, with_revenue
@@ -20,7 +21,7 @@ from shelflift.layers.offers import with_campaigns
 from shelflift.layers.sales import SALES_LAYER
 from shelflift.operators.joins import lookup, spread
 from shelflift.operators.stacking import stack
-from shelflift.reports.windows import WINDOW_LENGTH, campaign_calendar, derive_windows
+from shelflift.reports.windows import WINDOW_LENGTH, campaign_calendar, derive_windows, period_bounds
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Table, Warehouse
@@ -36,31 +37,58 @@ class ReportOptions(TypedDict, total=False):
     history: DayRange
 
 
+class _Schedule(NamedTuple):
+    campaign_id: int
+    own_days: DayRange
+    periods: DayRange
+    products: int
+
+
 @dataclass
 class ReportFacts:
     """The input of the reports on some campaigns, or on all.
 
-    With ``layers_dir``, facts come from the layers stored in that warehouse. Otherwise they are derived from
-    the sources, as a combined layer over ``history`` would hold them, without laying out all products on all
-    days.
+    With ``layers_dir``, facts come from the layers stored in that warehouse. Otherwise they are derived from the
+    sources, as the combined layer would hold them, without laying out all products on all days. They cover the
+    campaigns' whole periods, unless a ``history`` limits the days of that layer.
     """
 
     sources: Sources
     campaign_ids: Collection[int] | None = None
     window_length: int = WINDOW_LENGTH
     layers_dir: str | None = None
-    history: DayRange = HISTORY
+    history: DayRange | None = None
+
+    @cached_property
+    def reportable_ids(self) -> Collection[int] | None:
+        """``campaign_ids`` without the campaigns that run wholly on days out of sight, of which nothing is known."""
+        visible = self._stored(COMBINED_LAYER).stored_days() if self.layers_dir else self.history
+        if visible is None:
+            return self.campaign_ids
+        planned = {each.campaign_id for each in self._chosen}
+        hidden = planned - {each.campaign_id for each in self._chosen if any(day in visible for day in each.own_days)}
+        return sorted(set(self.campaign_ids or planned) - hidden) if hidden else self.campaign_ids
 
     @cached_property
     def calendar(self) -> DataFrame:
         """``report_campaign_id``, ``date`` and ``phase`` for the days of the campaigns reported on."""
-        return campaign_calendar(self._windows).withColumnRenamed("campaign_id", "report_campaign_id")
+        windows = derive_windows(self.sources.plan, self.window_length, self.campaign_ids)
+        days = campaign_calendar(windows, sum(len(each.periods) for each in self._chosen))
+        return days.withColumnRenamed("campaign_id", "report_campaign_id")
 
     @cached_property
     def plan(self) -> DataFrame:
         """The plan rows of all campaigns that can touch the periods reported on."""
-        plan, span = self.sources.plan, self._span
-        return plan.where((F.col("start_date") <= span.last) & (F.col("end_date") >= span.first)) if span else plan
+        if self._span is None:
+            return self.sources.plan.limit(0)
+        touches = (F.col("start_date") <= self._span.last) & (F.col("end_date") >= self._span.first)
+        return self.sources.plan.where(touches)
+
+    @cached_property
+    def plan_days(self) -> int:
+        """The days of all rows of ``plan`` together."""
+        touching = (each for each in self._schedules if self._span and each.own_days.overlap(self._span))
+        return sum(each.products * len(each.own_days) for each in touching)
 
     @cached_property
     def in_store_sales(self) -> DataFrame:
@@ -68,23 +96,24 @@ class ReportFacts:
         if self.layers_dir:
             rows = self._combined_layer.where(sold_in_store())
         else:
-            lines = self.sources.lines.where(sold_in_store() & self._needed_history.holds("date"))
+            lines = self.sources.lines.where(sold_in_store() & _on_any(self._visible_periods))
             quantities = lines.groupBy("date", "product_id").agg(*sums("number_of_items"))
             rows = priced(quantities, self.sources.products, how="inner")
-            rows = with_revenue(with_campaigns(rows, self.plan))
+            rows = with_revenue(with_campaigns(rows, self.plan, plan_days=self.plan_days))
         return rows.select(*PLAN_DAY, "total_price", "total_cost", "total_discount_price")
 
     @cached_property
-    def in_store_lines(self) -> DataFrame:
-        """In-store sales at list price, with the segment of the buyer."""
+    def segment_sales(self) -> DataFrame:
+        """In-store sales at list price per day, product and segment. Lines meet only the customers before the sum."""
+        key = ("date", "product_id", *SEGMENT)
         if self.layers_dir:
-            rows = self._stored(SALES_LAYER).read(self._span).where(sold_in_store())
-            rows = rows.withColumn("age_group", age_group())
-        else:
-            lines = self.sources.lines.where(sold_in_store() & one_of("date", self._span))
-            rows = lookup(lines, customer_segments(self.sources.customers), "customer_id")
-            rows = priced(rows, self.sources.products)
-        return rows.select("date", "product_id", *SEGMENT, "number_of_items", "total_price", "total_cost")
+            rows = self._stored(SALES_LAYER).read(self._period_days).where(sold_in_store())
+            by_segment = rows.withColumn("age_group", age_group()).groupBy(*key)
+            return by_segment.agg(*sums("number_of_items", "total_price", "total_cost"))
+        lines = self.sources.lines.where(sold_in_store() & _on_any(self._periods))
+        lines = lookup(lines, customer_segments(self.sources.customers), "customer_id")
+        rows = priced(lines.groupBy(*key).agg(*sums("number_of_items")), self.sources.products)
+        return rows.select(*key, "number_of_items", "total_price", "total_cost")
 
     @cached_property
     def product_days(self) -> DataFrame:
@@ -98,38 +127,60 @@ class ReportFacts:
             rows, on_campaign = self._combined_layer.select(*columns), F.col("campaign_id").isNotNull()
             # The layer repeats a day's costs for each purchase type.
             return stack([rows.where(on_campaign).distinct(), rows.where(~on_campaign)])
-        sources = self.sources
-        spend = agency_spend(sources.budget_log, sources.ads, self._needed_history)
+        sources, is_visible = self.sources, _on_any(self._visible_periods)
+        spend = agency_spend(sources.budget_log.where(is_visible), sources.ads.where(is_visible), None)
         planned_spend = lookup(spend, self.plan, ["campaign_id", "product_id"], "inner")
-        products = spread(sources.products.select("product_id"), "product_id")
-        coverage = with_campaigns(products.withColumn("date", F.explode(F.lit(self._turning_days()))), self.plan)
+        days = F.explode(F.lit(self._turning_days()).cast("array<date>"))
+        products = spread(sources.products.select("product_id"), "product_id").withColumn("date", days)
+        coverage = with_campaigns(products, self.plan, plan_days=self.plan_days)
         return stack([planned_spend.where("date BETWEEN start_date AND end_date").select(*columns), coverage])
 
     @cached_property
-    def _windows(self) -> DataFrame:
-        return derive_windows(self.sources.plan, self.window_length, self.campaign_ids)
+    def _schedules(self) -> list[_Schedule]:
+        """One row per campaign, from which all ranges and size bounds follow without another pass over the plan."""
+        counted = self.sources.plan.groupBy("campaign_id", "start_date", "end_date").agg(F.count("*").alias("products"))
+        return [
+            _Schedule(
+                row.campaign_id,
+                DayRange(row.start_date, row.end_date),
+                DayRange(row.baseline_start, row.post_end),
+                row.products,
+            )
+            for row in counted.where("start_date <= end_date").select("*", *period_bounds(self.window_length)).collect()
+        ]
 
     @cached_property
-    def _span(self) -> DayRange | None:
-        """A range around the chosen campaigns' periods, to which all scans are kept; None for no limit.
+    def _chosen(self) -> list[_Schedule]:
+        return [each for each in self._schedules if self.campaign_ids is None or each.campaign_id in self.campaign_ids]
 
-        It only saves work, as the calendar decides which days count. So where none do, any one day will serve.
-        """
-        if self.campaign_ids is None:
-            return None
-        first, last = self._windows.agg(F.min("baseline_start"), F.max("post_end")).first()
-        return DayRange(first, last) if first else DayRange.single(self.history.first)
+    @cached_property
+    def _periods(self) -> list[DayRange]:
+        """The days of the chosen campaigns' periods, to which all scans are kept."""
+        return DayRange.merged(each.periods for each in self._chosen)
+
+    @cached_property
+    def _period_days(self) -> set[date]:
+        return {day for days in self._periods for day in days}
+
+    @cached_property
+    def _span(self) -> DayRange | None:
+        return DayRange(self._periods[0].first, self._periods[-1].last) if self._periods else None
 
     @cached_property
-    def _needed_history(self) -> DayRange:
-        return self.history.overlap(self._span or self.history) or DayRange.single(self.history.first)
+    def _visible_periods(self) -> list[DayRange]:
+        history = self.history
+        if history is None:
+            return self._periods
+        if cut := sorted({each.campaign_id for each in self._chosen if history.overlap(each.periods) != each.periods}):
+            log.warning("the history %s cuts the periods of campaigns %s, so figures cover fewer days", history, cut)
+        return [visible for days in self._periods if (visible := history.overlap(days))]
 
     @cached_property
     def _combined_layer(self) -> DataFrame:
         layer = self._stored(COMBINED_LAYER)
-        if self._span and (missing := layer.count_missing(self._span)):
+        if missing := len(self._period_days - layer.stored_days()):
             log.warning("%s lacks %d of the days %s, so figures cover fewer days", layer.path, missing, self._span)
-        return layer.read(self._span)
+        return layer.read(self._period_days)
 
     def _stored(self, layer: TableSpec) -> Table:
         return Warehouse(self.sources.spark, self.layers_dir).table(layer)
@@ -137,9 +188,11 @@ class ReportFacts:
     def _turning_days(self) -> list[date]:
         """The days on which a period or a product's coverage can begin. Each stands for all days up to the next.
 
-        These are the first day of the history, campaign starts, and the days after campaign ends. The list is
-        no longer than the history.
+        These are the first days in sight, campaign starts, and the days after campaign ends.
         """
-        days = self._needed_history
-        turns = self.plan.select(F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("date"))
-        return sorted({days.first, *(row.date for row in turns.where(days.holds("date")).distinct().collect())})
+        turns = {day for each in self._schedules for day in (each.own_days.first, each.own_days.last + timedelta(1))}
+        return [day for days in self._visible_periods for day in days if day == days.first or day in turns]
+
+
+def _on_any(periods: Collection[DayRange]) -> Column:
+    return reduce(or_, (days.holds("date") for days in periods), F.lit(False))

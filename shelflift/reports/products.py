@@ -69,7 +69,7 @@ def campaign_product_report(
     """Store the product report of the chosen campaigns, or of all, and return their stored rows."""
     facts = ReportFacts(Sources(spark, source_dir), campaign_ids, **options)
     table = Warehouse(spark, warehouse_dir).table(PRODUCT_REPORT)
-    return publish(build_product_report(facts), table, campaign_ids, append)
+    return publish(build_product_report(facts), table, facts.reportable_ids, append)
 
 
 def campaign_product_report_zero_filled(

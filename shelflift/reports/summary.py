@@ -85,7 +85,7 @@ def campaign_report(
     """Store the summary of the chosen campaigns, or of all, and return their stored rows."""
     facts = ReportFacts(Sources(spark, source_dir), campaign_ids, **options)
     table = Warehouse(spark, warehouse_dir).table(CAMPAIGN_REPORT)
-    return publish(build_campaign_report(facts), table, campaign_ids, append)
+    return publish(build_campaign_report(facts), table, facts.reportable_ids, append)
 
 
 def campaign_report_single_count(

@@ -24,23 +24,26 @@ def campaign_headers(plan: DataFrame) -> DataFrame:
     return plan.groupBy("campaign_id").agg(*header, F.count("*").alias("count_product"))
 
 
-def derive_windows(
-    plan: DataFrame, window_length: int = WINDOW_LENGTH, campaign_ids: Collection[int] | None = None
-) -> DataFrame:
-    """One row per campaign with the bounds of its periods. The baseline is the longer one, by one day."""
+def period_bounds(window_length: int) -> list[Column]:
+    """What follows from a ``start_date`` and an ``end_date``. The baseline is the longer period, by one day."""
     if window_length < 1:
         raise ValueError("the window length must be at least one day")
     length = day_count("start_date", "end_date")
-    return campaign_headers(plan.where(one_of("campaign_id", campaign_ids))).select(
-        "campaign_id",
-        "start_date",
-        "end_date",
+    return [
         length.alias("campaign_length"),
         F.date_sub("start_date", length.cast("int") + window_length).alias("baseline_start"),
         F.date_sub("start_date", 1).alias("baseline_end"),
         F.col("start_date").alias("post_start"),
         F.date_add("end_date", window_length - 1).alias("post_end"),
-    )
+    ]
+
+
+def derive_windows(
+    plan: DataFrame, window_length: int = WINDOW_LENGTH, campaign_ids: Collection[int] | None = None
+) -> DataFrame:
+    """One row per campaign with the bounds of its periods."""
+    headers = campaign_headers(plan.where(one_of("campaign_id", campaign_ids)))
+    return headers.select("campaign_id", "start_date", "end_date", *period_bounds(window_length))
 
 
 def campaign_days(windows: DataFrame) -> DataFrame:
@@ -49,9 +52,9 @@ def campaign_days(windows: DataFrame) -> DataFrame:
     return days.select("campaign_id", "date", phase_of_day())
 
 
-def campaign_calendar(windows: DataFrame) -> DataFrame:
+def campaign_calendar(windows: DataFrame, row_bound: int | None = None) -> DataFrame:
     """The campaign days, ready to be joined to facts by date. A range join would run as a nested loop."""
-    return broadcast_if_small(campaign_days(windows))
+    return broadcast_if_small(campaign_days(windows), row_bound)
 
 
 def phase_of_day() -> Column:

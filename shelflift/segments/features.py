@@ -8,6 +8,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflift.functions.dates import DayRange, one_of
 from shelflift.functions.numbers import sums, totals
 from shelflift.functions.vocabulary import ACTIVITY_COSTS, SEGMENT
 from shelflift.layers.offers import with_offer
@@ -23,19 +24,20 @@ FEATURES = (*SEGMENT, *ACTIVITY_COSTS, "total_campaign_cost", *REVENUES)
 _SALES_FIGURES = ("number_of_items", "total_price", "total_cost", "total_discount_price")
 
 
-def segment_lines(facts: ReportFacts) -> DataFrame:
-    """In-store lines of each report campaign's periods, with the buyer's segment and the line's figures.
+def segment_days(facts: ReportFacts) -> DataFrame:
+    """Daily in-store sales per product and segment, in each report campaign's periods.
 
-    While the report campaign runs, a known product's line counts once for each campaign that covers it, at
-    that campaign's discount. Weighting the line has the same effect as repeating it.
+    While the report campaign runs, a known product's sales count once for each campaign that covers it, at
+    that campaign's discount. Weighting them has the same effect as repeating them.
     """
     known_plan = facts.plan.join(facts.sources.products, "product_id", "left_semi")
-    lines = lookup(with_offer(facts.in_store_lines, known_plan), facts.calendar, "date", "inner")
+    sales = lookup(with_offer(facts.segment_sales, known_plan, facts.plan_days), facts.calendar, "date", "inner")
     on_offer = in_phase(RUNNING) & F.col("campaigns").isNotNull()
     weight = F.when(on_offer, F.col("campaigns")).otherwise(1)
     discounts = F.when(on_offer, F.col("summed_discount")).otherwise(0)
-    return lines.select(
+    return sales.select(
         *REPORT_PRODUCT,
+        "date",
         "phase",
         *SEGMENT,
         *((F.col(name) * weight).alias(name) for name in ("number_of_items", "total_price", "total_cost")),
@@ -43,14 +45,15 @@ def segment_lines(facts: ReportFacts) -> DataFrame:
     )
 
 
-def build_segment_features(facts: ReportFacts) -> DataFrame:
+def build_segment_features(facts: ReportFacts, post_days: DayRange | None = None) -> DataFrame:
     """Costs, revenue and lift per campaign and segment. Training and prediction both use this.
 
     A segment counts for a product if it bought it in the baseline, and then bears the product's whole cost.
     A product that nobody bought in the baseline falls to the segment whose four values are null.
+    ``post_days`` narrows the days on which the response is measured; costs and baseline stay the campaign's.
     """
     pairs = product_costs(facts, in_phase(RUNNING)).join(
-        never_broadcast(_baseline_segments(facts)), list(REPORT_PRODUCT), "left"
+        never_broadcast(_baseline_segments(facts, post_days)), list(REPORT_PRODUCT), "left"
     )
     revenue = F.when(is_included(), F.col("discounted_revenue")).otherwise(F.col("list_revenue"))
     return (
@@ -62,15 +65,15 @@ def build_segment_features(facts: ReportFacts) -> DataFrame:
     )
 
 
-def _baseline_segments(facts: ReportFacts) -> DataFrame:
+def _baseline_segments(facts: ReportFacts, post_days: DayRange | None) -> DataFrame:
     """Both periods' revenue for each segment that bought a product in the baseline, from one aggregation.
 
     A segment with an unknown value cannot be recognised again in the post period and has no revenue there.
     """
     recognised = reduce(and_, (F.col(name).isNotNull() for name in SEGMENT), in_post_period())
     return (
-        segment_lines(facts)
-        .where(in_phase(BASELINE) | recognised)
+        segment_days(facts)
+        .where(in_phase(BASELINE) | (recognised & one_of("date", post_days)))
         .groupBy(*REPORT_PRODUCT, *SEGMENT)
         .agg(
             F.bool_or(in_phase(BASELINE)).alias("bought_before"),
@@ -90,9 +93,9 @@ def segment_product_sales(
     **options: Unpack[ReportOptions],
 ) -> DataFrame:
     """Sum in-store sales per campaign, period, product and segment, at list and at discounted prices."""
-    lines = segment_lines(ReportFacts(Sources(spark, source_dir), campaign_ids, **options))
+    sales = segment_days(ReportFacts(Sources(spark, source_dir), campaign_ids, **options))
     campaign = F.col("report_campaign_id").alias("campaign_id")
-    return lines.groupBy(campaign, period(), "product_id", *SEGMENT).agg(*sums(*_SALES_FIGURES))
+    return sales.groupBy(campaign, period(), "product_id", *SEGMENT).agg(*sums(*_SALES_FIGURES))
 
 
 def segment_features(

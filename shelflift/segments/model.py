@@ -36,12 +36,12 @@ def model_path(warehouse: Warehouse) -> str:
     return warehouse.path("models", "segment_clusters.json")
 
 
-def train_segment_model(features: DataFrame, warehouse: Warehouse, seed: int = SEED) -> ClusterModel:
+def train_segment_model(features: DataFrame, path: str, seed: int = SEED) -> ClusterModel:
     """Train from a random start and store the model. Without rows, an earlier model stays in place."""
     with training_set(features, SEGMENT_ASSIGNMENTS.key, NUMERIC, CATEGORICAL) as segments:
         model = segments.train(CLUSTERS, seed, RANDOM_START)
     if model.centroids:
-        model.save(warehouse.spark, model_path(warehouse))
+        model.save(features.sparkSession, path)
     return model
 
 
@@ -57,7 +57,7 @@ def _model_and_features(
     model = ClusterModel.load(warehouse.spark, model_path(warehouse))
     if model is None:
         training = features if campaign_id == TRAINING_CAMPAIGN else features_of(TRAINING_CAMPAIGN)
-        model = train_segment_model(training, warehouse)
+        model = train_segment_model(training, model_path(warehouse))
     return model, features
 
 
@@ -72,7 +72,7 @@ def segment_model_train(
 ) -> DataFrame:
     """Train and store the five-cluster model on one campaign's segments, and describe each cluster."""
     features = cut_lineage(segment_features(spark, source_dir, campaign_ids=[campaign_id], **options))
-    model = train_segment_model(features, Warehouse(spark, warehouse_dir), seed)
+    model = train_segment_model(features, model_path(Warehouse(spark, warehouse_dir)), seed)
     return (
         model.assign(features)
         .groupBy("centroid_id")
@@ -120,12 +120,14 @@ def segment_assignments_upsert(
 ) -> DataFrame:
     """Score all campaigns' segments with the stored model and keep them in a table, which is returned.
 
-    The training campaign is stored first, so the model's own clusters are there before all others follow.
+    The training campaign is stored first, so the model's own clusters are there before all others follow. If there
+    are segments to score but neither a stored model nor segments to train one on, the job fails and changes nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     features = cut_lineage(segment_features(spark, source_dir, **options))
     training = features.where(F.col("campaign_id") == training_campaign_id)
-    model = ClusterModel.load(spark, model_path(warehouse)) or train_segment_model(training, warehouse)
+    model = ClusterModel.load(spark, model_path(warehouse)) or train_segment_model(training, model_path(warehouse))
+    model.require_centroids_for(features)
     table = warehouse.table(SEGMENT_ASSIGNMENTS)
     for segments in (training, features):
         table.upsert(model.assign(segments).select(*SEGMENT_ASSIGNMENTS.columns))

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelflift.errors import ConfigurationError
 from shelflift.sources import files
@@ -71,9 +74,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def fill_in_defaults(spark: SparkSession) -> SparkSession:
-    """Set the tuning options that jobs count on, unless the session has its own value for them.
+    """Set the tuning options that suit the jobs, unless the session has its own value for them.
 
-    None of them changes a result.
+    None of them changes a result. Jobs never call this, so a session of your own stays as it is unless you do.
     """
     context = spark.sparkContext
     defaults = _DEFAULTS | (_LOCAL_DEFAULTS if context.master.startswith("local") else _CLUSTER_DEFAULTS)
@@ -119,6 +122,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows that were worked out in Python, as a table that needs no Python worker to be read."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session option another value for the block, and leave the session as it was."""

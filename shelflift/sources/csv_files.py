@@ -5,8 +5,10 @@ backslashes and line breaks are part of a value.
 """
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflift.errors import ConfigurationError
@@ -36,6 +38,28 @@ _NULL_MARKER = "\uffffnull\uffff"
 _EXPORT_ENTRY = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
 
+class CsvFile(NamedTuple):
+    """``digest`` stands for the file's name and lines, wherever it lies. A ``multiline`` file cannot be split."""
+
+    path: str
+    digest: str
+    multiline: bool
+
+
+def survey_files(spark: SparkSession, folder: str) -> list[CsvFile]:
+    """Describe each file from one pass over its lines, which many tasks share.
+
+    A record goes on beyond its line exactly if that line leaves a quote open.
+    """
+    lines = spark.read.text(folder).select("value", "_metadata.file_path", "_metadata.file_name")
+    by_file = lines.groupBy("file_path", "file_name").agg(
+        F.sum(F.xxhash64("value").cast("decimal(38, 0)")).alias("checksum"),
+        F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("multiline"),
+    )
+    described = by_file.select("file_path", F.md5(F.concat_ws("/", "file_name", "checksum")), "multiline")
+    return [CsvFile(*row) for row in described.collect()]
+
+
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write one file per partition of ``rows``, replacing an earlier export but never anything else."""
     for name in files.list_names(rows.sparkSession, folder):
@@ -50,7 +74,7 @@ def read_csv(
     """Read files with a declared schema. Each file's header must name the same columns in the same order.
 
     An unreadable record fails the job, or with ``keep_unreadable`` shows its text in a ``raw_record`` column
-    that is null for all others. Spark parses only the fields that a query uses, so cache such rows whole
+    that is null for all others. Spark parses only the fields that a query uses, so store such rows whole
     before filtering on that column.
 
     A file whose values may hold line breaks is read by one task. Where they cannot, pass

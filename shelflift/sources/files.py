@@ -2,16 +2,23 @@
 
 import json
 import posixpath
+from collections.abc import Iterable, Iterator
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from shelflift.errors import ConfigurationError
 
+_UNPUBLISHED = ".new"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # Hadoop keeps the checksum of a local file in a second file, and two files cannot be renamed at once.
+    has_checksum_files = is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return system.getRawFileSystem() if has_checksum_files else system, location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -36,6 +43,27 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def one_data_file_each(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """One data file from every innermost folder below the named entries, as paths relative to ``folder``."""
+    system, location = _locate(spark, folder)
+
+    def search(relative: str) -> Iterator[str]:
+        for entry in system.listStatus(location.suffix(f"/{relative}")):
+            name = entry.getPath().getName()
+            if name.startswith("part-"):
+                yield f"{relative}/{name}"
+                return
+            if "=" in name:
+                yield from search(f"{relative}/{name}")
+
+    return [found for name in names for found in search(name)]
+
+
+def existing(spark: SparkSession, folder: str, relative_paths: Iterable[str]) -> list[str]:
+    system, location = _locate(spark, folder)
+    return [path for path in relative_paths if system.exists(location.suffix(f"/{path}"))]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is missing."""
     system, location = _locate(spark, folder)
@@ -69,16 +97,37 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+    """Replace the document by renaming a new file over it, so that a stop at any point leaves a whole one."""
+    write_bytes(spark, path + _UNPUBLISHED, json.dumps(document, indent=1).encode())
+    system, location = _locate(spark, path)
+    if not system.rename(location.suffix(_UNPUBLISHED), location):
+        # Most cluster file systems rename onto an existing file only through this other interface.
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(location.suffix(_UNPUBLISHED), location, overwrite)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The stored document, or None if it is missing or a stop left the file empty."""
-    system, location = _locate(spark, path)
-    if not system.exists(location) or system.getFileStatus(location).getLen() == 0:
+    """The stored document, or None if none was ever written in full."""
+    content = _read_bytes(spark, path)
+    if content:
+        return json.loads(content)
+    # An object store renames in two steps, and between them only the new file exists.
+    try:
+        return json.loads(_read_bytes(spark, path + _UNPUBLISHED))
+    except json.JSONDecodeError:
         return None
+
+
+def _read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return b""
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()

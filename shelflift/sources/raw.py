@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.dates import wall_time
-from shelflift.session import fill_in_defaults
+from shelflift.errors import BadInput
+from shelflift.functions.dates import DayRange, wall_time
 from shelflift.sources import files, schemas
 from shelflift.sources.schemas import TableSpec
 
@@ -25,9 +25,6 @@ class Sources:
     folder: str
     loaded_before: datetime | None = None
 
-    def __post_init__(self) -> None:
-        fill_in_defaults(self.spark)
-
     def read(self, spec: TableSpec) -> DataFrame:
         rows = self.spark.read.schema(spec.ddl).parquet(spec.path_in(self.folder))
         return rows.selectExpr(*spec.columns)
@@ -48,6 +45,14 @@ class Sources:
         """The sales with their day named ``date``, as in every other dated table."""
         return self.sales.withColumnRenamed("sale_date", "date")
 
+    @cached_property
+    def sale_days(self) -> DayRange:
+        """The days from the first sale through the last, which dense tables cover unless they are given others."""
+        first, last = self.sales.agg(F.min("sale_date"), F.max("sale_date")).first()
+        if first is None:
+            raise BadInput(f"{schemas.SALES.name} is empty, so the days to work on must be given")
+        return DayRange(first, last)
+
     @cached_property
     def plan(self) -> DataFrame:
         """One row per campaign and planned product."""
@@ -77,6 +82,19 @@ class Sources:
     def ads(self) -> DataFrame:
         return self.read(schemas.ADS)
 
+    @cached_property
+    def opening_stock(self) -> DataFrame:
+        return self.read(schemas.OPENING_STOCK)
+
+    @cached_property
+    def stock_deliveries(self) -> DataFrame:
+        return self.read(schemas.STOCK_DELIVERIES)
+
+    @cached_property
+    def marketplace_lines(self) -> DataFrame:
+        """Lines sold through the outside marketplace, with their day named ``date``."""
+        return self.read(schemas.MARKETPLACE_SALES).withColumnRenamed("sale_date", "date")
+
     @cached_property
     def web_users(self) -> DataFrame:
         return self.read(schemas.WEB_USERS)

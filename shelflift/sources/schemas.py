@@ -15,12 +15,16 @@ _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns in DDL, its partition column and the key that rows are merged by."""
+    """A table's name, its columns in DDL, its partition column and the key that rows are merged by.
+
+    With ``split_by``, each partition has one subfolder per value of that column.
+    """
 
     name: str
     ddl: str
     partition_by: str | None = None
     key: tuple[str, ...] = ()
+    split_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -30,6 +34,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def folder_columns(self) -> list[str]:
+        return [name for name in (self.partition_by, self.split_by) if name]
+
     def path_in(self, folder: str) -> str:
         """Source folders and warehouses share one layout, so a loaded warehouse can serve as a source."""
         return posixpath.join(folder, f"{self.name}.parquet")
@@ -144,6 +152,20 @@ WEB_ORDER_ITEMS = TableSpec(
     created_at timestamp_ntz NOT NULL""",
 )
 
+OPENING_STOCK = TableSpec(
+    "stock_opening",
+    "store_id bigint NOT NULL, product_id bigint NOT NULL, stock_quantity bigint",
+    key=("store_id", "product_id"),
+)
+
+STOCK_DELIVERIES = TableSpec(
+    "stock_delivery",
+    "delivery_id bigint NOT NULL, delivery_date date NOT NULL, store_id bigint, product_id bigint, quantity bigint",
+)
+
+MARKETPLACE_SALES = TableSpec("marketplace_sale", "sale_date date NOT NULL, product_id bigint, number_of_items bigint")
+
 DIMENSIONS = (PRODUCTS, CUSTOMERS, STORES, CITIES)
+RETAIL_FACTS = (SALES, PLAN, BUDGET_LOG, ADS, OPENING_STOCK, STOCK_DELIVERIES, MARKETPLACE_SALES)
 WEB_TABLES = (WEB_USERS, WEB_EVENTS, WEB_ORDERS, WEB_ORDER_ITEMS)
-SOURCE_TABLES = {spec.name: spec for spec in (*DIMENSIONS, SALES, PLAN, BUDGET_LOG, ADS, *WEB_TABLES)}
+SOURCE_TABLES = {spec.name: spec for spec in (*DIMENSIONS, *RETAIL_FACTS, *WEB_TABLES)}

@@ -9,7 +9,7 @@ import posixpath
 import secrets
 from collections.abc import Callable, Collection
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import Any
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError, SchemaMismatch, WriteFailed
 from shelflift.functions.dates import one_of
-from shelflift.session import fill_in_defaults, scratch_folder, shuffle_partitions
+from shelflift.session import scratch_folder, shuffle_partitions, side_by_side
 from shelflift.sources import files
 from shelflift.sources.schemas import TableSpec
 
@@ -43,7 +43,7 @@ class Warehouse:
     """A folder of tables, models and job state. Without a folder, a temporary one is made."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = fill_in_defaults(spark)
+        self.spark = spark
         self.folder = folder or scratch_folder(spark)
 
     def table(self, spec: TableSpec) -> "Table":
@@ -79,6 +79,8 @@ class Table:
         """Create the empty table and record its declaration, or make sure that the recorded one is the same."""
         state = f"{self.spec.name}.declaration"
         declaration = {"name": self.spec.name, "ddl": self.spec.schema.toDDL(), "partition_by": self.spec.partition_by}
+        if self.spec.split_by:
+            declaration["split_by"] = self.spec.split_by
         recorded = self._warehouse.read_state(state)
         if recorded is None:
             if files.list_names(self._spark, self.path):
@@ -89,10 +91,17 @@ class Table:
         files.make_folder(self._spark, self.path)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The stored rows. Only the folders of the wanted partitions are listed."""
-        if not files.exists(self._spark, self.path):
-            raise ConfigurationError(f"table {self.spec.name} has not been built in {self._warehouse.folder}")
-        return self._scan([self.path] if partitions is None else self._stored_folders(partitions))
+        """The stored rows. Only the folders of the wanted partitions are listed.
+
+        Where a stop has left a swap unfinished, the rows come from its complete copy.
+        """
+        swapping = self._pending_swap()
+        if swapping is None:
+            if not files.exists(self._spark, self.path):
+                raise ConfigurationError(f"table {self.spec.name} has not been built in {self._warehouse.folder}")
+            return self._scan(None if partitions is None else self._stored_folders(partitions))
+        settled = self._scan([name for name in self._stored_folders(partitions) if name not in swapping])
+        return settled.unionByName(self._staged("swap").where(one_of(self.spec.partition_by, partitions)))
 
     def read_audited(self, partitions: Partitions | None = None) -> DataFrame:
         """Read partitions back after a write, and log how many rows each of them holds."""
@@ -101,9 +110,9 @@ class Table:
         log.info("%s holds %d rows; per %s: %s", self.spec.name, sum(counts.values()), self.spec.partition_by, counts)
         return stored
 
-    def count_missing(self, partitions: Partitions) -> int:
-        """How many of the partitions were never written."""
-        return len(partitions) - len(self._stored_folders(partitions))
+    def stored_days(self) -> set[date]:
+        """The days that were ever written, in a table that is partitioned by day."""
+        return {date.fromisoformat(name.partition("=")[2]) for name in self._stored_folders(None)}
 
     def count_rows(self, stored: DataFrame) -> DataFrame:
         """One row per partition of ``stored``, with its ``row_cnt``."""
@@ -125,13 +134,9 @@ class Table:
         """
         self._open()
         if self.spec.partition_by is None:
-            self._swap_in(widen(rows))
-            return
-        folders = self._stored_folders(partitions)
-        old_files = set(self._scan(folders).inputFiles()) if folders else set()
-        self._write(rows, "overwrite", partitions, widen)
-        if old_files:
-            self._empty_partitions_of(old_files.intersection(self._scan(folders).inputFiles()))
+            self._swap_in(widen(rows), [])
+        else:
+            self._overwrite(rows, self._stored_folders(partitions), partitions, widen)
 
     def replace_present(self, rows: DataFrame) -> None:
         """Replace exactly those partitions that ``rows`` has a row for."""
@@ -144,40 +149,58 @@ class Table:
         The stored rows of a key give way to its rows in ``changes``, which is computed only once. The key must
         determine the partition.
         """
-        self._open()
-        changes = self._stage(changes, "incoming")
-        touched = self._partitions_of(changes)
-        if folders := self._stored_folders(touched):
-            self._swap_in(self._without_keys_of(self._scan(folders), changes).unionByName(changes))
-        elif touched:
-            self._write(changes, "overwrite")
+        changes = self.stage(changes)
+        touched = self.partitions_of(changes)
+        self.exchange(changes.select(*self.spec.key), changes, touched)
         return touched
 
+    def exchange(self, outdated: DataFrame, rows: DataFrame, partitions: Partitions) -> None:
+        """In one step, add ``rows`` and drop the stored rows that equal a row of ``outdated`` in its columns.
+
+        Both happen within ``partitions`` only.
+        """
+        self._open()
+        if folders := self._stored_folders(partitions):
+            self._swap_in(_without(self._scan(folders), outdated).unionByName(rows), partitions)
+        elif partitions:
+            self._write(rows, "overwrite", partitions)
+
     def insert_missing(self, rows: DataFrame) -> Partitions:
         """As :meth:`upsert`, except that a key that is already stored keeps its row, so nothing is rewritten."""
         self._open()
-        rows = self._stage(rows, "incoming")
-        touched = self._partitions_of(rows)
-        self._write(self._without_keys_of(rows, self.read(touched)), "append")
+        rows = self.stage(rows)
+        touched = self.partitions_of(rows)
+        self._write(_without(rows, self.read(touched).select(*self.spec.key)), "append")
         return touched
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute incoming rows once into files beside the table, which the next rows staged for it overwrite."""
+        return self._stage(rows, "incoming")
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
+
     def _open(self) -> None:
         self.create_if_missing()
-        if self._warehouse.read_state(f"{self.spec.name}.swap") == "pending":
+        if self._pending_swap() is not None:
             self._finish_swap()
 
-    def _swap_in(self, rows: DataFrame) -> None:
+    def _pending_swap(self) -> list[str] | None:
+        """The folders that an unfinished swap replaces."""
+        return self._warehouse.read_state(f"{self.spec.name}.swapping")
+
+    def _swap_in(self, rows: DataFrame, partitions: Partitions) -> None:
         """Overwrite by way of a copy, where a stop could otherwise lose rows that cannot be computed again.
 
         If the job stops after the copy is complete, the next write finishes the swap from it.
         """
         self._stage(rows, "swap")
-        self._warehouse.write_state(f"{self.spec.name}.swap", "pending")
+        self._warehouse.write_state(f"{self.spec.name}.swapping", sorted(self._folders(partitions)))
         self._finish_swap()
 
     def _finish_swap(self) -> None:
-        self._write(self._staged("swap"), "overwrite")
-        self._warehouse.write_state(f"{self.spec.name}.swap", "finished")
+        self._overwrite(self._staged("swap"), files.existing(self._spark, self.path, self._pending_swap()))
+        self._warehouse.write_state(f"{self.spec.name}.swapping", None)
 
     def _stage(self, rows: DataFrame, purpose: str) -> DataFrame:
         self._save(self.spec.conform(rows).write.mode("overwrite"), self._staging_folder(purpose))
@@ -189,6 +212,19 @@ class Table:
     def _staging_folder(self, purpose: str) -> str:
         return self._warehouse.path("staging", self.spec.name, purpose)
 
+    def _overwrite(
+        self, rows: DataFrame, folders: list[str], within: Partitions | None = None, widen: Widening = _as_they_are
+    ) -> None:
+        """Dynamic overwrite passes over folders that get no rows. An old file that is still there gives them away."""
+        witnesses = files.one_data_file_each(self._spark, self.path, folders)
+        self._write(rows, "overwrite", within, widen)
+        passed_over = map(posixpath.dirname, files.existing(self._spark, self.path, witnesses))
+        side_by_side(self._spark, *(partial(self._empty, folder) for folder in passed_over))
+
+    def _empty(self, folder: str) -> None:
+        no_rows = self._scan([]).drop(*self.spec.folder_columns)
+        self._save(no_rows.write.mode("overwrite"), posixpath.join(self.path, folder))
+
     def _write(
         self, rows: DataFrame, mode: str, within: Partitions | None = None, widen: Widening = _as_they_are
     ) -> None:
@@ -198,8 +234,8 @@ class Table:
             return
         spec.check_columns(widen(rows))
         # The partition column is checked before the sort and then left alone, so Spark need not sort again.
-        values = [name if name == column else spec.checked_value(name) for name in spec.columns]
-        writer = widen(self._arrange(rows, within)).selectExpr(*values).write.partitionBy(column)
+        values = [name if name in spec.folder_columns else spec.checked_value(name) for name in spec.columns]
+        writer = widen(self._arrange(rows, within)).selectExpr(*values).write.partitionBy(*spec.folder_columns)
         self._save(writer.mode(mode).option("partitionOverwriteMode", "dynamic"), self.path)
 
     def _arrange(self, rows: DataFrame, within: Partitions | None) -> DataFrame:
@@ -208,7 +244,8 @@ class Table:
         refusal = F.raise_error(f"{self.spec.name} got a row outside the partitions being replaced")
         value = F.when(~one_of(column, within), refusal).otherwise(F.expr(self.spec.checked_value(column)))
         slots = max(shuffle_partitions(self._spark), _MIN_WRITE_SLOTS)
-        return rows.withColumn(column, value).hint("rebalance", slots, column).sortWithinPartitions(column)
+        balanced = rows.withColumn(column, value).hint("rebalance", slots, column)
+        return balanced.sortWithinPartitions(*self.spec.folder_columns)
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         # Under the usual attempt id of 0, committing would also publish the finished tasks of a killed job.
@@ -218,27 +255,21 @@ class Table:
         except (PySparkException, Py4JJavaError) as error:
             raise WriteFailed(f"writing {self.spec.name} to {path} failed: {error}") from error
 
-    def _empty_partitions_of(self, outdated_files: Collection[str]) -> None:
-        """Dynamic overwrite passes over partitions that get no rows, so they are overwritten one by one."""
-        for name in {posixpath.basename(posixpath.dirname(path)) for path in outdated_files}:
-            no_rows = self._scan([]).drop(self.spec.partition_by)
-            self._save(no_rows.write.mode("overwrite"), posixpath.join(self.path, name))
-
-    def _partitions_of(self, rows: DataFrame) -> Partitions:
-        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
-
-    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        same_key = reduce(and_, (rows[name].eqNullSafe(others[name]) for name in self.spec.key))
-        return rows.join(others, same_key, "left_anti")
+    def _folders(self, partitions: Partitions) -> set[str]:
+        return {f"{self.spec.partition_by}={value}" for value in partitions}
 
     def _stored_folders(self, partitions: Partitions | None) -> list[str]:
         prefix = f"{self.spec.partition_by}="
         names = {name for name in files.list_names(self._spark, self.path) if name.startswith(prefix)}
-        if partitions is not None:
-            names &= {f"{prefix}{value}" for value in partitions}
-        return [posixpath.join(self.path, name) for name in sorted(names)]
+        return sorted(names if partitions is None else names & self._folders(partitions))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str] | None) -> DataFrame:
+        paths = [self.path] if folders is None else [posixpath.join(self.path, name) for name in folders]
         reader = self._spark.read.schema(self.spec.ddl).option("basePath", self.path)
-        rows = reader.parquet(*folders).selectExpr(*self.spec.columns)
-        return rows if folders else rows.limit(0)
+        rows = reader.parquet(*paths).selectExpr(*self.spec.columns)
+        return rows if paths else rows.limit(0)
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    same_key = reduce(and_, (rows[name].eqNullSafe(keys[name]) for name in keys.columns))
+    return rows.join(keys, same_key, "left_anti")

@@ -49,14 +49,14 @@ class StreamJob:
 
     def upsert(self, totals: DataFrame) -> DataFrame:
         """Upsert the totals that each batch changes, and return the stored rows."""
-        return self.on_changes(totals, self.table.upsert)
+        return self.on_changes(totals, lambda changed, _: self.table.upsert(changed))
 
-    def on_changes(self, rows: DataFrame, store: Callable[[DataFrame], object]) -> DataFrame:
-        """Hand each batch's new or changed rows to ``store``, and return the stored rows.
+    def on_changes(self, rows: DataFrame, store: Callable[[DataFrame, int], object]) -> DataFrame:
+        """Hand each batch's new or changed rows to ``store`` with the batch's number, and return the stored rows.
 
         A batch that was cut off by a stop is handed over again, so ``store`` must be safe to repeat.
         """
-        return self._catch_up(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch)))
+        return self._catch_up(rows.writeStream.outputMode("update").foreachBatch(store))
 
     def _catch_up(self, writer: DataStreamWriter) -> DataFrame:
         self.table.create_if_missing()

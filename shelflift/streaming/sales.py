@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from shelflift.functions.dates import month_of
 from shelflift.functions.numbers import or_zero, sums
 from shelflift.functions.vocabulary import sold_in_store
-from shelflift.insights.periods import baseline_revenue, items_by_phase, period_lines, post_items, post_revenue
+from shelflift.insights.periods import baseline_revenue, items_by_phase, planned_lines, post_items, post_revenue
 from shelflift.layers.dimensions import price_list, priced
 from shelflift.operators.joins import lookup
 from shelflift.reports.windows import derive_windows
 from shelflift.sources.schemas import SALES, TableSpec
+from shelflift.streaming.journal import FOLD_EVERY, JournaledTable, newest
 from shelflift.streaming.runner import BATCHES, StreamJob
 
 ENRICHED_SALES = TableSpec(
@@ -21,11 +22,10 @@ ENRICHED_SALES = TableSpec(
     total_cost double""",
 )
 
-# Late lines reach back over weeks, so monthly partitions are rewritten hardly more than daily ones would be.
 PRODUCT_SALES = TableSpec(
     "product_sales_daily",
     """month date NOT NULL, date date NOT NULL, product_id bigint, purchase_type string, lines bigint,
-    number_of_items bigint, total_price double, total_cost double""",
+    number_of_items bigint, total_price double, total_cost double, batch bigint NOT NULL""",
     partition_by="month",
     key=("date", "product_id", "purchase_type"),
 )
@@ -33,7 +33,7 @@ PRODUCT_SALES = TableSpec(
 CAMPAIGN_LIFT = TableSpec(
     "campaign_product_lift",
     """campaign_id bigint NOT NULL, product_id bigint NOT NULL, baseline_items bigint, post_items bigint,
-    baseline_revenue double, post_revenue double""",
+    baseline_revenue double, post_revenue double, batch bigint NOT NULL""",
     partition_by="campaign_id",
     key=("campaign_id", "product_id"),
 )
@@ -56,46 +56,66 @@ def stream_sale_enrichment(
 
 
 def stream_product_sales_daily(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    batches: int = BATCHES,
+    fold_every: int = FOLD_EVERY,
 ) -> DataFrame:
     """Keep daily sales per product and purchase type up to date as lines arrive, however late.
 
-    The state holds only counts. Prices are attached to the changed totals, not to every line.
+    The state holds only counts. Each batch prices the totals that it changed and writes just these.
     """
     job = StreamJob(spark, source_dir, PRODUCT_SALES, warehouse_dir, batches)
+    merge = newest("lines", "number_of_items", "total_price", "total_cost")
+    stored = JournaledTable(job.warehouse, PRODUCT_SALES, merge, fold_every)
     quantities = (
         job.read(SALES)
         .groupBy(F.col("sale_date").alias("date"), "product_id", "purchase_type")
         .agg(F.count("*").alias("lines"), *sums("number_of_items"))
     )
 
-    def store(changed: DataFrame) -> None:
-        rows = priced(changed, job.sources.products).withColumn("month", month_of("date"))
-        job.table.upsert(rows.select(*PRODUCT_SALES.columns))
+    def store(changed: DataFrame, batch: int) -> None:
+        stored.record(priced(changed, job.sources.products).withColumn("month", month_of("date")), batch)
+
+    job.on_changes(quantities, store)
+    return stored.read().drop("month")
 
-    return job.on_changes(quantities, store).drop("month")
+
+def lift_of_lines(lines: DataFrame, products: DataFrame, plan: DataFrame) -> DataFrame:
+    """What some lines add to each planned product's figures. They are summed first, so no day or product is hot."""
+    sold = lines.groupBy("date", "product_id").agg(*sums("number_of_items"))
+    planned = items_by_phase(planned_lines(sold, derive_windows(plan), plan), "discount")
+    return lookup(planned, price_list(products), "product_id").select(
+        *CAMPAIGN_LIFT.key,
+        "baseline_items",
+        post_items().alias("post_items"),
+        or_zero(baseline_revenue()).alias("baseline_revenue"),
+        or_zero(post_revenue()).alias("post_revenue"),
+    )
 
 
 def stream_campaign_lift(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    batches: int = BATCHES,
+    fold_every: int = FOLD_EVERY,
 ) -> DataFrame:
     """Track each campaign product's in-store sales against its baseline while the sales come in.
 
-    Spark does not split hot join keys in a stateful query, so lines are summed before they meet the plan.
+    The stream keeps no state. Each batch stores what it adds to the planned products' totals.
     """
     job = StreamJob(spark, source_dir, CAMPAIGN_LIFT, warehouse_dir, batches)
-    plan, products = job.sources.plan, job.sources.products
-    lines = job.read(SALES).where(sold_in_store()).withColumnRenamed("sale_date", "date")
-
-    def store(changed: DataFrame) -> None:
-        planned = lookup(changed, plan, CAMPAIGN_LIFT.key, "inner")
-        rows = lookup(planned, price_list(products), "product_id").select(
-            *CAMPAIGN_LIFT.key,
-            "baseline_items",
-            post_items().alias("post_items"),
-            or_zero(baseline_revenue()).alias("baseline_revenue"),
-            or_zero(post_revenue()).alias("post_revenue"),
-        )
-        job.table.upsert(rows)
-
-    return job.on_changes(items_by_phase(period_lines(lines, derive_windows(plan))), store)
+    # Prices and discounts have two decimals. Rounding to four keeps the batch borders out of the last digits.
+    revenues = [F.round(F.sum(name), 4).alias(name) for name in ("baseline_revenue", "post_revenue")]
+    merge = [*sums("baseline_items", "post_items"), *revenues]
+    stored = JournaledTable(job.warehouse, CAMPAIGN_LIFT, merge, fold_every)
+
+    def store(lines: DataFrame, batch: int) -> None:
+        stored.record(lift_of_lines(lines, job.sources.products, job.sources.plan), batch)
+
+    job.on_changes(job.read(SALES).where(sold_in_store()).withColumnRenamed("sale_date", "date"), store)
+    return stored.read()

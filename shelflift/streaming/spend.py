@@ -61,7 +61,7 @@ def stream_budget_alerts(
     job = StreamJob(spark, source_dir, BUDGET_ALERTS, warehouse_dir, batches)
     spend = job.warehouse.table(DAILY_SPEND)
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _batch: int) -> None:
         campaigns = spend.upsert(changed)
         job.table.replace(find_overspending(spend.read(campaigns)), campaigns)
 

@@ -1,38 +1,61 @@
 """Streams of the web shop: product views counted once, and items matched with their orders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflift.functions.numbers import sums
 from shelflift.functions.web import is_complete
+from shelflift.operators.joins import lookup
+from shelflift.operators.stacking import stack
+from shelflift.session import cut_lineage, shuffle_partitions, side_by_side
 from shelflift.sources.schemas import WEB_EVENTS, WEB_ORDER_ITEMS, WEB_ORDERS, TableSpec
+from shelflift.sources.warehouse import Table
+from shelflift.streaming.journal import FOLD_EVERY, JournaledTable
 from shelflift.streaming.runner import BATCHES, StreamJob
 from shelflift.web.traffic import product_views
 
 SEEN_VIEWS = TableSpec(
     "seen_product_views",
-    """week date NOT NULL, event_id bigint NOT NULL, created_at timestamp_ntz NOT NULL, user_id bigint,
-    product_id string""",
-    partition_by="week",
+    "event_day date NOT NULL, event_id bigint NOT NULL, batch bigint NOT NULL",
+    partition_by="event_day",
     key=("event_id",),
 )
 
 DAILY_VIEWS = TableSpec(
     "product_views_daily",
-    """week date NOT NULL, event_day date NOT NULL, product_id string, views bigint, anonymous_views bigint,
-    last_view_at timestamp_ntz""",
-    partition_by="week",
+    """event_day date NOT NULL, product_id string, views bigint, anonymous_views bigint, last_view_at timestamp_ntz,
+    batch bigint NOT NULL""",
+    partition_by="event_day",
     key=("event_day", "product_id"),
 )
 
+_ORDER = ("order_id", "user_id")
+
+KNOWN_ORDERS = TableSpec(
+    "known_orders",
+    "order_id bigint NOT NULL, user_id bigint NOT NULL, order_day date, order_status string, batch bigint NOT NULL",
+    partition_by="batch",
+)
+
+EARLY_ITEMS = TableSpec(
+    "early_order_items",
+    """order_id bigint NOT NULL, user_id bigint NOT NULL, product_id bigint, sale_price double,
+    item_created_at timestamp_ntz NOT NULL, batch bigint NOT NULL""",
+    partition_by="batch",
+)
+
 MATCHED_ITEMS = TableSpec(
     "matched_order_items",
     """order_day date NOT NULL, order_id bigint NOT NULL, user_id bigint NOT NULL, product_id bigint,
-    sale_price double, order_status string, item_created_at timestamp_ntz NOT NULL""",
+    sale_price double, order_status string, item_created_at timestamp_ntz NOT NULL, batch bigint NOT NULL""",
+    partition_by="batch",
 )
 
 
 def count_views(views: DataFrame) -> DataFrame:
-    return views.groupBy("week", F.to_date("created_at").alias("event_day"), "product_id").agg(
+    return views.groupBy("event_day", "product_id").agg(
         F.count("*").alias("views"),
         F.count_if(F.col("user_id").isNull()).alias("anonymous_views"),
         F.max("created_at").alias("last_view_at"),
@@ -40,54 +63,77 @@ def count_views(views: DataFrame) -> DataFrame:
 
 
 def stream_product_views(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    batches: int = BATCHES,
+    fold_every: int = FOLD_EVERY,
 ) -> DataFrame:
     """Count product page views per day as events arrive, counting redelivered events once.
 
-    A copy may come at any time, so every event id must be remembered for good. They are kept in a table and
-    not in streaming state: a copy has its original's time, so a batch consults only the weeks it touches,
-    and a flood of copies collapses before the shuffle.
+    A copy may come at any time, so every event id must be remembered for good. They are kept in a table and not in
+    streaming state: a copy has its original's time, so a batch consults only the ids of the days that it touches. It
+    then counts just the events that are new.
     """
     job = StreamJob(spark, source_dir, DAILY_VIEWS, warehouse_dir, batches)
-    seen = job.warehouse.table(SEEN_VIEWS)
-    views = product_views(job.read(WEB_EVENTS)).withColumn("week", F.trunc("event_day", "week"))
+    merge = [*sums("views", "anonymous_views"), F.max("last_view_at").alias("last_view_at")]
+    counts, seen = JournaledTable(job.warehouse, DAILY_VIEWS, merge, fold_every), job.warehouse.table(SEEN_VIEWS)
 
-    def store(arrived: DataFrame) -> None:
-        weeks = seen.insert_missing(arrived.distinct())
-        job.table.replace_present(count_views(seen.read(weeks)))
+    def store(arrived: DataFrame, batch: int) -> None:
+        views = arrived.distinct().withColumn("batch", F.lit(batch))
+        days = seen.insert_missing(views.select(*SEEN_VIEWS.columns))
+        first_seen_now = seen.read(days).where(F.col("batch") == batch)
+        counts.record(count_views(views.join(first_seen_now, "event_id", "left_semi")), batch)
 
-    return job.on_changes(views.select(*SEEN_VIEWS.columns), store).drop("week")
+    events = product_views(job.read(WEB_EVENTS))
+    job.on_changes(events.select("event_day", "event_id", "created_at", "user_id", "product_id"), store)
+    return counts.read()
 
 
-def match_items(items: DataFrame, orders: DataFrame, lanes: int) -> DataFrame:
-    """Join completed items with their orders, whichever arrives first.
+def with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give each item the columns of its order, null if that is not among ``orders``.
 
-    Each order waits in all lanes and each item in one, so the items of an outsized order are shared among
-    several state stores. Lanes multiply the orders' state and must not change between runs.
+    Items are dealt out evenly first. Spark can then divide an outsized order even if it came in a single file.
     """
-    completed = items.where(is_complete()).withColumns(
-        {"lane": F.spark_partition_id() % lanes, "item_created_at": F.col("created_at")}
-    )
-    waiting = orders.select(
-        "order_id",
-        "user_id",
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-        F.to_date("created_at").alias("order_day"),
-        F.col("status").alias("order_status"),
-    )
-    return completed.join(waiting, ["order_id", "user_id", "lane"]).select(*MATCHED_ITEMS.columns)
+    return lookup(items.repartition(shuffle_partitions(items.sparkSession)), orders, _ORDER)
 
 
 def stream_order_item_match(
-    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, batches: int = BATCHES, lanes: int = 4
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Match completed web items with their orders when the two arrive on separate streams.
 
-    ``lanes`` counts on a warehouse's first run only. Later runs keep the number that its state was built with.
+    The stream keeps no state. Each order is stored once, and an item only if it came before its order. A batch joins
+    its items with the stored orders and its orders with the stored items. It reads only the files of the range of
+    order ids that it asks for.
     """
     job = StreamJob(spark, source_dir, MATCHED_ITEMS, warehouse_dir, batches)
-    setting = f"{MATCHED_ITEMS.name}.lanes"
-    if job.warehouse.read_state(setting) is None:
-        job.warehouse.write_state(setting, lanes)
-    items, orders = job.read(WEB_ORDER_ITEMS), job.read(WEB_ORDERS)
-    return job.append(match_items(items, orders, job.warehouse.read_state(setting)))
+    known, early = job.warehouse.table(KNOWN_ORDERS), job.warehouse.table(EARLY_ITEMS)
+    for table in (known, early):
+        table.create_if_missing()
+    orders = job.read(WEB_ORDERS).selectExpr(*_ORDER, "date(created_at) AS order_day", "status AS order_status")
+    completed = job.read(WEB_ORDER_ITEMS).where(is_complete())
+    items = completed.selectExpr(*_ORDER, "product_id", "sale_price", "created_at AS item_created_at")
+    has_order = F.col("order_day").isNotNull()
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        def earlier(table: Table, wanted: DataFrame) -> DataFrame:
+            in_range = F.col("order_id").between(*wanted.agg(F.min("order_id"), F.max("order_id")).first())
+            return table.read().where((F.col("batch") < batch) & in_range).drop("batch")
+
+        def write(table: Table, rows: DataFrame) -> None:
+            table.replace(rows.withColumn("batch", F.lit(batch)).select(*table.spec.columns), [batch])
+
+        new_orders = arrived.where(has_order).select(*orders.columns)
+        new_items = arrived.where(~has_order).select(*items.columns)
+        placed = cut_lineage(with_order(new_items, stack([new_orders, earlier(known, new_items)])))
+        released = lookup(earlier(early, new_orders), new_orders, _ORDER, "inner")
+        side_by_side(
+            spark,
+            partial(write, known, new_orders),
+            partial(write, early, placed.where(~has_order)),
+            partial(write, job.table, stack([placed.where(has_order), released])),
+        )
+
+    return job.on_changes(stack([orders, items]).where("user_id IS NOT NULL"), store).drop("batch")

@@ -46,7 +46,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         tables[name] += rng.choices(tables[name], k=len(tables[name]) // 8 + 1)
     tables["dim_product"][-1].update(brand=None, category=None)
     tables["dim_product"][-2].update(retail_price=None)
-    return tables
+    return tables | _stock(rng, tables["dwd_sale"])
 
 
 def _mostly_one(rng: random.Random, others: list[int]) -> int:
@@ -183,3 +183,22 @@ def _web_shop(rng: random.Random) -> dict[str, list[dict]]:
         for order in rng.choices(orders, k=240)
     ]
     return {"web_users": users, "web_events": events, "web_orders": orders, "web_order_items": items}
+
+
+def _stock(rng: random.Random, sales: list[dict]) -> dict[str, list[dict]]:
+    opening = [
+        {"store_id": store, "product_id": number, "stock_quantity": rng.choice([None, -4, 0, 3, 30, 500])}
+        for store in (1, 2, 4, 5, 99)
+        for number in (*_PRODUCT_IDS[:12], 99)
+    ]
+    deliveries = [
+        {
+            "delivery_id": number,
+            "delivery_date": day(rng.choice([*range(-440, -418), *range(-10, 66)])),
+            "store_id": rng.choice([1, 2, 3, 4, 99, None]),
+            "product_id": _mostly_one(rng, [*_PRODUCT_IDS, 99, None]),
+            "quantity": rng.choice([None, -40, 0, 6, 6, 24, 120]),
+        }
+        for number in range(600)
+    ]
+    return {"stock_opening": opening, "stock_delivery": deliveries + deliveries[::9], "marketplace_sale": sales[::2]}

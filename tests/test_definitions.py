@@ -9,6 +9,7 @@ import pytest
 from shelflift.definitions import has_definition, sql_definition
 from shelflift.jobs import all_jobs
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.jobs import over_defined_days
 
 READS_CSV_FILES = {"load_sales", "load_dimensions"}
 
@@ -28,7 +29,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     pool = ThreadPoolExecutor(4)
 
     def run(name: str, source_dir: str):
-        return JOBS[name](spark, source_dir).toArrow()
+        return over_defined_days(JOBS[name])(spark, source_dir).toArrow()
 
     yield {
         (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))

@@ -9,6 +9,7 @@ import pytest
 from shelflift.errors import BadInput, ConfigurationError, WriteFailed
 from shelflift.ingest.csv_loads import REJECTED_SALE_RECORDS, export_table, load_dimensions, load_sales
 from shelflift.ingest.lists import RAGGED_CAMPAIGN_SHEETS, budget_list_split, load_campaign_sheets
+from shelflift.session import temporary_setting
 from shelflift.sources.csv_files import export_csv, read_csv
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import DIMENSIONS, PRODUCTS, SALES
@@ -58,14 +59,15 @@ def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, odd_dir, smal
     assert (target / "notes.txt").exists()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_unreadable_sales_are_quarantined_with_their_text(spark, tmp_path, warehouse_dir, multiline):
-    _write_csv(tmp_path / "in" / "a.csv", SALES.columns, [GOOD_RECORDS[0], *BAD_RECORDS, WITHOUT_ORDER])
+@pytest.mark.parametrize("text", ["online", "two\nlines"])
+def test_unreadable_sales_are_quarantined_with_their_text(spark, tmp_path, warehouse_dir, text):
+    quoted = GOOD_RECORDS[0].replace("instore ", f'"{text}"')
+    _write_csv(tmp_path / "in" / "a 100%.csv", SALES.columns, [quoted, *BAD_RECORDS, WITHOUT_ORDER])
     delivery = _write_csv(tmp_path / "in" / "b.csv", SALES.columns, GOOD_RECORDS, "\r\n")
     for _ in range(2):
-        account = load_sales(spark, delivery, warehouse_dir=warehouse_dir, multiline=multiline)
+        account = load_sales(spark, delivery, warehouse_dir=warehouse_dir)
         assert values(account) == [(None, 0, 1, 0, 0), (day(1), 3, 1, 7, 2), (day(2), 0, 3, 0, 0)]
-    assert values(Sources(spark, warehouse_dir).sales, "purchase_type") == [("",), ("instore ",), ("instore ",)]
+    assert values(Sources(spark, warehouse_dir).sales, "purchase_type") == [("",), ("instore ",), (text,)]
     rejected = [row.raw_record for row in Warehouse(spark, warehouse_dir).table(REJECTED_SALE_RECORDS).read().collect()]
     assert len(rejected) == 5
     assert set(BAD_RECORDS) <= set(rejected)
@@ -74,11 +76,32 @@ def test_unreadable_sales_are_quarantined_with_their_text(spark, tmp_path, wareh
 def test_a_later_delivery_adds_to_a_day_and_a_corrected_one_replaces_itself(spark, tmp_path, warehouse_dir):
     for folder, records in (("monday", GOOD_RECORDS), ("friday", GOOD_RECORDS[:1] * 5), ("friday", GOOD_RECORDS[:1])):
         delivery = _write_csv(tmp_path / folder / "sales.csv", SALES.columns, records)
-        account = load_sales(spark, delivery, warehouse_dir=warehouse_dir)
+        account = load_sales(spark, delivery, warehouse_dir=warehouse_dir, delivery=folder)
     assert values(account) == [(day(1), 1, 0, 2, 1)]
     assert values(Sources(spark, warehouse_dir).sales, "order_id") == [(1,), (1,), (2,)]
 
 
+def test_a_landing_folder_can_be_used_again_and_can_keep_old_files(spark, tmp_path, warehouse_dir):
+    for name, records in (("sales", GOOD_RECORDS[:1] * 5), ("sales", GOOD_RECORDS[1:]), ("more", GOOD_RECORDS[1:])):
+        folder = _write_csv(tmp_path / "landing" / f"{name}.csv", SALES.columns, records)
+        load_sales(spark, folder, warehouse_dir=warehouse_dir)
+    assert values(Sources(spark, warehouse_dir).sales.groupBy("order_id").count()) == [(1, 5), (2, 2)]
+
+
+def test_a_correction_that_moves_a_line_leaves_no_stale_day(spark, tmp_path, warehouse_dir):
+    for record in (GOOD_RECORDS[0], GOOD_RECORDS[0].replace("2025-03-01", "2025-02-28")):
+        folder = _write_csv(tmp_path / "in" / "sales.csv", SALES.columns, [record])
+        load_sales(spark, folder, warehouse_dir=warehouse_dir, delivery="night-1")
+    assert values(Sources(spark, warehouse_dir).sales, "sale_date") == [(day(0),)]
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path, warehouse_dir):
+    folder = _write_csv(tmp_path / "in" / "sales.csv", SALES.columns, GOOD_RECORDS * 500)
+    with temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "16k"):
+        assert values(load_sales(spark, folder, warehouse_dir=warehouse_dir)) == [(day(1), 1000, 0, 2500, 500)]
+    assert len(data_files(f"{warehouse_dir}/staging/parsed_sale_records")) > 1
+
+
 def test_a_file_with_other_columns_is_not_loaded_by_position(spark, tmp_path, warehouse_dir):
     delivery = _write_csv(tmp_path / "in" / "a.csv", sorted(SALES.columns), GOOD_RECORDS)
     with pytest.raises(WriteFailed, match="header does not conform"):

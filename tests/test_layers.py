@@ -7,6 +7,7 @@ from shelflift.functions.dates import DayRange
 from shelflift.layers.combined import campaign_cost_sale_product_daily, combine_sources
 from shelflift.layers.costs import budget_attribution_daily, campaign_cost_product_daily, campaign_cost_product_trailing
 from shelflift.layers.sales import sale_customer_product_daily
+from shelflift.quality.reconciliation import revenue_reconciliation
 from shelflift.sources.raw import Sources
 from tests.support.compare import assert_same_rows
 from tests.support.tables import ad, data_files, day, entry, planned, product, sale, values
@@ -70,3 +71,19 @@ def test_building_day_by_day_from_stored_layers_equals_one_run_from_the_sources(
         assert_same_rows(first.union(second), build(spark, odd_dir, days=days))
     stored = campaign_cost_sale_product_daily(spark, odd_dir, days=days, layers_dir=warehouse_dir)
     assert_same_rows(stored, combine_sources(Sources(spark, odd_dir), days))
+
+
+def test_a_price_change_does_not_restate_stored_sales(spark, make_sources, warehouse_dir):
+    lines = [sale(1, 1, 2), sale(1, 2, None)]
+    before = make_sources(dim_product=[product(1), product(2, None)], dwd_sale=lines)
+    for build in (sale_customer_product_daily, campaign_cost_product_daily):
+        build(spark, before, warehouse_dir=warehouse_dir)
+    after = make_sources(dim_product=[product(number, 99.0) for number in (1, 2, 3)], dwd_sale=lines)
+    layer = campaign_cost_sale_product_daily(spark, after, layers_dir=warehouse_dir, warehouse_dir=warehouse_dir)
+    assert values(layer, "product_id", "retail_price", "total_price") == [(1, 10, 20), (2, 99, 0), (3, 99, 0)]
+    assert values(revenue_reconciliation(spark, after, layers_dir=warehouse_dir), "is_equal") == [(True,)]
+
+
+def test_without_sales_a_dense_table_needs_its_days(spark, empty_dir):
+    with pytest.raises(BadInput, match="days to work on"):
+        campaign_cost_sale_product_daily(spark, empty_dir)

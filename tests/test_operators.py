@@ -124,10 +124,17 @@ def test_a_feature_space_fills_scales_and_encodes(spark):
     space = FeatureSpace.fit(rows, ["size", "fixed", "blank"], ["kind"])
     unseen = frame(spark, ddl, [(0.0, 5.0, 5.0, "c")])
     edge = math.sqrt(1.5)
-    np.testing.assert_allclose(
-        [row[0] for row in rows.union(unseen).select(space.point()).collect()],
-        [[-edge, 0, 0, 0, 1, 0], [0, 0, 0, 0, 0, 1], [edge, 0, 0, 1, 0, 0], [0, 0, 0, 0, 0, 0]],
-    )
+    expected = [[-edge, 0, 0, 0, 1, 0], [0, 0, 0, 0, 0, 1], [edge, 0, 0, 1, 0, 0], [0, 0, 0, 0, 0, 0]]
+    encoded = space.encode(rows.union(unseen)).collect()
+    np.testing.assert_allclose([[*row.point, *(axis in row.ones for axis in (3, 4, 5))] for row in encoded], expected)
+    np.testing.assert_allclose([row.features for row in space.vectors(space.encode(rows)).collect()], expected[:3])
+
+
+def test_a_category_may_have_any_number_of_values(spark):
+    rows = spark.range(120_000).selectExpr("double(id) AS size", "string(id) AS kind")
+    space = FeatureSpace.fit(rows, ["size"], ["kind"])
+    (vector,) = space.vectors(space.encode(rows)).first()
+    assert (len(vector), len(vector.values)) == (120_001, 2)
 
 
 def test_sums_of_products_give_the_least_squares_fit_and_its_held_out_error(spark):

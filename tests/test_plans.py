@@ -126,3 +126,17 @@ def test_late_lines_refresh_their_campaigns_only(spark, shop, warehouse_dir):
     assert absorb() == []
     assert second_campaign <= refreshed == _files(warehouse_dir, CAMPAIGN_REPORT)
     assert_as_defined(Warehouse(spark, warehouse_dir).table(CAMPAIGN_REPORT).read(), CAMPAIGN_REPORT.name, shop)
+
+
+@pytest.mark.parametrize(
+    "absorb, spec", [(absorb_into_sales_layer, SALES_LAYER), (absorb_into_campaign_report, CAMPAIGN_REPORT)]
+)
+def test_lines_with_one_load_time_may_arrive_in_two_runs(spark, make_sources, warehouse_dir, absorb, spec):
+    lines = [sale(number, items=items, loaded_at=CUTOFF) for number, items in ((2, 1), (2, 2), (3, 4))]
+    for visible, new_lines in ((lines[:1], 1), (lines, 2)):
+        source_dir = make_sources(dim_product=[product(1)], dwd_campaign=[planned(1, 2, 3)], dwd_sale=visible)
+        assert sum(row[1] for row in values(absorb(spark, source_dir, warehouse_dir=warehouse_dir))) == new_lines
+    assert_as_defined(Warehouse(spark, warehouse_dir).table(spec).read(), spec.name, source_dir)
+    written = data_files(warehouse_dir)
+    assert absorb(spark, source_dir, warehouse_dir=warehouse_dir).isEmpty()
+    assert data_files(warehouse_dir) == written

@@ -2,7 +2,7 @@
 
 from shelflift.functions.dates import DayRange
 from shelflift.quality.reconciliation import reconcile_revenue, revenue_gap_by_product, revenue_reconciliation
-from shelflift.quality.sales import ACCEPTED_SALES, QUARANTINED_SALES, sale_validation
+from shelflift.quality.sales import accepted_sales, quarantined_sales, sale_validation
 from shelflift.sources.warehouse import Warehouse
 from tests.support.tables import day, frame, planned, product, sale, values
 
@@ -37,6 +37,6 @@ def test_each_line_is_stored_once_and_leaves_the_quarantine_when_it_can_be_price
     repaired = make_sources(dim_product=[product(1), product(2)], **tables)
     sale_validation(spark, repaired, days=DayRange.single(day(1)), warehouse_dir=warehouse_dir)
 
-    accepted, quarantine = map(Warehouse(spark, warehouse_dir).table, (ACCEPTED_SALES, QUARANTINED_SALES))
-    assert values(accepted.read(), "sale_date", "product_id") == [(day(1), 1), (day(1), 2)]
-    assert values(quarantine.read(), "sale_date", "verdict") == [(day(2), "bad_product"), (day(2), "bad_quantity")]
+    accepted, quarantine = (read(Warehouse(spark, warehouse_dir)) for read in (accepted_sales, quarantined_sales))
+    assert values(accepted, "sale_date", "product_id") == [(day(1), 1), (day(1), 2)]
+    assert values(quarantine, "sale_date", "verdict") == [(day(2), "bad_product"), (day(2), "bad_quantity")]

@@ -17,6 +17,7 @@ from shelflift.reports.windows import campaign_windows
 from shelflift.segments.features import segment_features
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, run_sql
+from tests.support.jobs import DEFINED_DAYS
 from tests.support.tables import day, entry, planned, product, sale, values
 
 FIGURES = ("is_halo_effect", "cost_flyer", "baseline_revenue", "campaign_revenue", "estimated_incremental_revenue")
@@ -42,7 +43,7 @@ def shop(make_sources):
 def stored_layers(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("layers"))
     sale_customer_product_daily(spark, odd_dir, warehouse_dir=folder)
-    campaign_cost_sale_product_daily(spark, odd_dir, warehouse_dir=folder)
+    campaign_cost_sale_product_daily(spark, odd_dir, days=DEFINED_DAYS, warehouse_dir=folder)
     return folder
 
 
@@ -101,7 +102,7 @@ def test_chosen_campaigns_get_the_same_rows_as_in_a_run_of_all(spark, odd_dir, r
     everything = run_sql(sql_definition(report.__name__), odd_dir)
     reported = "campaign_id" if report is campaign_report else "report_campaign_id"
     expected = everything.filter(pc.field(reported).isin(campaign_ids))
-    assert_same_rows(report(spark, odd_dir, campaign_ids=campaign_ids), expected)
+    assert_same_rows(report(spark, odd_dir, campaign_ids=campaign_ids, history=DEFINED_DAYS), expected)
 
 
 @pytest.mark.parametrize("job", [campaign_report, revenue_reconciliation, segment_features])
@@ -118,3 +119,21 @@ def test_a_product_report_from_the_stored_layer_and_the_count_of_both(spark, odd
     report = campaign_product_report(spark, odd_dir, layers_dir=stored_layers, warehouse_dir=stored_layers)
     assert_as_defined(report, "campaign_product_report", odd_dir)
     assert_as_defined(rows_by_campaign(spark, empty_dir, layers_dir=stored_layers), "rows_by_campaign", odd_dir)
+
+
+def test_a_campaign_of_any_year_is_reported_without_options(spark, make_sources):
+    plan = [planned(1, 100, 101), planned(2, -2000, -1999)]
+    source_dir = make_sources(dim_product=[product(1)], dwd_campaign=plan, dwd_sale=[sale(99), sale(100), sale(-2000)])
+    own = campaign_report(spark, source_dir).where("is_halo_effect = '0'")
+    assert values(own, "campaign_id", "baseline_revenue", "campaign_revenue") == [(1, 10.0, 9.0), (2, None, 9.0)]
+    assert values(segment_features(spark, source_dir), "campaign_id", "baseline_revenue") == [(1, 10.0), (2, None)]
+
+
+@pytest.mark.parametrize("limited_by", ["history", "layers_dir"])
+def test_a_campaign_out_of_sight_keeps_its_stored_rows_and_is_pointed_out(spark, shop, tmp_path, caplog, limited_by):
+    folder, days = str(tmp_path), DayRange(day(1), day(20))
+    campaign_cost_sale_product_daily(spark, shop, days=days, warehouse_dir=folder)
+    before = values(campaign_report(spark, shop, warehouse_dir=folder))
+    campaign_report(spark, shop, warehouse_dir=folder, **{limited_by: days if limited_by == "history" else folder})
+    assert values(Warehouse(spark, folder).table(CAMPAIGN_REPORT).read()) == before
+    assert "figures cover fewer days" in caplog.text

@@ -7,6 +7,9 @@ import pytest
 from shelflift.errors import ConfigurationError
 from shelflift.session import SHARED_FOLDER_SETTING, fill_in_defaults, scratch_folder, shared_folder, side_by_side
 from shelflift.sources import files
+from shelflift.sources.raw import Sources
+from shelflift.sources.schemas import SALES
+from shelflift.sources.warehouse import Warehouse
 
 
 def _cluster_session(settings: dict) -> SimpleNamespace:
@@ -44,3 +47,10 @@ def test_a_failed_action_is_raised_after_the_others_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_reading_and_writing_leave_the_callers_session_as_it_is(spark, empty_dir, warehouse_dir):
+    own = spark.newSession()
+    before = own.conf.getAll
+    Warehouse(own, warehouse_dir).table(SALES).replace(Sources(own, empty_dir).sales)
+    assert own.conf.getAll == before

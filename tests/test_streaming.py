@@ -1,17 +1,21 @@
 """Streams that are fed in pieces, stopped and restarted still end at their defined result."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelflift.sources.schemas import ADS, BUDGET_LOG, SALES, SOURCE_TABLES, WEB_EVENTS, WEB_ORDER_ITEMS, WEB_ORDERS
+from shelflift.sources.warehouse import Warehouse
 from shelflift.streaming import sales, spend, web
+from shelflift.streaming.journal import journal_of
 from tests.support.compare import assert_as_defined
 from tests.support.failures import failing_write
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import data_files, day, entry, values, write_rows
+from tests.support.tables import data_files, day, entry, planned, sale, values, write_rows
 
 
 class Inbox:
@@ -46,11 +50,12 @@ def _deliver_halves(inbox, streamed):
 @pytest.mark.parametrize(
     "job, streamed, output",
     [
-        (sales.stream_product_sales_daily, SALES, sales.PRODUCT_SALES),
-        (sales.stream_campaign_lift, SALES, sales.CAMPAIGN_LIFT),
+        (sales.stream_product_sales_daily, SALES, journal_of(sales.PRODUCT_SALES)),
+        (sales.stream_campaign_lift, SALES, journal_of(sales.CAMPAIGN_LIFT)),
         (spend.stream_budget_alerts, BUDGET_LOG, spend.DAILY_SPEND),
         (spend.stream_ad_cost_trailing, ADS, spend.TRAILING_ADS),
         (web.stream_product_views, WEB_EVENTS, web.SEEN_VIEWS),
+        (web.stream_order_item_match, WEB_ORDERS, web.MATCHED_ITEMS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -83,11 +88,11 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, odd_d
 
 
 def test_files_of_a_batch_that_never_finished_are_not_read(spark, odd_dir, warehouse_dir):
-    web.stream_order_item_match(spark, odd_dir, warehouse_dir=warehouse_dir, batches=1)
-    written = max(data_files(web.MATCHED_ITEMS.path_in(warehouse_dir)), key=lambda path: path.stat().st_size)
+    sales.stream_sale_enrichment(spark, odd_dir, warehouse_dir=warehouse_dir, batches=1)
+    written = max(data_files(sales.ENRICHED_SALES.path_in(warehouse_dir)), key=lambda path: path.stat().st_size)
     written.with_name("part-left-by-a-lost-executor.parquet").write_bytes(written.read_bytes())
-    stored = web.stream_order_item_match(spark, odd_dir, warehouse_dir=warehouse_dir)
-    assert_as_defined(stored, "stream_order_item_match", odd_dir)
+    stored = sales.stream_sale_enrichment(spark, odd_dir, warehouse_dir=warehouse_dir)
+    assert_as_defined(stored, "stream_sale_enrichment", odd_dir)
 
 
 def test_late_entries_move_and_withdraw_an_alert(spark, inbox, warehouse_dir):
@@ -99,3 +104,48 @@ def test_late_entries_move_and_withdraw_an_alert(spark, inbox, warehouse_dir):
     assert alerts_after(entry(2, 60, estimated_budget=100), entry(4, 60)) == [(day(4), 120, 120)]
     assert alerts_after(entry(1, 50)) == [(day(2), 110, 170)]
     assert alerts_after(entry(1, -70)) == []
+
+
+@pytest.mark.parametrize(
+    "job, output",
+    [(sales.stream_product_sales_daily, sales.PRODUCT_SALES), (sales.stream_campaign_lift, sales.CAMPAIGN_LIFT)],
+    ids=["newest", "sums"],
+)
+def test_folding_the_journal_counts_nothing_twice_even_after_a_stop(spark, inbox, warehouse_dir, job, output):
+    deliveries = _deliver_halves(inbox, [SALES])
+    next(deliveries)
+    with failing_write(output, after_writing=True), pytest.raises(StreamingQueryException, match="made-up failure"):
+        job(spark, inbox.folder, warehouse_dir=warehouse_dir, fold_every=1)
+    next(deliveries)
+    assert_as_defined(job(spark, inbox.folder, warehouse_dir=warehouse_dir), job.__name__, inbox.folder)
+
+
+LATE_VIEW = {"event_id": -1, "created_at": datetime(2025, 1, 1), "event_type": "product", "uri": "/product/1"}
+
+
+@pytest.mark.parametrize(
+    "job, streamed, late_row",
+    [(sales.stream_product_sales_daily, SALES, sale(2)), (web.stream_product_views, WEB_EVENTS, LATE_VIEW)],
+    ids=["sales", "views"],
+)
+def test_one_late_row_writes_next_to_nothing(spark, inbox, warehouse_dir, job, streamed, late_row):
+    next(_deliver_halves(inbox, [streamed]))
+    job(spark, inbox.folder, warehouse_dir=warehouse_dir)
+    before = data_files(warehouse_dir)
+    inbox.deliver(streamed, [late_row])
+    assert_as_defined(job(spark, inbox.folder, warehouse_dir=warehouse_dir), job.__name__, inbox.folder)
+    assert {pq.read_metadata(path).num_rows for path in data_files(warehouse_dir) - before} <= {0, 1}
+
+
+def test_nothing_is_kept_for_unplanned_products_or_for_items_that_found_their_order(spark, make_sources, warehouse_dir):
+    order = {"order_id": 1, "user_id": 1, "status": "Complete", "created_at": datetime(2025, 1, 1)}
+    source_dir = make_sources(
+        dwd_sale=[sale(1, number) for number in range(50)],
+        dwd_campaign=[planned(1, 1, 2)],
+        web_orders=[order],
+        web_order_items=[order, order | {"order_id": 2}],
+    )
+    for job in (sales.stream_campaign_lift, web.stream_order_item_match):
+        assert job(spark, source_dir, warehouse_dir=warehouse_dir, batches=1).count() == 1
+    assert max(table.read().count() for table in Warehouse(spark, warehouse_dir).tables().values()) == 1
+    assert not list(Path(warehouse_dir).glob("streams/*/checkpoint/state"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError, SchemaMismatch, WriteFailed
+from shelflift.sources import files
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Table, Warehouse
 from tests.support.tables import data_files, frame, values
@@ -121,6 +122,8 @@ def test_an_upsert_that_stops_while_swapping_loses_no_rows(table, rows, monkeypa
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "_finish_swap", lose_the_partition_and_stop)
         table.upsert(rows((1, None, 6)))
+    assert values(table.read()) == [(1, None, 6), *FIRST_ROWS[1:]]
+    assert values(table.read([2])) == [FIRST_ROWS[2]]
     table.upsert(rows((1, None, 6)))
     assert values(table.read()) == [(1, None, 6), *FIRST_ROWS[1:]]
 
@@ -139,3 +142,22 @@ def test_a_table_without_partitions_is_replaced_whole_or_not_at_all(spark, wareh
     assert values(table.read()) == FIRST_ROWS
     table.replace(rows((4, "d", 40)))
     assert values(table.read()) == [(4, "d", 40)]
+
+
+@pytest.mark.parametrize("earlier", [None, ["first step"]])
+@pytest.mark.parametrize("written_bytes", [0, 5])
+def test_a_stop_inside_a_state_write_keeps_the_earlier_state(spark, warehouse_dir, monkeypatch, earlier, written_bytes):
+    warehouse, write = Warehouse(spark, warehouse_dir), files.write_bytes
+
+    def write_a_part_and_stop(session, path, content):
+        write(session, path, content[:written_bytes])
+        raise KeyboardInterrupt
+
+    if earlier:
+        warehouse.write_state("progress", earlier)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "write_bytes", write_a_part_and_stop)
+        warehouse.write_state("progress", ["first step", "second step"])
+    assert warehouse.read_state("progress") == earlier
+    warehouse.write_state("progress", ["third step"])
+    assert warehouse.read_state("progress") == ["third step"]
