@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelflift import ingest, insights, layers, models, plans, quality, reports, segments, streaming, web
+from shelflift import ingest, insights, layers, models, plans, quality, reports, segments, stock, streaming, web
 
 Job = Callable[..., DataFrame]
 
-_PACKAGES = (ingest, layers, reports, plans, segments, quality, insights, web, models, streaming)
+_PACKAGES = (ingest, layers, reports, plans, segments, quality, insights, stock, web, models, streaming)
 
 
 def all_jobs() -> dict[str, Job]:

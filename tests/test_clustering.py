@@ -8,8 +8,10 @@ import pandas as pd
 import pytest
 
 from shelflift.definitions import sql_definition
+from shelflift.errors import BadInput
 from shelflift.functions.vocabulary import SEGMENT
 from shelflift.operators.kmeans import RANDOM_START, SPREAD_START, training_set
+from shelflift.segments.by_date import segment_clusters_by_date
 from shelflift.segments.customers import customer_kmeans_fixed_start, customer_response_clusters
 from shelflift.segments.model import (
     CATEGORICAL,
@@ -23,7 +25,8 @@ from shelflift.segments.model import (
 )
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, run_sql
-from tests.support.tables import frame, values
+from tests.support.jobs import DEFINED_DAYS
+from tests.support.tables import day, frame, planned, product, sale, values
 
 
 def _points(rows: pd.DataFrame, training: pd.DataFrame, numeric, categorical=()) -> np.ndarray:
@@ -95,7 +98,7 @@ def test_each_segment_has_its_distances_to_all_centroids_in_order(spark, odd_dir
 def test_all_campaigns_are_scored_in_the_training_space_and_stored_once(spark, odd_dir, trained):
     folder, _, stored = trained
     for _ in range(2):
-        assignments = segment_assignments_upsert(spark, odd_dir, warehouse_dir=folder).toPandas()
+        assignments = segment_assignments_upsert(spark, odd_dir, history=DEFINED_DAYS, warehouse_dir=folder).toPandas()
     features = _segment_features(odd_dir)
     rows = features.merge(assignments, on=["campaign_id", *SEGMENT], suffixes=("", "_stored"), validate="1:1")
     points = _points(rows, rows.query("campaign_id == 5"), NUMERIC, CATEGORICAL)
@@ -108,7 +111,7 @@ def test_all_campaigns_are_scored_in_the_training_space_and_stored_once(spark, o
 
 
 def test_more_clusters_explain_more_of_the_spread(spark, odd_dir):
-    sweep = segment_cluster_count_sweep(spark, odd_dir).toPandas().set_index("k").sort_index()
+    sweep = segment_cluster_count_sweep(spark, odd_dir, history=DEFINED_DAYS).toPandas().set_index("k").sort_index()
     rows = _segment_features(odd_dir)
     assert list(sweep.index) == list(range(1, 9))
     assert (sweep.point_count == len(rows)).all()
@@ -169,3 +172,37 @@ def test_response_clusters_are_compact_and_stored_as_lists(spark, request, table
     assert sum(map(_spread, members)) <= 0.7 * _spread(points)
     assert len(list(Path(warehouse_dir).glob("customer_response_clusters.parquet/centroid_id=*"))) == 5
     assert Path(warehouse_dir, "models", "customer_clusters.json").exists()
+
+
+def test_segments_without_a_model_fail_the_job_and_change_nothing(spark, make_sources, warehouse_dir):
+    source_dir = make_sources(dim_product=[product(1)], dwd_campaign=[planned(1, 1, 2)])
+    with pytest.raises(BadInput, match="no model"):
+        segment_assignments_upsert(spark, source_dir, warehouse_dir=warehouse_dir)
+    assert not Path(warehouse_dir).exists()
+
+
+def test_a_date_chooses_the_latest_running_campaign_and_clusters_its_segments(spark, odd_dir, warehouse_dir, caplog):
+    rows = segment_clusters_by_date(spark, odd_dir, day=day(15), warehouse_dir=warehouse_dir).toPandas()
+    assert "[5, 4] all run" in caplog.text
+    expected = _segment_features(odd_dir).query("campaign_id == 5").merge(rows, on=["campaign_id", *SEGMENT])
+    assert len(expected) == len(rows) >= 20
+    for name in ("total_campaign_cost", "baseline_revenue"):
+        np.testing.assert_allclose(expected[f"{name}_x"], expected[f"{name}_y"], atol=1e-7)
+    (stored,) = Path(warehouse_dir, "models").iterdir()
+    points = _points(rows, rows, NUMERIC, CATEGORICAL)
+    distances = _squared_distances(points, json.loads(stored.read_text())["centroids"])
+    np.testing.assert_array_equal(rows.centroid_id, distances.argmin(axis=1) + 1)
+    assert rows.centroid_id.nunique() >= 3 and distances.min(axis=1).sum() <= 0.85 * _spread(points)
+
+
+def test_a_date_measures_its_own_week_and_gives_nothing_without_a_campaign(spark, make_sources, caplog):
+    source_dir = make_sources(
+        dim_product=[product(1)],
+        dim_customer=[{"customer_id": 1, "age": 30, "is_vip_membership": 0, "family_size": 1, "occupation": "Cook"}],
+        dwd_campaign=[planned(1, 10, 12)],
+        dwd_sale=[sale(number, items=2**at) for at, number in enumerate((9, 10, 11, 17, 18))],
+    )
+    clustered = segment_clusters_by_date(spark, source_dir, day=day(11))
+    assert values(clustered, "baseline_revenue", "campaign_revenue", "centroid_id") == [(10.0, 36.0 + 80, 1)]
+    assert segment_clusters_by_date(spark, source_dir, day=day(13)).isEmpty()
+    assert "no campaign runs on 2025-03-13" in caplog.text

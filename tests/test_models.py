@@ -3,13 +3,15 @@
 import json
 import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from shelflift.models.campaign_response import UNINFORMED_SCORE, campaign_response_model
+from shelflift.models.campaign_response import UNINFORMED_SCORE, campaign_response_model, train_response_model
 from shelflift.models.channel_mix import FADE_DAYS, channel_mix_model
+from shelflift.models.demand_forecast import product_demand_forecast
 from tests.support.compare import assert_as_defined
 from tests.support.odd_tables import CAMPAIGNS, odd_tables
 from tests.support.tables import ad, day, entry, planned, product, sale, values
@@ -89,3 +91,37 @@ def test_the_channel_mix_is_finite_on_odd_rows(spark, odd_dir):
     channels = channel_mix_model(spark, odd_dir).toPandas()
     assert len(channels) == 10
     assert np.isfinite(channels.select_dtypes("number")).all(axis=None)
+
+
+def test_training_rows_are_bounded_and_still_everybody_is_scored(spark, odd_dir):
+    with mock.patch("shelflift.models.campaign_response.train_response_model", wraps=train_response_model) as train:
+        scored = campaign_response_model(spark, odd_dir, max_training_rows=100)
+    assert 0 < train.call_args.args[0].count() <= 100
+    assert_as_defined(scored.drop("score"), "latest_campaign_outcomes", odd_dir)
+
+
+def test_the_demand_forecast_beats_repeating_the_last_week(spark, medium_dir):
+    rows = product_demand_forecast(spark, medium_dir).toPandas()
+    assert rows.forecast_items.between(0, np.inf, "left").all() and rows.week_start.nunique() == 4
+    errors = rows[["forecast_items", "last_week_items"]].sub(rows.actual_items, axis=0).abs().sum()
+    assert errors.forecast_items <= 0.9 * errors.last_week_items
+
+
+@pytest.mark.parametrize("later_sales", [[], [sale(57, items=500), sale(70, items=-3)]])
+def test_the_forecast_learns_what_offers_add_and_never_sees_its_weeks(spark, make_sources, later_sales):
+    past = [sale(number, items=6 if 8 <= number <= 14 else 2) for number in range(1, 57)]
+    source_dir = make_sources(
+        dim_product=[product(1), product(2)],
+        dwd_sale=past + later_sales,
+        dwd_campaign=[planned(1, 8, 14), planned(2, 64, 66)],
+    )
+    rows = product_demand_forecast(spark, source_dir, first_day=day(57))
+    sold, unsold = (rows.where(f"product_id = {number}") for number in (1, 2))
+    assert values(sold, "week_start", "last_week_items", "forecast_items") == [
+        (day(57), 14, 14),
+        (day(64), 14, 3 * 6 + 4 * 2),
+        (day(71), 14, 14),
+        (day(78), 14, 14),
+    ]
+    assert [row[2] for row in values(sold)] == ([500, -3, 0, 0] if later_sales else [0] * 4)
+    assert values(unsold, "actual_items", "last_week_items", "forecast_items") == [(0, 0, 0)] * 4

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import DayRange
+from shelflift.insights.baskets import basket_product_pairs
 from shelflift.insights.halo import campaign_halo_breakdown
 from shelflift.insights.lift import campaign_lift_by_store, campaign_top_products
 from shelflift.insights.orders import order_summary
@@ -18,15 +19,19 @@ from shelflift.layers.sales import sale_customer_product_daily
 from shelflift.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
 from shelflift.operators.numbering import with_position
 from shelflift.quality.overlaps import campaign_overlap_check
-from shelflift.quality.reconciliation import revenue_reconciliation
+from shelflift.quality.reconciliation import count_combined_rows, revenue_reconciliation
 from shelflift.quality.sales import sale_preview
+from shelflift.reports.facts import ReportFacts
 from shelflift.reports.products import campaign_product_report_zero_filled
 from shelflift.segments.features import segment_features
 from shelflift.session import fill_in_defaults
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Warehouse
+from shelflift.stock.shortages import campaign_stock_shortage
+from shelflift.streaming.web import with_order
 from shelflift.web.attribution import product_view_attribution
+from shelflift.web.sessions import web_sessions
 from shelflift.web.traffic import traffic_product_views
 from tests.support.compare import assert_same_rows
 from tests.support.tables import data_files, day
@@ -82,6 +87,9 @@ def lopsided_lines(cluster):
         campaign_lift_by_store,
         order_summary,
         product_view_attribution,
+        basket_product_pairs,
+        campaign_stock_shortage,
+        web_sessions,
     ],
 )
 def test_jobs_need_no_nested_loop_no_broadcast_no_single_task_and_no_python(cluster, odd_dir, job):
@@ -138,3 +146,24 @@ def test_filters_and_projections_reach_the_scans(cluster, odd_dir):
 def test_top_rows_are_chosen_inside_each_task_first(cluster, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", _plan(campaign_top_products(cluster, odd_dir)))
     assert "TakeOrderedAndProject" in _plan(sale_preview(cluster, odd_dir))
+
+
+def test_lines_cross_one_shuffle_before_they_are_summed_by_segment(cluster, odd_dir):
+    plan = _plan(ReportFacts(Sources(cluster, odd_dir)).segment_sales)
+    lines = plan[plan.index("partial_sum") :].partition("dwd_sale.parquet")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", lines) == ["customer_id"]
+    assert "GreaterThanOrEqual(sale_date," in plan
+
+
+def test_checks_of_the_combined_layer_lay_out_no_product_days(cluster, odd_dir):
+    days = DayRange(day(1), day(30))
+    counted = count_combined_rows(Sources(cluster, odd_dir), days)
+    for rows in (revenue_reconciliation(cluster, odd_dir, days=days), counted):
+        assert all("_bucket" in step for step in re.findall("Generate.*", _plan(rows)))
+
+
+def test_the_items_of_one_order_in_one_file_reach_several_tasks(cluster):
+    items = cluster.range(0, 60_000, 1, 1).selectExpr("id DIV 59000 AS order_id", "1L AS user_id", "xxhash64(id) AS x")
+    matched = with_order(items, cluster.range(2).selectExpr("id AS order_id", "1L AS user_id"))
+    tasks = matched.groupBy("order_id", F.spark_partition_id()).agg(F.max("x")).collect()
+    assert sum(row.order_id == 0 for row in tasks) > 1
