@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -114,6 +114,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"shelflift-{uuid.uuid4().hex}")
 
 
+def short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Make a new folder inside the shared one for the length of a ``with`` block."""
+    return files.short_lived_folder(spark, shared_folder(spark), f"shelflift-{uuid.uuid4().hex}")
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse survives the loss of an executor."""
     spark = rows.sparkSession

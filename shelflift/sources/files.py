@@ -3,6 +3,7 @@
 import json
 import posixpath
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import is_instance_of
@@ -87,6 +88,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Create a folder that did not exist before, and clear it when the block ends."""
+    folder = make_temporary_folder(spark, parent, name)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

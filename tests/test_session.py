@@ -5,7 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from shelflift.errors import ConfigurationError
-from shelflift.session import SHARED_FOLDER_SETTING, fill_in_defaults, scratch_folder, shared_folder, side_by_side
+from shelflift.session import (
+    SHARED_FOLDER_SETTING,
+    fill_in_defaults,
+    scratch_folder,
+    shared_folder,
+    short_lived_folder,
+    side_by_side,
+)
 from shelflift.sources import files
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import SALES
@@ -29,6 +36,12 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_a_short_lived_folder_is_gone_after_its_block(spark):
+    with short_lived_folder(spark) as folder:
+        files.write_bytes(spark, f"{folder}/content", b"x")
+    assert not files.exists(spark, folder)
+
+
 def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
     with pytest.raises(ConfigurationError):
         files.make_temporary_folder(spark, str(tmp_path.parent), tmp_path.name)
