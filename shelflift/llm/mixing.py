@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from shelflift.errors import BadInput
 from shelflift.llm.apportionment import capped_shares, sainte_lague
-from shelflift.llm.runtime import small_table, stored
+from shelflift.llm.runtime import stored
 from shelflift.llm.text import ROW_KEY, excerpt, whole_text, with_row_key, word_count
 from shelflift.operators.joins import broadcast_if_small, lookup
-from shelflift.session import shuffle_partitions
+from shelflift.session import shuffle_partitions, small_table
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from shelflift.errors import BadInput
 from shelflift.llm.arrays import binary_array, counting
 from shelflift.llm.bin_slack import bin_patterns
-from shelflift.llm.runtime import Columns, small_table, stored
+from shelflift.llm.runtime import Columns, stored
 from shelflift.llm.tokenizing import ID_TYPE, EncodedDocuments, Vocabulary, map_encoded
 from shelflift.operators.joins import broadcast_if_small, lookup
 from shelflift.operators.numbering import with_position
+from shelflift.session import small_table
 
 _PLACES = (
     "length long, first_position long, end_position long, first_sequence long, per_sequence long, first_offset long"

@@ -1,8 +1,7 @@
 import random
 
 from shelflift.llm.components import connected_components
-from shelflift.llm.runtime import small_table
-from shelflift.session import temporary_setting
+from shelflift.session import small_table, temporary_setting
 
 
 def test_a_long_chain_and_a_large_star_are_resolved_across_tasks(spark):
