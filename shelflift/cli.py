@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import types
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -74,10 +74,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelflift", description="Retail campaign analytics on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelflift", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -85,14 +85,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it refused its input or could not write a table."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of the retail jobs, or of ``jobs``. The exit status is 1 if it refused its input or could not write."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, output, rows = (options.pop(name) for name in ("job", "master", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelflift").setLevel(logging.INFO)
     try:
-        result = job(build_session(master), **options)
+        result = job(build_session(master), options.pop("source_dir"), **options)
     except ShelfliftError as error:
         log.error("%s", error)
         return 1

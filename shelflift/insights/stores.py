@@ -44,9 +44,13 @@ def sales_by_day_type(spark: SparkSession, source_dir: str, *, holidays: Collect
 
 
 def trade_by_city(lines: DataFrame, products: DataFrame, stores: DataFrame, cities: DataFrame) -> DataFrame:
-    """Monthly figures per city and category. Positions are attached to the finished groups."""
-    rows = lookup(priced(lines, products, "category"), stores.select("store_id", "province", "city"), "store_id")
-    amounts = ("number_of_items", "total_price", "total_cost")
+    """Monthly figures per city and category. Positions are attached to the finished groups.
+
+    Two distinct counts would make Spark triple every line, so lines are first summed per order and category.
+    """
+    amounts, basket = ("number_of_items", "total_price", "total_cost"), ("date", "order_id", "customer_id", "store_id")
+    baskets = priced(lines, products, "category").groupBy(*basket, "category").agg(*sums(*amounts))
+    rows = lookup(baskets, stores.select("store_id", "province", "city"), "store_id")
     groups = rows.groupBy(month_of("date").alias("month"), "province", "city", "category").agg(
         F.count_distinct("date", "order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
@@ -104,4 +108,5 @@ def trailing_buyers_approx(
     """
     table = Warehouse(spark, warehouse_dir).table(BUYER_SKETCHES)
     table.upsert(sketch_buyers(Sources(spark, source_dir).lines.where(one_of("date", days))))
-    return estimate_trailing_buyers(table.read(), lookback, days)
+    months = days and {day.replace(day=1) for day in days.starting_earlier(lookback)}
+    return estimate_trailing_buyers(table.read(months), lookback, days)

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,13 +20,15 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in _PACKAGES:
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and _is_job(name, function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(name, job)}
+
+
 def _is_job(name: str, function: Callable) -> bool:
     leading = list(inspect.signature(function).parameters)[:2]
     return not name.startswith("_") and leading == ["spark", "source_dir"]

@@ -2,10 +2,11 @@
 
 The model explains a product's daily revenue at list price as
 
-    its usual revenue per order x the day's orders x (1 + an effect of being on offer and of the discount)
+    its usual revenue per unit of traffic x the day's traffic x (1 + an effect of being on offer and of the discount)
     + the sum over channels of (return x faded spend on that product).
 
-The chain's number of orders stands in for weekdays, holidays and seasons.
+Traffic stands in for weekdays, holidays and seasons. In the chain it is the number of orders. The marketplace reports
+none, so there it is the number of lines of products that are not being promoted.
 
 Spend works on its own day and the six after it, each day weaker than the one before. The weights add up to
 1, so a return is the whole revenue that one unit brings. Spend is not assigned at random, so returns are
@@ -20,6 +21,7 @@ from shelflift.functions.numbers import or_zero, totals
 from shelflift.functions.vocabulary import ACTIVITIES, AD_CHANNELS
 from shelflift.layers.costs import attribute_budget, pivot_ads
 from shelflift.layers.dimensions import priced
+from shelflift.layers.offers import with_campaigns
 from shelflift.operators.joins import lookup, never_broadcast, spread
 from shelflift.operators.least_squares import ProductSums, held_out_error, sum_products
 from shelflift.operators.stacking import stack
@@ -68,10 +70,12 @@ def fade(spend: DataFrame, retention: float) -> DataFrame:
     )
 
 
-def build_panel(lines: DataFrame, products: DataFrame, plan: DataFrame, faded: DataFrame) -> DataFrame:
+def build_panel(
+    lines: DataFrame, traffic: DataFrame, products: DataFrame, plan: DataFrame, faded: DataFrame
+) -> DataFrame:
     """One row per product and trading day that has spend at work or lies in a period of one of its campaigns.
 
-    Its usual revenue per order is taken from those of these days that have neither an offer nor spend.
+    Its usual revenue is taken from those of these days that have neither an offer nor spend.
     """
     planned = lookup(spread(plan, "product_id"), campaign_calendar(derive_windows(plan)), "campaign_id", "inner")
     offer = F.when(in_phase(RUNNING), or_zero("discount"))
@@ -82,25 +86,25 @@ def build_panel(lines: DataFrame, products: DataFrame, plan: DataFrame, faded: D
     )
     sold = lines.groupBy("date", "product_id").agg(*totals("number_of_items"))
     days = days.join(never_broadcast(sold), ["date", "product_id"], "left")
-    days = lookup(days, lines.groupBy("date").agg(F.count_distinct("order_id").alias("orders")), "date", "inner")
+    days = lookup(days, traffic, "date", "inner")
     days = priced(days, products.dropna(subset="retail_price"), how="inner").withColumns(
         {"revenue": or_zero("total_price"), "on_offer": F.col("offer").isNotNull(), "discount": or_zero("offer")}
     )
     is_quiet = F.expr(" AND ".join(["NOT on_offer", *(f"{name} = 0" for name in CHANNELS.values())]))
-    usual = F.coalesce(_revenue_per_order(is_quiet), _revenue_per_order(F.lit(True))) * F.col("orders")
+    usual = F.coalesce(_revenue_per_traffic(is_quiet), _revenue_per_traffic(F.lit(True))) * F.col("traffic")
     return days.withColumn("usual", usual).selectExpr(
         "product_id", "revenue", *CHANNELS.values(), *(f"{value} AS {name}" for name, value in _CONTROLS.items())
     )
 
 
-def _revenue_per_order(on_days: Column) -> Column:
+def _revenue_per_traffic(on_days: Column) -> Column:
     product = Window.partitionBy("product_id")
-    revenue, orders = (F.sum(F.when(on_days, F.col(name))).over(product) for name in ("revenue", "orders"))
-    return revenue / orders
+    revenue, traffic = (F.sum(F.when(on_days, F.col(name))).over(product) for name in ("revenue", "traffic"))
+    return revenue / traffic
 
 
 def fit_channel_mix(
-    lines: DataFrame, products: DataFrame, plan: DataFrame, spend: DataFrame, retention: float
+    lines: DataFrame, traffic: DataFrame, products: DataFrame, plan: DataFrame, spend: DataFrame, retention: float
 ) -> DataFrame:
     """One row per channel with its return, null if none of its spend was observed at work.
 
@@ -108,7 +112,7 @@ def fit_channel_mix(
     they are about equal, spend explains little.
     """
     features, spend = [*CHANNELS.values(), *_CONTROLS], cut_lineage(spend)
-    panel = build_panel(lines, products, plan, fade(spend, retention))
+    panel = build_panel(lines, traffic, products, plan, fade(spend, retention))
     folds = sum_products(panel, features, "revenue", F.pmod(F.xxhash64("product_id"), F.lit(_FOLDS)))
     spent = spend.agg(*totals(*CHANNELS.values())).first()
     whole = sum(folds, ProductSums.empty(len(features)))
@@ -133,4 +137,15 @@ def channel_mix_model(spark: SparkSession, source_dir: str, *, retention: float
     """Learn the revenue that each activity and ad channel adds per unit of spend, fading over seven days."""
     sources = Sources(spark, source_dir)
     spend = channel_spend(sources.budget_log, sources.ads)
-    return fit_channel_mix(sources.lines, sources.products, sources.plan, spend, retention)
+    traffic = sources.lines.groupBy("date").agg(F.count_distinct("order_id").alias("traffic"))
+    return fit_channel_mix(sources.lines, traffic, sources.products, sources.plan, spend, retention)
+
+
+def marketplace_channel_mix(spark: SparkSession, source_dir: str, *, retention: float = 0.6) -> DataFrame:
+    """Learn the revenue on the outside marketplace that each activity and ad channel adds per unit of spend."""
+    sources = Sources(spark, source_dir)
+    lines, spend = sources.marketplace_lines, channel_spend(sources.budget_log, sources.ads)
+    lingering = sources.plan.withColumn("end_date", F.date_add("end_date", FADE_DAYS - 1))
+    unpromoted = with_campaigns(lines.groupBy("date", "product_id").count(), lingering, "left_anti")
+    traffic = unpromoted.groupBy("date").agg(F.sum("count").alias("traffic"))
+    return fit_channel_mix(lines, traffic, sources.products, sources.plan, spend, retention)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import is_instance_of
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelflift.errors import ConfigurationError
 
@@ -44,6 +44,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """The number of files behind a scan, without bringing their names into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def one_data_file_each(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
     """One data file from every innermost folder below the named entries, as paths relative to ``folder``."""
     system, location = _locate(spark, folder)

@@ -37,7 +37,7 @@ class StreamJob:
         folder = spec.path_in(self.sources.folder)
         if not files.is_folder(self._spark, folder):
             folder = self._cut_into_files(spec)
-        backlog = len(self._spark.read.schema(spec.ddl).parquet(folder).inputFiles())
+        backlog = files.count_input_files(self._spark.read.schema(spec.ddl).parquet(folder))
         files_per_batch = min(max(1, math.ceil(backlog / self._batches)), _MAX_FILES_PER_BATCH)
         reader = self._spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(folder).selectExpr(*spec.columns)

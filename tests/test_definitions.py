@@ -50,7 +50,7 @@ def test_job_equals_its_definition(request, results, name, tables):
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_job_without_a_definition_copes_with_empty_tables(results, name, tables):
     rows = results[name, tables].result()
-    if name == "channel_mix_model":
+    if "channel_mix" in name:
         assert rows["revenue_per_spend"].null_count == rows.num_rows == 10
     else:
         assert rows.num_rows == 0

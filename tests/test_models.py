@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from shelflift.models.campaign_response import UNINFORMED_SCORE, campaign_response_model, train_response_model
-from shelflift.models.channel_mix import FADE_DAYS, channel_mix_model
+from shelflift.models.channel_mix import FADE_DAYS, channel_mix_model, marketplace_channel_mix
 from shelflift.models.demand_forecast import product_demand_forecast
 from tests.support.compare import assert_as_defined
 from tests.support.odd_tables import CAMPAIGNS, odd_tables
@@ -58,7 +58,8 @@ def test_everybody_is_scored_without_an_earlier_campaign_or_any_response(spark,
     assert values(campaign_response_model(spark, ignored), "score") == [(0.0,), (0.0,)]
 
 
-def test_the_channel_mix_recovers_planted_returns(spark, make_sources):
+@pytest.mark.parametrize("job, table", [(channel_mix_model, "dwd_sale"), (marketplace_channel_mix, "marketplace_sale")])
+def test_the_channel_mix_recovers_planted_returns(spark, make_sources, job, table):
     rng, retention = random.Random(5), 0.5
     weights = retention ** np.arange(FADE_DAYS)
     plan, budget_log, ads, sales = [], [], [], []
@@ -75,12 +76,13 @@ def test_the_channel_mix_recovers_planted_returns(spark, make_sources):
             usual = 10 * number * orders * (1.2 if 30 <= today <= 44 else 1)
             items = int(usual + added[today] + rng.gauss(0, 3))
             sales.append(sale(today, number, items, order_id=number % orders))
+    sales += [sale(today, 99) for today in range(1, 60) for _ in range(3 if day(today).weekday() > 4 else 2)]
     products = [product(number, 1.0) for number in range(1, 31)]
     source_dir = make_sources(
-        dim_product=products, dwd_campaign=plan, budget_log=budget_log, dwd_ads=ads, dwd_sale=sales
+        dim_product=products, dwd_campaign=plan, budget_log=budget_log, dwd_ads=ads, **{table: sales}
     )
 
-    channels = channel_mix_model(spark, source_dir, retention=retention).toPandas().set_index("channel")
+    channels = job(spark, source_dir, retention=retention).toPandas().set_index("channel")
     returns = channels.revenue_per_spend.dropna().to_dict()
     assert returns == pytest.approx({"Flyer Launch": 3.0, "email-ads": 0.5}, abs=0.05)
     assert channels.spend["Flyer Launch"] == sum(row["spent"] for row in budget_log)
