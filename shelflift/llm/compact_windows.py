@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelflift.llm.arrays import sliding_argmin
+from shelflift.llm.arrays import run_starts, sliding_argmin
 
 _RANK_SHIFT = np.uint64(32)
 
@@ -31,7 +31,7 @@ class Windows(NamedTuple):
 def compact_windows(hashes: np.ndarray, is_token: np.ndarray, min_width: int) -> Windows:
     """The nodes that span at least ``min_width`` tokens. Places without a token separate texts.
 
-    Equal minima of one stretch make a single node, centred on the first.
+    Equal minima of one stretch all span the whole of it, and only one in every ``min_width`` places makes a node.
     """
     ranked = np.pad(np.where(is_token, hashes | np.uint64(1) << _RANK_SHIFT, np.uint64(0)), 1)
     # A wide node is the minimum of some ``min_width`` tokens, and so are its ancestors, which bound its span.
@@ -42,7 +42,8 @@ def compact_windows(hashes: np.ndarray, is_token: np.ndarray, min_width: int) ->
     real = np.flatnonzero(ranks)
     before = _previous_smaller(ranks)[real]
     after = (len(nodes) - 1 - _previous_smaller(ranks[::-1])[::-1])[real]
-    _, distinct = np.unique(before * len(nodes) + after, return_index=True)
+    order = np.argsort(before * len(nodes) + after, kind="stable")
+    distinct = order[run_starts(before[order], after[order], (nodes[real[order]] - 1) // min_width)]
     return Windows(nodes[before[distinct]], nodes[real[distinct]] - 1, nodes[after[distinct]] - 2)
 
 

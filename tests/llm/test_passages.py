@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -32,8 +33,9 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(values, width):
         if last - first + 1 >= width:
             lowest = min(values[first : last + 1])
             cuts = [at for at in range(first, last + 1) if values[at] == lowest]
-            if lowest:
-                yield first, cuts[0], last
+            leading = [cut for before, cut in zip([first - 1, *cuts], cuts) if lowest and before + width <= last]
+            for _, centres in groupby(leading, lambda cut: cut // width):
+                yield first, next(centres), last
             for before, after in zip([first - 1, *cuts], [*cuts, last + 1]):
                 yield from nodes(before + 1, after - 1)
 
@@ -79,6 +81,11 @@ def test_a_chain_of_edits_is_followed_beyond_the_first_version(spark):
     assert sorted(find_passages(documents(spark, rows)).select("doc_id", "source_doc_id").collect()) == [(1, 0), (2, 1)]
 
 
+def test_a_copy_of_a_text_that_repeats_one_phrase_is_covered_whole(spark):
+    docs = documents(spark, [(at, "again and again " * 400, None) for at in range(2)])
+    assert remove_passages(docs, find_passages(docs)).where("text = ''").select("doc_id").collect() == [(1,)]
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     tail = " ".join(split_words(prose(40_000, 9007))[-60:])
     rows = [*odd_documents(), (9100, tail, None), (9100, tail, None), (9101, prose(70, 9003), None)]
