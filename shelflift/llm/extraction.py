@@ -37,7 +37,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
         return pa.array([main_text(_decode(page), chosen) for page in html], pa.string())
 
     supply_executors(pages.sparkSession)
-    return pages.withColumn("text", extract(F.col("html").cast("binary")))
+    return pages.withColumn("text", extract(F.col("html").cast("string").cast("binary")))
 
 
 def main_text(html: str, tree: Tree) -> str:

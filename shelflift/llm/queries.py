@@ -37,8 +37,8 @@ def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
 TRAINING_RECIPE = Recipe(rotating_weights, scale=1.5, max_passes=2)
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(source_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
 def _vocabulary(tokenizer_dir: str | None, name: str, end_id: int) -> Vocabulary:
@@ -70,7 +70,7 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return cut_into_pieces(docs, _vocabulary(tokenizer_dir, "byte_bpe_50k.json", end_id=2), SEQUENCE_TOKENS)
 
 
-def sequence_packing(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_packing(spark: SparkSession, source_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences, and report each piece's place with a checksum of its ids."""
     pieces = training_pieces(read_table(spark, source_dir, "documents"), tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
@@ -88,7 +88,7 @@ def passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def token_parquet(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, source_dir: str, *, store_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents to a token store, and report from its files each one's place, size and checksum."""
     store = TokenStore(spark, store_dir or scratch_folder(spark))
@@ -125,7 +125,7 @@ def embedding_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document with a model that has not seen the labels of a fifth of them, which are marked."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
     model = train_quality_model(docs, read_table(spark, source_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
