@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflift.cli import main
 from shelflift.llm.mixing import Mix
 from shelflift.llm.packing import pack_pieces
 from shelflift.llm.quality_rules import apply_quality_rules
@@ -74,3 +75,7 @@ def _revise(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Data
     revised = operator(docs.select("doc_id", "text", "source", F.struct("*").alias("given")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
     return revised.select(*(changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"run": run}))
