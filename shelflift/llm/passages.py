@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -217,7 +218,7 @@ def similar_stretches(
     An alignment that is not similar enough as a whole is cut at its widest gap, and both parts are tried again.
     """
     mine, theirs = _numbered_shingles(search.shingle_words, text, source)
-    pending = [_align(mine, theirs)]
+    pending = [_align(mine, theirs, search.min_shingles)]
     while pending:
         here, there = aligned = pending.pop()
         if not len(here) or here[-1] - here[0] + 1 < search.min_shingles:
@@ -241,15 +242,28 @@ def _numbered_shingles(size: int, *texts: bytes) -> Iterator[list[int]]:
         yield [numbers.setdefault(shingle, len(numbers)) for shingle in zip(*(found[at:] for at in range(size)))]
 
 
-def _align(mine: list[int], theirs: list[int]) -> np.ndarray:
-    """Pair each shared shingle with its next occurrence in the source, counted from the current diagonal."""
-    places = defaultdict(list)
-    for at, shingle in enumerate(theirs):
-        places[shingle].append(at)
+def _align(mine: list[int], theirs: list[int], width: int) -> np.ndarray:
+    """Pair each shared shingle with its next occurrence in the source from the current diagonal on, or its first.
+
+    Where the source repeats itself, occurrences that go on alike for ``width`` shingles come first.
+    """
+    places = _places_of(theirs)
+    choices = map(places.get, mine)
+    if len(places) < len(theirs):
+        own_runs, their_runs = (arrays.sliding_hash(np.array(side), width).tolist() for side in (mine, theirs))
+        verbatim = map(_places_of(their_runs).get, own_runs)
+        choices = (long or short for long, short in zip_longest(verbatim, choices))
     here, there, shift = [], [], 0
-    for at, shingle in enumerate(mine):
-        if options := places.get(shingle):
-            shift = options[bisect_left(options, at + shift, 0, len(options) - 1)] - at
+    for at, options in enumerate(choices):
+        if options:
+            shift = options[bisect_left(options, at + shift) % len(options)] - at
             here.append(at)
             there.append(at + shift)
     return np.array([here, there], np.int64)
+
+
+def _places_of(values: list[int]) -> dict[int, list[int]]:
+    places = defaultdict(list)
+    for at, value in enumerate(values):
+        places[value].append(at)
+    return places

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelflift.llm.compact_windows import compact_windows
-from shelflift.llm.passages import find_passages, remove_passages
+from shelflift.llm.passages import PassageSearch, find_passages, remove_passages, similar_stretches
 from shelflift.llm.queries import passage_dedup, read_table
 from tests.llm.corpus import documents, edited, odd_documents, ordered, prose, split_words
 
@@ -86,6 +86,11 @@ def test_a_copy_of_a_text_that_repeats_one_phrase_is_covered_whole(spark):
     assert remove_passages(docs, find_passages(docs)).where("text = ''").select("doc_id").collect() == [(1,)]
 
 
+def test_runs_of_one_word_are_aligned_wherever_they_stand():
+    text, source = f"{prose(200, 1)} {'and ' * 60}", f"{'and ' * 20}{prose(30, 2)} {'and ' * 60}"
+    assert list(similar_stretches(text.encode(), source.encode(), PassageSearch())) == [((200, 260), (50, 110), 1.0)]
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     tail = " ".join(split_words(prose(40_000, 9007))[-60:])
     rows = [*odd_documents(), (9100, tail, None), (9100, tail, None), (9101, prose(70, 9003), None)]
