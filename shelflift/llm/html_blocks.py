@@ -28,12 +28,15 @@ _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Tags, roles, and words in classes and ids, that mark the furniture around an article.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer form masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog footer form header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
-# Tags and roles that mark the article itself.
-_ARTICLE_NAMES = frozenset({"article", "main"})
+# Words in classes and ids that suggest the article itself.
+_ARTICLE_NAMES = frozenset("article content entry main post story".split())
+
+# An element can be the article if it has this share of the page's words outside links and furniture.
+_MIN_ARTICLE_SHARE = 0.25
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -58,7 +61,7 @@ class Features(NamedTuple):
 def text_blocks(html: str) -> list[tuple[str, Features]]:
     """The page's blocks in order, with references decoded and white space reduced. Broken markup is tolerated."""
     page = _Page()
-    page.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    page.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     page.close()
     has_article = any(block.parent.in_article and not block.parent.in_furniture for block in page.blocks)
     measures = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
@@ -72,15 +75,18 @@ def text_blocks(html: str) -> list[tuple[str, Features]]:
 
 @dataclass(slots=True)
 class _Element:
-    """``parent`` is the nearest enclosing block element. ``words`` and the flags are complete once the page is."""
+    """``parent`` is the nearest enclosing block element. The counts and flags are complete once the page is."""
 
     tag: str
     parent: "_Element | None" = None
     unseen: bool = False
+    role: str = ""
+    names: frozenset[str] = frozenset()
     in_furniture: bool = False
     in_article: bool = False
     holds_title: bool = False
     words: int = 0
+    prose_words: float = 0
 
 
 class _Block(NamedTuple):
@@ -112,9 +118,9 @@ class _Page(HTMLParser):
         hidden = tag in _UNSEEN_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         element = _Element(tag, self._enclosing_block(), unseen=hidden or self._open[-1].unseen)
         if tag in _BLOCK_TAGS:
-            element.holds_title = tag in ("h1", "main")
-            element.in_article = tag in _ARTICLE_NAMES or values.get("role") in _ARTICLE_NAMES
-            element.in_furniture = tag not in ("html", "body", "main") and _is_named_as_furniture(tag, values)
+            element.holds_title, element.role = tag in ("h1", "main"), values.get("role") or tag
+            naming = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
+            element.names = frozenset((tag, *map(str.lower, _NAME_PART.findall(naming))))
             self._block_elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -138,16 +144,41 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        """Hand the marks down. Whatever holds the title and most of the words is a wrapper, however it is named."""
         super().close()
         self._end_block()
+        self._mark_furniture()
+        for element in self._find_article():
+            element.in_article = True
+        for element in self._block_elements:
+            element.in_article |= element.parent.in_article
+            if element.in_article and element.tag == "h1" and "header" in element.parent.names:
+                element.in_furniture = element.parent.parent.in_furniture
+
+    def _mark_furniture(self) -> None:
+        """Whatever holds the title and most of the words is a wrapper, however it is named."""
         for element in reversed(self._block_elements):
             element.parent.words += element.words
             element.parent.holds_title |= element.holds_title
         for element in self._block_elements:
-            is_wrapper = element.holds_title and element.tag != "header" and 2 * element.words > self._open[0].words
-            element.in_furniture = element.parent.in_furniture or element.in_furniture and not is_wrapper
-            element.in_article |= element.parent.in_article
+            holds_most = element.holds_title and element.tag != "header" and 2 * element.words > self._open[0].words
+            is_wrapper = holds_most or element.tag in ("html", "body", "main")
+            is_named = not element.names.isdisjoint(_FURNITURE_NAMES)
+            element.in_furniture = element.parent.in_furniture or is_named and not is_wrapper
+
+    def _find_article(self) -> list[_Element]:
+        """What the markup declares, if that is credible; else the box around the title, or one with a telling name."""
+        for block in self.blocks:
+            block.parent.prose_words += 0 if block.parent.in_furniture else block.words * (1 - block.link_density)
+        for element in reversed(self._block_elements):
+            element.parent.prose_words += element.prose_words
+        page, elements = self._open[0], [element for element in self._block_elements if element.prose_words]
+        enough = _MIN_ARTICLE_SHARE * page.prose_words
+        for role in ("article", "main"):
+            declared = [element for element in elements if element.role == role]
+            if any(each.holds_title for each in declared) or sum(each.prose_words for each in declared) >= enough:
+                return declared
+        boxes = [box for box in elements if box.prose_words >= enough and box.words < page.words and box.tag != "h1"]
+        return [box for box in boxes if box.holds_title][-1:] or [box for box in boxes if box.names & _ARTICLE_NAMES]
 
     def _enclosing_block(self) -> _Element:
         innermost = self._open[-1]
@@ -159,8 +190,3 @@ class _Page(HTMLParser):
             parent.words += len(found)
             self.blocks.append(_Block(" ".join(found), len(found), min(self._linked_words / len(found), 1), parent))
         self._parts, self._linked_words = [], 0
-
-
-def _is_named_as_furniture(tag: str, values: dict[str, str]) -> bool:
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role"))
-    return tag in _FURNITURE_NAMES or any(part.lower() in _FURNITURE_NAMES for part in _NAME_PART.findall(names))

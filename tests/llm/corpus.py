@@ -47,7 +47,7 @@ def odd_documents() -> list[Document]:
         (9005, prose(60, 9005), "web"),
         (9005, prose(60, 9006), "books"),
         (9007, prose(40_000, 9007), "books"),
-        (9008, "One word   \x00 É İ Σ 😀\r\n\n  it's   é ́ <|endoftext|> \x85 \x1f end ", ""),
+        (9008, "One\u00a0word \u2003 \x00 É İ Σ 😀\r\n\n  it's   e\u0301 \u0301 <|endoftext|> \x85 \x1f end ", ""),
         (-(2**63), "x" * 3000, "web"),
         (2**63 - 1, "two words", "web"),
     ]

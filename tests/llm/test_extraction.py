@@ -33,6 +33,9 @@ LAYOUTS = {
     "misleading wrapper": f'<form><div class="has-sidebar">{STORY}<div class="sidebar">{NOISE}</div></div></form>',
     "unclosed advert": f'<article><p class="ad">{NOISE}{STORY}<form><label>Name</label><input></form><footer>{NOISE}',
     "hidden": f'<title>{NOISE}</title><script>x = "</p>{NOISE}"</script>{STORY}<p style="display: none">{NOISE}</p>',
+    "meaningless names": f'<div class="c1">{NOISE}</div><div class="c2">{STORY}</div><div><p>{NOISE}<p>{NOISE}</div>',
+    "teaser as article": f"{MENU}<div>{STORY}</div><article>A short teaser.</article>",
+    "title in a header": f"<main><article><header>{STORY.replace('</h1>', '</h1>By me</header>')}</article>{NOISE}",
     "link list inside": f"<article>{STORY}{MENU}</article>",
 }
 
@@ -72,7 +75,7 @@ def test_a_tree_learned_from_labelled_pages_holds_on_other_pages(spark):
 
 def test_odd_rows_and_no_rows(spark):
     long_text = "\n".join(prose(20, at) for at in range(3000))
-    cases = [(None, ""), ("", ""), ("<p> </p>", ""), ("bare", "bare"), ("bare", "bare"), (f"&#{'9' * 5000};", "�")]
+    cases = [(None, ""), ("", ""), ("<p> </p>", ""), ("bare", "bare"), ("bare", "bare"), (f"&#{'9' * 5000};", "\ufffd")]
     cases.append(("<article>" + "<div>" * 5000 + long_text.replace("\n", "<p>"), long_text))
     rows = [(None, page, "old") for page, _ in cases]
     pages = with_clashes(small_table(spark, rows, "url string, html string, text string"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from shelflift.llm import tokenizing
 from shelflift.llm.tokenizing import Encoder
 
-FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85\xa0   　́\0aAé語Σİ7.!©—😀", "'s", "'", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301\0aAé語Σİ7.!©—😀", "'s", "'", "the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_vocabulary", "word_vocabulary"])
