@@ -26,9 +26,10 @@ from xxhash import xxh3_64_intdigest
 from shelflift.errors import BadInput
 from shelflift.llm import arrays
 from shelflift.llm.compact_windows import Windows, compact_windows
-from shelflift.llm.runtime import Batches, Columns, map_batches, stored
+from shelflift.llm.runtime import Batches, Columns, map_batches, stored, stored_for_now
 from shelflift.llm.text import excerpt, gaps_between, merged_spans, text_bytes, whole_text, word_count, words
 from shelflift.operators.joins import lookup, spread
+from shelflift.operators.stacking import stack
 
 _TEXT_BYTES_PER_STEP = 1 << 19
 
@@ -93,12 +94,20 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose min-hash recurs. ``functions`` has one bit for each hash function that a window speaks for."""
-    schema = "doc_id long, min_hash long, functions long, first int, centre int, last int"
-    windows = stored(map_batches(texts.select("doc_id", text_bytes()), partial(_list_windows, search), schema))
-    is_crowded = (F.col("count") > search.max_small_group).alias("crowded")
-    groups = stored(windows.groupBy("min_hash").count().where("count > 1").select("min_hash", is_crowded))
-    return stored(lookup(windows, groups, "min_hash", "inner"))
+    """The windows whose min-hash recurs. ``functions`` has one bit for each hash function that a window speaks for.
+
+    Most windows are unique. They are sifted out one function at a time, so that only a part is shuffled at once.
+    """
+
+    def recurring(windows: DataFrame) -> DataFrame:
+        groups = windows.groupBy("min_hash").count().where("count > 1")
+        is_crowded = (F.col("count") > search.max_small_group).alias("crowded")
+        return stored(lookup(windows, groups.select("min_hash", is_crowded), "min_hash", "inner"))
+
+    schema = "doc_id long, min_hash long, first int, centre int, last int, functions long"
+    listed = map_batches(texts.select("doc_id", text_bytes()), partial(_list_windows, search), schema)
+    with stored_for_now(listed, partition_by="functions") as windows:
+        return stack(recurring(windows.where(F.col("functions") == 1 << number)) for number in range(search.hashes))
 
 
 def _joint_signatures(crowded: DataFrame, search: PassageSearch) -> DataFrame:

@@ -4,6 +4,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelflift.session import scratch_folder, temporary_setting
+from shelflift.session import scratch_folder, short_lived_folder, temporary_setting
 from shelflift.sources import files
 
 Batches = Iterator[pa.RecordBatch]
@@ -67,8 +68,18 @@ def stored(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the files are compressed and can be read by column. They last until the application ends.
     The shuffle files that led to them are released at once, as nothing can need them again.
     """
-    spark = rows.sparkSession
-    path = posixpath.join(scratch_folder(spark), "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """As :func:`stored`, for bulky rows that nothing reads after the block, at whose end their files go."""
+    with short_lived_folder(rows.sparkSession) as folder:
+        yield _write_and_read(rows, folder, partition_by)
+
+
+def _write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    spark, path = rows.sparkSession, posixpath.join(folder, "rows")
     with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
