@@ -18,7 +18,7 @@ from shelflift.operators.keys import require_unique_ids
 from shelflift.operators.stacking import stack, stack_tables
 from shelflift.session import cached, side_by_side, small_table
 from shelflift.sources import schemas
-from shelflift.sources.csv_files import RAW_RECORD, CsvFile, export_csv, read_csv, survey_files
+from shelflift.sources.csv_files import RAW_RECORD, CsvFile, export_csv, inspect_files, read_csv
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Table, Warehouse
@@ -63,7 +63,7 @@ def load_sales(
         raise BadInput("a delivery's name may hold only letters, digits, hyphens and underscores")
     warehouse = Warehouse(spark, warehouse_dir)
     table, quarantine = warehouse.table(replace(LOADED_SALES, name=table_name)), warehouse.table(REJECTED_SALE_RECORDS)
-    found = survey_files(spark, source_dir)
+    found = inspect_files(spark, source_dir)
     deliveries = [delivery] if delivery else sorted({file.digest for file in found})
     records = warehouse.table(_PARSED_SALE_RECORDS).stage(_parse_sales(spark, source_dir, found, delivery))
     is_unfit = _is_unfit(schemas.SALES)

@@ -6,7 +6,7 @@ The model explains a product's daily revenue at list price as
     + the sum over channels of (return x faded spend on that product).
 
 Traffic stands in for weekdays, holidays and seasons. In the chain it is the number of orders. The marketplace reports
-none, so there it is the number of lines of products that are not being promoted.
+none, so there it is what a product sells on that weekday when it is not being promoted.
 
 Spend works on its own day and the six after it, each day weaker than the one before. The weights add up to
 1, so a return is the whole revenue that one unit brings. Spend is not assigned at random, so returns are
@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflift.functions.numbers import or_zero, totals
+from shelflift.functions.numbers import or_zero, ratio, totals
 from shelflift.functions.vocabulary import ACTIVITIES, AD_CHANNELS
 from shelflift.layers.costs import attribute_budget, pivot_ads
 from shelflift.layers.dimensions import priced
-from shelflift.layers.offers import with_campaigns
+from shelflift.layers.offers import daily_offers, with_campaigns
 from shelflift.operators.joins import lookup, never_broadcast, spread
 from shelflift.operators.least_squares import ProductSums, held_out_error, sum_products
 from shelflift.operators.stacking import stack
@@ -141,11 +141,19 @@ def channel_mix_model(spark: SparkSession, source_dir: str, *, retention: float
     return fit_channel_mix(sources.lines, traffic, sources.products, sources.plan, spend, retention)
 
 
+def weekday_demand(lines: DataFrame, products: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each day's ``traffic``: the mean units per product on its weekday, away from offers and their fading spend."""
+    lingering = plan.withColumn("end_date", F.date_add("end_date", FADE_DAYS - 1))
+    sold = with_campaigns(lines, lingering, "left_anti").groupBy("date").agg(*totals("number_of_items"))
+    days = sold.join(daily_offers(lingering).groupBy("date").count(), "date", "left")
+    per_product = ratio("number_of_items", products.count() - or_zero("count"))
+    traffic = F.avg(per_product).over(Window.partitionBy(F.weekday("date")))
+    return days.select("date", traffic.alias("traffic")).where("traffic > 0")
+
+
 def marketplace_channel_mix(spark: SparkSession, source_dir: str, *, retention: float = 0.6) -> DataFrame:
     """Learn the revenue on the outside marketplace that each activity and ad channel adds per unit of spend."""
     sources = Sources(spark, source_dir)
     lines, spend = sources.marketplace_lines, channel_spend(sources.budget_log, sources.ads)
-    lingering = sources.plan.withColumn("end_date", F.date_add("end_date", FADE_DAYS - 1))
-    unpromoted = with_campaigns(lines.groupBy("date", "product_id").count(), lingering, "left_anti")
-    traffic = unpromoted.groupBy("date").agg(F.sum("count").alias("traffic"))
+    traffic = weekday_demand(lines, sources.products, sources.plan)
     return fit_channel_mix(lines, traffic, sources.products, sources.plan, spend, retention)

@@ -46,7 +46,7 @@ class CsvFile(NamedTuple):
     multiline: bool
 
 
-def survey_files(spark: SparkSession, folder: str) -> list[CsvFile]:
+def inspect_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     """Describe each file from one pass over its lines, which many tasks share.
 
     A record goes on beyond its line exactly if that line leaves a quote open.

@@ -29,6 +29,10 @@ STOCK_LEDGER = TableSpec(
     key=("date", *SHELF),
 )
 
+# Every shelf's stock after the last run, which spares the next run a pass over the whole ledger.
+STOCK_BALANCE = TableSpec("stock_balance", "store_id bigint NOT NULL, product_id bigint NOT NULL, carried_stock bigint")
+_BALANCE_DAY = f"{STOCK_BALANCE.name}.day"
+
 
 def _not_negative(amount: Column | str) -> Column:
     return F.greatest(amount, F.lit(0))
@@ -66,17 +70,28 @@ def carry_stock(starting: DataFrame, moved: DataFrame) -> DataFrame:
     )
 
 
-def _continue_ledger(sources: Sources, stored: DataFrame, new_days: Column) -> DataFrame:
-    """The ledger over ``new_days`` for known stores and products, from the stock that the stored rows end with."""
+def _latest_stock(starting: DataFrame, ledger: DataFrame) -> DataFrame:
     latest = F.max(F.struct("date", "carried_stock"))["carried_stock"].alias("carried_stock")
-    known = stack([starting_stock(sources), stored.select("date", *SHELF, "carried_stock")])
-    rows = carry_stock(known.groupBy(*SHELF).agg(latest), movements(sources).where(new_days))
-    rows = lookup(rows, sources.products, "product_id", "left_semi")
-    return lookup(rows, sources.stores, "store_id", "left_semi")
+    return stack([starting, ledger.select("date", *SHELF, "carried_stock")]).groupBy(*SHELF).agg(latest)
+
+
+def _stored_through(table: Table, day: date) -> list[date]:
+    return sorted(stored for stored in table.stored_days() if stored <= day)
 
 
-def _stored_before(table: Table, day: date) -> list[date]:
-    return sorted(stored for stored in table.stored_days() if stored < day)
+def _stock_after(stored_days: list[date], sources: Sources, warehouse: Warehouse) -> DataFrame:
+    if not stored_days:
+        return starting_stock(sources)
+    if warehouse.read_state(_BALANCE_DAY) == str(stored_days[-1]):
+        return warehouse.table(STOCK_BALANCE).read()
+    return _latest_stock(starting_stock(sources), warehouse.table(STOCK_LEDGER).read(stored_days))
+
+
+def _continue_ledger(sources: Sources, starting: DataFrame, new_days: Column) -> DataFrame:
+    """Unknown stores and products are left out after the sums, which are far fewer than the lines."""
+    rows = carry_stock(starting, movements(sources).where(new_days))
+    rows = lookup(rows, sources.products, "product_id", "left_semi")
+    return lookup(rows, sources.stores, "store_id", "left_semi")
 
 
 def stock_with_replenishment(
@@ -87,16 +102,19 @@ def stock_with_replenishment(
     A range continues from the stock stored for earlier days. Days between those and the range are caught up first,
     so the ledger never has a gap. After changing the input of a past day, run from that day through the last.
     """
-    sources, table = Sources(spark, source_dir), Warehouse(spark, warehouse_dir).table(STOCK_LEDGER)
-    table.create_if_missing()
-    earlier, to_build = [], days
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, warehouse_dir)
+    table, earlier, to_build = warehouse.table(STOCK_LEDGER), [], None
     if days:
-        earlier = _stored_before(table, days.first)
+        earlier = _stored_through(table, days.first - timedelta(1))
         resume = earlier[-1] + timedelta(1) if earlier else movements(sources).agg(F.min("date")).first()[0]
         to_build = DayRange(min(resume or days.first, days.first), days.last)
         log.info("building the stock ledger for %s", to_build)
-    rows = _continue_ledger(sources, table.read(earlier), one_of("date", to_build))
-    table.replace(rows.dropna(subset="date"), to_build)
+    starting = _stock_after(earlier, sources, warehouse)
+    warehouse.write_state(_BALANCE_DAY, None)
+    table.replace(_continue_ledger(sources, starting, one_of("date", to_build)).dropna(subset="date"), to_build)
+    if days and (stored_days := _stored_through(table, days.last)):
+        warehouse.table(STOCK_BALANCE).replace(_latest_stock(starting, table.read(to_build)))
+        warehouse.write_state(_BALANCE_DAY, str(stored_days[-1]))
     return table.read_audited(days)
 
 
@@ -105,13 +123,11 @@ def stock_on_day(spark: SparkSession, source_dir: str, *, day: date, layers_dir:
 
     With ``layers_dir``, it continues from the ledger stored in that warehouse; otherwise from the first movement.
     """
-    sources, table = Sources(spark, source_dir), Warehouse(spark, layers_dir).table(STOCK_LEDGER)
-    if layers_dir is None:
-        table.create_if_missing()
-    earlier = _stored_before(table, day)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, layers_dir)
+    earlier = _stored_through(warehouse.table(STOCK_LEDGER), day - timedelta(1))
     new_days = DayRange(earlier[-1] + timedelta(1), day).holds("date") if earlier else F.col("date") <= day
     figures = ("opening_stock", "stock_quantity", "carried_stock")
-    rows = _continue_ledger(sources, table.read(earlier), new_days)
+    rows = _continue_ledger(sources, _stock_after(earlier, sources, warehouse), new_days)
     latest = rows.groupBy(*SHELF).agg(F.max(F.struct("date", *figures)).alias("row"))
     products, stores = spread(sources.products.select("product_id"), "product_id"), sources.stores.select("store_id")
     shelves = grid(products, stores, "store_id", stores.count()).join(never_broadcast(latest), list(SHELF), "left")

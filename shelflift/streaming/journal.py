@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflift.functions.dates import one_of
 from shelflift.operators.stacking import stack
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Warehouse
@@ -39,17 +40,19 @@ class JournaledTable:
 
     def record(self, changes: DataFrame, batch: int) -> None:
         """Store a batch's changes, at most one row per key. Every batch must be recorded, in order."""
-        slot, spec = batch % self._slots, self._table.spec
+        slot = batch % self._slots
         rows = changes.withColumns({"batch": F.lit(batch), "slot": F.lit(slot)})
         self._journal.replace(rows.select(*self._journal.spec.columns), [slot])
         if slot == self._slots - 1:
-            changed = self._journal.read()
-            merged = self._merged(self._table.read(self._table.partitions_of(changed)), changed)
+            journal = self._journal.read()
+            merged = self._merged(self._table.read(self._table.partitions_of(journal)), journal)
             self._table.upsert(merged.where(F.col("batch") > batch - self._slots))
 
     def read(self) -> DataFrame:
-        """The current totals."""
-        return self._merged(self._table.read(), self._journal.read()).drop("batch")
+        """The current totals. Only the partitions that the journal touches are shuffled."""
+        folded, journal = self._table.read(), self._journal.read()
+        touched = one_of(self._table.spec.partition_by, self._table.partitions_of(journal))
+        return stack([folded.where(~touched), self._merged(folded.where(touched), journal)]).drop("batch")
 
     def _merged(self, folded: DataFrame, changes: DataFrame) -> DataFrame:
         spec = self._table.spec

@@ -76,8 +76,8 @@ def test_the_channel_mix_recovers_planted_returns(spark, make_sources, job, tabl
             usual = 10 * number * orders * (1.2 if 30 <= today <= 44 else 1)
             items = int(usual + added[today] + rng.gauss(0, 3))
             sales.append(sale(today, number, items, order_id=number % orders))
-    sales += [sale(today, 99) for today in range(1, 60) for _ in range(3 if day(today).weekday() > 4 else 2)]
-    products = [product(number, 1.0) for number in range(1, 31)]
+    sales += [sale(today, 31, 155 * (3 if day(today).weekday() > 4 else 2)) for today in range(1, 60)]
+    products = [product(number, 1.0) for number in range(1, 32)]
     source_dir = make_sources(
         dim_product=products, dwd_campaign=plan, budget_log=budget_log, dwd_ads=ads, **{table: sales}
     )
