@@ -34,7 +34,7 @@ _SUFFIX_BYTES_PER_ARRAY = 4 << 20
 _OWNER = ("doc_id", *ROW_KEY)
 _SEGMENTS = (
     "anchor long, segment binary, content binary, copies long, "
-    "places array<struct<doc_id: long, _id_hash: long, _text_hash: long, start: long>>"
+    "places array<struct<doc_id: long, _id_hash: long, _text_hash: long, start: long, last_start: long>>"
 )
 
 
@@ -51,7 +51,7 @@ class Repeats:
     def __init__(self, docs: DataFrame, min_bytes: int = 200, max_variants: int = 1024) -> None:
         if min_bytes < 1:
             raise BadInput("a repeat must be at least one byte long")
-        self._docs = with_row_key(docs)
+        self._docs, self._min_bytes = with_row_key(docs), min_bytes
         self._segments = stored(_recurring_segments(self._docs, min_bytes))
         self._found = _repeats_in_segments(self._segments, min_bytes, max_variants)
 
@@ -60,7 +60,8 @@ class Repeats:
 
         Repeats are maximal within their segments, so a long one appears as a chain of overlapping groups.
         """
-        occurrences = lookup(self._places(), self._found, "segment", "inner")
+        places = self._places().withColumn("start", F.explode(F.sequence("start", "last_start", "period")))
+        occurrences = lookup(places, self._found, "segment", "inner")
         return occurrences.selectExpr("repeat_id", "length", "doc_id", "start + offset AS start")
 
     def remove(self) -> DataFrame:
@@ -72,7 +73,7 @@ class Repeats:
         # A segment is shorter than two windows, so all its repeats overlap.
         covered = F.expr("min(offset) AS low"), F.expr("max(offset + length) AS high")
         ranges = lookup(self._places(), self._found.groupBy("segment").agg(*covered), "segment", "inner")
-        span = F.struct(F.expr("start + low AS start"), F.expr("start + high AS end"))
+        span = F.struct(F.expr("start + low AS start"), F.expr("last_start + high AS end"))
         spans = stored(ranges.groupBy(*ROW_KEY).agg(merged_spans(F.collect_set(span)).alias("removed_spans")))
         marked = lookup(self._docs.drop("removed_spans"), spans, ROW_KEY).drop(*ROW_KEY)
         content = whole_text().cast("binary")
@@ -81,7 +82,9 @@ class Repeats:
         )
 
     def _places(self) -> DataFrame:
-        return self._segments.select("segment", F.inline("places"))
+        """Where each segment stands. In periodic text it follows itself, from ``start`` to ``last_start``."""
+        period = (F.length("content") - self._min_bytes + 1).cast("bigint").alias("period")
+        return self._segments.select("segment", period, F.inline("places"))
 
 
 def find_segments(content: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -128,15 +131,21 @@ def _cut_segments(window: int, batches: Batches) -> Iterator[Columns]:
         raw = content.tobytes()
         cut = pa.array((raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())), pa.large_binary())
         variants = cut.dictionary_encode()
-        order = np.argsort(variants.indices.to_numpy(), kind="stable")
-        firsts = arrays.run_starts(variants.indices.to_numpy()[order])
-        places = batch.select(_OWNER).take(texts).append_column("start", pa.array(starts - bounds[texts]))
+        codes = variants.indices.to_numpy()
+        follows_on = np.append(False, starts[1:] == ends[:-1] - window + 1)[: len(starts)]
+        runs = arrays.run_starts(texts, codes, np.cumsum(~follows_on))
+        order = np.argsort(codes[runs], kind="stable")
+        heads, tails = runs[order], np.append(runs, len(codes))[1:][order] - 1
+        places = batch.select(_OWNER).take(texts[heads])
+        for name, at in (("start", heads), ("last_start", tails)):
+            places = places.append_column(name, pa.array(starts[at] - bounds[texts[at]]))
+        firsts = arrays.run_starts(codes[heads])
         yield {
-            "anchor": anchors[order[firsts]],
+            "anchor": anchors[heads[firsts]],
             "segment": [xxh3_128_digest(variant) for variant in variants.dictionary.to_pylist()],
             "content": variants.dictionary,
-            "copies": np.diff(firsts, append=len(order)),
-            "places": pa.ListArray.from_arrays(np.append(firsts, len(order)), places.to_struct_array().take(order)),
+            "copies": np.bincount(codes),
+            "places": pa.ListArray.from_arrays(np.append(firsts, len(heads)), places.to_struct_array()),
         }
 
 

@@ -97,6 +97,11 @@ def test_a_group_lists_all_occurrences_of_its_repeat(spark):
     assert all({doc_id for doc_id, _ in places} == {0, 2} for places in by_content.values())
 
 
+def test_a_huge_text_of_one_letter_is_removed_as_one_run(spark):
+    cleaned = Repeats(documents(spark, [(1, "<" + "a" * 3_000_000 + ">", None)])).remove()
+    assert cleaned.select("removed_spans", "kept_text").collect() == [([(1, 3_000_001)], "<>")]
+
+
 def test_no_rows_give_no_rows(spark):
     assert Repeats(documents(spark, [])).remove().collect() == []
 
