@@ -12,10 +12,10 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import zip_longest
+from itertools import repeat, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +81,7 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     candidates = stored(map_batches(matches, partial(_join_intervals, search), _REGIONS))
     regions = stored(_cut_regions(texts, candidates))
     paired = lookup(candidates, regions, _SIDE, "inner")
-    paired = lookup(paired, regions.toDF(*_SOURCE_SIDE, "source_words"), _SOURCE_SIDE, "inner")
+    paired = lookup(paired, regions.toDF(*_SOURCE_SIDE, "source_text"), _SOURCE_SIDE, "inner")
     return map_batches(paired, partial(_verify, search), f"{_REGIONS}, similarity double").distinct()
 
 
@@ -138,11 +138,15 @@ def _match_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return matches.where("doc_id > source_doc_id")
 
 
+def shingle_hashes(texts: Iterable[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the shingle that begins at each word of the texts laid end to end, and each text's word count."""
+    hashed = [np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64) for text in texts]
+    return arrays.sliding_hash(np.concatenate(hashed), shingle_words), np.array([len(found) for found in hashed])
+
+
 def _list_windows(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
     for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
-        texts = [np.fromiter(map(xxh3_64_intdigest, text.as_py().lower().split()), np.uint64) for text in batch["text"]]
-        sizes = np.array([len(text) for text in texts])
-        shingles = arrays.sliding_hash(np.concatenate(texts), search.shingle_words)
+        shingles, sizes = shingle_hashes(batch["text"].to_pylist(), search.shingle_words)
         owner, place = arrays.counting(sizes)
         is_token = (place <= sizes[owner] - search.shingle_words)[: len(shingles)]
         for function, salt in enumerate(arrays.scramble(np.arange(search.hashes, dtype=np.uint64))):
@@ -202,31 +206,36 @@ def _cut_regions(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     wanted = sides.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("regions"))
     split = lookup(texts, wanted, "doc_id", "inner").select("doc_id", "regions", words(whole_text()).alias("all_words"))
     region = F.expr("concat_ws(' ', slice(all_words, int(start + 1), int(end - start)))").cast("binary")
-    return split.select("doc_id", "all_words", F.inline("regions")).select(*_SIDE, region.alias("words")).distinct()
+    return split.select("doc_id", "all_words", F.inline("regions")).select(*_SIDE, region.alias("text")).distinct()
 
 
 def _verify(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
-    names = (*_SIDE, *_SOURCE_SIDE, "similarity")
-    for batch in batches:
-        found = []
-        for row in batch.to_struct_array():
-            pair = row.as_py()
-            for here, there, similarity in similar_stretches(pair["words"], pair["source_words"], search):
-                passage = (pair["start"] + place for place in here)
-                source = (pair["source_start"] + place for place in there)
-                found.append((pair["doc_id"], *passage, pair["source_doc_id"], *source, similarity))
+    def shingles_of(texts: pa.Array) -> Iterator[list[int]]:
+        hashes, sizes = shingle_hashes(texts.to_pylist(), search.shingle_words)
+        starts = np.cumsum(sizes) - sizes
+        ends = starts + np.maximum(sizes - search.shingle_words + 1, 0)
+        return (hashes[start:end].tolist() for start, end in zip(starts.tolist(), ends.tolist()))
+
+    for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
+        places = zip(*(batch[name].to_numpy().tolist() for name in (*_SIDE[:2], *_SOURCE_SIDE[:2])))
+        sides = shingles_of(batch["text"]), shingles_of(batch["source_text"])
+        stretches = map(similar_stretches, *sides, repeat(search))
+        found = [
+            (doc_id, start + here[0], start + here[1], source, source_start + there[0], source_start + there[1], score)
+            for (doc_id, start, source, source_start), verified in zip(places, stretches)
+            for here, there, score in verified
+        ]
         if found:
-            yield dict(zip(names, zip(*found)))
+            yield dict(zip((*_SIDE, *_SOURCE_SIDE, "similarity"), zip(*found)))
 
 
 def similar_stretches(
-    text: bytes, source: bytes, search: PassageSearch
+    mine: list[int], theirs: list[int], search: PassageSearch
 ) -> Iterator[tuple[tuple[int, int], tuple[int, int], float]]:
-    """Yield the word ranges in both texts, and the similarity, of the stretches that pass as near duplicates.
+    """From the shingles of two texts, yield the word ranges and the similarity of their near-duplicate stretches.
 
     An alignment that is not similar enough as a whole is cut at its widest gap, and both parts are tried again.
     """
-    mine, theirs = _numbered_shingles(search.shingle_words, text, source)
     pending = [_align(mine, theirs, search.min_shingles)]
     while pending:
         here, there = aligned = pending.pop()
@@ -236,19 +245,13 @@ def similar_stretches(
         ours, others = (set(shingles[first : last + 1]) for shingles, (first, last) in zip((mine, theirs), ranges))
         common = len(ours & others)
         similarity = common / (len(ours) + len(others) - common)
-        if similarity >= search.min_similarity and np.ptp(there) + 1 >= search.min_shingles:
+        if similarity >= search.min_similarity and ranges[1][1] - ranges[1][0] + 1 >= search.min_shingles:
             yield *((first, last + search.shingle_words) for first, last in ranges), similarity
         else:
             gaps = np.abs(np.diff(aligned)).max(axis=0)
             widest = np.flatnonzero(gaps == gaps.max())
-            pending.extend(np.hsplit(aligned, [widest[len(widest) // 2] + 1]))
-
-
-def _numbered_shingles(size: int, *texts: bytes) -> Iterator[list[int]]:
-    numbers = {}
-    for text in texts:
-        found = text.lower().split()
-        yield [numbers.setdefault(shingle, len(numbers)) for shingle in zip(*(found[at:] for at in range(size)))]
+            cut = widest[len(widest) // 2] + 1
+            pending += [aligned[:, :cut], aligned[:, cut:]]
 
 
 def _align(mine: list[int], theirs: list[int], width: int) -> np.ndarray:
@@ -256,12 +259,13 @@ def _align(mine: list[int], theirs: list[int], width: int) -> np.ndarray:
 
     Where the source repeats itself, occurrences that go on alike for ``width`` shingles come first.
     """
-    places = _places_of(theirs)
-    choices = map(places.get, mine)
-    if len(places) < len(theirs):
-        own_runs, their_runs = (arrays.sliding_hash(np.array(side), width).tolist() for side in (mine, theirs))
-        verbatim = map(_places_of(their_runs).get, own_runs)
-        choices = (long or short for long, short in zip_longest(verbatim, choices))
+    only_place = dict(zip(theirs, range(len(theirs))))
+    if len(only_place) == len(theirs):
+        partners = np.fromiter(map(only_place.get, mine, repeat(-1)), np.int64, len(mine))
+        return np.array([np.flatnonzero(partners >= 0), partners[partners >= 0]])
+    own_runs, their_runs = (arrays.sliding_hash(np.array(side, np.uint64), width).tolist() for side in (mine, theirs))
+    verbatim, single = map(_places_of(their_runs).get, own_runs), map(_places_of(theirs).get, mine)
+    choices = (long or short for long, short in zip_longest(verbatim, single))
     here, there, shift = [], [], 0
     for at, options in enumerate(choices):
         if options:

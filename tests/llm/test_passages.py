@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelflift.llm.compact_windows import compact_windows
-from shelflift.llm.passages import PassageSearch, find_passages, remove_passages, similar_stretches
+from shelflift.llm.passages import PassageSearch, find_passages, remove_passages, shingle_hashes, similar_stretches
 from shelflift.llm.queries import passage_dedup, read_table
 from tests.llm.corpus import documents, edited, odd_documents, ordered, prose, split_words
 
@@ -88,7 +88,8 @@ def test_a_copy_of_a_text_that_repeats_one_phrase_is_covered_whole(spark):
 
 def test_runs_of_one_word_are_aligned_wherever_they_stand():
     text, source = f"{prose(200, 1)} {'and ' * 60}", f"{'and ' * 20}{prose(30, 2)} {'and ' * 60}"
-    assert list(similar_stretches(text.encode(), source.encode(), PassageSearch())) == [((200, 260), (50, 110), 1.0)]
+    mine, theirs = (shingle_hashes([side.encode()], 5)[0].tolist() for side in (text, source))
+    assert list(similar_stretches(mine, theirs, PassageSearch())) == [((200, 260), (50, 110), 1.0)]
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
