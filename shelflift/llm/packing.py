@@ -1,7 +1,7 @@
 """Pack documents into training sequences of a fixed capacity, cutting only those that are longer than one.
 
 The packing is planned for the whole corpus on the histogram of piece lengths, which has at most ``capacity`` entries.
-The plan hands out places by length and rank, so pieces find theirs with one sort and a broadcast join.
+The plan hands out places by length and rank, so pieces find theirs with one sort, which their ids stay out of.
 """
 
 from collections.abc import Iterator, Mapping
@@ -21,6 +21,7 @@ from shelflift.operators.joins import broadcast_if_small, lookup
 from shelflift.operators.numbering import with_position
 from shelflift.session import small_table
 
+_RANKING = ("length", "doc_id", "piece")
 _PLACES = (
     "length long, first_position long, end_position long, first_sequence long, per_sequence long, first_offset long"
 )
@@ -48,24 +49,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     their own. All columns are carried along, except those named like the two results. A length that is null or not
     from 1 to ``capacity`` raises ``BadInput``.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
+    row = F.monotonically_increasing_id().alias("row")
+    pieces = stored(pieces.drop("sequence_id", "offset").select(*_RANKING, row, F.struct("*").alias("carried")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(fitting).count().collect())
     if None in histogram:
         raise BadInput(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     plan = list(_places(histogram, capacity))
     places = broadcast_if_small(small_table(pieces.sparkSession, plan, _PLACES), len(plan))
-    carried = pieces.select("length", F.struct("*").alias("carried"))
-    ranked = with_position(carried, "length", "carried.doc_id", "carried.piece")
-    return (
-        lookup(ranked, places, "length", "inner")
+    placed = (
+        lookup(with_position(pieces.drop("carried"), *_RANKING), places, "length", "inner")
         .where("position >= first_position AND position < end_position")
         .selectExpr(
-            "carried.*",
+            "row",
             "first_sequence + (position - first_position) DIV per_sequence AS sequence_id",
             "first_offset + (position - first_position) % per_sequence * length AS offset",
         )
     )
+    return pieces.join(placed, "row").select("carried.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
