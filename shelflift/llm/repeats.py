@@ -9,6 +9,7 @@ suffix:
 2. Equal segments collapse into one with a number of copies, so a mass of duplicates is indexed once.
 3. Segments of an anchor with too many variants are cut into single windows, which are then their own anchors.
 4. Each task builds enhanced suffix arrays over its segments and reports the maximal repeats in them.
+5. A repeat that runs through several segments is put together again from its parts, which occur at the same places.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -58,11 +59,14 @@ class Repeats:
     def groups(self) -> DataFrame:
         """One row for every occurrence of every maximal repeat: ``repeat_id``, ``length``, ``doc_id``, ``start``.
 
-        Repeats are maximal within their segments, so a long one appears as a chain of overlapping groups.
+        A repeat is interrupted only where a long stretch of it has further occurrences. That stretch is a group of its
+        own, which overlaps the groups before and after it. Every group lists all occurrences of its string.
         """
         places = self._places().withColumn("start", F.explode(F.sequence("start", "last_start", "period")))
         occurrences = lookup(places, self._found, "segment", "inner")
-        return occurrences.selectExpr("repeat_id", "length", "doc_id", "start + offset AS start")
+        parts = stored(occurrences.selectExpr("repeat_id", "length", *_OWNER, "start + offset AS start"))
+        whole = lookup(parts.drop("length"), _join_parts(parts), "repeat_id", "inner")
+        return whole.select("repeat_id", "length", "doc_id", "start")
 
     def remove(self) -> DataFrame:
         """Every input row with all occurrences cut out. Input columns named like a result are replaced.
@@ -205,6 +209,22 @@ def _report_repeats(segments: pa.RecordBatch, windows: np.ndarray, window: int)
     }
 
 
+def _join_parts(parts: DataFrame) -> DataFrame:
+    """Join the groups that overlap alike in all their occurrences: the first one's ``repeat_id``, and the ``length``.
+
+    Such groups have the same layout, which is their places as seen from the earliest. They all occur in one
+    document, whose length therefore bounds their number.
+    """
+    placed = lookup(parts, parts.groupBy("repeat_id").agg(F.min("start").alias("origin")), "repeat_id", "inner")
+    place = F.xxhash64(*ROW_KEY, F.expr("start - origin")).cast("decimal(20)")
+    groups = placed.groupBy("repeat_id", "origin", "length").agg(F.sum(place).alias("layout"))
+    end, in_order = F.expr("origin + length"), Window.partitionBy("layout").orderBy("origin")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = groups.withColumn("apart", F.col("origin") > reached).withColumn("run", F.count_if("apart").over(in_order))
+    joined = F.min_by("repeat_id", "origin").alias("repeat_id"), (F.max(end) - F.min("origin")).alias("length")
+    return runs.groupBy("layout", "run").agg(*joined).select("repeat_id", "length")
+
+
 def _between(content: Column, start: Column, end: Column) -> Column:
     return F.substring(content, (start + 1).cast("int"), (end - start).cast("int"))
 

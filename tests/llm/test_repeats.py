@@ -41,6 +41,15 @@ def assert_removal_is_exact(spark, rows, size, **options):
     assert ordered(found) == ordered(expected)
 
 
+def places_by_repeat(spark, texts, size):
+    groups = defaultdict(set)
+    for row in Repeats(documents(spark, [(at, text, None) for at, text in enumerate(texts)]), size).groups().collect():
+        groups[bytes(row.repeat_id), texts[row.doc_id][row.start : row.start + row.length]].add((row.doc_id, row.start))
+    by_content = {content: places for (_, content), places in groups.items()}
+    assert len(by_content) == len(groups) == len({repeat_id for repeat_id, _ in groups})
+    return by_content
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.text("ab\0", min_size=3, max_size=14), st.integers(1, 2)), min_size=1, max_size=5))
 def test_the_interval_scan_reports_exactly_the_maximal_repeats(strings):
@@ -88,13 +97,33 @@ def test_cutting_crowded_anchors_into_windows_changes_nothing(spark, max_variant
 
 def test_a_group_lists_all_occurrences_of_its_repeat(spark):
     texts = ["1-repeated-a", "22-repeated-b", "1-repeated-a", "3-repeated-c 4-repeated-d", "nothing to be found"]
-    groups = defaultdict(set)
-    for row in Repeats(documents(spark, [(at, text, None) for at, text in enumerate(texts)]), 10).groups().collect():
-        groups[bytes(row.repeat_id), texts[row.doc_id][row.start : row.start + row.length]].add((row.doc_id, row.start))
-    by_content = {content: places for (_, content), places in groups.items()}
-    assert len(by_content) == len(groups)
-    assert by_content.pop("-repeated-") == {(0, 1), (1, 2), (2, 1), (3, 1), (3, 14)}
-    assert all({doc_id for doc_id, _ in places} == {0, 2} for places in by_content.values())
+    assert places_by_repeat(spark, texts, 10) == {
+        "-repeated-": {(0, 1), (1, 2), (2, 1), (3, 1), (3, 14)},
+        "1-repeated-a": {(0, 0), (2, 0)},
+    }
+
+
+def test_a_repeat_of_many_segments_is_one_group(spark):
+    long, second, third = ("".join(random.Random(seed).choices("abcdefgh", k=5000)) for seed in range(3))
+    texts = [f"1{long}2", f"33{long}4{long}", f"{second}5{third}", f"{second}6{third}", third[1000:1250], None, ""]
+    assert places_by_repeat(spark, texts, 200) == {
+        long: {(0, 1), (1, 2), (1, 5003)},
+        second: {(2, 0), (3, 0)},
+        third: {(2, 5001), (3, 5001)},
+        third[1000:1250]: {(2, 6001), (3, 6001), (4, 0)},
+    }
+
+
+def test_groups_of_tangled_repeats_are_complete_and_cover_what_is_removed(spark):
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("ab", k=chance.randrange(80))) for _ in range(40)] + ["ab" * 30]
+    covered = set()
+    for content, places in places_by_repeat(spark, texts, 10).items():
+        starts = ((number, at) for number, text in enumerate(texts) for at in range(len(text)))
+        assert places == {(number, at) for number, at in starts if texts[number].startswith(content, at)}
+        covered |= {(number, at + step) for number, at in places for step in range(len(content))}
+    removed = enumerate(spans for spans, _ in plain_removal(texts, 10))
+    assert covered == {(number, at) for number, spans in removed for span in spans for at in range(*span)}
 
 
 def test_a_huge_text_of_one_letter_is_removed_as_one_run(spark):
@@ -103,7 +132,8 @@ def test_a_huge_text_of_one_letter_is_removed_as_one_run(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert Repeats(documents(spark, [])).remove().collect() == []
+    repeats = Repeats(documents(spark, []))
+    assert repeats.remove().collect() == repeats.groups().collect() == []
 
 
 def test_the_report_digests_what_is_left(spark, small_dir):
