@@ -27,6 +27,16 @@ class Windows(NamedTuple):
         low, high = np.minimum(self.centre[one], self.centre[other]), np.maximum(self.centre[one], self.centre[other])
         return (first <= low) & (high <= last) & (last - first + 1 >= min_width)
 
+    def count_shortest(self, min_width: int) -> np.ndarray:
+        """Give each subsequence of exactly ``min_width`` tokens to one window with its min-hash, and count them.
+
+        Those of a window start at consecutive places, from the earliest one that the window stands for.
+        """
+        opens, closes = np.maximum(self.first, self.centre - min_width + 1), self.last - min_width + 2
+        order = np.argsort(self.centre)
+        closes[order[:-1]] = np.minimum(closes[order[:-1]], opens[order[1:]])
+        return closes - opens
+
 
 def compact_windows(hashes: np.ndarray, is_token: np.ndarray, min_width: int) -> Windows:
     """The nodes that span at least ``min_width`` tokens. Places without a token separate texts.

@@ -8,6 +8,8 @@
 3. For each pair of documents, the matches of different hash functions are joined on their intervals. Where enough of
    them cover a common subsequence on both sides, there is a candidate.
 4. Candidates are cut out of both texts, aligned and verified by the exact Jaccard similarity of their shingles.
+5. A representative can still hide a copy from its source. Where a signature recurs in words that no verified passage
+   covers, all its holders are therefore grouped by their exact words, so that no verbatim repeat is lost.
 """
 
 from bisect import bisect_left
@@ -33,6 +35,7 @@ from shelflift.operators.stacking import stack
 
 _TEXT_BYTES_PER_STEP = 1 << 19
 
+_WINDOW = ("doc_id", "min_hash", *Windows._fields, "functions")
 _PAIR = ("doc_id", "source_doc_id")
 _SIDE = ("doc_id", "start", "end")
 _SOURCE_SIDE = tuple(f"source_{name}" for name in _SIDE)
@@ -70,29 +73,36 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
 
     ``doc_id``, ``start`` and ``end`` place the passage, in words from 0 with the end excluded. ``source_doc_id``,
     ``source_start`` and ``source_end`` place its source, and ``similarity`` compares them. A to Z count as lower case.
-    The passages of one document may overlap.
+    The passages of one document may overlap. Provided that no id has two different texts, they cover every run of
+    ``min_words`` words that an earlier document holds too.
 
     Null, empty and short texts have no passages, and long ones are searched whole. Rows without an id are left out.
     Rows with the same id are not compared with each other, and equal findings are reported once. Other columns are
     ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    matches = spread(_match_windows(texts, search), *_PAIR).sortWithinPartitions(*_PAIR, "centre", "source_centre")
+    shared = _shared_windows(texts, search)
+    matches = spread(_match_windows(shared, search), *_PAIR).sortWithinPartitions(*_PAIR, "centre", "source_centre")
     candidates = stored(map_batches(matches, partial(_join_intervals, search), _REGIONS))
-    regions = stored(_cut_regions(texts, candidates))
+    regions = stored(_cut_regions(texts, candidates.select(*_SIDE).union(candidates.select(*_SOURCE_SIDE))))
     paired = lookup(candidates, regions, _SIDE, "inner")
     paired = lookup(paired, regions.toDF(*_SOURCE_SIDE, "source_text"), _SOURCE_SIDE, "inner")
-    return map_batches(paired, partial(_verify, search), f"{_REGIONS}, similarity double").distinct()
+    verified = stored(map_batches(paired, partial(_verify, search), f"{_REGIONS}, similarity double").distinct())
+    return verified.unionByName(_hidden_copies(texts, shared, _covered_spans(verified), search))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Cut the found passages out of ``text``, so that only their sources stay. Other rows and columns are unchanged."""
-    spans = passages.groupBy("doc_id").agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("_passages"))
     rest = excerpt(F.col("text"), gaps_between(F.col("_passages"), word_count(F.col("text"))))
-    marked = lookup(docs.drop("_passages"), spans, "doc_id")
+    marked = lookup(docs.drop("_passages"), _covered_spans(passages), "doc_id")
     return marked.withColumn("text", F.when(F.size("_passages") > 0, rest).otherwise(F.col("text"))).drop("_passages")
 
 
+def _covered_spans(passages: DataFrame, *within: str) -> DataFrame:
+    merged = merged_spans(F.collect_set(F.struct("start", "end")))
+    return passages.groupBy("doc_id", *within).agg(merged.alias("_passages"))
+
+
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose min-hash recurs. ``functions`` has one bit for each hash function that a window speaks for.
 
@@ -104,40 +114,72 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
         is_crowded = (F.col("count") > search.max_small_group).alias("crowded")
         return stored(lookup(windows, groups.select("min_hash", is_crowded), "min_hash", "inner"))
 
-    schema = "doc_id long, min_hash long, first int, centre int, last int, functions long"
+    schema = "doc_id long, min_hash long, first int, centre int, last int, shortest int, functions long"
     listed = map_batches(texts.select("doc_id", text_bytes()), partial(_list_windows, search), schema)
     with stored_for_now(listed, partition_by="functions") as windows:
         return stack(recurring(windows.where(F.col("functions") == 1 << number)) for number in range(search.hashes))
 
 
-def _joint_signatures(crowded: DataFrame, search: PassageSearch) -> DataFrame:
-    """One window wherever the crowded min-hashes of a shortest passage change, if too few others are left to match."""
-    width = search.min_shingles
-    opens = f"struct(greatest(first, centre - {width} + 1) AS start, 1 AS change)"
-    closes = f"struct(least(centre, last - {width} + 1) + 1 AS start, -1 AS change)"
+def _joint_signatures(windows: DataFrame, min_functions: int, search: PassageSearch) -> DataFrame:
+    """The stretches of words in which all shortest passages lie in the same ``min_functions`` or more windows."""
+    opens = f"bigint(greatest(first, centre - {search.min_shingles} + 1))"
+    changes = f"array(struct({opens} AS start, 1 AS change), struct({opens} + shortest AS start, -1 AS change))"
     so_far = Window.partitionBy("doc_id").orderBy("start")
     return (
-        crowded.selectExpr("doc_id", "min_hash", "functions", f"inline(array({opens}, {closes}))")
+        windows.distinct()
+        .selectExpr("doc_id", "min_hash", "functions", f"inline({changes})")
         .withColumns(
             {name: F.bit_xor(name).over(so_far) for name in ("min_hash", "functions")}
             | {"open": F.sum("change").over(so_far), "next_start": F.lead("start").over(so_far)}
         )
-        .where(f"next_start > start AND open > {search.hashes - search.min_matches}")
-        .withColumns({"first": F.col("start"), "centre": F.col("start"), "last": F.col("start") + width - 1})
-        .select(*crowded.columns)
+        .where(f"next_start > start AND open >= {min_functions}")
+        .selectExpr("doc_id", "start", f"next_start - 1 + {search.min_words} AS end", "min_hash", "functions")
     )
 
 
-def _match_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    shared = _shared_windows(texts, search)
-    small, crowded = (shared.where(F.col("crowded") == value).drop("crowded") for value in (False, True))
-    crowded = crowded.unionByName(stored(_joint_signatures(crowded, search)))
+def _match_windows(shared: DataFrame, search: PassageSearch) -> DataFrame:
+    small, crowded = (shared.where(F.col("crowded") == value) for value in (False, True))
+    joint = _joint_signatures(crowded, search.hashes - search.min_matches + 1, search)
+    start = F.col("start").cast("int")
+    joint = joint.withColumns({"first": start, "centre": start, "last": start + search.min_shingles - 1})
+    small, crowded = small.select(*_WINDOW), crowded.select(*_WINDOW).union(stored(joint.select(*_WINDOW)))
     source = F.struct(*(F.col(name).alias(f"source_{name}") for name in ("doc_id", *Windows._fields)))
     sources = small.select("min_hash", source.alias("source")).union(crowded.groupBy("min_hash").agg(F.min(source)))
     matches = lookup(small.unionByName(crowded), sources.select("min_hash", "source.*"), "min_hash", "inner")
     return matches.where("doc_id > source_doc_id")
 
 
+def _hidden_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
+    """The verbatim repeats that reach beyond the ``covered`` spans. Equal words have equal signatures."""
+    inside = F.exists("_passages", lambda span: (span["start"] <= F.col("start")) & (span["end"] >= F.col("end")))
+    is_open = ~F.coalesce(inside, F.lit(False))
+    stretches = _joint_signatures(shared, search.hashes, search).join(covered, "doc_id", "left")
+    stretches = stored(stretches.select(*_SIDE, "min_hash", is_open.alias("is_open")))
+    open_later = F.max(F.when(F.col("is_open"), F.col("doc_id"))) > F.min("doc_id")
+    unsettled = stretches.groupBy("min_hash").agg(open_later.alias("unsettled")).where("unsettled")
+    regions = _cut_regions(texts, lookup(stretches, unsettled, "min_hash", "left_semi"))
+    schema = "doc_id long, start long, end long, content long"
+    shortest = stored(map_batches(regions, partial(_hash_shortest_passages, search.min_words), schema))
+    earliest = shortest.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("source"))
+    copies = lookup(shortest, earliest, "content", "inner").where("doc_id > source.doc_id")
+    copies = lookup(copies, covered, "doc_id").where(is_open)
+    copies = copies.selectExpr(*_SIDE, "source.doc_id AS source_doc_id", "source.start - start AS shift")
+    merged = _covered_spans(copies, "source_doc_id", "shift").select(*_PAIR, "shift", F.inline("_passages"))
+    return merged.selectExpr(
+        *_SIDE, "source_doc_id", "start + shift AS source_start", "end + shift AS source_end", "1D AS similarity"
+    )
+
+
+def _hash_shortest_passages(min_words: int, batches: Batches) -> Iterator[Columns]:
+    for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
+        hashes, sizes = shingle_hashes(batch["text"].to_pylist(), min_words)
+        region, place = arrays.counting(sizes)
+        whole = np.flatnonzero(place <= sizes[region] - min_words)
+        starts = batch["start"].to_numpy()[region[whole]] + place[whole]
+        doc_ids = batch["doc_id"].take(region[whole])
+        yield {"doc_id": doc_ids, "start": starts, "end": starts + min_words, "content": hashes[whole].view(np.int64)}
+
+
 def shingle_hashes(texts: Iterable[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the shingle that begins at each word of the texts laid end to end, and each text's word count."""
     hashed = [np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64) for text in texts]
@@ -155,6 +197,7 @@ def _list_windows(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
             yield {name: place[at] for name, at in windows._asdict().items()} | {
                 "doc_id": batch["doc_id"].take(owner[windows.centre]),
                 "min_hash": hashes[windows.centre].view(np.int64),
+                "shortest": windows.count_shortest(search.min_shingles),
                 "functions": np.full(len(windows.centre), 1 << function),
             }
 
@@ -200,9 +243,8 @@ def _agreeing_functions(matches: pa.RecordBatch, min_width: int, reach: int) ->
     return np.bitwise_count(agreeing)
 
 
-def _cut_regions(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each distinct region with its words. A text is split once, however many candidates point at it."""
-    sides = candidates.select(*_SIDE).union(candidates.select(*_SOURCE_SIDE))
+def _cut_regions(texts: DataFrame, sides: DataFrame) -> DataFrame:
+    """Each distinct region with its words. A text is split once, however many regions lie in it."""
     wanted = sides.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("regions"))
     split = lookup(texts, wanted, "doc_id", "inner").select("doc_id", "regions", words(whole_text()).alias("all_words"))
     region = F.expr("concat_ws(' ', slice(all_words, int(start + 1), int(end - start)))").cast("binary")

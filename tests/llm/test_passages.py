@@ -43,6 +43,20 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(values, width):
     assert sorted(zip(*compact_windows(hashes, hashes > 0, width))) == sorted(nodes(0, len(values) - 1))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 5), max_size=60), st.integers(1, 6))
+def test_each_shortest_subsequence_belongs_to_one_window_with_its_minimum(values, width):
+    hashes = np.array(values, np.uint64) << np.uint64(40)
+    windows = compact_windows(hashes, hashes > 0, width)
+    given_out = [
+        (max(first, centre - width + 1) + step, values[centre])
+        for first, centre, count in zip(windows.first, windows.centre, windows.count_shortest(width))
+        for step in range(count)
+    ]
+    minima = [(at, min(values[at : at + width])) for at in range(len(values) - width + 1)]
+    assert sorted(given_out) == [(at, lowest) for at, lowest in minima if lowest]
+
+
 def test_exact_and_near_passages_are_found_and_others_are_not(spark):
     texts = {}
     for case in range(0, 100, 10):
@@ -76,6 +90,16 @@ def test_earlier_documents_with_only_the_phrases_of_a_passage_do_not_hide_it(spa
     assert find_passages(documents(spark, rows)).collect() == [(51, 81, 131, 50, 81, 131, 1.0)]
 
 
+def test_a_crowd_that_holds_all_but_one_word_of_a_passage_does_not_hide_it(spark):
+    rows = []
+    for case in range(0, 500, 100):
+        phrase = prose(49, case)
+        rows += [(at, f"<{at} {phrase} {at}>", None) for at in range(case, case + 12)]
+        rows += [(at, f"<{at} {phrase} ending {at}>", None) for at in (case + 50, case + 51, case + 51)]
+    expected = [(case + 51, 1, 51, case + 50, 1, 51, 1.0) for case in range(0, 500, 100)]
+    assert sorted(find_passages(documents(spark, rows)).collect()) == expected
+
+
 def test_a_chain_of_edits_is_followed_beyond_the_first_version(spark):
     rows = [(at, edited(prose(58, 1), *(20, 36)[:at]), None) for at in range(3)]
     assert sorted(find_passages(documents(spark, rows)).select("doc_id", "source_doc_id").collect()) == [(1, 0), (2, 1)]
@@ -112,8 +136,6 @@ def test_the_report_covers_the_words_that_repeat_verbatim(spark, medium_dir):
         for at in range(len(words) - 49):
             if first_holder.setdefault(hash(tuple(words[at : at + 50])), doc_id) != doc_id:
                 repeated[doc_id].update(range(at, at + 50))
-    total = sum(map(len, repeated.values()))
-    assert len(set(repeated) - {row.doc_id for row in passages}) <= 0.02 * len(repeated)
     for row in passages:
         repeated[row.doc_id] -= set(range(row.start, row.end))
-    assert sum(map(len, repeated.values())) <= 0.01 * total
+    assert repeated and not any(repeated.values())
