@@ -14,27 +14,29 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from shelflift.errors import BadInput
 from shelflift.llm import arrays
 from shelflift.llm.compact_windows import Windows, compact_windows
 from shelflift.llm.runtime import Batches, Columns, map_batches, stored, stored_for_now
-from shelflift.llm.text import excerpt, gaps_between, merged_spans, text_bytes, whole_text, word_count, words
+from shelflift.llm.text import excerpt, gaps_between, merged_spans, text_bytes, word_count
+from shelflift.llm.word_arrays import Words
 from shelflift.operators.joins import lookup, spread
 from shelflift.operators.stacking import stack
 
 _TEXT_BYTES_PER_STEP = 1 << 19
 
+# A window as its shortest passages: where the first one starts, and their number.
+_RUN = ("doc_id", "start", "shortest", "min_hash", "functions")
 _WINDOW = ("doc_id", "min_hash", *Windows._fields, "functions")
 _PAIR = ("doc_id", "source_doc_id")
 _SIDE = ("doc_id", "start", "end")
@@ -60,8 +62,8 @@ class PassageSearch:
     max_small_group: int = 5
 
     def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_matches <= self.hashes < 64):
-            raise BadInput("a passage must be longer than a shingle, and 1 <= min_matches <= hashes < 64")
+        if not (1 <= self.shingle_words < self.min_words and 1 <= self.min_matches <= self.hashes < 63):
+            raise BadInput("a passage must be longer than a shingle, and 1 <= min_matches <= hashes < 63")
 
     @property
     def min_shingles(self) -> int:
@@ -120,26 +122,36 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
         return stack(recurring(windows.where(F.col("functions") == 1 << number)) for number in range(search.hashes))
 
 
-def _joint_signatures(windows: DataFrame, min_functions: int, search: PassageSearch) -> DataFrame:
+def _as_runs(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    return windows.withColumn("start", F.greatest("first", F.col("centre") - search.min_shingles + 1)).select(*_RUN)
+
+
+def _joint_signatures(runs: DataFrame, min_functions: int, search: PassageSearch) -> DataFrame:
     """The stretches of words in which all shortest passages lie in the same ``min_functions`` or more windows."""
-    opens = f"bigint(greatest(first, centre - {search.min_shingles} + 1))"
-    changes = f"array(struct({opens} AS start, 1 AS change), struct({opens} + shortest AS start, -1 AS change))"
-    so_far = Window.partitionBy("doc_id").orderBy("start")
-    return (
-        windows.distinct()
-        .selectExpr("doc_id", "min_hash", "functions", f"inline({changes})")
-        .withColumns(
-            {name: F.bit_xor(name).over(so_far) for name in ("min_hash", "functions")}
-            | {"open": F.sum("change").over(so_far), "next_start": F.lead("start").over(so_far)}
-        )
-        .where(f"next_start > start AND open >= {min_functions}")
-        .selectExpr("doc_id", "start", f"next_start - 1 + {search.min_words} AS end", "min_hash", "functions")
-    )
+    by_document = spread(runs, "doc_id").sortWithinPartitions("doc_id")
+    schema = "doc_id long, start long, end long, min_hash long, functions long"
+    return map_batches(by_document, partial(_sweep_runs, min_functions, search), schema)
+
+
+def _sweep_runs(min_functions: int, search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    """Each run switches its hash and its function on where it opens, and off where it closes. Repeats count once."""
+    for rows in arrays.whole_groups(batches, "doc_id"):
+        runs = np.array([rows[name].to_numpy() for name in _RUN])
+        runs = runs[:, np.lexsort(runs[:-1])]
+        doc_ids, starts, counts, *switches = runs[:, arrays.run_starts(*runs)]
+        doc_ids, places = np.tile(doc_ids, 2), np.concatenate([starts, starts + counts])
+        order = np.lexsort((places, doc_ids))
+        doc_ids, places = doc_ids[order], places[order]
+        signatures, functions = np.bitwise_xor.accumulate(np.tile(switches, 2)[:, order], axis=1)
+        enough = np.bitwise_count(functions & ((1 << search.hashes) - 1)) >= min_functions
+        at = np.flatnonzero(enough[:-1] & (np.diff(places) > 0))
+        side = doc_ids[at], places[at], places[at + 1] - 1 + search.min_words
+        yield dict(zip(_SIDE, side)) | {"min_hash": signatures[at], "functions": functions[at]}
 
 
 def _match_windows(shared: DataFrame, search: PassageSearch) -> DataFrame:
     small, crowded = (shared.where(F.col("crowded") == value) for value in (False, True))
-    joint = _joint_signatures(crowded, search.hashes - search.min_matches + 1, search)
+    joint = _joint_signatures(_as_runs(crowded, search), search.hashes - search.min_matches + 1, search)
     start = F.col("start").cast("int")
     joint = joint.withColumns({"first": start, "centre": start, "last": start + search.min_shingles - 1})
     small, crowded = small.select(*_WINDOW), crowded.select(*_WINDOW).union(stored(joint.select(*_WINDOW)))
@@ -151,18 +163,20 @@ def _match_windows(shared: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _hidden_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
     """The verbatim repeats that reach beyond the ``covered`` spans. Equal words have equal signatures."""
-    inside = F.exists("_passages", lambda span: (span["start"] <= F.col("start")) & (span["end"] >= F.col("end")))
-    is_open = ~F.coalesce(inside, F.lit(False))
-    stretches = _joint_signatures(shared, search.hashes, search).join(covered, "doc_id", "left")
-    stretches = stored(stretches.select(*_SIDE, "min_hash", is_open.alias("is_open")))
-    open_later = F.max(F.when(F.col("is_open"), F.col("doc_id"))) > F.min("doc_id")
+    # Covered spans take part in the sweep as the windows of one more function, which leave the signatures as they are.
+    is_covered = 1 << search.hashes
+    spans = covered.select("doc_id", F.inline("_passages"))
+    spans = spans.select("doc_id", "start", F.expr("end - start") - search.min_words + 1, F.lit(0), F.lit(is_covered))
+    stretches = stored(_joint_signatures(_as_runs(shared, search).union(spans), search.hashes, search))
+    open_later = F.max(F.when(F.col("functions") < is_covered, F.col("doc_id"))) > F.min("doc_id")
     unsettled = stretches.groupBy("min_hash").agg(open_later.alias("unsettled")).where("unsettled")
     regions = _cut_regions(texts, lookup(stretches, unsettled, "min_hash", "left_semi"))
     schema = "doc_id long, start long, end long, content long"
     shortest = stored(map_batches(regions, partial(_hash_shortest_passages, search.min_words), schema))
     earliest = shortest.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("source"))
     copies = lookup(shortest, earliest, "content", "inner").where("doc_id > source.doc_id")
-    copies = lookup(copies, covered, "doc_id").where(is_open)
+    inside = F.exists("_passages", lambda span: (span["start"] <= F.col("start")) & (span["end"] >= F.col("end")))
+    copies = lookup(copies, covered, "doc_id").where(~F.coalesce(inside, F.lit(False)))
     copies = copies.selectExpr(*_SIDE, "source.doc_id AS source_doc_id", "source.start - start AS shift")
     merged = _covered_spans(copies, "source_doc_id", "shift").select(*_PAIR, "shift", F.inline("_passages"))
     return merged.selectExpr(
@@ -180,10 +194,10 @@ def _hash_shortest_passages(min_words: int, batches: Batches) -> Iterator[Column
         yield {"doc_id": doc_ids, "start": starts, "end": starts + min_words, "content": hashes[whole].view(np.int64)}
 
 
-def shingle_hashes(texts: Iterable[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: Sequence[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the shingle that begins at each word of the texts laid end to end, and each text's word count."""
-    hashed = [np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64) for text in texts]
-    return arrays.sliding_hash(np.concatenate(hashed), shingle_words), np.array([len(found) for found in hashed])
+    words = Words(texts)
+    return arrays.sliding_hash(words.hashes(), shingle_words), words.counts
 
 
 def _list_windows(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
@@ -246,17 +260,28 @@ def _agreeing_functions(matches: pa.RecordBatch, min_width: int, reach: int) ->
 def _cut_regions(texts: DataFrame, sides: DataFrame) -> DataFrame:
     """Each distinct region with its words. A text is split once, however many regions lie in it."""
     wanted = sides.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("regions"))
-    split = lookup(texts, wanted, "doc_id", "inner").select("doc_id", "regions", words(whole_text()).alias("all_words"))
-    region = F.expr("concat_ws(' ', slice(all_words, int(start + 1), int(end - start)))").cast("binary")
-    return split.select("doc_id", "all_words", F.inline("regions")).select(*_SIDE, region.alias("text")).distinct()
+    asked = lookup(texts, wanted, "doc_id", "inner").select("doc_id", "regions", text_bytes()).distinct()
+    return map_batches(asked, _excerpt_regions, "doc_id long, start long, end long, text binary")
+
+
+def _excerpt_regions(batches: Batches) -> Iterator[Columns]:
+    for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
+        words, regions = Words(batch["text"].to_pylist()), batch["regions"].flatten()
+        owner, _ = arrays.counting(batch["regions"].value_lengths().to_numpy())
+        wanted = np.array([owner, regions.field("start").to_numpy(), regions.field("end").to_numpy()])
+        wanted = wanted[:, wanted[1] < words.counts[owner]]
+        for part in arrays.portions(wanted[2] - wanted[1], _TEXT_BYTES_PER_STEP):
+            rows, starts, ends = wanted[:, part]
+            cut = words.excerpts(rows, starts, ends)
+            yield {"doc_id": batch["doc_id"].take(rows), "start": starts, "end": ends, "text": cut}
 
 
 def _verify(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
-    def shingles_of(texts: pa.Array) -> Iterator[list[int]]:
+    def shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
         hashes, sizes = shingle_hashes(texts.to_pylist(), search.shingle_words)
         starts = np.cumsum(sizes) - sizes
         ends = starts + np.maximum(sizes - search.shingle_words + 1, 0)
-        return (hashes[start:end].tolist() for start, end in zip(starts.tolist(), ends.tolist()))
+        return (hashes[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
 
     for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
         places = zip(*(batch[name].to_numpy().tolist() for name in (*_SIDE[:2], *_SOURCE_SIDE[:2])))
@@ -272,21 +297,24 @@ def _verify(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
 
 
 def similar_stretches(
-    mine: list[int], theirs: list[int], search: PassageSearch
+    mine: np.ndarray, theirs: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[tuple[int, int], tuple[int, int], float]]:
     """From the shingles of two texts, yield the word ranges and the similarity of their near-duplicate stretches.
 
     An alignment that is not similar enough as a whole is cut at its widest gap, and both parts are tried again.
     """
+    distinct, codes = np.unique(np.concatenate([mine, theirs]), return_inverse=True)
+    mine, theirs = codes[: len(mine)], codes[len(mine) :]
     pending = [_align(mine, theirs, search.min_shingles)]
     while pending:
         here, there = aligned = pending.pop()
         if not len(here) or here[-1] - here[0] + 1 < search.min_shingles:
             continue
         ranges = (int(here[0]), int(here[-1])), (int(there.min()), int(there.max()))
-        ours, others = (set(shingles[first : last + 1]) for shingles, (first, last) in zip((mine, theirs), ranges))
-        common = len(ours & others)
-        similarity = common / (len(ours) + len(others) - common)
+        held = np.zeros((2, len(distinct)), bool)
+        for marks, shingles, (first, last) in zip(held, (mine, theirs), ranges):
+            marks[shingles[first : last + 1]] = True
+        similarity = np.count_nonzero(held[0] & held[1]) / np.count_nonzero(held[0] | held[1])
         if similarity >= search.min_similarity and ranges[1][1] - ranges[1][0] + 1 >= search.min_shingles:
             yield *((first, last + search.shingle_words) for first, last in ranges), similarity
         else:
@@ -296,29 +324,29 @@ def similar_stretches(
             pending += [aligned[:, :cut], aligned[:, cut:]]
 
 
-def _align(mine: list[int], theirs: list[int], width: int) -> np.ndarray:
+def _align(mine: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
     """Pair each shared shingle with its next occurrence in the source from the current diagonal on, or its first.
 
-    Where the source repeats itself, occurrences that go on alike for ``width`` shingles come first.
+    Where the source repeats itself, occurrences that go on alike for ``width`` shingles come first. Shingles are
+    numbered from 0 without gaps.
     """
-    only_place = dict(zip(theirs, range(len(theirs))))
-    if len(only_place) == len(theirs):
-        partners = np.fromiter(map(only_place.get, mine, repeat(-1)), np.int64, len(mine))
-        return np.array([np.flatnonzero(partners >= 0), partners[partners >= 0]])
-    own_runs, their_runs = (arrays.sliding_hash(np.array(side, np.uint64), width).tolist() for side in (mine, theirs))
-    verbatim, single = map(_places_of(their_runs).get, own_runs), map(_places_of(theirs).get, mine)
-    choices = (long or short for long, short in zip_longest(verbatim, single))
-    here, there, shift = [], [], 0
-    for at, options in enumerate(choices):
-        if options:
-            shift = options[bisect_left(options, at + shift) % len(options)] - at
-            here.append(at)
-            there.append(at + shift)
-    return np.array([here, there], np.int64)
-
-
-def _places_of(values: list[int]) -> dict[int, list[int]]:
+    occurrences = np.bincount(theirs, minlength=len(mine) + len(theirs))
+    place = np.zeros_like(occurrences)
+    place[theirs] = np.arange(len(theirs))
+    here = np.flatnonzero(occurrences[mine])
+    there = place[mine[here]]
+    if len(unclear := np.flatnonzero(occurrences[mine[here]] > 1)):
+        own_runs, their_runs = (arrays.sliding_hash(side, width) for side in (mine, theirs))
+        verbatim, single = (_places_of(values, occurrences[theirs] > 1) for values in (their_runs, theirs))
+        for rank, at in zip(unclear.tolist(), here[unclear].tolist()):
+            options = (at < len(own_runs) and verbatim.get(own_runs[at])) or single[mine[at]]
+            shift = there[rank - 1] - here[rank - 1] if rank else 0
+            there[rank] = options[bisect_left(options, at + shift) % len(options)]
+    return np.array([here, there])
+
+
+def _places_of(values: np.ndarray, wanted: np.ndarray) -> dict[int, list[int]]:
     places = defaultdict(list)
-    for at, value in enumerate(values):
-        places[value].append(at)
+    for at in np.flatnonzero(wanted[: len(values)]).tolist():
+        places[values[at]].append(at)
     return places

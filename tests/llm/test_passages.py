@@ -112,7 +112,7 @@ def test_a_copy_of_a_text_that_repeats_one_phrase_is_covered_whole(spark):
 
 def test_runs_of_one_word_are_aligned_wherever_they_stand():
     text, source = f"{prose(200, 1)} {'and ' * 60}", f"{'and ' * 20}{prose(30, 2)} {'and ' * 60}"
-    mine, theirs = (shingle_hashes([side.encode()], 5)[0].tolist() for side in (text, source))
+    mine, theirs = (shingle_hashes([side.encode()], 5)[0] for side in (text, source))
     assert list(similar_stretches(mine, theirs, PassageSearch())) == [((200, 260), (50, 110), 1.0)]
 
 
