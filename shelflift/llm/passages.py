@@ -10,6 +10,9 @@
 4. Candidates are cut out of both texts, aligned and verified by the exact Jaccard similarity of their shingles.
 5. A representative can still hide a copy from its source. Where a signature recurs in words that no verified passage
    covers, all its holders are therefore grouped by their exact words, so that no verbatim repeat is lost.
+6. A near copy may resemble any member of a crowded group. The words of crowded windows are therefore cut out, and equal
+   regions are collapsed. Each variant with words still uncovered is verified against every earlier one that could be
+   their source, which its rarest shingles tell. Representatives thus save work, but rule out no source.
 """
 
 from bisect import bisect_left
@@ -21,12 +24,13 @@ from itertools import repeat, zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.errors import BadInput
 from shelflift.llm import arrays
 from shelflift.llm.compact_windows import Windows, compact_windows
+from shelflift.llm.rare_shingles import telling_shingles
 from shelflift.llm.runtime import Batches, Columns, map_batches, stored, stored_for_now
 from shelflift.llm.text import excerpt, gaps_between, merged_spans, text_bytes, word_count
 from shelflift.llm.word_arrays import Words
@@ -34,6 +38,7 @@ from shelflift.operators.joins import lookup, spread
 from shelflift.operators.stacking import stack
 
 _TEXT_BYTES_PER_STEP = 1 << 19
+_HOLDERS_PER_BLOCK = 512
 
 # A window as its shortest passages: where the first one starts, and their number.
 _RUN = ("doc_id", "start", "shortest", "min_hash", "functions")
@@ -51,7 +56,7 @@ class PassageSearch:
     Both passages have at least ``min_words`` words, begin and end with a shared shingle, and reach ``min_similarity``.
     A candidate needs ``min_matches`` of the ``hashes`` min-hashes to agree. With the defaults, that happens for over
     99% of the passages that are only just similar enough, and for all exact ones. A group of more than
-    ``max_small_group`` windows is crowded.
+    ``max_small_group`` windows is crowded: its members look for further sources only while they have uncovered words.
     """
 
     min_words: int = 50
@@ -90,7 +95,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     paired = lookup(candidates, regions, _SIDE, "inner")
     paired = lookup(paired, regions.toDF(*_SOURCE_SIDE, "source_text"), _SOURCE_SIDE, "inner")
     verified = stored(map_batches(paired, partial(_verify, search), f"{_REGIONS}, similarity double").distinct())
-    return verified.unionByName(_hidden_copies(texts, shared, _covered_spans(verified), search))
+    found = verified.unionByName(stored(_hidden_copies(texts, shared, _covered_spans(verified), search)))
+    return found.unionByName(_hidden_near_copies(texts, shared, _covered_spans(found), search))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -105,6 +111,12 @@ def _covered_spans(passages: DataFrame, *within: str) -> DataFrame:
     return passages.groupBy("doc_id", *within).agg(merged.alias("_passages"))
 
 
+def _is_covered() -> Column:
+    """Whether the words from ``start`` to ``end`` all lie in ``_passages``, which may be null."""
+    inside = F.exists("_passages", lambda span: (span["start"] <= F.col("start")) & (span["end"] >= F.col("end")))
+    return F.coalesce(inside, F.lit(False))
+
+
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose min-hash recurs. ``functions`` has one bit for each hash function that a window speaks for.
 
@@ -175,8 +187,7 @@ def _hidden_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame, sear
     shortest = stored(map_batches(regions, partial(_hash_shortest_passages, search.min_words), schema))
     earliest = shortest.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("source"))
     copies = lookup(shortest, earliest, "content", "inner").where("doc_id > source.doc_id")
-    inside = F.exists("_passages", lambda span: (span["start"] <= F.col("start")) & (span["end"] >= F.col("end")))
-    copies = lookup(copies, covered, "doc_id").where(~F.coalesce(inside, F.lit(False)))
+    copies = lookup(copies, covered, "doc_id").where(~_is_covered())
     copies = copies.selectExpr(*_SIDE, "source.doc_id AS source_doc_id", "source.start - start AS shift")
     merged = _covered_spans(copies, "source_doc_id", "shift").select(*_PAIR, "shift", F.inline("_passages"))
     return merged.selectExpr(
@@ -194,6 +205,84 @@ def _hash_shortest_passages(min_words: int, batches: Batches) -> Iterator[Column
         yield {"doc_id": doc_ids, "start": starts, "end": starts + min_words, "content": hashes[whole].view(np.int64)}
 
 
+def _hidden_near_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages with a crowded min-hash that reach beyond the ``covered`` spans, each with its earliest source."""
+    variants = stored(lookup(_crowded_variants(texts, shared, search), covered, "doc_id"))
+    regions = variants.select("variant", *_SIDE, "text")
+    paired = lookup(_variant_pairs(variants, search), regions, "variant", "inner")
+    paired = lookup(paired, regions.toDF("source_variant", *_SOURCE_SIDE, "source_text"), "source_variant", "inner")
+    verified = map_batches(paired, partial(_verify, search), f"{_REGIONS}, similarity double")
+    earliest = verified.groupBy(*_SIDE).agg(F.min(F.struct(*_SOURCE_SIDE, "similarity")).alias("source"))
+    return lookup(earliest, covered, "doc_id").where(~_is_covered()).select(*_SIDE, "source.*")
+
+
+def _crowded_variants(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> DataFrame:
+    """The regions that crowded windows span, but not their copies in later documents, which are verbatim repeats."""
+    start, end = F.col("first").cast("bigint"), F.col("last").cast("bigint") + search.shingle_words
+    spans = _covered_spans(shared.where("crowded").withColumns({"start": start, "end": end}))
+    regions = _cut_regions(texts, spans.select("doc_id", F.inline("_passages")))
+    regions = stored(regions.withColumn("content", F.xxhash64("text")))
+    earliest = regions.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    variants = lookup(regions, earliest, ["content", "doc_id"], "left_semi")
+    return spread(variants.select(F.xxhash64(*_SIDE, "content").alias("variant"), *_SIDE, "text"), "variant")
+
+
+def _variant_pairs(variants: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``variant`` with every ``source_variant`` that could cover more of its words.
+
+    The holders of a shingle are dealt into blocks, so that no task meets all holders of a common one.
+    """
+    marked = variants.select("variant", "doc_id", (~_is_covered()).alias("open"), "text")
+    held = map_batches(marked, partial(_list_shingles, search), "variant long, doc_id long, open boolean, shingle long")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("earliest"))
+    held = stored(lookup(held, stored(counts.where("holders > 1")), "shingle", "inner"))
+    known = held.where("open AND doc_id > earliest").groupBy("variant")
+    known = known.agg(F.sort_array(F.collect_list(F.struct("shingle", "holders"))).alias("known"))
+    schema = "variant long, doc_id long, shingle long, holders long"
+    probes = map_batches(lookup(variants, known, "variant", "inner"), partial(_choose_probes, search), schema)
+    blocks = F.ceil(F.col("holders") / _HOLDERS_PER_BLOCK)
+    probes = spread(probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "shingle", "block")
+    sources = held.withColumn("block", F.pmod("variant", blocks))
+    sources = sources.selectExpr("shingle", "block", "variant AS source_variant", "doc_id AS source_doc_id")
+    pairs = lookup(probes, sources, ["shingle", "block"], "inner").where("doc_id > source_doc_id")
+    return spread(stored(pairs.select("variant", "source_variant").distinct()), "variant", "source_variant")
+
+
+def _list_shingles(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
+        distinct = [np.unique(shingles) for shingles in _shingles_by_text(batch["text"], search)]
+        owner, _ = arrays.counting(np.array([len(shingles) for shingles in distinct]))
+        carried = {name: batch[name].take(owner) for name in ("variant", "doc_id", "open")}
+        yield carried | {"shingle": np.concatenate(distinct).view(np.int64)}
+
+
+def _choose_probes(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    """The telling shingles of each variant. ``known`` lists, in order, those that an earlier document holds too."""
+    for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
+        rows = zip(batch["start"].to_pylist(), batch["_passages"].to_pylist(), batch["known"])
+        probes = []
+        for hashes, (start, covered, known) in zip(_shingles_by_text(batch["text"], search), rows):
+            shingles = hashes.view(np.int64)
+            names, counts = (field.to_numpy() for field in known.values.flatten())
+            at = np.searchsorted(names, shingles) % len(names)
+            holders = np.where(names[at] == shingles, counts[at], 0)
+            is_open = np.ones(len(shingles), bool)
+            for span in covered or ():
+                is_open[max(span["start"] - start, 0) : max(span["end"] - start - search.shingle_words + 1, 0)] = False
+            chosen = telling_shingles(shingles, holders, is_open, search.min_shingles, search.min_similarity)
+            probes.append(np.array([chosen, counts[np.searchsorted(names, chosen)]]))
+        owner, _ = arrays.counting(np.array([own.shape[1] for own in probes]))
+        carried = {name: batch[name].take(owner) for name in ("variant", "doc_id")}
+        yield carried | dict(zip(("shingle", "holders"), np.hstack(probes)))
+
+
+def _shingles_by_text(texts: pa.Array, search: PassageSearch) -> Iterator[np.ndarray]:
+    hashes, sizes = shingle_hashes(texts.to_pylist(), search.shingle_words)
+    starts = np.cumsum(sizes) - sizes
+    ends = starts + np.maximum(sizes - search.shingle_words + 1, 0)
+    return (hashes[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
 def shingle_hashes(texts: Sequence[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the shingle that begins at each word of the texts laid end to end, and each text's word count."""
     words = Words(texts)
@@ -277,15 +366,9 @@ def _excerpt_regions(batches: Batches) -> Iterator[Columns]:
 
 
 def _verify(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
-    def shingles_of(texts: pa.Array) -> Iterator[np.ndarray]:
-        hashes, sizes = shingle_hashes(texts.to_pylist(), search.shingle_words)
-        starts = np.cumsum(sizes) - sizes
-        ends = starts + np.maximum(sizes - search.shingle_words + 1, 0)
-        return (hashes[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-
     for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
         places = zip(*(batch[name].to_numpy().tolist() for name in (*_SIDE[:2], *_SOURCE_SIDE[:2])))
-        sides = shingles_of(batch["text"]), shingles_of(batch["source_text"])
+        sides = (_shingles_by_text(batch[name], search) for name in ("text", "source_text"))
         stretches = map(similar_stretches, *sides, repeat(search))
         found = [
             (doc_id, start + here[0], start + here[1], source, source_start + there[0], source_start + there[1], score)

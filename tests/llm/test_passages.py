@@ -1,5 +1,6 @@
+import random
 from collections import defaultdict
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from shelflift.llm.compact_windows import compact_windows
 from shelflift.llm.passages import PassageSearch, find_passages, remove_passages, shingle_hashes, similar_stretches
 from shelflift.llm.queries import passage_dedup, read_table
+from shelflift.llm.rare_shingles import telling_shingles
 from tests.llm.corpus import documents, edited, odd_documents, ordered, prose, split_words
 
 
@@ -105,6 +107,50 @@ def test_a_chain_of_edits_is_followed_beyond_the_first_version(spark):
     assert sorted(find_passages(documents(spark, rows)).select("doc_id", "source_doc_id").collect()) == [(1, 0), (2, 1)]
 
 
+def test_copies_of_the_first_version_do_not_hide_a_chain_of_edits(spark):
+    rows, expected = [], set()
+    for case in range(0, 3000, 100):
+        versions = [0] * (4 + case % 3) + [1, 2]
+        rows += [(at, edited(prose(58, case), *(20, 36)[:edits]), None) for at, edits in enumerate(versions, case)]
+        expected.add((rows[-1][0], 0, 58, rows[-2][0]))
+    assert expected - {row[:4] for row in find_passages(documents(spark, rows)).collect()} == set()
+
+
+def test_large_families_are_covered_as_by_comparing_all_pairs(spark):
+    chance, texts, expected = random.Random(0), {}, set()
+    for case, members in zip(range(0, 2000, 100), (8, 15, 30, 60) * 5):
+        size = chance.randrange(58, 130)
+        family = [prose(size, case)]
+        while len(family) < members:
+            family.append(edited(chance.choice(family), *chance.sample(range(size), chance.randrange(3))))
+        texts.update(enumerate(family, case))
+        hashed = [shingle_hashes([text.encode()], 5)[0] for text in family]
+        for (_, theirs), (doc_id, mine) in combinations(enumerate(hashed, case), 2):
+            for here, *_ in similar_stretches(mine, theirs, PassageSearch()):
+                expected.update((doc_id, word) for word in range(*here))
+    passages = find_passages(documents(spark, [(at, text, None) for at, text in texts.items()])).collect()
+    assert_verified(passages, texts)
+    covered = {(row.doc_id, word) for row in passages for word in range(row.start, row.end)}
+    assert len(expected & covered) == len(expected)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 15), st.booleans()), max_size=30), st.sets(st.integers(0, 15), max_size=4))
+def test_no_source_can_do_without_the_telling_shingles(places, unknown):
+    values, is_open = [value for value, _ in places], np.array([flag for _, flag in places], bool)
+    holders = np.array([0 if value in unknown else 2 + value for value in values], int)
+    others = set(values) - unknown - set(telling_shingles(np.array(values, int), holders, is_open, 4, 0.8))
+    for first, last in combinations(range(len(values)), 2):
+        if last - first >= 3 and {values[first], values[last]} <= others and is_open[first : last + 1].any():
+            passage = set(values[first : last + 1])
+            assert len(passage & others) / len(passage) < 0.8
+
+
+def test_a_stock_phrase_amid_new_words_is_not_looked_up():
+    holders = np.repeat([0, 10**6, 0], [60, 45, 60])
+    assert not len(telling_shingles(np.arange(165), holders, np.ones(165, bool), 46, 0.8))
+
+
 def test_a_copy_of_a_text_that_repeats_one_phrase_is_covered_whole(spark):
     docs = documents(spark, [(at, "again and again " * 400, None) for at in range(2)])
     assert remove_passages(docs, find_passages(docs)).where("text = ''").select("doc_id").collect() == [(1,)]
