@@ -3,7 +3,8 @@
 A source's documents are laid end to end in a seeded order, as often as it may be repeated, and this stream is cut
 into blocks. Highest quotients give every source a whole number of blocks in every shard, so each shard has the
 composition of the whole mix. A source fills its quota with complete passes first, and draws the rest from the next
-pass by a seeded permutation of its blocks. Only sizes are shuffled, and only one total per source is collected.
+pass by a seeded permutation of its blocks. One of its blocks may be short, so that it meets its target to the word
+however large the blocks are. Only sizes are shuffled, and only one total per source is collected.
 """
 
 import math
@@ -32,7 +33,7 @@ _MAX_BLOCKS_IN_MEAN_TARGET = 4096
 _PERMUTATION = "struct<size: long, stride: long, shift: long>"
 _PLAN = (
     "source string, source_size long, target double, block_words long, passes long, quota long, "
-    f"shard_ends array<long>, certain {_PERMUTATION}, drawn {_PERMUTATION}"
+    f"shard_ends array<long>, certain {_PERMUTATION}, drawn {_PERMUTATION}, short_turn long, short_words long"
 )
 
 
@@ -42,8 +43,8 @@ class Recipe:
 
     ``weights`` maps sources to weights, or is a function that makes such a mapping from the sorted sources, null last.
     Sources without a weight get nothing. The mix has ``scale`` times the words of the corpus, but holds no word more
-    than ``max_passes`` times. Without ``block_words``, blocks are small enough for rounding to cost a source less than
-    a percent of its target, unless that target is tiny beside the others.
+    than ``max_passes`` times. Every source gets its target, rounded to a whole word. ``block_words`` only decides how
+    finely sources are sampled and dealt to the shards, and follows the targets unless it is given.
     """
 
     weights: Weights
@@ -77,7 +78,7 @@ class Mix:
         self._selected = placed.withColumn("spans", _selected_spans())
 
     def quotas(self) -> DataFrame:
-        """Per ``source`` and ``shard``: the number of ``blocks``, each of ``block_words`` words."""
+        """Per ``source`` and ``shard``: the number of ``blocks``, of ``block_words`` words but for one per source."""
         ends = F.col("shard_ends")
         blocks = F.transform(ends, lambda end, shard: end - F.coalesce(F.get(ends, shard - 1), F.lit(0)))
         return self._plan.select("source", F.posexplode(blocks).alias("shard", "blocks"), "block_words")
@@ -110,18 +111,24 @@ def _plan(sizes: Mapping[Source, int], recipe: Recipe) -> list[tuple]:
     supplies = [Fraction(recipe.max_passes * sizes[source]) for source in sources]
     targets = capped_shares(Fraction(recipe.scale) * sum(sizes.values()), weights, supplies)
     block = recipe.block_words or _block_size([target for target in targets if target])
-    limits = [supply // block if target else 0 for supply, target in zip(supplies, targets)]
-    blocks = min(round(sum(targets) / block), sum(limits))
+    limits = [-(-round(target) // block) for target in targets]
+    blocks = sum(limits)
     filled = [sainte_lague(blocks * shard // recipe.shards, targets, limits) for shard in range(1, recipe.shards + 1)]
     rows = []
     for source, target, shard_ends in zip(sources, targets, zip(*filled)):
-        size, quota = sizes[source], shard_ends[-1]
-        complete = quota * block // max(size, 1)
+        size, words, quota = sizes[source], round(target), shard_ends[-1]
+        complete = words // max(size, 1)
         passes = min(complete + 1, recipe.max_passes)
-        certain = -(-complete * size // block)
+        full_blocks = passes * size // block
+        certain = quota if quota > full_blocks else -(-complete * size // block)
         chance = random.Random(repr((recipe.seed, source)))
-        orders = _permutation(certain, chance), _permutation(passes * size // block - certain, chance)
-        rows.append((source, size, float(target), block, passes, quota, list(shard_ends), *orders))
+        orders = _permutation(certain, chance), _permutation(max(full_blocks - certain, 0), chance)
+        # The short block is the last one drawn, or else the last in the stream, so that complete passes stay whole.
+        short_turn = quota - 1
+        if 0 < quota == certain:
+            short_turn = (short_turn * orders[0]["stride"] + orders[0]["shift"]) % certain
+        short = short_turn, words - (quota - 1) * block
+        rows.append((source, size, float(target), block, passes, quota, list(shard_ends), *orders, *short))
     return rows
 
 
@@ -174,10 +181,11 @@ def _selected_spans() -> Column:
             certain = F.col("certain.size")
             turn = F.coalesce(permuted(block, F.col("certain")), certain + permuted(block - certain, F.col("drawn")))
             start = F.greatest(block * block_words - begin, F.lit(0))
-            end = F.least((block + 1) * block_words - begin, size)
+            words = F.when(turn == F.col("short_turn"), F.col("short_words")).otherwise(block_words)
+            end = F.least(block * block_words + words - begin, size)
             shard = F.size(F.filter("shard_ends", lambda end: end <= turn))
             fields = epoch.alias("epoch"), start.alias("start"), end.alias("end"), shard.alias("shard")
-            return F.when(turn < F.col("quota"), F.struct(*fields))
+            return F.when((turn < F.col("quota")) & (start < end), F.struct(*fields))
 
         ends = (F.call_function("div", word, block_words) for word in (begin, begin + size - 1))
         return F.array_compact(F.transform(F.sequence(*ends), span))

@@ -51,6 +51,24 @@ def test_sources_meet_their_targets_in_every_shard(spark):
     assert in_shards == quotas
 
 
+def test_a_tiny_source_beside_a_very_large_one_gives_its_whole_supply(spark):
+    rows = [*((at, "word " * 5000, "large") for at in range(200)), (200, prose(20, 1), None)]
+    mix = Mix(documents(spark, rows), TRAINING_RECIPE)
+    assert dict(mix.amounts().groupBy("source").sum("taken").collect()) == {None: 40, "large": 1_499_990}
+    assert [row.text for row in mix.documents().where("source IS NULL").collect()] == [prose(20, 1)] * 2
+
+
+@pytest.mark.parametrize("block_words", [7, 130, 950, 65_536])
+def test_targets_are_met_to_the_word_whatever_the_block_size(spark, block_words):
+    recipe = Recipe({"B": 500, "a": 700, "é": 1, None: 400}, scale=1.3, max_passes=2, block_words=block_words)
+    taken = Counter()
+    for row in Mix(documents(spark, ROWS), recipe).amounts().collect():
+        complete = row.target // row.source_size
+        assert complete * row.size <= row.taken <= min(complete + 1, 2) * row.size
+        taken[row.source, row.target] += row.taken
+    assert dict(taken) == {(source, target): round(target) for source, target in taken}
+
+
 def test_the_selection_depends_on_the_seed_but_not_on_the_layout(spark):
     recipe = Recipe({"a": 1, None: 1}, scale=0.3, block_words=7)
     spans = ordered(Mix(documents(spark, ROWS), recipe).spans().collect())
