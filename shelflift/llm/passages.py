@@ -13,14 +13,15 @@
 6. A near copy may resemble any member of a crowded group. The words of crowded windows are therefore cut out, and equal
    regions are collapsed. Each variant with words still uncovered is verified against every earlier one that could be
    their source, which its rarest shingles tell. Representatives thus save work, but rule out no source.
+7. These pairs are never listed, as a family of near copies has quadratically many. Sources are gathered into blocks of
+   like texts, and a variant visits each block that holds one of its rare shingles to meet all its sources at once.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat, zip_longest
+from itertools import groupby, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from shelflift.errors import BadInput
 from shelflift.llm import arrays
+from shelflift.llm.alignment import SourceBlock, Stretches, align
 from shelflift.llm.compact_windows import Windows, compact_windows
 from shelflift.llm.rare_shingles import telling_shingles
 from shelflift.llm.runtime import Batches, Columns, map_batches, stored, stored_for_now
@@ -36,9 +38,11 @@ from shelflift.llm.text import excerpt, gaps_between, merged_spans, text_bytes,
 from shelflift.llm.word_arrays import Words
 from shelflift.operators.joins import lookup, spread
 from shelflift.operators.stacking import stack
+from shelflift.session import shuffle_partitions
 
 _TEXT_BYTES_PER_STEP = 1 << 19
-_HOLDERS_PER_BLOCK = 512
+_TEXT_BYTES_PER_BLOCK = 1 << 19
+_SHINGLE_RANGES_PER_TASK = 16
 
 # A window as its shortest passages: where the first one starts, and their number.
 _RUN = ("doc_id", "start", "shortest", "min_hash", "functions")
@@ -207,13 +211,13 @@ def _hash_shortest_passages(min_words: int, batches: Batches) -> Iterator[Column
 
 def _hidden_near_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages with a crowded min-hash that reach beyond the ``covered`` spans, each with its earliest source."""
-    variants = stored(lookup(_crowded_variants(texts, shared, search), covered, "doc_id"))
-    regions = variants.select("variant", *_SIDE, "text")
-    paired = lookup(_variant_pairs(variants, search), regions, "variant", "inner")
-    paired = lookup(paired, regions.toDF("source_variant", *_SOURCE_SIDE, "source_text"), "source_variant", "inner")
-    verified = map_batches(paired, partial(_verify, search), f"{_REGIONS}, similarity double")
+    variants = spread(lookup(_crowded_variants(texts, shared, search), covered, "doc_id"), *_SIDE)
+    variants = stored(variants.withColumns({"variant": F.monotonically_increasing_id(), "size": F.length("text")}))
+    members = lookup(stored(_block_members(variants, search)), variants, "variant", "inner")
+    members = spread(members, "block").sortWithinPartitions("block", F.col("probes").isNotNull())
+    verified = map_batches(members, partial(_verify_blocks, search), f"{_REGIONS}, similarity double")
     earliest = verified.groupBy(*_SIDE).agg(F.min(F.struct(*_SOURCE_SIDE, "similarity")).alias("source"))
-    return lookup(earliest, covered, "doc_id").where(~_is_covered()).select(*_SIDE, "source.*")
+    return earliest.select(*_SIDE, "source.*")
 
 
 def _crowded_variants(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> DataFrame:
@@ -223,57 +227,146 @@ def _crowded_variants(texts: DataFrame, shared: DataFrame, search: PassageSearch
     regions = _cut_regions(texts, spans.select("doc_id", F.inline("_passages")))
     regions = stored(regions.withColumn("content", F.xxhash64("text")))
     earliest = regions.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    variants = lookup(regions, earliest, ["content", "doc_id"], "left_semi")
-    return spread(variants.select(F.xxhash64(*_SIDE, "content").alias("variant"), *_SIDE, "text"), "variant")
+    return lookup(regions, earliest, ["content", "doc_id"], "left_semi").select(*_SIDE, "text")
 
 
-def _variant_pairs(variants: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``variant`` with every ``source_variant`` that could cover more of its words.
+def _block_members(variants: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``variant`` that may be a source with its one ``block``, and with ``probes`` each block that it must visit.
 
-    The holders of a shingle are dealt into blocks, so that no task meets all holders of a common one.
+    Sources with the same most common shingle form a family, which is dealt into as many blocks as its size needs.
     """
-    marked = variants.select("variant", "doc_id", (~_is_covered()).alias("open"), "text")
-    held = map_batches(marked, partial(_list_shingles, search), "variant long, doc_id long, open boolean, shingle long")
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("earliest"))
-    held = stored(lookup(held, stored(counts.where("holders > 1")), "shingle", "inner"))
-    known = held.where("open AND doc_id > earliest").groupBy("variant")
-    known = known.agg(F.sort_array(F.collect_list(F.struct("shingle", "holders"))).alias("known"))
-    schema = "variant long, doc_id long, shingle long, holders long"
-    probes = map_batches(lookup(variants, known, "variant", "inner"), partial(_choose_probes, search), schema)
-    blocks = F.ceil(F.col("holders") / _HOLDERS_PER_BLOCK)
-    probes = spread(probes.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))), "shingle", "block")
-    sources = held.withColumn("block", F.pmod("variant", blocks))
-    sources = sources.selectExpr("shingle", "block", "variant AS source_variant", "doc_id AS source_doc_id")
-    pairs = lookup(probes, sources, ["shingle", "block"], "inner").where("doc_id > source_doc_id")
-    return spread(stored(pairs.select("variant", "source_variant").distinct()), "variant", "source_variant")
-
-
-def _list_shingles(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
-    for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
-        distinct = [np.unique(shingles) for shingles in _shingles_by_text(batch["text"], search)]
-        owner, _ = arrays.counting(np.array([len(shingles) for shingles in distinct]))
-        carried = {name: batch[name].take(owner) for name in ("variant", "doc_id", "open")}
-        yield carried | {"shingle": np.concatenate(distinct).view(np.int64)}
+    held = stored(_shared_shingles(variants, search))
+    known = held.where("is_later").groupBy("variant").agg(F.collect_list(F.struct("shingle", "holders")).alias("known"))
+    asking = lookup(variants.where(~_is_covered()), known, "variant", "inner")
+    probes = stored(map_batches(asking, partial(_choose_probes, search), "variant long, shingle long"))
+    sources = lookup(held, probes.select("shingle").distinct(), "shingle", "left_semi").groupBy("variant")
+    family = F.max_by("shingle", F.struct("holders", "shingle")).alias("family")
+    sources = sources.agg(family, F.collect_list("shingle").alias("shingles"))
+    sources = stored(lookup(sources, variants.select("variant", "size"), "variant", "inner"))
+    families = sources.groupBy("family").agg(F.ceil(F.sum("size") / _TEXT_BYTES_PER_BLOCK).alias("blocks"))
+    block = F.xxhash64("family", F.pmod(F.xxhash64("variant"), "blocks"))
+    sources = lookup(sources, families, "family", "inner").withColumn("block", block)
+    contents = sources.select("block", F.explode("shingles").alias("shingle")).distinct()
+    visits = lookup(spread(probes, "shingle"), contents, "shingle", "inner").groupBy("variant", "block")
+    return stack([sources.select("variant", "block"), visits.agg(F.collect_list("shingle").alias("probes"))])
+
+
+def _shared_shingles(variants: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each variant's shingles that another document holds too, and whether it ``is_later`` than the first of these.
+
+    Most shingles are unique. They are shuffled as arrays, one for each range of hashes, and never become rows.
+    """
+    ranges = _SHINGLE_RANGES_PER_TASK * shuffle_partitions(variants.sparkSession)
+    schema = "range long, shingle array<long>, variant array<long>, doc_id array<long>"
+    listed = map_batches(variants.select("variant", "doc_id", "text"), partial(_list_shingles, ranges, search), schema)
+    by_range = spread(listed, "range").sortWithinPartitions("range")
+    return map_batches(by_range, _count_holders, "variant long, shingle long, holders long, is_later boolean")
+
+
+def _list_shingles(ranges: int, search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    for batch in arrays.by_text_size(batches, 4 * _TEXT_BYTES_PER_STEP):
+        hashes, sizes = shingle_hashes(batch["text"].to_pylist(), search.shingle_words)
+        owner, place = arrays.counting(sizes)
+        at = np.flatnonzero(place <= sizes[owner] - search.shingle_words)
+        at = at[np.argsort(hashes[at], kind="stable")]
+        at = at[arrays.run_starts(hashes[at], owner[at])]
+        numbers = (hashes[at] >> 32).view(np.int64) * ranges >> 32
+        heads = arrays.run_starts(numbers)
+        bounds = np.append(heads, len(at)).astype(np.int32)
+        columns = {name: batch[name].take(owner[at]) for name in ("variant", "doc_id")}
+        columns["shingle"] = hashes[at].view(np.int64)
+        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+        yield lists | {"range": numbers[heads]}
+
+
+def _count_holders(batches: Batches) -> Iterator[Columns]:
+    for rows in arrays.whole_groups(batches, "range"):
+        shingles, variants, doc_ids = (rows[name].flatten().to_numpy() for name in ("shingle", "variant", "doc_id"))
+        order = np.argsort(shingles)
+        heads, doc_ids = arrays.run_starts(shingles[order]), doc_ids[order]
+        holders, earliest = np.diff(heads, append=len(order)), np.minimum.reduceat(doc_ids, heads)
+        shared = np.flatnonzero(np.maximum.reduceat(doc_ids, heads) > earliest)
+        group, rank = arrays.counting(holders[shared])
+        group = shared[group]
+        at = heads[group] + rank
+        yield {
+            "variant": variants[order[at]],
+            "shingle": shingles[order[at]],
+            "holders": holders[group],
+            "is_later": doc_ids[at] > earliest[group],
+        }
 
 
 def _choose_probes(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
-    """The telling shingles of each variant. ``known`` lists, in order, those that an earlier document holds too."""
+    """The telling shingles of each variant. ``known`` lists those that an earlier document holds too."""
     for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
-        rows = zip(batch["start"].to_pylist(), batch["_passages"].to_pylist(), batch["known"])
+        bounds = np.cumsum(batch["known"].value_lengths().to_numpy())[:-1]
+        known = (np.split(field.to_numpy(), bounds) for field in batch["known"].flatten().flatten())
         probes = []
-        for hashes, (start, covered, known) in zip(_shingles_by_text(batch["text"], search), rows):
-            shingles = hashes.view(np.int64)
-            names, counts = (field.to_numpy() for field in known.values.flatten())
-            at = np.searchsorted(names, shingles) % len(names)
-            holders = np.where(names[at] == shingles, counts[at], 0)
-            is_open = np.ones(len(shingles), bool)
-            for span in covered or ():
-                is_open[max(span["start"] - start, 0) : max(span["end"] - start - search.shingle_words + 1, 0)] = False
-            chosen = telling_shingles(shingles, holders, is_open, search.min_shingles, search.min_similarity)
-            probes.append(np.array([chosen, counts[np.searchsorted(names, chosen)]]))
-        owner, _ = arrays.counting(np.array([own.shape[1] for own in probes]))
-        carried = {name: batch[name].take(owner) for name in ("variant", "doc_id")}
-        yield carried | dict(zip(("shingle", "holders"), np.hstack(probes)))
+        for variant, names, counts in zip(_read_variants(batch, search), *known):
+            order = np.argsort(names)
+            at = order[np.searchsorted(names, variant.shingles, sorter=order) % len(names)]
+            holders = np.where(names[at] == variant.shingles, counts[at], 0)
+            probes.append(
+                telling_shingles(variant.shingles, holders, variant.is_open, search.min_shingles, search.min_similarity)
+            )
+        owner, _ = arrays.counting(np.array([len(own) for own in probes]))
+        yield {"variant": batch["variant"].take(owner), "shingle": np.concatenate(probes)}
+
+
+class _Variant(NamedTuple):
+    """A region's shingles from the word ``start`` on, and whether each has a word that no passage covers yet."""
+
+    doc_id: int
+    start: int
+    shingles: np.ndarray
+    is_open: np.ndarray
+
+
+def _read_variants(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[_Variant]:
+    rows = zip(*(batch[name].to_pylist() for name in ("doc_id", "start", "_passages")))
+    for hashes, (doc_id, start, covered) in zip(_shingles_by_text(batch["text"], search), rows):
+        is_open = np.ones(len(hashes), bool)
+        for span in covered or ():
+            is_open[max(span["start"] - start, 0) : max(span["end"] - start - search.shingle_words + 1, 0)] = False
+        yield _Variant(doc_id, start, hashes.view(np.int64), is_open)
+
+
+def _verify_blocks(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    """Each block's sources come first and are held. Its visitors, who bring probes, stream past them."""
+    members = (
+        member
+        for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP)
+        for member in zip(batch["block"].to_pylist(), batch["probes"], _read_variants(batch, search))
+    )
+    for (_, are_visitors), group in groupby(members, lambda member: (member[0], member[1].is_valid)):
+        if not are_visitors:
+            doc_ids, starts, shingles, _ = zip(*(variant for _, _, variant in group))
+            block = SourceBlock(shingles, search.min_shingles, search.min_similarity)
+            doc_ids, starts = np.array(doc_ids), np.array(starts)
+            continue
+        for _, probes, variant in group:
+            sources = np.flatnonzero(block.holders_of(probes.values.to_numpy()) & (doc_ids < variant.doc_id))
+            if len(sources) and (found := list(block.similar_stretches(variant.shingles, variant.is_open, sources))):
+                yield _earliest_sources(variant, Stretches(*map(np.concatenate, zip(*found))), doc_ids, starts, search)
+
+
+def _earliest_sources(
+    variant: _Variant, found: Stretches, doc_ids: np.ndarray, starts: np.ndarray, search: PassageSearch
+) -> Columns:
+    """Each distinct passage of a variant with its first source in a block, whose regions begin at ``starts``."""
+    columns = {
+        "doc_id": np.full(len(found.first), variant.doc_id),
+        "start": variant.start + found.first,
+        "end": variant.start + found.last + search.shingle_words,
+        "source_doc_id": doc_ids[found.source],
+        "source_start": starts[found.source] + found.source_first,
+        "source_end": starts[found.source] + found.source_last + search.shingle_words,
+        "similarity": found.similarity,
+    }
+    order = np.lexsort(list(columns.values())[::-1])
+    earliest = order[arrays.run_starts(found.first[order], found.last[order])]
+    return {name: values[earliest] for name, values in columns.items()}
 
 
 def _shingles_by_text(texts: pa.Array, search: PassageSearch) -> Iterator[np.ndarray]:
@@ -388,7 +481,7 @@ def similar_stretches(
     """
     distinct, codes = np.unique(np.concatenate([mine, theirs]), return_inverse=True)
     mine, theirs = codes[: len(mine)], codes[len(mine) :]
-    pending = [_align(mine, theirs, search.min_shingles)]
+    pending = [align(mine, theirs, search.min_shingles)]
     while pending:
         here, there = aligned = pending.pop()
         if not len(here) or here[-1] - here[0] + 1 < search.min_shingles:
@@ -405,31 +498,3 @@ def similar_stretches(
             widest = np.flatnonzero(gaps == gaps.max())
             cut = widest[len(widest) // 2] + 1
             pending += [aligned[:, :cut], aligned[:, cut:]]
-
-
-def _align(mine: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
-    """Pair each shared shingle with its next occurrence in the source from the current diagonal on, or its first.
-
-    Where the source repeats itself, occurrences that go on alike for ``width`` shingles come first. Shingles are
-    numbered from 0 without gaps.
-    """
-    occurrences = np.bincount(theirs, minlength=len(mine) + len(theirs))
-    place = np.zeros_like(occurrences)
-    place[theirs] = np.arange(len(theirs))
-    here = np.flatnonzero(occurrences[mine])
-    there = place[mine[here]]
-    if len(unclear := np.flatnonzero(occurrences[mine[here]] > 1)):
-        own_runs, their_runs = (arrays.sliding_hash(side, width) for side in (mine, theirs))
-        verbatim, single = (_places_of(values, occurrences[theirs] > 1) for values in (their_runs, theirs))
-        for rank, at in zip(unclear.tolist(), here[unclear].tolist()):
-            options = (at < len(own_runs) and verbatim.get(own_runs[at])) or single[mine[at]]
-            shift = there[rank - 1] - here[rank - 1] if rank else 0
-            there[rank] = options[bisect_left(options, at + shift) % len(options)]
-    return np.array([here, there])
-
-
-def _places_of(values: np.ndarray, wanted: np.ndarray) -> dict[int, list[int]]:
-    places = defaultdict(list)
-    for at in np.flatnonzero(wanted[: len(values)]).tolist():
-        places[values[at]].append(at)
-    return places

@@ -1,5 +1,7 @@
 """Prefix filtering for passages: a few rare shingles, of which any source of a near copy must hold one."""
 
+from functools import partial
+
 import numpy as np
 
 _ROUNDING = 1e-6
@@ -18,12 +20,16 @@ def telling_shingles(
     places = np.arange(len(shingles))
     is_first = firsts[codes] == places
     opens_run = np.diff(codes, prepend=-1) != 0
+    returns = is_first & (np.bincount(codes[opens_run])[codes] > 1)
     next_open = np.minimum.accumulate(np.where(is_open, places, len(places))[::-1])[::-1]
     min_last = np.maximum(places + min_width - 1, next_open)
     chosen = np.zeros(len(distinct), bool)
     while True:
         shared = (holders > 0) & ~chosen[codes]
-        options = np.flatnonzero(shared & _in_possible_passage(shared, is_first, opens_run, min_last, min_similarity))
+        possible = partial(_in_possible_passage, shared, is_first, min_last, min_similarity)
+        options = np.flatnonzero(shared & possible(opens_run, 0))
+        if len(options) and (returning := np.count_nonzero(shared & returns)):
+            options = options[possible(is_first, returning)[options]]
         if not len(options):
             return distinct[chosen]
         options = options[holders[options] <= 2 * holders[options].min()]
@@ -32,15 +38,21 @@ def telling_shingles(
 
 
 def _in_possible_passage(
-    shared: np.ndarray, is_first: np.ndarray, opens_run: np.ndarray, min_last: np.ndarray, min_similarity: float
+    shared: np.ndarray,
+    is_first: np.ndarray,
+    min_last: np.ndarray,
+    min_similarity: float,
+    counted: np.ndarray,
+    uncounted: int,
 ) -> np.ndarray:
     """The places in a stretch that has shared ends, reaches its start's ``min_last`` and could be similar enough.
 
-    Similarity compares sets, so a shingle that is not shared counts against a stretch only where it first occurs,
-    and a run of one shared shingle counts for it only once.
+    Similarity compares sets, so a shingle that is not shared counts against a stretch only where it first occurs. A
+    shared one counts for it at its start and at the ``counted`` places, and at most ``uncounted`` others can.
     """
-    gains = np.where(shared, (1 - min_similarity) * opens_run, -min_similarity * is_first)
+    gains = np.where(shared, (1 - min_similarity) * counted, -min_similarity * is_first)
     balance = np.cumsum(gains)
     best_ahead = np.maximum.accumulate(np.where(shared, balance, -np.inf)[::-1])[::-1]
-    last = np.searchsorted(-best_ahead, 1 - min_similarity - balance + _ROUNDING, "right") - 1
+    head_start = (1 - min_similarity) * (1 + uncounted)
+    last = np.searchsorted(-best_ahead, head_start - balance + _ROUNDING, "right") - 1
     return np.maximum.accumulate(np.where(shared & (last >= min_last), last, -1)) >= np.arange(len(shared))

@@ -7,6 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelflift.llm import passages as passage_search
+from shelflift.llm.alignment import SourceBlock
 from shelflift.llm.compact_windows import compact_windows
 from shelflift.llm.passages import PassageSearch, find_passages, remove_passages, shingle_hashes, similar_stretches
 from shelflift.llm.queries import passage_dedup, read_table
@@ -151,6 +153,47 @@ def test_a_stock_phrase_amid_new_words_is_not_looked_up():
     assert not len(telling_shingles(np.arange(165), holders, np.ones(165, bool), 46, 0.8))
 
 
+def test_a_line_said_many_times_does_not_make_up_for_new_words():
+    values = np.concatenate([np.arange(100), np.tile(np.arange(100, 112), 60)])
+    holders, is_open = np.repeat([1000, 0, 1000], [5, 95, 720]), np.arange(820) < 100
+    assert not len(telling_shingles(values, holders, is_open, 46, 0.8))
+
+
+PHRASES = st.builds(lambda first, size: np.arange(first, first + size), st.integers(0, 20), st.integers(1, 9))
+SHINGLES = st.lists(PHRASES, min_size=1, max_size=8).map(np.concatenate)
+
+
+@settings(deadline=None, max_examples=500)
+@given(SHINGLES, st.lists(SHINGLES, min_size=1, max_size=5), st.integers(0, 20))
+def test_a_block_of_sources_gives_the_stretches_of_each_pair(mine, sources, covered):
+    search = PassageSearch(min_words=4, shingle_words=1, min_similarity=0.7)
+    expected = [
+        (start, end - 1, number, source_start, source_end - 1, similarity)
+        for number, theirs in enumerate(sources)
+        for (start, end), (source_start, source_end), similarity in similar_stretches(mine, theirs, search)
+        if end > covered
+    ]
+    block = SourceBlock(sources, search.min_shingles, search.min_similarity)
+    found = block.similar_stretches(mine, np.arange(len(mine)) >= covered, np.arange(len(sources)))
+    assert sorted(row for stretches in found for row in zip(*stretches)) == sorted(expected)
+
+
+def test_a_family_is_searched_without_a_row_for_each_pair_and_alike_in_any_number_of_blocks(spark, monkeypatch):
+    chance, members, list_members = random.Random(1), [], passage_search._block_members
+
+    def watched(*arguments):
+        members.append(list_members(*arguments))
+        return members[-1]
+
+    rows = [(at, edited(prose(150, 1), *chance.sample(range(150), 6)), None) for at in range(300)]
+    monkeypatch.setattr(passage_search, "_block_members", watched)
+    found = sorted(find_passages(documents(spark, rows)).collect())
+    assert len(rows) < members[0].count() < 10 * len(rows)
+    monkeypatch.setattr(passage_search, "_TEXT_BYTES_PER_BLOCK", 10_000)
+    assert sorted(find_passages(documents(spark, rows)).collect()) == found
+    assert members[1].select("block").distinct().count() > 20
+
+
 def test_a_copy_of_a_text_that_repeats_one_phrase_is_covered_whole(spark):
     docs = documents(spark, [(at, "again and again " * 400, None) for at in range(2)])
     assert remove_passages(docs, find_passages(docs)).where("text = ''").select("doc_id").collect() == [(1,)]
