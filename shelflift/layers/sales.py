@@ -1,6 +1,6 @@
 """The daily sales layer: order lines summed, priced and widened with their dimensions."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from shelflift.functions.numbers import sums
 from shelflift.layers.dimensions import city_positions, product_columns, with_totals
 from shelflift.operators.joins import fits_broadcast, lookup
 from shelflift.operators.keys import require_unique_ids
+from shelflift.operators.tiles import TILE, Tiles, rows_per_day
 from shelflift.sources import schemas
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
@@ -48,30 +49,28 @@ def dimension_columns(sources: Sources) -> dict[TableSpec, DataFrame]:
     }
 
 
-def _attach(rows: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """A missing dimension row leaves nulls and never drops a sale."""
-    for spec, columns in dimensions.items():
-        rows = lookup(rows, columns, spec.key)
-    return rows
-
-
 def store_sales_layer(sources: Sources, warehouse: Warehouse, days: Collection[date] | None) -> Table:
     """Replace the given days, or all. A repeated dimension id would multiply revenue, so it stops the job.
 
-    Rows stay narrow for as long as they can. They are summed first, and dimensions that are small enough for a
-    broadcast are attached only after the last shuffle.
+    Only the narrow lines are shuffled, once. They are summed, widened and written in their tiles, and no wide row is
+    ever sorted. A missing dimension row leaves nulls and never drops a sale.
     """
     dimensions = dimension_columns(sources)
     require_unique_ids({spec.name: columns.select(*spec.key) for spec, columns in dimensions.items()})
-    small, large = {}, {}
-    for spec, columns in dimensions.items():
-        if fits_broadcast(sources.spark, sources.stored_bytes(spec)):
-            small[spec] = F.broadcast(columns)
-        else:
-            large[spec] = columns
-    quantities = sources.lines.where(one_of("date", days)).groupBy(*SALES_LAYER.key).agg(*sums("number_of_items"))
+    small = [spec for spec in dimensions if fits_broadcast(sources.spark, sources.stored_bytes(spec))]
+    dimensions |= {spec: F.broadcast(dimensions[spec]) for spec in small}
+    lines = sources.lines.where(one_of("date", days))
+    tiles = Tiles(sources.spark, rows_per_day(lines), "order_id")
+    rows = tiles.deal(lines).groupBy(TILE, *SALES_LAYER.key).agg(*sums("number_of_items"))
+    # The customers, who add the most, are always attached in the tiles and last, which leaves the rows in date order.
+    broadcast = [spec for spec in small if spec != schemas.CUSTOMERS]
+    for spec in (schemas.PRODUCTS, schemas.STORES, schemas.CUSTOMERS):
+        if spec not in broadcast:
+            rows = tiles.attach(rows, lines, dimensions[spec], *spec.key)
+    for spec in broadcast:
+        rows = lookup(rows, dimensions[spec], spec.key)
     table = warehouse.table(SALES_LAYER)
-    table.replace(_attach(quantities, large), days, widen=lambda rows: with_totals(_attach(rows, small)))
+    table.replace(with_totals(rows.drop(TILE)), days, arranged=True)
     return table
 
 

@@ -7,7 +7,7 @@ time. Rows are only ever replaced by Spark's own overwrite, and only in tables t
 import logging
 import posixpath
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 from functools import partial, reduce
 from operator import and_
@@ -15,7 +15,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError, SchemaMismatch, WriteFailed
@@ -29,16 +29,10 @@ log = logging.getLogger(__name__)
 # Values of a table's partition column, which is never null. Where None is allowed, it means the whole table.
 Partitions = Collection[date | int | str]
 
-Widening = Callable[[DataFrame], DataFrame]
-
 # With about one shuffle slot per day of history, Spark can pack the days into tasks of equal size.
 _MIN_WRITE_SLOTS = 512
 
 
-def _as_they_are(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 class Warehouse:
     """A folder of tables, models and job state. Without a folder, a temporary one is made."""
 
@@ -123,20 +117,20 @@ class Table:
         self._open()
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, partitions: Partitions | None = None, widen: Widening = _as_they_are) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None, *, arranged: bool = False) -> None:
         """Make ``rows`` the content of the given partitions and leave all others as they are.
 
         A partition that gets no rows ends up empty; a row of another partition fails the write. The new
         files are staged first, so a failed computation keeps the old rows.
 
-        Rows are shuffled into their partitions before they are written. They can make that trip in a compact
-        form if ``widen`` then gives them the table's columns without another shuffle.
+        Rows are shuffled into their partitions before they are written, unless they are ``arranged`` already. Each
+        task then writes one file for every partition that it has rows of.
         """
         self._open()
         if self.spec.partition_by is None:
-            self._swap_in(widen(rows), [])
+            self._swap_in(rows, [])
         else:
-            self._overwrite(rows, self._stored_folders(partitions), partitions, widen)
+            self._overwrite(rows, self._stored_folders(partitions), partitions, arranged)
 
     def replace_present(self, rows: DataFrame) -> None:
         """Replace exactly those partitions that ``rows`` has a row for."""
@@ -213,11 +207,11 @@ class Table:
         return self._warehouse.path("staging", self.spec.name, purpose)
 
     def _overwrite(
-        self, rows: DataFrame, folders: list[str], within: Partitions | None = None, widen: Widening = _as_they_are
+        self, rows: DataFrame, folders: list[str], within: Partitions | None = None, arranged: bool = False
     ) -> None:
         """Dynamic overwrite passes over folders that get no rows. An old file that is still there gives them away."""
         witnesses = files.one_data_file_each(self._spark, self.path, folders)
-        self._write(rows, "overwrite", within, widen)
+        self._write(rows, "overwrite", within, arranged)
         passed_over = map(posixpath.dirname, files.existing(self._spark, self.path, witnesses))
         side_by_side(self._spark, *(partial(self._empty, folder) for folder in passed_over))
 
@@ -225,28 +219,35 @@ class Table:
         no_rows = self._scan([]).drop(*self.spec.folder_columns)
         self._save(no_rows.write.mode("overwrite"), posixpath.join(self.path, folder))
 
-    def _write(
-        self, rows: DataFrame, mode: str, within: Partitions | None = None, widen: Widening = _as_they_are
-    ) -> None:
+    def _write(self, rows: DataFrame, mode: str, within: Partitions | None = None, arranged: bool = False) -> None:
         spec, column = self.spec, self.spec.partition_by
         if column is None:
             self._save(spec.conform(rows).write.mode(mode), self.path)
             return
-        spec.check_columns(widen(rows))
+        spec.check_columns(rows)
+        placed = self._check_in_place(rows, within) if arranged else self._arrange(rows, within)
         # The partition column is checked before the sort and then left alone, so Spark need not sort again.
         values = [name if name in spec.folder_columns else spec.checked_value(name) for name in spec.columns]
-        writer = widen(self._arrange(rows, within)).selectExpr(*values).write.partitionBy(*spec.folder_columns)
+        writer = placed.selectExpr(*values).write.partitionBy(*spec.folder_columns)
         self._save(writer.mode(mode).option("partitionOverwriteMode", "dynamic"), self.path)
 
     def _arrange(self, rows: DataFrame, within: Partitions | None) -> DataFrame:
         """Gather a small partition into one task, and so one file, and split a large one over many."""
         column = self.spec.partition_by
-        refusal = F.raise_error(f"{self.spec.name} got a row outside the partitions being replaced")
-        value = F.when(~one_of(column, within), refusal).otherwise(F.expr(self.spec.checked_value(column)))
         slots = max(shuffle_partitions(self._spark), _MIN_WRITE_SLOTS)
-        balanced = rows.withColumn(column, value).hint("rebalance", slots, column)
+        balanced = rows.withColumn(column, self._checked_partition(within)).hint("rebalance", slots, column)
         return balanced.sortWithinPartitions(*self.spec.folder_columns)
 
+    def _check_in_place(self, rows: DataFrame, within: Partitions | None) -> DataFrame:
+        """Another column carries the check, so that Spark still knows if the rows are sorted by their partition."""
+        carrier = next(name for name in self.spec.columns if name not in self.spec.folder_columns)
+        return rows.withColumn(carrier, F.when(self._checked_partition(within).isNotNull(), F.col(carrier)))
+
+    def _checked_partition(self, within: Partitions | None) -> Column:
+        column = self.spec.partition_by
+        refusal = F.raise_error(f"{self.spec.name} got a row outside the partitions being replaced")
+        return F.when(~one_of(column, within), refusal).otherwise(F.expr(self.spec.checked_value(column)))
+
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         # Under the usual attempt id of 0, committing would also publish the finished tasks of a killed job.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)

@@ -80,6 +80,15 @@ def test_an_unfit_row_fails_the_write_and_keeps_the_old_rows(table, rows, row, p
     assert values(table.read()) == FIRST_ROWS
 
 
+@pytest.mark.parametrize(
+    "row, partitions, complaint", [((None, None, 1), None, "must not be null"), ((2, None, 1), [1], "outside")]
+)
+def test_rows_that_are_written_in_place_are_checked_too(table, rows, row, partitions, complaint):
+    with pytest.raises(WriteFailed, match=complaint):
+        table.replace(rows((1, "fine", 1), row).repartition(2), partitions, arranged=True)
+    assert values(table.read()) == FIRST_ROWS
+
+
 def test_columns_are_reordered_and_widened(table, rows):
     table.append(rows((4, "d", 40)).select(F.col("amount").cast("int"), "name", "part"))
     assert values(table.read([4])) == [(4, "d", 40)]
