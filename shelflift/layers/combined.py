@@ -16,14 +16,19 @@ from shelflift.functions.vocabulary import (
 from shelflift.layers.costs import COST_LAYER, build_cost_layer
 from shelflift.layers.dimensions import product_columns, with_totals
 from shelflift.layers.sales import SALES_LAYER
-from shelflift.operators.joins import never_broadcast, spread
+from shelflift.operators.joins import never_broadcast
+from shelflift.operators.tiles import TILE, Tiles, rows_per_day
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Table, Warehouse
 
 _MEASURES = (*ACTIVITY_COSTS, *AD_MEASURES)
 _PRICES = ("retail_price", "retail_cost")
-_SOLD_KEY = ("date", "product_id", "purchase_type")
+_PRODUCT_DAY = ["date", "product_id", TILE]
+_SOLD_KEY = (*_PRODUCT_DAY, "purchase_type")
+
+# Longer periods send the products out less often, but cut each day into more files.
+_MIN_DAYS_PER_TILE = 8
 
 COMBINED_LAYER = TableSpec(
     "campaign_cost_sale_product_daily",
@@ -56,20 +61,26 @@ def with_revenue(rows: DataFrame) -> DataFrame:
     )
 
 
-def lay_out(products: DataFrame, sold: DataFrame, cost_layer: DataFrame, days: DayRange) -> DataFrame:
+def product_tiles(products: DataFrame, sales: DataFrame, days: DayRange) -> Tiles:
+    """Tiles with room for all products on each of the days, and for their sales."""
+    listed, sold = products.count(), rows_per_day(sales)
+    sizes = {day: listed + sold.get(day, 0) for day in days}
+    return Tiles(products.sparkSession, sizes, "product_id", _MIN_DAYS_PER_TILE)
+
+
+def lay_out(products: DataFrame, sold: DataFrame, cost_layer: DataFrame, days: DayRange, tiles: Tiles) -> DataFrame:
     """Lay sales and costs over all products and days. Costs repeat per purchase type, sales per campaign.
 
-    ``sold`` has one row per day, product and purchase type, and the costs are reduced likewise, so a best seller
-    weighs no more in the joins than any product.
+    ``sold`` lies in ``tiles`` and has one row per day, product and purchase type. The costs are reduced likewise, so a
+    best seller weighs no more in the joins than any product. Product days arise in their tiles and never leave them.
 
     Most rows have no campaign. They carry one null struct in place of forty null columns until :func:`widen`.
     """
-    costs = roll_up_costs(cost_layer.where(days.holds("date")))
+    costs = tiles.deal(roll_up_costs(cost_layer.where(days.holds("date"))))
     return (
-        spread(product_columns(products), "product_id")
-        .withColumn("date", F.explode(days.as_array()))
-        .join(never_broadcast(sold), ["date", "product_id"], "left")
-        .join(never_broadcast(costs), ["date", "product_id"], "left")
+        tiles.repeat_daily(product_columns(products))
+        .join(never_broadcast(sold), _PRODUCT_DAY, "left")
+        .join(never_broadcast(costs), _PRODUCT_DAY, "left")
     )
 
 
@@ -81,16 +92,21 @@ def widen(laid_out: DataFrame) -> DataFrame:
 
 
 def _lay_out_sources(sources: Sources, days: DayRange) -> DataFrame:
-    sold = sources.lines.where(days.holds("date")).groupBy(*_SOLD_KEY).agg(*sums("number_of_items"))
-    return lay_out(sources.products, sold, build_cost_layer(sources.plan, sources.budget_log, sources.ads, days), days)
+    lines = sources.lines.where(days.holds("date"))
+    tiles = product_tiles(sources.products, lines, days)
+    sold = tiles.deal(lines).groupBy(*_SOLD_KEY).agg(*sums("number_of_items"))
+    cost_layer = build_cost_layer(sources.plan, sources.budget_log, sources.ads, days)
+    return lay_out(sources.products, sold, cost_layer, days, tiles)
 
 
 def _lay_out_layers(products: DataFrame, layers: Warehouse, days: DayRange) -> DataFrame:
     """Sales keep the prices and totals that they were stored with; today's list prices only fill the gaps."""
     booked = [F.avg(price).alias(f"booked_{price}") for price in _PRICES]
-    sales = layers.table(SALES_LAYER).read(days).groupBy(*_SOLD_KEY)
+    stored = layers.table(SALES_LAYER).read(days)
+    tiles = product_tiles(products, stored, days)
+    sales = tiles.deal(stored).groupBy(*_SOLD_KEY)
     sold = sales.agg(*sums("number_of_items", "total_price", "total_cost"), *booked)
-    rows = lay_out(products, sold, layers.table(COST_LAYER).read(days), days)
+    rows = lay_out(products, sold, layers.table(COST_LAYER).read(days), days, tiles)
     rows = rows.withColumns({price: F.coalesce(f"booked_{price}", price) for price in _PRICES})
     return rows.drop(*(f"booked_{price}" for price in _PRICES))
 
@@ -106,7 +122,7 @@ def store_combined_layer(
     """Replace the given days, building on the two layers stored in ``layers`` or else on the sources."""
     rows = _lay_out_layers(sources.products, layers, days) if layers else _lay_out_sources(sources, days)
     table = warehouse.table(COMBINED_LAYER)
-    table.replace(rows, days, widen)
+    table.replace(widen(rows), days, arranged=True)
     return table
 
 

@@ -2,9 +2,11 @@
 
 import pytest
 
+from shelflift.functions.dates import DayRange
+from shelflift.layers.combined import COMBINED_LAYER, campaign_cost_sale_product_daily
 from shelflift.layers.sales import SALES_LAYER, sale_customer_product_daily
 from shelflift.operators import joins, tiles
-from tests.support.compare import assert_as_defined
+from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import data_files, day, sale
 from tests.support.writes import inputs_of, watched_writes
 
@@ -33,3 +35,18 @@ def test_a_busy_day_of_one_customer_and_product_is_divided(spark, make_sources,
     stored = sale_customer_product_daily(spark, source_dir, warehouse_dir=warehouse_dir)
     assert_as_defined(stored, SALES_LAYER.name, source_dir)
     assert [len(data_files(f"{SALES_LAYER.path_in(warehouse_dir)}/date={day(at)}")) for at in (1, 2)] == [1, 4]
+
+
+def assert_product_days_stay_in_place(writes):
+    assert writes
+    for write in writes:
+        assert not any({"date", "product_name"} <= columns for columns in inputs_of("Exchange", write.rows))
+
+
+def test_product_days_are_never_shuffled_and_alike_in_tiles_of_any_size(spark, odd_dir, monkeypatch):
+    days = DayRange(day(12), day(21))
+    expected = campaign_cost_sale_product_daily(spark, odd_dir, days=days)
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 40)
+    with watched_writes(COMBINED_LAYER.name) as writes:
+        assert_same_rows(campaign_cost_sale_product_daily(spark, odd_dir, days=days), expected)
+    assert_product_days_stay_in_place(writes)
