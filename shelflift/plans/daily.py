@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import DayRange, partition_id
-from shelflift.functions.numbers import total
+from shelflift.functions.numbers import total, totals
 from shelflift.layers.combined import COMBINED_LAYER, store_combined_layer
 from shelflift.layers.costs import COST_LAYER, store_cost_layer
 from shelflift.layers.sales import SALES_LAYER, store_sales_layer
 from shelflift.operators.stacking import stack_tables
+from shelflift.operators.tiles import TILE, Tiles, rows_per_day
 from shelflift.plans.progress import resumable
 from shelflift.session import side_by_side
 from shelflift.sources.raw import Sources
@@ -72,9 +73,11 @@ def warehouse_backfill(
     with resumable(warehouse, "layers", source_dir, days) as progress:
         for step_days in days.split(days_per_step):
             store_layers(sources, warehouse, step_days, progress.run)
-    stored = stack_tables(
-        {spec.name: warehouse.table(spec).read(days).select("date", "product_id") for spec in _AUDITED_AMOUNTS}
-    )
-    return stored.groupBy("table_name", "date").agg(
-        F.count("*").alias("row_cnt"), F.count_distinct("product_id").alias("product_cnt")
-    )
+    return stack_tables({spec.name: _count_per_day(warehouse.table(spec).read(days)) for spec in _AUDITED_AMOUNTS})
+
+
+def _count_per_day(stored: DataFrame) -> DataFrame:
+    """No product lies in two tiles on one day, so the tiles' counts add up."""
+    dealt = Tiles(stored.sparkSession, rows_per_day(stored), "product_id").deal(stored)
+    products = dealt.groupBy(TILE, "date", "product_id").agg(F.count("*").alias("row_cnt"))
+    return products.groupBy("date").agg(*totals("row_cnt"), F.count("product_id").alias("product_cnt"))

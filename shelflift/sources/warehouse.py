@@ -252,7 +252,7 @@ class Table:
         # Under the usual attempt id of 0, committing would also publish the finished tasks of a killed job.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
         try:
-            writer.parquet(path)
+            writer.parquet(path, compression="zstd")
         except (PySparkException, Py4JJavaError) as error:
             raise WriteFailed(f"writing {self.spec.name} to {path} failed: {error}") from error
 

@@ -1,11 +1,14 @@
 """Jobs move few and narrow rows, and a task's share of them does not grow with the tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflift.functions.dates import DayRange
 from shelflift.layers.combined import COMBINED_LAYER, campaign_cost_sale_product_daily
 from shelflift.layers.sales import SALES_LAYER, sale_customer_product_daily
 from shelflift.operators import joins, tiles
+from shelflift.plans.daily import warehouse_backfill
+from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import data_files, day, sale
 from tests.support.writes import inputs_of, watched_writes
@@ -50,3 +53,19 @@ def test_product_days_are_never_shuffled_and_alike_in_tiles_of_any_size(spark, o
     with watched_writes(COMBINED_LAYER.name) as writes:
         assert_same_rows(campaign_cost_sale_product_daily(spark, odd_dir, days=days), expected)
     assert_product_days_stay_in_place(writes)
+
+
+def test_a_backfill_moves_no_wide_rows_and_counts_divided_days_exactly(
+    spark, odd_dir, warehouse_dir, large_dimensions, monkeypatch
+):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 10)
+    with watched_writes(SALES_LAYER.name) as sales, watched_writes(COMBINED_LAYER.name) as combined:
+        summary = warehouse_backfill(spark, odd_dir, days=DayRange(day(19), day(20)), warehouse_dir=warehouse_dir)
+    assert_sales_stay_narrow(sales)
+    assert_product_days_stay_in_place(combined)
+    expected = [
+        (name, *row)
+        for name, table in Warehouse(spark, warehouse_dir).tables().items()
+        for row in table.read().groupBy("date").agg(F.count("*"), F.count_distinct("product_id")).collect()
+    ]
+    assert sorted(summary.collect()) == sorted(expected)
