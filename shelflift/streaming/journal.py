@@ -42,7 +42,8 @@ class JournaledTable:
         """Store a batch's changes, at most one row per key. Every batch must be recorded, in order."""
         slot = batch % self._slots
         rows = changes.withColumns({"batch": F.lit(batch), "slot": F.lit(slot)})
-        self._journal.replace(rows.select(*self._journal.spec.columns), [slot])
+        # A stream with state runs without adaptive execution, so a shuffle would leave the whole slot to one task.
+        self._journal.replace(rows.select(*self._journal.spec.columns), [slot], arranged=True)
         if slot == self._slots - 1:
             journal = self._journal.read()
             merged = self._merged(self._table.read(self._table.partitions_of(journal)), journal)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelflift.session import state_on_disk
 from shelflift.sources import files
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
@@ -60,7 +61,8 @@ class StreamJob:
 
     def _catch_up(self, writer: DataStreamWriter) -> DataFrame:
         self.table.create_if_missing()
-        query = writer.option("checkpointLocation", self._path("checkpoint")).trigger(availableNow=True).start()
+        with state_on_disk(self._spark):
+            query = writer.option("checkpointLocation", self._path("checkpoint")).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

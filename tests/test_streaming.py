@@ -149,3 +149,22 @@ def test_nothing_is_kept_for_unplanned_products_or_for_items_that_found_their_or
         assert job(spark, source_dir, warehouse_dir=warehouse_dir, batches=1).count() == 1
     assert max(table.read().count() for table in Warehouse(spark, warehouse_dir).tables().values()) == 1
     assert not list(Path(warehouse_dir).glob("streams/*/checkpoint/state"))
+
+
+def test_a_batch_of_totals_is_written_by_several_tasks(spark, make_sources, warehouse_dir):
+    source_dir = make_sources(dwd_sale=[sale(1, number) for number in range(400)])
+    sales.stream_product_sales_daily(spark, source_dir, warehouse_dir=warehouse_dir, batches=1)
+    written = data_files(journal_of(sales.PRODUCT_SALES).path_in(warehouse_dir))
+    sizes = [pq.read_metadata(path).num_rows for path in written]
+    assert sum(sizes) == 400 and max(sizes) < 200
+
+
+def test_on_a_cluster_the_state_is_kept_on_disk_and_the_session_stays_as_it_was(
+    spark, odd_dir, warehouse_dir, monkeypatch
+):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    before = spark.conf.getAll
+    stored = sales.stream_product_sales_daily(spark, odd_dir, warehouse_dir=warehouse_dir, batches=2)
+    assert_as_defined(stored, "stream_product_sales_daily", odd_dir)
+    assert list(Path(warehouse_dir).glob("streams/*/checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
