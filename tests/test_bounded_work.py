@@ -8,6 +8,7 @@ from shelflift.layers.combined import COMBINED_LAYER, campaign_cost_sale_product
 from shelflift.layers.sales import SALES_LAYER, sale_customer_product_daily
 from shelflift.operators import joins, tiles
 from shelflift.plans.daily import warehouse_backfill
+from shelflift.plans.refresh import late_sales_refresh
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import data_files, day, sale
@@ -69,3 +70,10 @@ def test_a_backfill_moves_no_wide_rows_and_counts_divided_days_exactly(
         for row in table.read().groupBy("date").agg(F.count("*"), F.count_distinct("product_id")).collect()
     ]
     assert sorted(summary.collect()) == sorted(expected)
+
+
+def test_neither_run_of_a_refresh_moves_wide_rows(spark, odd_dir, large_dimensions):
+    with watched_writes(SALES_LAYER.name) as writes:
+        assert_as_defined(late_sales_refresh(spark, odd_dir), "late_sales_refresh", odd_dir)
+    assert len(writes) == 2
+    assert_sales_stay_narrow(writes)
