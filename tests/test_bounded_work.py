@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflift.functions.dates import DayRange
+from shelflift.insights.stock import summarize_stock
 from shelflift.layers.combined import COMBINED_LAYER, campaign_cost_sale_product_daily
 from shelflift.layers.sales import SALES_LAYER, sale_customer_product_daily
 from shelflift.operators import joins, tiles
@@ -77,3 +78,14 @@ def test_neither_run_of_a_refresh_moves_wide_rows(spark, odd_dir, large_dimensio
         assert_as_defined(late_sales_refresh(spark, odd_dir), "late_sales_refresh", odd_dir)
     assert len(writes) == 2
     assert_sales_stay_narrow(writes)
+
+
+def test_more_sales_give_the_stock_summary_more_tasks_and_no_more_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 100)
+    opening, stores = spark.range(100).selectExpr("id AS product_id", "5L AS opening_stock"), spark.range(3)
+    lines = spark.range(9000).selectExpr("id % 3 AS store_id", "id % 100 AS product_id", "1L AS number_of_items")
+    days = DayRange(day(1), day(2))
+    summary = summarize_stock(opening, stores.toDF("store_id"), lines.withColumn("date", F.lit(day(1))), days)
+    assert [row[2:] for row in summary.collect()] == [(30, 0, 2.5, 5, 1)] * 300
+    assert summary.rdd.getNumPartitions() >= 90
+    assert not any("items_sold" in columns for columns in inputs_of("Exchange", summary))
