@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError, SchemaMismatch, WriteFailed
 from shelflift.functions.dates import one_of
-from shelflift.session import scratch_folder, shuffle_partitions, side_by_side
+from shelflift.session import scratch_folder, shuffle_partitions, side_by_side, small_tasks
 from shelflift.sources import files
 from shelflift.sources.schemas import TableSpec
 
@@ -229,7 +229,8 @@ class Table:
         # The partition column is checked before the sort and then left alone, so Spark need not sort again.
         values = [name if name in spec.folder_columns else spec.checked_value(name) for name in spec.columns]
         writer = placed.selectExpr(*values).write.partitionBy(*spec.folder_columns)
-        self._save(writer.mode(mode).option("partitionOverwriteMode", "dynamic"), self.path)
+        with small_tasks(rows.sparkSession):
+            self._save(writer.mode(mode).option("partitionOverwriteMode", "dynamic"), self.path)
 
     def _arrange(self, rows: DataFrame, within: Partitions | None) -> DataFrame:
         """Gather a small partition into one task, and so one file, and split a large one over many."""

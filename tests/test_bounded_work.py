@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelflift import session
 from shelflift.functions.dates import DayRange
 from shelflift.insights.stock import summarize_stock
 from shelflift.layers.combined import COMBINED_LAYER, campaign_cost_sale_product_daily
@@ -10,6 +11,7 @@ from shelflift.layers.sales import SALES_LAYER, sale_customer_product_daily
 from shelflift.operators import joins, tiles
 from shelflift.plans.daily import warehouse_backfill
 from shelflift.plans.refresh import late_sales_refresh
+from shelflift.quality.sales import CHECKED_SALES, sale_validation
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import data_files, day, sale
@@ -89,3 +91,13 @@ def test_more_sales_give_the_stock_summary_more_tasks_and_no_more_shuffles(spark
     assert [row[2:] for row in summary.collect()] == [(30, 0, 2.5, 5, 1)] * 300
     assert summary.rdd.getNumPartitions() >= 90
     assert not any("items_sold" in columns for columns in inputs_of("Exchange", summary))
+
+
+@pytest.mark.parametrize("own, used", [("1g", str(16 << 20)), ("1m", "1m")])
+def test_checked_lines_are_sorted_in_small_tasks_and_the_session_keeps_its_size(spark, make_sources, own, used):
+    other = spark.newSession()
+    other.conf.set(session.TASK_BYTES_SETTING, own)
+    with watched_writes(CHECKED_SALES.name) as writes:
+        assert sale_validation(other, make_sources(dwd_sale=[sale(1)])).count() == 1
+    assert [write.settings[session.TASK_BYTES_SETTING] for write in writes] == [used]
+    assert other.conf.get(session.TASK_BYTES_SETTING) == own
