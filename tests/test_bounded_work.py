@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelflift import session
 from shelflift.functions.dates import DayRange
+from shelflift.ingest.csv_loads import LOADED_SALES, load_sales
 from shelflift.insights.stock import summarize_stock
 from shelflift.layers.combined import COMBINED_LAYER, campaign_cost_sale_product_daily
 from shelflift.layers.sales import SALES_LAYER, sale_customer_product_daily
@@ -12,6 +13,8 @@ from shelflift.operators import joins, tiles
 from shelflift.plans.daily import warehouse_backfill
 from shelflift.plans.refresh import late_sales_refresh
 from shelflift.quality.sales import CHECKED_SALES, sale_validation
+from shelflift.sources.csv_files import export_csv
+from shelflift.sources.raw import Sources
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import data_files, day, sale
@@ -101,3 +104,13 @@ def test_checked_lines_are_sorted_in_small_tasks_and_the_session_keeps_its_size(
         assert sale_validation(other, make_sources(dwd_sale=[sale(1)])).count() == 1
     assert [write.settings[session.TASK_BYTES_SETTING] for write in writes] == [used]
     assert other.conf.get(session.TASK_BYTES_SETTING) == own
+
+
+def test_a_load_sorts_in_small_tasks_although_its_two_writes_overlap(spark, make_sources, tmp_path):
+    other, delivery = spark.newSession(), str(tmp_path / "delivery")
+    other.conf.unset(session.TASK_BYTES_SETTING)
+    export_csv(Sources(other, make_sources(dwd_sale=[sale(1), sale(2)])).sales, delivery)
+    with watched_writes(LOADED_SALES.name) as writes:
+        assert load_sales(other, delivery).count() == 2
+    assert [write.settings.get(session.TASK_BYTES_SETTING) for write in writes] == [str(16 << 20)]
+    assert other.conf.get(session.TASK_BYTES_SETTING, None) is None
