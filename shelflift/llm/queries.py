@@ -45,7 +45,7 @@ def _vocabulary(tokenizer_dir: str | None, name: str, end_id: int) -> Vocabulary
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ConfigurationError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {name}")
-    return Vocabulary(os.path.join(folder, name), end_id, by_words=True)
+    return Vocabulary(os.path.join(folder, name), end_id, by_words=True, marks_apart=True)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _MEMO_BYTES = 64 << 20
 
 # In UTF-8, every white space character begins with a control byte, a space or one of these four bytes.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_MARKS = b".,;:!?"
 
 
 @dataclass(frozen=True)
@@ -34,12 +37,15 @@ class Vocabulary:
 
     Set ``by_words`` if the tokenizer treats a word with its leading space the same wherever it stands, as byte-level
     and word-level BPE do. Each distinct word is then encoded only once, which gives the same ids several times faster.
+    With ``marks_apart``, a word is also the same before a punctuation mark and at the start of a line, which leaves far
+    fewer to encode. Set it if the tokenizer splits after a letter there, and around the last line break before a word.
     No special tokens are added, and their names in a text are ordinary text.
     """
 
     path: str
     end_id: int
     by_words: bool = False
+    marks_apart: bool = False
 
 
 @dataclass(frozen=True)
@@ -63,8 +69,9 @@ def map_encoded(
 
     def encode(batches: Batches) -> Iterator[EncodedDocuments]:
         encoder = _load_encoder(definition.value)
+        by_words = partial(encoder.encode_by_words, marks_apart=vocabulary.marks_apart)
         for batch in by_text_size(batches, _TEXT_BYTES_PER_STEP):
-            ids, bounds = (encoder.encode_by_words if vocabulary.by_words else encoder.encode)(batch["text"])
+            ids, bounds = (by_words if vocabulary.by_words else encoder.encode)(batch["text"])
             ended = np.insert(ids, bounds[1:], vocabulary.end_id)
             yield EncodedDocuments(batch["doc_id"], ended, bounds + np.arange(len(bounds)))
 
@@ -91,11 +98,13 @@ class Encoder:
             sizes.extend(map(len, each))
         return np.concatenate(ids), np.cumsum(sizes)
 
-    def encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode_by_words(self, texts: pa.Array, marks_apart: bool = False) -> tuple[np.ndarray, np.ndarray]:
         content, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero(content[:-1] == ord(" "))
         is_cut[spaces] = ~_MAY_BEGIN_SPACE[content[spaces + 1]]
+        if marks_apart:
+            is_cut[_cuts_at_marks(content, bounds)] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         found = binary_array(content, cuts).dictionary_encode()
@@ -118,6 +127,14 @@ class Encoder:
         return result
 
 
+def _cuts_at_marks(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The places between a letter and a punctuation mark, and on both sides of the last line break before a word."""
+    marks = np.flatnonzero(np.logical_or.reduce([content[1:] == mark for mark in _MARKS])) + 1
+    breaks = np.flatnonzero(content[:-1] == ord("\n"))
+    breaks = breaks[~_MAY_BEGIN_SPACE[content[breaks + 1]] & ~np.isin(breaks + 1, bounds)]
+    return np.concatenate([marks[_IS_LETTER[content[marks - 1]]], breaks, breaks + 1])
+
+
 @lru_cache(maxsize=1)
 def _load_encoder(definition: str) -> Encoder:
     # Spark already runs one task per core.

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from shelflift.llm import tokenizing
@@ -28,3 +28,20 @@ def test_words_give_the_ids_of_whole_texts_even_when_the_memo_overflows(request,
             assert found == [plain_ids(vocabulary, text)[:-1] for text in texts]
 
     compare()
+
+
+@pytest.mark.parametrize("name", ["byte_vocabulary", "word_vocabulary"])
+def test_a_word_is_encoded_once_whatever_marks_follow_it_and_the_ids_stay_the_same(request, plain_ids, name):
+    vocabulary = request.getfixturevalue(name)
+    encoder = Encoder(Path(vocabulary.path).read_text("utf-8"))
+    encoder.encode_by_words(pa.array([b" ab, ab. ab.\ncd ab,\ncd"], pa.binary()), marks_apart=True)
+    assert sorted(encoder._memo["word"].to_pylist()) == [b"\n", b" ab", b",", b".", b"cd"]
+
+    @settings(deadline=None, max_examples=1000)
+    @given(st.lists(st.sampled_from(FRAGMENTS) | st.sampled_from(" \n\na.,;:!?"), max_size=30).map("".join))
+    @example("a\n\n")
+    def compare(text):
+        ids, _ = encoder.encode_by_words(pa.array([text.encode()] * 2, pa.binary()), marks_apart=True)
+        assert ids.tolist() == plain_ids(vocabulary, text)[:-1] * 2
+
+    compare()
