@@ -1,4 +1,4 @@
-"""Aligning the shingles of a text with those of one source, or with a whole block of sources at once."""
+"""Aligning the shingles of a text with those of one source or a whole block of sources, or many pairs at once."""
 
 from bisect import bisect_left
 from collections import defaultdict
@@ -27,19 +27,28 @@ def align(mine: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
     here = np.flatnonzero(occurrences[mine])
     there = place[mine[here]]
     if len(unclear := np.flatnonzero(occurrences[mine[here]] > 1)):
-        own_runs, their_runs = (arrays.sliding_hash(side, width) for side in (mine, theirs))
-        verbatim, single = (_places_of(values, occurrences[theirs] > 1) for values in (their_runs, theirs))
-        for rank, at in zip(unclear.tolist(), here[unclear].tolist()):
-            options = (at < len(own_runs) and verbatim.get(own_runs[at])) or single[mine[at]]
-            shift = there[rank - 1] - here[rank - 1] if rank else 0
-            there[rank] = options[bisect_left(options, at + shift) % len(options)]
+        there = here if np.array_equal(mine, theirs) else _follow_diagonal(mine, theirs, here, there, unclear, width)
     return np.array([here, there])
 
 
+def _follow_diagonal(
+    mine: np.ndarray, theirs: np.ndarray, here: np.ndarray, there: np.ndarray, unclear: np.ndarray, width: int
+) -> np.ndarray:
+    """Settle the ``unclear`` ranks of an alignment one by one, as each choice depends on the one before."""
+    runs = arrays.sliding_hash(np.concatenate([mine, theirs]), width)
+    own_runs, repeated = runs[: max(len(mine) - width + 1, 0)].tolist(), np.bincount(theirs)[theirs] > 1
+    verbatim, single = (_places_of(values, repeated) for values in (runs[len(mine) :], theirs))
+    shifts = [0, *(there - here).tolist()]
+    for rank, at, shingle in zip(unclear.tolist(), here[unclear].tolist(), mine[here[unclear]].tolist()):
+        options = (at < len(own_runs) and verbatim.get(own_runs[at])) or single[shingle]
+        shifts[rank + 1] = options[bisect_left(options, at + shifts[rank]) % len(options)] - at
+    return here + shifts[1:]
+
+
 def _places_of(values: np.ndarray, wanted: np.ndarray) -> dict[int, list[int]]:
-    places = defaultdict(list)
-    for at in np.flatnonzero(wanted[: len(values)]).tolist():
-        places[values[at]].append(at)
+    places, listed = defaultdict(list), np.flatnonzero(wanted[: len(values)])
+    for at, value in zip(listed.tolist(), values[listed].tolist()):
+        places[value].append(at)
     return places
 
 
@@ -55,12 +64,13 @@ class Stretches(NamedTuple):
 
 
 class _Recurrences:
-    """For each place of a sequence, the ``previous`` one with the same value, or -1."""
+    """For each place of some texts laid end to end, the ``previous`` one of its text with the same code, or -1."""
 
-    def __init__(self, values: np.ndarray) -> None:
-        order = np.argsort(values, kind="stable")
-        again = np.flatnonzero(np.diff(values[order]) == 0)
-        self.previous = np.full(len(values), -1)
+    def __init__(self, codes: np.ndarray, owner: np.ndarray) -> None:
+        self.by_code = order = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
+        keys = (codes << 32 | owner)[order]
+        again = np.flatnonzero(keys[1:] == keys[:-1])
+        self.previous = np.full(len(codes), -1)
         self.previous[order[again + 1]] = order[again]
         self.is_repeat = self.previous >= 0
         self._repeats = np.flatnonzero(self.is_repeat)
@@ -85,13 +95,19 @@ class SourceBlock:
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._owner, _ = arrays.counting(self._sizes)
         self._names, self._codes = np.unique(np.concatenate(sources), return_inverse=True)
-        self._recurrences = _Recurrences(self._owner * len(self._names) + self._codes)
+        self._recurrences = _Recurrences(self._codes, self._owner)
+        held = self._recurrences.by_code[~self._recurrences.is_repeat[self._recurrences.by_code]]
+        self._holders = self._owner[held]
+        self._holder_counts = np.bincount(self._codes[held], minlength=len(self._names))
+        self._first_holders = np.cumsum(self._holder_counts) - self._holder_counts
 
     def holders_of(self, shingles: np.ndarray) -> np.ndarray:
         """Whether each source holds any of the shingles."""
-        wanted = np.zeros(len(self._names), bool)
-        wanted[self._find(shingles)[1]] = True
-        return np.bincount(self._owner[wanted[self._codes]], minlength=len(self._sizes)) > 0
+        _, codes = self._find(shingles)
+        shingle, rank = arrays.counting(self._holder_counts[codes])
+        holds = np.zeros(len(self._sizes), bool)
+        holds[self._holders[self._first_holders[codes][shingle] + rank]] = True
+        return holds
 
     def similar_stretches(self, shingles: np.ndarray, is_open: np.ndarray, sources: np.ndarray) -> Iterator[Stretches]:
         """The near-duplicate stretches with an open place that a text shares with each of the numbered sources.
@@ -99,13 +115,18 @@ class SourceBlock:
         An alignment that is not similar enough as a whole is cut at its widest gap, and both parts are tried again.
         """
         distinct, mine = np.unique(shingles, return_inverse=True)
-        recurrences, open_before = _Recurrences(mine), np.append(0, np.cumsum(is_open))
+        recurrences, open_before = _Recurrences(mine, np.zeros_like(mine)), np.append(0, np.cumsum(is_open))
         found, codes = self._find(distinct)
         as_mine = np.full(len(self._names), len(mine))
         as_mine[codes] = found
         for part in arrays.portions(self._sizes[sources] + len(mine), _PLACES_PER_STEP):
             runs = _diagonal_runs(self._align(mine, as_mine, sources[part]), recurrences.is_repeat)
-            yield from self._cut_until_similar(runs, recurrences, open_before)
+            for first, last, low, high, similarity in _cut_until_similar(
+                runs, recurrences, self._recurrences, open_before, self._min_width, self._min_similarity
+            ):
+                source = self._owner[low]
+                start = self._starts[source]
+                yield Stretches(first, last, source, low - start, high - start, similarity)
 
     def _find(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the shingles that the block holds, and its codes for them."""
@@ -128,29 +149,72 @@ class SourceBlock:
             paired[unclear, here] = self._starts[sources[unclear]] + there
         return paired
 
-    def _cut_until_similar(self, runs: np.ndarray, mine: _Recurrences, open_before: np.ndarray) -> Iterator[Stretches]:
-        """Try all alignments side by side. Each begins at a run with a gap of 0, so a cut sets one more gap to 0."""
-        while runs.size:
-            firsts, lasts, source_firsts, source_lasts, gaps = runs
-            heads, part = np.flatnonzero(gaps == 0), np.cumsum(gaps == 0) - 1
-            first, last = firsts[heads], np.maximum.reduceat(lasts, heads)
-            low, high = np.minimum.reduceat(source_firsts, heads), np.maximum.reduceat(source_lasts, heads)
-            is_wide = np.minimum(last - first, high - low) + 1 >= self._min_width
-            wanted = is_wide & (open_before[last + 1] > open_before[first])
-            common = np.add.reduceat((lasts - firsts + 1) * (mine.previous[firsts] < first[part]), heads)
-            either = mine.count_distinct(first, last) + self._recurrences.count_distinct(low, high) - common
-            similarity = common / either
-            similar = wanted & (similarity >= self._min_similarity)
-            if similar.any():
-                source = self._owner[low]
-                found = first, last, source, low - self._starts[source], high - self._starts[source], similarity
-                yield Stretches(*(values[similar] for values in found))
-            widest = np.maximum.reduceat(gaps, heads)
-            pending = (wanted & ~similar & (widest > 1))[part]
-            ties = np.flatnonzero(pending & (gaps == widest[part]))
-            bounds = np.append(arrays.run_starts(part[ties]), len(ties))
-            gaps[ties[(bounds[:-1] + bounds[1:]) // 2]] = 0
-            runs = runs.compress(pending, axis=1)
+
+def paired_stretches(
+    texts: Sequence[np.ndarray], sources: Sequence[np.ndarray], min_width: int, min_similarity: float
+) -> Iterator[Stretches]:
+    """The near-duplicate stretches that each text shares with the source of the same number."""
+    sizes = np.array([[len(shingles) for shingles in side] for side in (texts, sources)])
+    starts, source_starts = np.pad(np.cumsum(sizes, axis=1), ((0, 0), (1, 0)))
+    owner, source_owner = (np.repeat(np.arange(len(texts)), side) for side in sizes)
+    # Salted by their pair, equal shingles of different pairs get different codes.
+    salts = arrays.scramble(np.arange(len(texts), dtype=np.uint64))[np.append(owner, source_owner)]
+    names, codes = np.unique(np.concatenate([*texts, *sources]).view(np.uint64) ^ salts, return_inverse=True)
+    mine, theirs = codes[: len(owner)], codes[len(owner) :]
+    recurrences, source_recurrences = _Recurrences(mine, owner), _Recurrences(theirs, source_owner)
+    last_place = np.full(len(names), _NOWHERE)
+    np.maximum.at(last_place, theirs, np.arange(len(theirs)))
+    paired = last_place[mine]
+    shared = np.flatnonzero(paired >= 0)
+    for unclear in set(owner[shared[source_recurrences.is_repeat[paired[shared]]]].tolist()):
+        _, both = np.unique(np.concatenate([texts[unclear], sources[unclear]]), return_inverse=True)
+        here, there = align(both[: sizes[0, unclear]], both[sizes[0, unclear] :], min_width)
+        paired[starts[unclear] + here] = source_starts[unclear] + there
+    stands_alone = recurrences.is_repeat.copy()
+    stands_alone[arrays.run_starts(owner)] = True
+    runs = _diagonal_runs(paired[np.newaxis], stands_alone)
+    runs[-1, arrays.run_starts(owner[runs[0]])] = 0
+    for first, last, low, high, similarity in _cut_until_similar(
+        runs, recurrences, source_recurrences, np.arange(len(mine) + 1), min_width, min_similarity
+    ):
+        pair = owner[first]
+        start, source_start = starts[pair], source_starts[pair]
+        yield Stretches(first - start, last - start, pair, low - source_start, high - source_start, similarity)
+
+
+def _cut_until_similar(
+    runs: np.ndarray,
+    mine: _Recurrences,
+    theirs: _Recurrences,
+    open_before: np.ndarray,
+    min_width: int,
+    min_similarity: float,
+) -> Iterator[list[np.ndarray]]:
+    """Try all alignments side by side, and yield the ends on both sides and the similarity of those that pass.
+
+    Each alignment begins at a run with a gap of 0, so a cut sets one more gap to 0.
+    """
+    while runs.size:
+        firsts, lasts, source_firsts, source_lasts, gaps = runs
+        heads, part = np.flatnonzero(gaps == 0), np.cumsum(gaps == 0) - 1
+        first, last = firsts[heads], np.maximum.reduceat(lasts, heads)
+        low, high = np.minimum.reduceat(source_firsts, heads), np.maximum.reduceat(source_lasts, heads)
+        is_wide = np.minimum(last - first, high - low) + 1 >= min_width
+        wanted = is_wide & (open_before[last + 1] > open_before[first])
+        common = np.add.reduceat((lasts - firsts + 1) * (mine.previous[firsts] < first[part]), heads)
+        either = mine.count_distinct(first, last) + theirs.count_distinct(low, high) - common
+        similarity = common / either
+        similar = wanted & (similarity >= min_similarity)
+        if similar.any():
+            yield [values[similar] for values in (first, last, low, high, similarity)]
+        widest = np.maximum.reduceat(gaps, heads)
+        pending = (wanted & ~similar & (widest > 1))[part]
+        if not pending.any():
+            return
+        ties = np.flatnonzero(pending & (gaps == widest[part]))
+        bounds = np.append(arrays.run_starts(part[ties]), len(ties))
+        gaps[ties[(bounds[:-1] + bounds[1:]) // 2]] = 0
+        runs = runs.compress(pending, axis=1)
 
 
 def _diagonal_runs(paired: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:

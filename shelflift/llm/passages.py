@@ -20,7 +20,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, repeat
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,24 +29,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.errors import BadInput
-from shelflift.llm import arrays
-from shelflift.llm.alignment import SourceBlock, Stretches, align
+from shelflift.llm import arrays, parcels
+from shelflift.llm.alignment import SourceBlock, Stretches, align, paired_stretches
 from shelflift.llm.compact_windows import Windows, compact_windows
 from shelflift.llm.rare_shingles import telling_shingles
-from shelflift.llm.runtime import Batches, Columns, map_batches, stored, stored_for_now
+from shelflift.llm.runtime import Batches, Columns, map_batches, stored
 from shelflift.llm.text import excerpt, gaps_between, merged_spans, text_bytes, word_count
 from shelflift.llm.word_arrays import Words
 from shelflift.operators.joins import lookup, spread
 from shelflift.operators.stacking import stack
-from shelflift.session import shuffle_partitions
 
 _TEXT_BYTES_PER_STEP = 1 << 19
 _TEXT_BYTES_PER_BLOCK = 1 << 19
-_SHINGLE_RANGES_PER_TASK = 16
+_STEPS_PER_PACKING = 16
+_WINDOWS_PER_PARCEL = 128
+_MATCHES_PER_STEP = 1 << 17
 
-# A window as its shortest passages: where the first one starts, and their number.
-_RUN = ("doc_id", "start", "shortest", "min_hash", "functions")
 _WINDOW = ("doc_id", "min_hash", *Windows._fields, "functions")
+_WINDOWS = "doc_id long, min_hash long, first int, centre int, last int, functions long"
+_MATCHES = (
+    "doc_id long, first int, centre int, last int, functions long, "
+    "source_doc_id long, source_first int, source_centre int, source_last int"
+)
+_PLACE = ("doc_id", *Windows._fields)
+_COMMON = [("shortest", "<i4"), ("min_hash", "<i8"), ("functions", "<i8")]
+_WINDOW_RECORD = np.dtype([("doc_id", "<i8"), *((name, "<i4") for name in Windows._fields), *_COMMON, ("crowded", "?")])
+# A window as its shortest passages: where the first one starts, and their number.
+_RUN_RECORD = np.dtype([("doc_id", "<i8"), ("start", "<i4"), *_COMMON])
+_SHINGLE_RECORD = np.dtype([("shingle", "<i8"), ("variant", "<i8"), ("doc_id", "<i8")])
 _PAIR = ("doc_id", "source_doc_id")
 _SIDE = ("doc_id", "start", "end")
 _SOURCE_SIDE = tuple(f"source_{name}" for name in _SIDE)
@@ -93,14 +103,15 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
     shared = _shared_windows(texts, search)
-    matches = spread(_match_windows(shared, search), *_PAIR).sortWithinPartitions(*_PAIR, "centre", "source_centre")
+    crowded = stored(map_batches(shared, _list_crowded, _WINDOWS))
+    matches = spread(_match_windows(shared, crowded, search), *_PAIR).sortWithinPartitions("doc_id")
     candidates = stored(map_batches(matches, partial(_join_intervals, search), _REGIONS))
     regions = stored(_cut_regions(texts, candidates.select(*_SIDE).union(candidates.select(*_SOURCE_SIDE))))
     paired = lookup(candidates, regions, _SIDE, "inner")
     paired = lookup(paired, regions.toDF(*_SOURCE_SIDE, "source_text"), _SOURCE_SIDE, "inner")
     verified = stored(map_batches(paired, partial(_verify, search), f"{_REGIONS}, similarity double").distinct())
     found = verified.unionByName(stored(_hidden_copies(texts, shared, _covered_spans(verified), search)))
-    return found.unionByName(_hidden_near_copies(texts, shared, _covered_spans(found), search))
+    return found.unionByName(_hidden_near_copies(texts, crowded, _covered_spans(found), search))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -122,37 +133,85 @@ def _is_covered() -> Column:
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose min-hash recurs. ``functions`` has one bit for each hash function that a window speaks for.
+    """The windows whose min-hash recurs, as parcels of ``records`` that never divide a small group.
 
-    Most windows are unique. They are sifted out one function at a time, so that only a part is shuffled at once.
+    ``functions`` has one bit for each hash function that a window speaks for. Most windows are unique. They are
+    shuffled in parcels, one for each range of hashes, and never become rows.
     """
+    task = partial(_pack_windows, parcels.range_count(texts.sparkSession), search)
+    listed = map_batches(texts.select("doc_id", text_bytes()), task, parcels.SCHEMA)
+    return stored(map_batches(parcels.by_range(listed), partial(_keep_recurring, search), "records binary"))
+
+
+def _pack_windows(ranges: int, search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    """A min-hash's range gets only enough windows of a batch to know that it is crowded. The rest go anywhere."""
+    enough = max(search.max_small_group, 1) + 1
+    listed = (parcels.as_records(columns, _WINDOW_RECORD).view(np.uint8) for columns in _list_windows(search, batches))
+    while steps := list(islice(listed, _STEPS_PER_PACKING * search.hashes)):
+        windows = np.concatenate(steps).view(_WINDOW_RECORD)
+        keys = windows["min_hash"].copy()
+        order = np.argsort(keys)
+        surplus = order[enough:][keys[order[enough:]] == keys[order[:-enough]]]
+        windows["crowded"][surplus] = True
+        keys[surplus] += surplus
+        yield parcels.pack(windows, keys, ranges)
+
+
+def _keep_recurring(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    for windows in parcels.whole_ranges(batches, _WINDOW_RECORD):
+        hashes = windows["min_hash"].copy()
+        order = np.argsort(hashes)
+        sizes = np.diff(arrays.run_starts(hashes[order]), append=len(order))
+        sizes = np.repeat(sizes, sizes)
+        recurs = (sizes > 1) | windows["crowded"][order]
+        kept = windows.take(order[recurs])
+        kept["crowded"] |= sizes[recurs] > search.max_small_group
+        heads = arrays.run_starts(kept["min_hash"], np.cumsum(kept["crowded"]))
+        yield {"records": parcels.cut(kept, heads[arrays.run_starts(heads // _WINDOWS_PER_PARCEL)])}
+
+
+def _read_windows(batches: Batches, crowded: bool | None) -> Iterator[np.ndarray]:
+    """The shared windows of the crowded groups, of the small ones, or with None of all."""
+    for batch in batches:
+        windows = parcels.unpack(batch, _WINDOW_RECORD)
+        yield windows if crowded is None else windows.compress(windows["crowded"] == crowded)
+
+
+def _list_crowded(batches: Batches) -> Iterator[Columns]:
+    for windows in _read_windows(batches, crowded=True):
+        yield {name: windows[name].copy() for name in _WINDOW}
+
+
+def _as_runs(shared: DataFrame, search: PassageSearch, crowded: bool | None = None) -> DataFrame:
+    task = partial(_pack_runs, parcels.range_count(shared.sparkSession), crowded, search)
+    return map_batches(shared, task, parcels.SCHEMA)
 
-    def recurring(windows: DataFrame) -> DataFrame:
-        groups = windows.groupBy("min_hash").count().where("count > 1")
-        is_crowded = (F.col("count") > search.max_small_group).alias("crowded")
-        return stored(lookup(windows, groups.select("min_hash", is_crowded), "min_hash", "inner"))
 
-    schema = "doc_id long, min_hash long, first int, centre int, last int, shortest int, functions long"
-    listed = map_batches(texts.select("doc_id", text_bytes()), partial(_list_windows, search), schema)
-    with stored_for_now(listed, partition_by="functions") as windows:
-        return stack(recurring(windows.where(F.col("functions") == 1 << number)) for number in range(search.hashes))
+def _pack_runs(ranges: int, crowded: bool | None, search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    for windows in _read_windows(batches, crowded):
+        columns = {name: windows[name] for name in _WINDOW_RECORD.names}
+        columns["start"] = np.maximum(windows["first"], windows["centre"] - search.min_shingles + 1)
+        yield parcels.pack(parcels.as_records(columns, _RUN_RECORD), windows["doc_id"], ranges)
 
 
-def _as_runs(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    return windows.withColumn("start", F.greatest("first", F.col("centre") - search.min_shingles + 1)).select(*_RUN)
+def _pack_covered_runs(ranges: int, function: int, search: PassageSearch, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        spans = {name: batch[name].to_numpy() for name in _SIDE}
+        shortest = spans["end"] - spans["start"] - search.min_words + 1
+        runs = parcels.as_records(spans | {"shortest": shortest, "min_hash": 0, "functions": function}, _RUN_RECORD)
+        yield parcels.pack(runs, runs["doc_id"], ranges)
 
 
 def _joint_signatures(runs: DataFrame, min_functions: int, search: PassageSearch) -> DataFrame:
     """The stretches of words in which all shortest passages lie in the same ``min_functions`` or more windows."""
-    by_document = spread(runs, "doc_id").sortWithinPartitions("doc_id")
     schema = "doc_id long, start long, end long, min_hash long, functions long"
-    return map_batches(by_document, partial(_sweep_runs, min_functions, search), schema)
+    return map_batches(parcels.by_range(runs), partial(_sweep_runs, min_functions, search), schema)
 
 
 def _sweep_runs(min_functions: int, search: PassageSearch, batches: Batches) -> Iterator[Columns]:
     """Each run switches its hash and its function on where it opens, and off where it closes. Repeats count once."""
-    for rows in arrays.whole_groups(batches, "doc_id"):
-        runs = np.array([rows[name].to_numpy() for name in _RUN])
+    for records in parcels.whole_ranges(batches, _RUN_RECORD):
+        runs = np.array([records[name] for name in _RUN_RECORD.names])
         runs = runs[:, np.lexsort(runs[:-1])]
         doc_ids, starts, counts, *switches = runs[:, arrays.run_starts(*runs)]
         doc_ids, places = np.tile(doc_ids, 2), np.concatenate([starts, starts + counts])
@@ -165,33 +224,47 @@ def _sweep_runs(min_functions: int, search: PassageSearch, batches: Batches) ->
         yield dict(zip(_SIDE, side)) | {"min_hash": signatures[at], "functions": functions[at]}
 
 
-def _match_windows(shared: DataFrame, search: PassageSearch) -> DataFrame:
-    small, crowded = (shared.where(F.col("crowded") == value) for value in (False, True))
-    joint = _joint_signatures(_as_runs(crowded, search), search.hashes - search.min_matches + 1, search)
+def _match_windows(shared: DataFrame, crowded: DataFrame, search: PassageSearch) -> DataFrame:
+    joint = _joint_signatures(_as_runs(shared, search, crowded=True), search.hashes - search.min_matches + 1, search)
     start = F.col("start").cast("int")
     joint = joint.withColumns({"first": start, "centre": start, "last": start + search.min_shingles - 1})
-    small, crowded = small.select(*_WINDOW), crowded.select(*_WINDOW).union(stored(joint.select(*_WINDOW)))
-    source = F.struct(*(F.col(name).alias(f"source_{name}") for name in ("doc_id", *Windows._fields)))
-    sources = small.select("min_hash", source.alias("source")).union(crowded.groupBy("min_hash").agg(F.min(source)))
-    matches = lookup(small.unionByName(crowded), sources.select("min_hash", "source.*"), "min_hash", "inner")
-    return matches.where("doc_id > source_doc_id")
+    crowded = crowded.union(stored(joint.select(*_WINDOW)))
+    source = F.struct(*(F.col(name).alias(f"source_{name}") for name in _PLACE))
+    sources = crowded.groupBy("min_hash").agg(F.min(source).alias("source"))
+    matches = lookup(crowded, sources.select("min_hash", "source.*"), "min_hash", "inner").drop("min_hash")
+    return map_batches(shared, _match_small_groups, _MATCHES).unionByName(matches.where("doc_id > source_doc_id"))
+
+
+def _match_small_groups(batches: Batches) -> Iterator[Columns]:
+    for windows in _read_windows(batches, crowded=False):
+        heads = arrays.run_starts(windows["min_hash"])
+        sizes = np.diff(heads, append=len(windows))
+        heads, sizes = np.repeat(heads, sizes), np.repeat(sizes, sizes)
+        columns = {name: windows[name].copy() for name in (*_PLACE, "functions")}
+        for part in arrays.portions(sizes, _MATCHES_PER_STEP):
+            member, rank = arrays.counting(sizes[part])
+            pairs = np.array([part.start + member, heads[part][member] + rank])
+            own, source = pairs.compress(np.greater(*columns["doc_id"][pairs]), axis=1)
+            sources = {f"source_{name}": columns[name][source] for name in _PLACE}
+            yield {name: values[own] for name, values in columns.items()} | sources
 
 
 def _hidden_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
     """The verbatim repeats that reach beyond the ``covered`` spans. Equal words have equal signatures."""
     # Covered spans take part in the sweep as the windows of one more function, which leave the signatures as they are.
     is_covered = 1 << search.hashes
-    spans = covered.select("doc_id", F.inline("_passages"))
-    spans = spans.select("doc_id", "start", F.expr("end - start") - search.min_words + 1, F.lit(0), F.lit(is_covered))
+    task = partial(_pack_covered_runs, parcels.range_count(covered.sparkSession), is_covered, search)
+    spans = map_batches(covered.select("doc_id", F.inline("_passages")), task, parcels.SCHEMA)
     stretches = stored(_joint_signatures(_as_runs(shared, search).union(spans), search.hashes, search))
     open_later = F.max(F.when(F.col("functions") < is_covered, F.col("doc_id"))) > F.min("doc_id")
     unsettled = stretches.groupBy("min_hash").agg(open_later.alias("unsettled")).where("unsettled")
-    regions = _cut_regions(texts, lookup(stretches, unsettled, "min_hash", "left_semi"))
-    schema = "doc_id long, start long, end long, content long"
-    shortest = stored(map_batches(regions, partial(_hash_shortest_passages, search.min_words), schema))
+    regions = lookup(stretches, unsettled, "min_hash", "left_semi")
+    regions = regions.select(*_SIDE, (F.col("functions") < is_covered).alias("is_open"))
+    schema = "doc_id long, start long, end long, content long, is_open boolean"
+    task = partial(_hash_shortest_passages, search.min_words)
+    shortest = stored(map_batches(_with_regions(texts, regions), task, schema))
     earliest = shortest.groupBy("content").agg(F.min(F.struct("doc_id", "start")).alias("source"))
-    copies = lookup(shortest, earliest, "content", "inner").where("doc_id > source.doc_id")
-    copies = lookup(copies, covered, "doc_id").where(~_is_covered())
+    copies = lookup(shortest.where("is_open"), earliest, "content", "inner").where("doc_id > source.doc_id")
     copies = copies.selectExpr(*_SIDE, "source.doc_id AS source_doc_id", "source.start - start AS shift")
     merged = _covered_spans(copies, "source_doc_id", "shift").select(*_PAIR, "shift", F.inline("_passages"))
     return merged.selectExpr(
@@ -202,16 +275,23 @@ def _hidden_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame, sear
 def _hash_shortest_passages(min_words: int, batches: Batches) -> Iterator[Columns]:
     for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
         hashes, sizes = shingle_hashes(batch["text"].to_pylist(), min_words)
-        region, place = arrays.counting(sizes)
-        whole = np.flatnonzero(place <= sizes[region] - min_words)
-        starts = batch["start"].to_numpy()[region[whole]] + place[whole]
-        doc_ids = batch["doc_id"].take(region[whole])
-        yield {"doc_id": doc_ids, "start": starts, "end": starts + min_words, "content": hashes[whole].view(np.int64)}
+        regions = batch["regions"].flatten()
+        owner, _ = arrays.counting(batch["regions"].value_lengths().to_numpy())
+        firsts, ends = regions.field("start").to_numpy(), np.minimum(regions.field("end").to_numpy(), sizes[owner])
+        region, step = arrays.counting(np.maximum(ends - firsts - min_words + 1, 0))
+        rows, starts = owner[region], firsts[region] + step
+        yield {
+            "doc_id": batch["doc_id"].take(rows),
+            "start": starts,
+            "end": starts + min_words,
+            "content": hashes[(np.cumsum(sizes) - sizes)[rows] + starts].view(np.int64),
+            "is_open": regions.field("is_open").take(region),
+        }
 
 
-def _hidden_near_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
+def _hidden_near_copies(texts: DataFrame, crowded: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages with a crowded min-hash that reach beyond the ``covered`` spans, each with its earliest source."""
-    variants = spread(lookup(_crowded_variants(texts, shared, search), covered, "doc_id"), *_SIDE)
+    variants = _crowded_variants(texts, crowded, covered, search)
     variants = stored(variants.withColumns({"variant": F.monotonically_increasing_id(), "size": F.length("text")}))
     members = lookup(stored(_block_members(variants, search)), variants, "variant", "inner")
     members = spread(members, "block").sortWithinPartitions("block", F.col("probes").isNotNull())
@@ -220,14 +300,16 @@ def _hidden_near_copies(texts: DataFrame, shared: DataFrame, covered: DataFrame,
     return earliest.select(*_SIDE, "source.*")
 
 
-def _crowded_variants(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> DataFrame:
+def _crowded_variants(texts: DataFrame, crowded: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
     """The regions that crowded windows span, but not their copies in later documents, which are verbatim repeats."""
     start, end = F.col("first").cast("bigint"), F.col("last").cast("bigint") + search.shingle_words
-    spans = _covered_spans(shared.where("crowded").withColumns({"start": start, "end": end}))
+    spans = _covered_spans(crowded.withColumns({"start": start, "end": end}))
     regions = _cut_regions(texts, spans.select("doc_id", F.inline("_passages")))
     regions = stored(regions.withColumn("content", F.xxhash64("text")))
     earliest = regions.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    return lookup(regions, earliest, ["content", "doc_id"], "left_semi").select(*_SIDE, "text")
+    # The covered spans meet the narrow side first, so that the texts move only once.
+    variants = lookup(regions, lookup(earliest, covered, "doc_id"), ["content", "doc_id"], "inner")
+    return variants.select(*_SIDE, "text", "_passages")
 
 
 def _block_members(variants: DataFrame, search: PassageSearch) -> DataFrame:
@@ -254,12 +336,10 @@ def _block_members(variants: DataFrame, search: PassageSearch) -> DataFrame:
 def _shared_shingles(variants: DataFrame, search: PassageSearch) -> DataFrame:
     """Each variant's shingles that another document holds too, and whether it ``is_later`` than the first of these.
 
-    Most shingles are unique. They are shuffled as arrays, one for each range of hashes, and never become rows.
+    Most shingles are unique. They are shuffled in parcels, one for each range of hashes, and never become rows.
     """
-    ranges = _SHINGLE_RANGES_PER_TASK * shuffle_partitions(variants.sparkSession)
-    schema = "range long, shingle array<long>, variant array<long>, doc_id array<long>"
-    listed = map_batches(variants.select("variant", "doc_id", "text"), partial(_list_shingles, ranges, search), schema)
-    by_range = spread(listed, "range").sortWithinPartitions("range")
+    task = partial(_list_shingles, parcels.range_count(variants.sparkSession), search)
+    by_range = parcels.by_range(map_batches(variants.select("variant", "doc_id", "text"), task, parcels.SCHEMA))
     return map_batches(by_range, _count_holders, "variant long, shingle long, holders long, is_later boolean")
 
 
@@ -268,20 +348,16 @@ def _list_shingles(ranges: int, search: PassageSearch, batches: Batches) -> Iter
         hashes, sizes = shingle_hashes(batch["text"].to_pylist(), search.shingle_words)
         owner, place = arrays.counting(sizes)
         at = np.flatnonzero(place <= sizes[owner] - search.shingle_words)
-        at = at[np.argsort(hashes[at], kind="stable")]
+        at = at[np.argsort(hashes[at].view(np.int64) ^ owner[at])]
         at = at[arrays.run_starts(hashes[at], owner[at])]
-        numbers = (hashes[at] >> 32).view(np.int64) * ranges >> 32
-        heads = arrays.run_starts(numbers)
-        bounds = np.append(heads, len(at)).astype(np.int32)
-        columns = {name: batch[name].take(owner[at]) for name in ("variant", "doc_id")}
+        columns = {name: batch[name].to_numpy()[owner[at]] for name in ("variant", "doc_id")}
         columns["shingle"] = hashes[at].view(np.int64)
-        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
-        yield lists | {"range": numbers[heads]}
+        yield parcels.pack(parcels.as_records(columns, _SHINGLE_RECORD), columns["shingle"], ranges)
 
 
 def _count_holders(batches: Batches) -> Iterator[Columns]:
-    for rows in arrays.whole_groups(batches, "range"):
-        shingles, variants, doc_ids = (rows[name].flatten().to_numpy() for name in ("shingle", "variant", "doc_id"))
+    for records in parcels.whole_ranges(batches, _SHINGLE_RECORD):
+        shingles, variants, doc_ids = (records[name].copy() for name in _SHINGLE_RECORD.names)
         order = np.argsort(shingles)
         heads, doc_ids = arrays.run_starts(shingles[order]), doc_ids[order]
         holders, earliest = np.diff(heads, append=len(order)), np.minimum.reduceat(doc_ids, heads)
@@ -355,15 +431,8 @@ def _earliest_sources(
     variant: _Variant, found: Stretches, doc_ids: np.ndarray, starts: np.ndarray, search: PassageSearch
 ) -> Columns:
     """Each distinct passage of a variant with its first source in a block, whose regions begin at ``starts``."""
-    columns = {
-        "doc_id": np.full(len(found.first), variant.doc_id),
-        "start": variant.start + found.first,
-        "end": variant.start + found.last + search.shingle_words,
-        "source_doc_id": doc_ids[found.source],
-        "source_start": starts[found.source] + found.source_first,
-        "source_end": starts[found.source] + found.source_last + search.shingle_words,
-        "similarity": found.similarity,
-    }
+    own_ids = np.full(len(found.first), variant.doc_id)
+    columns = _as_passages(found, own_ids, variant.start, doc_ids[found.source], starts[found.source], search)
     order = np.lexsort(list(columns.values())[::-1])
     earliest = order[arrays.run_starts(found.first[order], found.last[order])]
     return {name: values[earliest] for name, values in columns.items()}
@@ -391,17 +460,20 @@ def _list_windows(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
             hashes = arrays.scramble(shingles ^ salt)
             windows = compact_windows(hashes, is_token, search.min_shingles)
             yield {name: place[at] for name, at in windows._asdict().items()} | {
-                "doc_id": batch["doc_id"].take(owner[windows.centre]),
+                "doc_id": batch["doc_id"].to_numpy()[owner[windows.centre]],
                 "min_hash": hashes[windows.centre].view(np.int64),
                 "shortest": windows.count_shortest(search.min_shingles),
-                "functions": np.full(len(windows.centre), 1 << function),
+                "functions": 1 << function,
+                "crowded": False,
             }
 
 
 def _join_intervals(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
     """Chain the supported matches that lie close and on about one diagonal, and widen each chain into a region."""
     margin = 2 * search.min_shingles
-    for matches in arrays.whole_groups(batches, *_PAIR):
+    for matches in arrays.whole_groups(batches, "doc_id"):
+        keys = [matches[name].to_numpy() for name in (*_PAIR, "centre", "source_centre")]
+        matches = matches.take(np.lexsort(keys[::-1]))
         rows = matches.filter(_agreeing_functions(matches, search.min_shingles, margin) >= search.min_matches)
         if not rows.num_rows:
             continue
@@ -439,11 +511,16 @@ def _agreeing_functions(matches: pa.RecordBatch, min_width: int, reach: int) ->
     return np.bitwise_count(agreeing)
 
 
+def _with_regions(texts: DataFrame, sides: DataFrame) -> DataFrame:
+    """Each text that ``sides`` name, with their other columns as a list of distinct ``regions``."""
+    region = F.struct(*sides.drop("doc_id").columns)
+    wanted = sides.groupBy("doc_id").agg(F.collect_set(region).alias("regions"))
+    return lookup(texts, wanted, "doc_id", "inner").select("doc_id", "regions", text_bytes()).distinct()
+
+
 def _cut_regions(texts: DataFrame, sides: DataFrame) -> DataFrame:
     """Each distinct region with its words. A text is split once, however many regions lie in it."""
-    wanted = sides.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("regions"))
-    asked = lookup(texts, wanted, "doc_id", "inner").select("doc_id", "regions", text_bytes()).distinct()
-    return map_batches(asked, _excerpt_regions, "doc_id long, start long, end long, text binary")
+    return map_batches(_with_regions(texts, sides), _excerpt_regions, "doc_id long, start long, end long, text binary")
 
 
 def _excerpt_regions(batches: Batches) -> Iterator[Columns]:
@@ -460,16 +537,31 @@ def _excerpt_regions(batches: Batches) -> Iterator[Columns]:
 
 def _verify(search: PassageSearch, batches: Batches) -> Iterator[Columns]:
     for batch in arrays.by_text_size(batches, _TEXT_BYTES_PER_STEP):
-        places = zip(*(batch[name].to_numpy().tolist() for name in (*_SIDE[:2], *_SOURCE_SIDE[:2])))
-        sides = (_shingles_by_text(batch[name], search) for name in ("text", "source_text"))
-        stretches = map(similar_stretches, *sides, repeat(search))
-        found = [
-            (doc_id, start + here[0], start + here[1], source, source_start + there[0], source_start + there[1], score)
-            for (doc_id, start, source, source_start), verified in zip(places, stretches)
-            for here, there, score in verified
-        ]
-        if found:
-            yield dict(zip((*_SIDE, *_SOURCE_SIDE, "similarity"), zip(*found)))
+        sides = (list(_shingles_by_text(batch[name], search)) for name in ("text", "source_text"))
+        if stretches := list(paired_stretches(*sides, search.min_shingles, search.min_similarity)):
+            found = Stretches(*map(np.concatenate, zip(*stretches)))
+            regions = (batch[name].to_numpy()[found.source] for name in (*_SIDE[:2], *_SOURCE_SIDE[:2]))
+            yield _as_passages(found, *regions, search)
+
+
+def _as_passages(
+    found: Stretches,
+    doc_ids: np.ndarray,
+    starts: np.ndarray | int,
+    source_doc_ids: np.ndarray,
+    source_starts: np.ndarray,
+    search: PassageSearch,
+) -> Columns:
+    """Place stretches in their documents, given the words at which their regions start."""
+    return {
+        "doc_id": doc_ids,
+        "start": starts + found.first,
+        "end": starts + found.last + search.shingle_words,
+        "source_doc_id": source_doc_ids,
+        "source_start": source_starts + found.source_first,
+        "source_end": source_starts + found.source_last + search.shingle_words,
+        "similarity": found.similarity,
+    }
 
 
 def similar_stretches(

@@ -39,4 +39,5 @@ class Words:
         return self._between(self._firsts[texts] + starts, self._firsts[texts] + ends.clip(max=self.counts[texts]) - 1)
 
     def _between(self, firsts: np.ndarray, lasts: np.ndarray) -> list[bytes]:
-        return [self._joined[start:end] for start, end in zip(self._starts[firsts], self._ends[lasts])]
+        bounds = zip(self._starts[firsts].tolist(), self._ends[lasts].tolist())
+        return [self._joined[start:end] for start, end in bounds]

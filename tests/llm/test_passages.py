@@ -3,12 +3,15 @@ from collections import defaultdict
 from itertools import combinations, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
+from shelflift.llm import parcels
 from shelflift.llm import passages as passage_search
-from shelflift.llm.alignment import SourceBlock
+from shelflift.llm.alignment import SourceBlock, paired_stretches
 from shelflift.llm.compact_windows import compact_windows
 from shelflift.llm.passages import PassageSearch, find_passages, remove_passages, shingle_hashes, similar_stretches
 from shelflift.llm.queries import passage_dedup, read_table
@@ -178,6 +181,41 @@ def test_a_block_of_sources_gives_the_stretches_of_each_pair(mine, sources, cove
     assert sorted(row for stretches in found for row in zip(*stretches)) == sorted(expected)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(*[SHINGLES | st.just(np.arange(0))] * 2), min_size=1, max_size=5))
+def test_pairs_verified_together_give_the_stretches_of_each_alone(pairs):
+    search = PassageSearch(min_words=4, shingle_words=1, min_similarity=0.7)
+    expected = [
+        (start, end - 1, number, source_start, source_end - 1, similarity)
+        for number, pair in enumerate(pairs)
+        for (start, end), (source_start, source_end), similarity in similar_stretches(*pair, search)
+    ]
+    found = paired_stretches(*zip(*pairs), search.min_shingles, search.min_similarity)
+    assert sorted(row for stretches in found for row in zip(*stretches)) == sorted(expected)
+
+
+def test_windows_that_do_not_recur_are_never_stored(spark, monkeypatch):
+    save, counts = DataFrameWriter.parquet, []
+
+    def counted(writer, path, **options):
+        save(writer, path, **options)
+        counts.append(spark.read.schema("doc_id long").parquet(path).count())
+
+    rows = [(at, prose(20_000, at), None) for at in range(3)] + [(at, prose(60, 9), None) for at in (3, 4)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    assert find_passages(documents(spark, rows)).collect() == [(4, 0, 60, 3, 0, 60, 1.0)]
+    assert 0 < sum(counts) < 100
+
+
+def test_the_windows_of_many_copies_are_spread_over_all_ranges_and_stay_crowded():
+    search, text = PassageSearch(), prose(50, 1).encode()
+    copies = pa.record_batch({"doc_id": range(2000), "text": [text] * 2000})
+    packed = [pa.record_batch(columns) for columns in passage_search._pack_windows(50, search, [copies])]
+    assert max(map(len, parcels.whole_ranges(packed, passage_search._WINDOW_RECORD))) < 400
+    kept = map(pa.record_batch, passage_search._keep_recurring(search, packed))
+    assert sum(len(columns["doc_id"]) for columns in passage_search._list_crowded(kept)) == 2000 * search.hashes
+
+
 def test_a_family_is_searched_without_a_row_for_each_pair_and_alike_in_any_number_of_blocks(spark, monkeypatch):
     chance, members, list_members = random.Random(1), [], passage_search._block_members
 
