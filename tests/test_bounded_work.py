@@ -114,3 +114,12 @@ def test_a_load_sorts_in_small_tasks_although_its_two_writes_overlap(spark, make
         assert load_sales(other, delivery).count() == 2
     assert [write.settings.get(session.TASK_BYTES_SETTING) for write in writes] == [str(16 << 20)]
     assert other.conf.get(session.TASK_BYTES_SETTING, None) is None
+
+
+@pytest.mark.parametrize("own, used", [("128m", str(8 << 20)), ("1m", "1m")])
+def test_small_tasks_read_small_splits_and_the_session_keeps_its_size(spark, own, used):
+    other, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    other.conf.set(setting, own)
+    with session.small_tasks(other):
+        assert other.conf.get(setting) == used
+    assert other.conf.get(setting) == own
