@@ -99,12 +99,22 @@ def _lay_out_sources(sources: Sources, days: DayRange) -> DataFrame:
     return lay_out(sources.products, sold, cost_layer, days, tiles)
 
 
+def _deal_stored_sales(stored: DataFrame, tiles: Tiles) -> DataFrame:
+    """Totals travel only where they are not the quantity times the stored price. The rest are worked out on arrival."""
+    price, cost = (F.col("number_of_items") * F.col(name) for name in _PRICES)
+    plain = {"total_price": price, "total_cost": cost}
+    rows = stored.withColumn("is_plain", price.eqNullSafe(F.col("total_price")) & cost.eqNullSafe(F.col("total_cost")))
+    is_plain = F.col("is_plain")
+    dealt = tiles.deal(rows.withColumns({name: F.when(~is_plain, F.col(name)) for name in plain}))
+    return dealt.withColumns({name: F.when(is_plain, value).otherwise(F.col(name)) for name, value in plain.items()})
+
+
 def _lay_out_layers(products: DataFrame, layers: Warehouse, days: DayRange) -> DataFrame:
     """Sales keep the prices and totals that they were stored with; today's list prices only fill the gaps."""
     booked = [F.avg(price).alias(f"booked_{price}") for price in _PRICES]
     stored = layers.table(SALES_LAYER).read(days)
     tiles = product_tiles(products, stored, days)
-    sales = tiles.deal(stored).groupBy(*_SOLD_KEY)
+    sales = _deal_stored_sales(stored, tiles).groupBy(*_SOLD_KEY)
     sold = sales.agg(*sums("number_of_items", "total_price", "total_cost"), *booked)
     rows = lay_out(products, sold, layers.table(COST_LAYER).read(days), days, tiles)
     rows = rows.withColumns({price: F.coalesce(f"booked_{price}", price) for price in _PRICES})

@@ -20,6 +20,8 @@ from shelflift.functions.vocabulary import (
 )
 from shelflift.ingest.lists import split_budget_lists
 from shelflift.operators.joins import lookup, never_broadcast, spread
+from shelflift.operators.stacking import stack
+from shelflift.operators.tiles import TILE, Tiles, rows_per_day
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Table, Warehouse
@@ -35,6 +37,9 @@ COST_LAYER = TableSpec(
 
 PLAN_DAY = ("date", "campaign_id", "product_id")
 
+# With a column per activity or channel, a row takes the room of this many of the narrow ones that tiles are sized for.
+_ROW_WEIGHT = 2
+
 
 def attribute_budget(budget_log: DataFrame) -> DataFrame:
     """Share each day's spend evenly among the products worked on, with one cost column per activity.
@@ -63,15 +68,27 @@ def pivot_ads(ads: DataFrame) -> DataFrame:
 
 
 def build_cost_layer(
-    plan: DataFrame, budget_log: DataFrame, ads: DataFrame, days: DayRange | None = None, lookback: int = 0
+    plan: DataFrame,
+    budget_log: DataFrame,
+    ads: DataFrame,
+    days: DayRange | None = None,
+    lookback: int = 0,
+    tiles: Tiles | None = None,
 ) -> DataFrame:
-    """Every planned product on each of its days, with the spend of that day and ``lookback`` days before."""
-    spend = agency_spend(budget_log, ads, days, lookback)
-    rows = _plan_by_day(plan, days, lookback).join(never_broadcast(spend), list(PLAN_DAY), "left")
-    return rows.selectExpr(*COST_LAYER.columns)
+    """Every planned product on each of its days, with the spend of that day and ``lookback`` days before.
+
+    With :func:`cost_tiles`, the plan, the activity costs and the ad figures meet there, and no joined row is shuffled.
+    """
+    spend = agency_spend(budget_log, ads, days, lookback, tiles)
+    planned = _plan_by_day(plan, days, lookback)
+    if tiles:
+        planned = tiles.deal(planned)
+    return planned.join(never_broadcast(spend), _join_key(tiles), "left").selectExpr(*COST_LAYER.columns)
 
 
-def agency_spend(budget_log: DataFrame, ads: DataFrame, days: DayRange | None, lookback: int = 0) -> DataFrame:
+def agency_spend(
+    budget_log: DataFrame, ads: DataFrame, days: DayRange | None, lookback: int = 0, tiles: Tiles | None = None
+) -> DataFrame:
     """Activity costs and ad figures per day, campaign, product, agency and ad group, planned or not.
 
     Ads attach through a budget entry of the same agency, so ads without one are left out and an agency's
@@ -80,7 +97,13 @@ def agency_spend(budget_log: DataFrame, ads: DataFrame, days: DayRange | None, l
     needed = one_of("date", days and days.starting_earlier(lookback))
     activities = _trailing_sums(attribute_budget(budget_log.where(needed)), ACTIVITY_COSTS, days, lookback)
     channels = _trailing_sums(pivot_ads(ads.where(needed)), AD_MEASURES, days, lookback)
-    return activities.join(never_broadcast(channels), [*PLAN_DAY, "agency_or_specialist"], "left")
+    if tiles:
+        activities, channels = tiles.deal(activities), tiles.deal(channels)
+    return activities.join(never_broadcast(channels), [*_join_key(tiles), "agency_or_specialist"], "left")
+
+
+def _join_key(tiles: Tiles | None) -> list[str]:
+    return [*PLAN_DAY, TILE] if tiles else list(PLAN_DAY)
 
 
 def _trailing_sums(daily: DataFrame, measures: Sequence[str], days: DayRange | None, lookback: int) -> DataFrame:
@@ -118,10 +141,19 @@ def _campaign_report_days(days: DayRange | None, lookback: int) -> Column:
     return F.array_union(own_days, later)
 
 
+def cost_tiles(sources: Sources, days: DayRange | None) -> Tiles:
+    """Tiles with room for each day's planned products, budget lines and ads."""
+    planned = sources.plan.select(F.explode(_campaign_report_days(days, 0)).alias("date"))
+    dated = stack(rows.select("date") for rows in (planned, split_budget_lists(sources.budget_log), sources.ads))
+    counts = rows_per_day(dated.where(one_of("date", days)))
+    return Tiles(sources.spark, {day: count * _ROW_WEIGHT for day, count in counts.items()}, "product_id")
+
+
 def store_cost_layer(sources: Sources, warehouse: Warehouse, days: DayRange | None) -> Table:
     """Replace the given days, or all."""
     table = warehouse.table(COST_LAYER)
-    table.replace(build_cost_layer(sources.plan, sources.budget_log, sources.ads, days), days)
+    rows = build_cost_layer(sources.plan, sources.budget_log, sources.ads, days, tiles=cost_tiles(sources, days))
+    table.replace(rows, days, arranged=True)
     return table
 
 

@@ -8,6 +8,7 @@ from shelflift.functions.dates import DayRange
 from shelflift.ingest.csv_loads import LOADED_SALES, load_sales
 from shelflift.insights.stock import summarize_stock
 from shelflift.layers.combined import COMBINED_LAYER, campaign_cost_sale_product_daily
+from shelflift.layers.costs import COST_LAYER, build_cost_layer, campaign_cost_product_daily
 from shelflift.layers.sales import SALES_LAYER, sale_customer_product_daily
 from shelflift.operators import joins, tiles
 from shelflift.plans.daily import warehouse_backfill
@@ -17,7 +18,7 @@ from shelflift.sources.csv_files import export_csv
 from shelflift.sources.raw import Sources
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows
-from tests.support.tables import data_files, day, sale
+from tests.support.tables import ad, data_files, day, entry, planned, product, sale, values
 from tests.support.writes import inputs_of, watched_writes
 
 
@@ -47,6 +48,52 @@ def test_a_busy_day_of_one_customer_and_product_is_divided(spark, make_sources,
     assert [len(data_files(f"{SALES_LAYER.path_in(warehouse_dir)}/date={day(at)}")) for at in (1, 2)] == [1, 4]
 
 
+def test_activity_costs_are_neither_shuffled_nor_sorted_with_their_ads(spark, odd_dir):
+    with watched_writes(COST_LAYER.name) as writes:
+        assert_as_defined(campaign_cost_product_daily(spark, odd_dir), COST_LAYER.name, odd_dir)
+    (write,) = writes
+    moved = inputs_of("Exchange", write.rows) + inputs_of("Sort", write.rows)
+    assert moved and not any({"cost_flyer", "cost_ad_total"} <= columns for columns in moved)
+
+
+def test_a_busy_day_of_costs_is_divided_and_keeps_its_null_and_repeated_rows(
+    spark, make_sources, warehouse_dir, monkeypatch
+):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 100)
+    products = [*range(30), 1]
+    odd_entries = [entry(1, None, [2, None]), entry(1, 5), entry(1, 5, []), entry(1, 7, [1], agency_or_specialist=None)]
+    odd_ads = [ad(1, 2.0, **{key: None}) for key in ("product_id", "campaign_id", "ad_group", "agency_or_specialist")]
+    source_dir = make_sources(
+        dwd_campaign=[planned(1, 1, 2, number) for number in products],
+        budget_log=[entry(1, 62, products), *odd_entries] * 2,
+        dwd_ads=[*(ad(1, 1.5, product_id=number) for number in products), ad(1, None), ad(3, 1.0), *odd_ads],
+    )
+    stored = campaign_cost_product_daily(spark, source_dir, warehouse_dir=warehouse_dir)
+    sources = Sources(spark, source_dir)
+    assert_same_rows(stored, build_cost_layer(sources.plan, sources.budget_log, sources.ads))
+    assert len(data_files(f"{COST_LAYER.path_in(warehouse_dir)}/date={day(1)}")) > 1
+
+
+def test_stored_totals_travel_only_if_they_were_adjusted_and_all_are_kept(
+    spark, make_sources, warehouse_dir, monkeypatch
+):
+    source_dir = make_sources(
+        dim_product=[*map(product, (1, 2, 3, 4)), product(5, None)],
+        dwd_sale=[*(sale(1, number, 2) for number in (1, 2, 3, 5, None)), sale(1, 4, None)],
+    )
+    adjusted = F.expr("CASE product_id WHEN 2 THEN 15D WHEN 3 THEN NULL ELSE total_price END")
+    sales = sale_customer_product_daily(spark, source_dir).withColumn("total_price", adjusted)
+    Warehouse(spark, warehouse_dir).table(SALES_LAYER).replace(sales)
+    campaign_cost_product_daily(spark, source_dir, warehouse_dir=warehouse_dir)
+    deal, dealt = tiles.Tiles.deal, []
+    monkeypatch.setattr(tiles.Tiles, "deal", lambda self, rows: dealt.append(rows) or deal(self, rows))
+    layer = campaign_cost_sale_product_daily(spark, source_dir, layers_dir=warehouse_dir)
+    totals = values(layer, "product_id", "total_price", "total_cost")
+    assert totals == [(1, 20, 8), (2, 15, 8), (3, 0, 8), (4, 0, 0), (5, 0, 8)]
+    (moved,) = (rows for rows in dealt if "total_cost" in rows.columns)
+    assert values(moved.where("total_cost IS NOT NULL"), "product_id") == [(2,), (3,)]
+
+
 def assert_product_days_stay_in_place(writes):
     assert writes
     for write in writes:
