campaign_reports_backfill: sum sales and spend once for both reports

Symptom: Filling both report tables shuffled 406 MB and read 15.5 million rows for 6.2 million sale lines.
Evidence: Each report scanned and shuffled the sales, budget log and ads on its own, and each sent 54 MB of barely reduced period sums through a shuffle because a product's days lay in many tasks.
Fix: Sum the facts per campaign period once, with a product's daily quantities gathered before they are priced, and build both reports from these sums, which are kept in a temporary folder for the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 984 -> 830 s, shuffle 5.00 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.51 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 553 -> 365 MB; at 6 GB of input CPU 4314 -> 2925 s, shuffle 31.48 -> 27.07 GB, spill 0.92 -> 0.00 GB, read 3.38 -> 3.13 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 1359 -> 847 MB; with hot keys, at 1 GB of input CPU 938 -> 805 s, shuffle 4.63 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.50 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 553 -> 365 MB.

@@ -1,5 +1,6 @@
 """Filling both campaign report tables in steps that can be resumed."""
 
+from contextlib import nullcontext
 from functools import partial
 from typing import Unpack
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.numbers import sums
 from shelflift.operators.stacking import stack_tables
-from shelflift.plans.progress import resumable
+from shelflift.plans.progress import Progress, resumable
 from shelflift.reports.facts import ReportFacts, ReportOptions
 from shelflift.reports.products import PRODUCT_REPORT, build_product_report
 from shelflift.reports.summary import CAMPAIGN_REPORT, build_campaign_report
@@ -33,6 +34,14 @@ def _store_report(spec: TableSpec, facts: ReportFacts, warehouse: Warehouse) ->
     warehouse.table(spec).replace(_REPORTS[spec](facts), facts.reportable_ids)
 
 
+def _store_reports(facts: ReportFacts, warehouse: Warehouse, progress: Progress) -> None:
+    """Both reports build on the same sums. Where a stop has left one report or none to do, nothing is shared."""
+    steps = {f"{spec.name} {facts.campaign_ids}": spec for spec in _REPORTS}
+    with nullcontext(facts) if any(map(progress.has_finished, steps)) else facts.summed_once() as shared:
+        stores = {name: partial(_store_report, spec, shared, warehouse) for name, spec in steps.items()}
+        side_by_side(warehouse.spark, *(partial(progress.run, name, store) for name, store in stores.items()))
+
+
 def campaign_reports_backfill(
     spark: SparkSession,
     source_dir: str,
@@ -53,12 +62,7 @@ def campaign_reports_backfill(
         warehouse.table(spec).create_if_missing()
     with resumable(warehouse, "reports", source_dir, first_id, last_id, sorted(options.items())) as progress:
         for at in range(0, len(ids), campaigns_per_step):
-            facts = ReportFacts(sources, ids[at : at + campaigns_per_step], **options)
-            steps = {
-                f"{spec.name} {facts.campaign_ids}": partial(_store_report, spec, facts, warehouse)
-                for spec in _REPORTS
-            }
-            side_by_side(spark, *(partial(progress.run, name, store) for name, store in steps.items()))
+            _store_reports(ReportFacts(sources, ids[at : at + campaigns_per_step], **options), warehouse, progress)
     stored = {
         spec.name: warehouse.table(spec)
         .read(ids)

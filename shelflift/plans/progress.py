@@ -28,6 +28,9 @@ class Progress:
         self._finished = set(warehouse.read_state(request) or ())
         self._lock = threading.Lock()
 
+    def has_finished(self, step: str) -> bool:
+        return step in self._finished
+
     def run(self, step: str, action: Callable[[], object]) -> None:
         """Run the action unless an earlier attempt finished it. A step that was cut off is done again."""
         if step in self._finished:

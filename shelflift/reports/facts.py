@@ -1,10 +1,13 @@
 """What the campaign reports read: the daily layers, reduced to the rows that can change a figure."""
 
 import logging
-from collections.abc import Collection
+import posixpath
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 from typing import NamedTuple, TypedDict
 
@@ -21,7 +24,15 @@ from shelflift.layers.offers import with_campaigns
 from shelflift.layers.sales import SALES_LAYER
 from shelflift.operators.joins import lookup, spread
 from shelflift.operators.stacking import stack
-from shelflift.reports.windows import WINDOW_LENGTH, campaign_calendar, derive_windows, period_bounds
+from shelflift.reports.windows import (
+    WINDOW_LENGTH,
+    campaign_calendar,
+    derive_windows,
+    in_post_period,
+    period,
+    period_bounds,
+)
+from shelflift.session import short_lived_folder, side_by_side, small_tasks
 from shelflift.sources.raw import Sources
 from shelflift.sources.schemas import TableSpec
 from shelflift.sources.warehouse import Table, Warehouse
@@ -98,7 +109,8 @@ class ReportFacts:
         else:
             lines = self.sources.lines.where(sold_in_store() & _on_any(self._visible_periods))
             quantities = lines.groupBy("date", "product_id").agg(*sums("number_of_items"))
-            rows = priced(quantities, self.sources.products, how="inner")
+            # A product's days come together before they are priced, so its sums per period need no shuffle.
+            rows = priced(spread(quantities, "product_id"), self.sources.products, how="inner")
             rows = with_revenue(with_campaigns(rows, self.plan, plan_days=self.plan_days))
         return rows.select(*PLAN_DAY, "total_price", "total_cost", "total_discount_price")
 
@@ -120,20 +132,51 @@ class ReportFacts:
         """Products by day with their campaign, if any, and its terms. Summed, the costs count once.
 
         Not every day need be there, but each campaign period shows all campaigns that cover a product in it,
-        and a null campaign if on some day none does.
+        and a null campaign if on some day none does. Only rows marked ``is_spend`` bear costs.
         """
         columns = (*PLAN_DAY, *PLAN_TERMS, *REPORT_COSTS)
         if self.layers_dir:
             rows, on_campaign = self._combined_layer.select(*columns), F.col("campaign_id").isNotNull()
             # The layer repeats a day's costs for each purchase type.
-            return stack([rows.where(on_campaign).distinct(), rows.where(~on_campaign)])
+            return _stack_spend(rows.where(on_campaign).distinct(), rows.where(~on_campaign))
         sources, is_visible = self.sources, _on_any(self._visible_periods)
         spend = agency_spend(sources.budget_log.where(is_visible), sources.ads.where(is_visible), None)
         planned_spend = lookup(spend, self.plan, ["campaign_id", "product_id"], "inner")
         days = F.explode(F.lit(self._turning_days()).cast("array<date>"))
         products = spread(sources.products.select("product_id"), "product_id").withColumn("date", days)
         coverage = with_campaigns(products, self.plan, plan_days=self.plan_days)
-        return stack([planned_spend.where("date BETWEEN start_date AND end_date").select(*columns), coverage])
+        return _stack_spend(planned_spend.where("date BETWEEN start_date AND end_date").select(*columns), coverage)
+
+    @cached_property
+    def period_sales(self) -> DataFrame:
+        """``in_store_sales`` under each ``report_campaign_id`` and ``phase`` that they fall into."""
+        return lookup(self.in_store_sales, self.calendar, "date", "inner")
+
+    @cached_property
+    def period_costs(self) -> DataFrame:
+        """``product_days`` under each ``report_campaign_id`` and ``phase`` that they fall into."""
+        return lookup(self.product_days, self.calendar, "date", "inner")
+
+    @contextmanager
+    def summed_once(self) -> Iterator["ReportFacts"]:
+        """The same facts for several reports, which then share one pass over the sales, the budget log and the ads.
+
+        Days are no longer told apart: sales are summed per baseline and post period, and costs per phase of the post
+        period alone. The sums are kept in the shared folder until the block ends.
+        """
+        spark, key = self.sources.spark, ("report_campaign_id", "product_id", "phase", "campaign_id")
+        by_period = self.period_sales.withColumn("phase", period()).groupBy(*key)
+        sales = by_period.agg(*sums("total_price", "total_cost", "total_discount_price"))
+        costs = self.period_costs.where(in_post_period())
+        spend = costs.where("is_spend").groupBy(*key, *PLAN_TERMS).agg(*sums(*REPORT_COSTS))
+        coverage = costs.where("NOT is_spend").select(*spend.columns)
+        with short_lived_folder(spark) as folder:
+            sales, spend = side_by_side(
+                spark, partial(_kept, sales, folder, "sales"), partial(_kept, spend, folder, "spend")
+            )
+            summed = copy(self)
+            summed.period_sales, summed.period_costs = sales, stack([spend, coverage])
+            yield summed
 
     @cached_property
     def _schedules(self) -> list[_Schedule]:
@@ -194,5 +237,17 @@ class ReportFacts:
         return [day for days in self._visible_periods for day in days if day == days.first or day in turns]
 
 
+def _stack_spend(spend: DataFrame, coverage: DataFrame) -> DataFrame:
+    return stack([spend.withColumn("is_spend", F.lit(True)), coverage.withColumn("is_spend", F.lit(False))])
+
+
+def _kept(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet, which unlike a checkpoint is compressed."""
+    path = posixpath.join(folder, name)
+    with small_tasks(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _on_any(periods: Collection[DayRange]) -> Column:
     return reduce(or_, (days.holds("date") for days in periods), F.lit(False))

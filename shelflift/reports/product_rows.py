@@ -43,7 +43,7 @@ def product_costs(facts: ReportFacts, days: Column) -> DataFrame:
     Every product has a row. One with a null ``campaign_id`` stands for its days outside all campaigns.
     """
     costs = (
-        lookup(facts.product_days, facts.calendar.where(days), "date", "inner")
+        facts.period_costs.where(days)
         .groupBy(*REPORT_PRODUCT, "campaign_id", *PLAN_TERMS)
         .agg(*sums(*REPORT_COSTS))
     )
@@ -73,16 +73,12 @@ def with_lift(rows: DataFrame, facts: ReportFacts, post_sales: Column) -> DataFr
     def summed(column: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(column)))
 
-    periods = (
-        lookup(facts.in_store_sales, facts.calendar, "date", "inner")
-        .groupBy(*REPORT_PRODUCT)
-        .agg(
-            summed("total_price", in_phase(BASELINE)).alias("baseline_revenue"),
-            summed("total_cost", in_phase(BASELINE)).alias("baseline_cost"),
-            summed("total_price", post_sales).alias("list_revenue"),
-            summed("total_discount_price", post_sales).alias("discounted_revenue"),
-            summed("total_cost", post_sales).alias("campaign_cost"),
-        )
+    periods = facts.period_sales.groupBy(*REPORT_PRODUCT).agg(
+        summed("total_price", in_phase(BASELINE)).alias("baseline_revenue"),
+        summed("total_cost", in_phase(BASELINE)).alias("baseline_cost"),
+        summed("total_price", post_sales).alias("list_revenue"),
+        summed("total_discount_price", post_sales).alias("discounted_revenue"),
+        summed("total_cost", post_sales).alias("campaign_cost"),
     )
     baseline = F.col("baseline_revenue")
     revenue = F.when(is_included(), F.col("discounted_revenue")).otherwise(F.col("list_revenue"))

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelflift.definitions import sql_definition
 from shelflift.errors import WriteFailed
@@ -14,11 +15,13 @@ from shelflift.layers.sales import SALES_LAYER
 from shelflift.plans.campaigns import campaign_reports_backfill
 from shelflift.plans.daily import nightly_warehouse_run, warehouse_backfill
 from shelflift.plans.refresh import absorb_into_campaign_report, absorb_into_sales_layer
+from shelflift.reports import product_rows
 from shelflift.reports.products import PRODUCT_REPORT
 from shelflift.reports.summary import CAMPAIGN_REPORT
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows, run_sql
 from tests.support.failures import failing_write
+from tests.support.jobs import DEFINED_DAYS
 from tests.support.tables import ad, data_files, day, entry, planned, product, sale, values
 
 CUTOFF = datetime(2025, 4, 20)
@@ -101,6 +104,22 @@ def test_the_reports_backfill_resumes_with_the_unfinished_campaigns(spark, shop,
     assert first_campaign <= data_files(warehouse_dir)
 
 
+def test_both_reports_share_one_pass_over_the_facts_and_keep_their_odd_rows(spark, odd_dir, warehouse_dir, monkeypatch):
+    save, cut, computed = DataFrameWriter.parquet, product_rows.cut_lineage, []
+
+    def watched_save(writer, path, **options):
+        computed.append(writer._df)
+        save(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_save)
+    monkeypatch.setattr(product_rows, "cut_lineage", lambda rows: computed.append(rows) or cut(rows))
+    campaign_reports_backfill(spark, odd_dir, history=DEFINED_DAYS, warehouse_dir=warehouse_dir)
+    for name in ("dwd_sale", "budget_log", "dwd_ads"):
+        assert sum(any(f"/{name}.parquet" in path for path in rows.inputFiles()) for rows in computed) == 1
+    for spec in (CAMPAIGN_REPORT, PRODUCT_REPORT):
+        assert_as_defined(Warehouse(spark, warehouse_dir).table(spec).read(), spec.name, odd_dir)
+
+
 def test_late_lines_rebuild_their_days_only_and_survive_a_failed_write(spark, shop, warehouse_dir):
     def absorb(**options):
         return values(absorb_into_sales_layer(spark, shop, warehouse_dir=warehouse_dir, **options))
