@@ -34,7 +34,8 @@ REJECTED_SALE_RECORDS = TableSpec(
 
 _PARSED_SALE_RECORDS = TableSpec(
     "parsed_sale_records",
-    f"{schemas.SALES.ddl.replace(' NOT NULL', '')}, {RAW_RECORD} string, file string, delivery string",
+    f"""{schemas.SALES.ddl.replace(' NOT NULL', '')}, {RAW_RECORD} string, file string, delivery string,
+    is_unfit boolean""",
 )
 
 
@@ -65,8 +66,9 @@ def load_sales(
     table, quarantine = warehouse.table(replace(LOADED_SALES, name=table_name)), warehouse.table(REJECTED_SALE_RECORDS)
     found = inspect_files(spark, source_dir)
     deliveries = [delivery] if delivery else sorted({file.digest for file in found})
-    records = warehouse.table(_PARSED_SALE_RECORDS).stage(_parse_sales(spark, source_dir, found, delivery))
-    is_unfit = _is_unfit(schemas.SALES)
+    parsed = _parse_sales(spark, source_dir, found, delivery).withColumn("is_unfit", _is_unfit(schemas.SALES))
+    records = warehouse.table(_PARSED_SALE_RECORDS).stage(parsed, apart="is_unfit")
+    is_unfit = F.col("is_unfit")
     # Spark keeps no text of a record that parsed but lacks a required value, so that is written out anew.
     text = F.coalesce(RAW_RECORD, F.to_csv(F.struct(*schemas.SALES.columns)))
     rejected = records.where(is_unfit).withColumn(RAW_RECORD, text).select(*quarantine.spec.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelflift.errors import ConfigurationError, SchemaMismatch, WriteFailed
 from shelflift.functions.dates import one_of
-from shelflift.session import scratch_folder, shuffle_partitions, side_by_side, small_tasks
+from shelflift.session import scratch_folder, shuffle_partitions, side_by_side, small_tasks, temporary_setting
 from shelflift.sources import files
 from shelflift.sources.schemas import TableSpec
 
@@ -167,9 +167,12 @@ class Table:
         self._write(_without(rows, self.read(touched).select(*self.spec.key)), "append")
         return touched
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute incoming rows once into files beside the table, which the next rows staged for it overwrite."""
-        return self._stage(rows, "incoming")
+    def stage(self, rows: DataFrame, apart: str | None = None) -> DataFrame:
+        """Compute incoming rows once into files beside the table, which the next rows staged for it overwrite.
+
+        With ``apart``, each value of that boolean column has its own files, and a filter on it reads no others.
+        """
+        return self._stage(rows, "incoming", apart)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
@@ -196,8 +199,14 @@ class Table:
         self._overwrite(self._staged("swap"), files.existing(self._spark, self.path, self._pending_swap()))
         self._warehouse.write_state(f"{self.spec.name}.swapping", None)
 
-    def _stage(self, rows: DataFrame, purpose: str) -> DataFrame:
-        self._save(self.spec.conform(rows).write.mode("overwrite"), self._staging_folder(purpose))
+    def _stage(self, rows: DataFrame, purpose: str, apart: str | None = None) -> DataFrame:
+        writer, folder = self.spec.conform(rows).write.mode("overwrite"), self._staging_folder(purpose)
+        if apart is None:
+            self._save(writer, folder)
+        else:
+            # Unless a task may have more than its two files open, Spark sorts all its rows by the column.
+            with temporary_setting(self._spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+                self._save(writer.partitionBy(apart).option("partitionOverwriteMode", "static"), folder)
         return self._staged(purpose)
 
     def _staged(self, purpose: str) -> DataFrame:

@@ -16,6 +16,7 @@ from shelflift.sources.schemas import DIMENSIONS, PRODUCTS, SALES
 from shelflift.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.tables import data_files, day, entry, frame, planned, values, write_rows
+from tests.support.writes import watched_writes
 
 GOOD_RECORDS = ["2025-03-01,,1,1,1,2,instore ,2025-03-02 01:00:00", '2025-03-01,7,2,1,1,3,"",2025-03-02T01:00:00.5']
 BAD_RECORDS = [
@@ -73,6 +74,26 @@ def test_unreadable_sales_are_quarantined_with_their_text(spark, tmp_path, wareh
     assert set(BAD_RECORDS) <= set(rejected)
 
 
+def test_the_quarantine_is_filled_without_reading_the_sound_records(spark, tmp_path):
+    folder = _write_csv(tmp_path / "in" / "sales.csv", SALES.columns, [*GOOD_RECORDS * 50, *BAD_RECORDS * 2])
+    with watched_writes(REJECTED_SALE_RECORDS.name) as writes:
+        account = load_sales(spark, folder)
+    assert values(account) == [(None, 0, 2, 0, 0), (day(1), 100, 2, 250, 50), (day(2), 0, 4, 0, 0)]
+    with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        rejected = writes[0].rows.select("*")
+        rejected.collect()
+    scan = rejected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 8
+
+
+def test_a_load_without_sound_or_without_broken_records_inherits_none(spark, tmp_path, warehouse_dir):
+    loads = [([WITHOUT_ORDER] * 2, [(day(2), 0, 2, 0, 0)]), (GOOD_RECORDS, [(day(1), 2, 0, 5, 1)]), ([], [])]
+    with temporary_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        for records, account in loads:
+            folder = _write_csv(tmp_path / "in" / "sales.csv", SALES.columns, records)
+            assert values(load_sales(spark, folder, warehouse_dir=warehouse_dir, delivery="night-1")) == account
+
+
 def test_a_later_delivery_adds_to_a_day_and_a_corrected_one_replaces_itself(spark, tmp_path, warehouse_dir):
     for folder, records in (("monday", GOOD_RECORDS), ("friday", GOOD_RECORDS[:1] * 5), ("friday", GOOD_RECORDS[:1])):
         delivery = _write_csv(tmp_path / folder / "sales.csv", SALES.columns, records)
